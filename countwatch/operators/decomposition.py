@@ -17,6 +17,7 @@ scale.  The band is ``yhat +- z_{0.9} * sigma`` (80% by default), scaled back.
 
 from __future__ import annotations
 
+import functools
 import math
 
 import numpy as np
@@ -24,48 +25,77 @@ import numpy as np
 
 # --- loess -------------------------------------------------------------------------------
 
-def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
-    """Local-linear loess of rows of ``y`` (shape m x n, positions 1..n) at positions ``xs``.
+@functools.lru_cache(maxsize=256)
+def _kernel(n: int, span: int, xs: tuple) -> tuple[np.ndarray, np.ndarray]:
+    """Tricube neighbourhood weights (e x n) and half-widths for positions 1..n at ``xs``.
 
-    Returns (values m x e, ok m x e).  Neighbourhoods are the ``span`` nearest positions
-    (the whole series when span >= n), tricube-weighted over the larger distance to the
-    neighbourhood ends, widened by ``(span - n) // 2`` when the span exceeds the series.
+    Neighbourhoods are the ``span`` nearest positions (the whole series when span >= n),
+    weighted over the larger distance to the neighbourhood ends, widened by
+    ``(span - n) // 2`` when the span exceeds the series.  They depend only on the series
+    length, so they are cached across series and passes.
     """
-    y = np.atleast_2d(y)
-    m, n = y.shape
-    xs = np.asarray(xs, dtype=float)
+    x = np.asarray(xs, dtype=float)
     pos = np.arange(1, n + 1, dtype=float)
     if span >= n:
-        nleft = np.ones_like(xs)
-        nright = np.full_like(xs, n)
+        nleft = np.ones_like(x)
+        nright = np.full_like(x, n)
     else:
         half = (span + 1) // 2
-        nleft = np.clip(np.floor(xs) - half + 1, 1, n - span + 1)
-        nleft = np.where(xs < 1, 1, np.where(xs > n, n - span + 1, nleft))
+        nleft = np.clip(np.floor(x) - half + 1, 1, n - span + 1)
+        nleft = np.where(x < 1, 1, np.where(x > n, n - span + 1, nleft))
         nright = nleft + span - 1
-    h = np.maximum(xs - nleft, nright - xs)
+    h = np.maximum(x - nleft, nright - x)
     if span > n:
         h = h + (span - n) // 2
-    dist = np.abs(pos[None, :] - xs[:, None])
+    dist = np.abs(pos[None, :] - x[:, None])
     inside = (pos[None, :] >= nleft[:, None]) & (pos[None, :] <= nright[:, None])
     hh = h[:, None]
     with np.errstate(divide="ignore", invalid="ignore"):
         u = np.where(hh > 0, dist / hh, 0.0)
     base = np.where(dist <= 0.001 * hh, 1.0, np.where(dist <= 0.999 * hh, (1.0 - u ** 3) ** 3, 0.0))
     base = np.where(inside, base, 0.0)
-    w = base[None, :, :] * (1.0 if rw is None else np.atleast_2d(rw)[:, None, :])
-    tot = w.sum(axis=2)
-    ok = tot > 0
+    base.setflags(write=False)
+    h.setflags(write=False)
+    return base, h
+
+
+def _moments(base: np.ndarray, rw: np.ndarray, y: np.ndarray, pos: np.ndarray):
+    """Weighted sums over each neighbourhood: S0, S1, S2, sum(w y), sum(w pos y) (e x m)."""
+    wy = rw * y
+    return (base @ rw.T, base @ (rw * pos).T, base @ (rw * pos * pos).T, base @ wy.T, base @ (wy * pos).T)
+
+
+def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+    """Local-linear loess of rows of ``y`` (shape m x n, positions 1..n) at positions ``xs``.
+
+    Returns (values m x e, ok m x e).  The local line is solved from weighted moments, so a
+    call costs five (e x n)(n x m) products.
+    """
+    y = np.atleast_2d(np.asarray(y, dtype=float))
+    m, n = y.shape
+    xs = np.asarray(xs, dtype=float)
+    base, h = _kernel(n, int(span), tuple(xs.tolist()))
+    pos = np.arange(1, n + 1, dtype=float)[None, :]
+    ones = np.ones((m, n))
+    s0, s1, s2, sy, spy = _moments(base, ones if rw is None else np.atleast_2d(rw), y, pos)
+    if rw is not None:
+        # A neighbourhood whose points all carry zero robustness weight (a spike that
+        # pulled its whole cycle-subseries off on the first pass) is refitted without
+        # robustness weights instead of passing the raw values through.
+        lost = s0 <= 0
+        if lost.any():
+            u0, u1, u2, uy, upy = _moments(base, ones, y, pos)
+            s0, s1, s2 = np.where(lost, u0, s0), np.where(lost, u1, s1), np.where(lost, u2, s2)
+            sy, spy = np.where(lost, uy, sy), np.where(lost, upy, spy)
+    ok = s0 > 0
     with np.errstate(divide="ignore", invalid="ignore"):
-        w = np.where(ok[:, :, None], w / np.where(ok, tot, 1.0)[:, :, None], 0.0)
-        a = (w * pos[None, None, :]).sum(axis=2)
-        c = (w * (pos[None, None, :] - a[:, :, None]) ** 2).sum(axis=2)
-        rng = n - 1
-        lin = (h[None, :] > 0) & (np.sqrt(c) > 0.001 * rng)
-        b = np.where(lin, (xs[None, :] - a) / np.where(lin, c, 1.0), 0.0)
-        w = w * (b[:, :, None] * (pos[None, None, :] - a[:, :, None]) + 1.0)
-    vals = (w * y[:, None, :]).sum(axis=2)
-    return vals, ok
+        d = np.where(ok, s0, 1.0)
+        a = s1 / d
+        c = np.maximum(s2 / d - a * a, 0.0)
+        lin = (h[:, None] > 0) & (np.sqrt(c) > 0.001 * (n - 1)) & ok
+        b = np.where(lin, (xs[:, None] - a) / np.where(lin, c, 1.0), 0.0)
+        vals = np.where(ok, (sy + b * (spy - a * sy)) / d, 0.0)
+    return vals.T, ok.T
 
 
 def _smooth(y: np.ndarray, span: int, rw: np.ndarray | None = None) -> np.ndarray:
