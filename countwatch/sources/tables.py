@@ -1,0 +1,75 @@
+"""A keyed table maintained by successive upserts, stored as versioned Parquet snapshots.
+
+Layout under the table folder::
+
+    snapshots/v=<n>/   the full table after step n (Parquet)
+    commits/v=<n>/     one JSON row per step: version and the latest load time applied
+
+A step writes its snapshot first and its commit record last, so a run stopped between
+the two leaves an uncommitted snapshot that the next run overwrites.  Loads are applied
+in load-time order and the commit records how far, so a restart resumes after the last
+committed load and never applies a load twice; the merge rule itself is idempotent too.
+"""
+
+from __future__ import annotations
+
+from collections.abc import Callable
+
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+
+class KeyedSnapshotTable:
+    def __init__(self, spark: SparkSession, root: str, time_col: str = "loaded_at"):
+        self.spark = spark
+        self.root = root.rstrip("/")
+        self.time_col = time_col
+
+    def _commits(self) -> DataFrame | None:
+        try:
+            return self.spark.read.schema("version long, through timestamp_ntz").json(f"{self.root}/commits")
+        except AnalysisException:
+            return None
+
+    def last_commit(self) -> tuple[int, object] | None:
+        commits = self._commits()
+        if commits is None:
+            return None
+        row = commits.orderBy(F.col("version").desc()).limit(1).collect()
+        return (int(row[0]["version"]), row[0]["through"]) if row else None
+
+    def read(self) -> DataFrame | None:
+        last = self.last_commit()
+        if last is None:
+            return None
+        return self.spark.read.parquet(f"{self.root}/snapshots/v={last[0]}")
+
+    def apply_loads(self, feed: DataFrame, merge: Callable[[DataFrame | None, DataFrame], DataFrame],
+                    loads_per_step: int = 0, max_steps: int | None = None) -> int:
+        """Merge every load newer than the last commit; returns the number of steps run.
+
+        ``loads_per_step = 0`` merges all pending loads in one step; otherwise each step
+        merges the next ``loads_per_step`` load times.  ``max_steps`` stops early (the
+        next call resumes)."""
+        steps = 0
+        while max_steps is None or steps < max_steps:
+            last = self.last_commit()
+            version, through = (0, None) if last is None else last
+            pending = feed if through is None else feed.where(F.col(self.time_col) > F.lit(through))
+            if loads_per_step and loads_per_step > 0:
+                bound = (pending.select(self.time_col).distinct().orderBy(self.time_col)
+                         .limit(loads_per_step).agg(F.max(self.time_col).alias("b")).collect()[0]["b"])
+            else:
+                bound = pending.agg(F.max(self.time_col).alias("b")).collect()[0]["b"]
+            if bound is None:
+                break
+            load = pending.where(F.col(self.time_col) <= F.lit(bound))
+            current = self.read()
+            merged = merge(current, load)
+            nxt = version + 1
+            merged.write.mode("overwrite").parquet(f"{self.root}/snapshots/v={nxt}")
+            (self.spark.createDataFrame([(nxt, bound)], "version long, through timestamp_ntz")
+             .coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/v={nxt}"))
+            steps += 1
+        return steps
