@@ -110,24 +110,29 @@ def _moving_average(x: np.ndarray, length: int) -> np.ndarray:
 
 
 def _cycle_subseries(w: np.ndarray, period: int, span: int, rw: np.ndarray) -> np.ndarray:
-    """Smooth each cycle-subseries and extend it one cycle at each end (length n + 2*period)."""
+    """Smooth each cycle-subseries and extend it one cycle at each end (length n + 2*period).
+
+    The subseries are the columns of the series laid out one cycle per row; the first
+    ``n % period`` of them are one point longer, so there are two batches of equal length.
+    """
     n = w.size
-    out = np.empty(n + 2 * period)
-    for length in sorted({len(range(j, n, period)) for j in range(period)}):
-        cols = [j for j in range(period) if len(range(j, n, period)) == length]
-        if length == 0:
+    q, r = divmod(n, period)
+    rows = q + 1
+    pad = rows * period - n
+    W = np.concatenate([w, np.zeros(pad)]).reshape(rows, period).T
+    RW = np.concatenate([rw, np.zeros(pad)]).reshape(rows, period).T
+    out = np.zeros((period, rows + 2))
+    for cols, length in ((slice(0, r), q + 1), (slice(r, period), q)):
+        if length == 0 or cols.start == cols.stop:
             continue
-        Y = np.stack([w[j::period] for j in cols])
-        R = np.stack([rw[j::period] for j in cols])
-        xs = np.arange(0, length + 2, dtype=float)
-        vals, ok = _loess(Y, span, xs, R)
+        Y = W[cols, :length]
+        R = RW[cols, :length]
+        vals, ok = _loess(Y, span, np.arange(0, length + 2, dtype=float), R)
         inner = np.where(ok[:, 1:-1], vals[:, 1:-1], Y)
         first = np.where(ok[:, 0], vals[:, 0], inner[:, 0])
         last = np.where(ok[:, -1], vals[:, -1], inner[:, -1])
-        full = np.column_stack([first, inner, last])
-        for idx, j in enumerate(cols):
-            out[j::period][: length + 2] = full[idx]
-    return out
+        out[cols, :length + 2] = np.column_stack([first, inner, last])
+    return out.T.ravel()[: n + 2 * period]
 
 
 def _odd_at_least(x: float) -> int:

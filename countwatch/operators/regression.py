@@ -61,6 +61,29 @@ def poisson_loglik(y: np.ndarray, mu: np.ndarray, lfact: np.ndarray | None = Non
     return float(np.sum(ylogmu - mu - lf))
 
 
+# Linear predictors are kept within +-40: means from 4e-18 to 2e17 cover every count
+# series, and the bound keeps squares and exponentials finite.
+ETA_BOUND = 40.0
+
+
+def _weighted_solve(X, w, z):
+    """Weighted least squares by the normal equations, with a least-squares fallback
+    for rank-deficient designs (very short or all-zero series)."""
+    Xw = X * w[:, None]
+    A = X.T @ Xw
+    b = Xw.T @ z
+    try:
+        L = np.linalg.cholesky(A)
+        if np.min(np.abs(np.diag(L))) > 1e-7 * np.max(np.abs(np.diag(L))):
+            beta = np.linalg.solve(A, b)
+            if np.all(np.isfinite(beta)):
+                return beta
+    except np.linalg.LinAlgError:
+        pass
+    sw = np.sqrt(w)
+    return np.linalg.lstsq(X * sw[:, None], z * sw, rcond=None)[0]
+
+
 def _irls(y, X, weight_fn, beta0=None, max_iter=100, tol=1e-10):
     """Generic log-link IRLS; ``weight_fn(mu)`` gives the working weights."""
     if beta0 is None:
@@ -68,7 +91,7 @@ def _irls(y, X, weight_fn, beta0=None, max_iter=100, tol=1e-10):
         mu = np.maximum(mu, 1e-8)
         eta = np.log(mu)
     else:
-        eta = X @ beta0
+        eta = np.clip(X @ beta0, -ETA_BOUND, ETA_BOUND)
         mu = np.exp(eta)
     beta = beta0
     converged = False
@@ -77,10 +100,9 @@ def _irls(y, X, weight_fn, beta0=None, max_iter=100, tol=1e-10):
     for it in range(1, max_iter + 1):
         w = weight_fn(mu)
         z = eta + (y - mu) / mu
-        sw = np.sqrt(w)
-        beta, *_ = np.linalg.lstsq(X * sw[:, None], z * sw, rcond=None)
-        eta = np.clip(X @ beta, -700.0, 700.0)
-        mu = np.maximum(np.exp(eta), 1e-300)
+        beta = _weighted_solve(X, w, z)
+        eta = np.clip(X @ beta, -ETA_BOUND, ETA_BOUND)
+        mu = np.exp(eta)
         dev = float(np.sum(w * (z - eta) ** 2))
         if prev is not None and abs(dev - prev) <= tol * (abs(dev) + 0.1):
             converged = True
@@ -119,7 +141,7 @@ def nb2_loglik(y: np.ndarray, mu: np.ndarray, alpha: float, lfact: np.ndarray |
 
 
 def fit_nb2(y: np.ndarray, X: np.ndarray, lfact: np.ndarray | None = None,
-            poisson: FitResult | None = None, log_alpha_bounds=(-25.0, 8.0), tol=1e-7) -> FitResult:
+            poisson: FitResult | None = None, log_alpha_bounds=(-25.0, 8.0), tol=1e-5) -> FitResult:
     """Maximum-likelihood NB2 regression: IRLS for the coefficients inside a golden-section
     search of the profile likelihood over ``log(alpha)``."""
     y = np.asarray(y, dtype=float)
@@ -295,27 +317,39 @@ def negbin_fit(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: int
 
 
 def fitted_means(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: int = 1,
-                 model: str = "poisson", min_weeks: int | None = None) -> DataFrame:
-    """Per series-week fitted mean (``mu``) and, for NB2, the series' ``alpha``.
+                 model: str = "poisson", min_weeks: int | None = None, level: float = 0.99,
+                 min_alpha: float = 1e-12) -> DataFrame:
+    """Per series-week fitted mean ``mu``, the series' ``alpha`` (0 for Poisson) and the
+    prediction quantiles ``q_low``/``q_high`` at ``level``.
 
     Series too short for the model give no rows."""
     key = list(key)
     p = 2 + 2 * fourier_k
     if min_weeks is None:
         min_weeks = p + 1 if model == "poisson" else p + 2
+    cols = [*key, "week_start", "count", "mu", "alpha", "q_low", "q_high"]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week_start")
         y = pdf["count"].to_numpy(dtype=float)
         n = len(y)
         if n < min_weeks:
-            return pd.DataFrame({c: [] for c in [*key, "week_start", "count", "mu", "alpha"]})
+            return pd.DataFrame({c: [] for c in cols})
         X = design_matrix(n, fourier_k)
-        res = fit_poisson(y, X) if model == "poisson" else fit_nb2(y, X)
+        if model == "poisson":
+            res = fit_poisson(y, X)
+            ql, qh = poisson_quantiles_np(res.mu, level)
+            alpha = 0.0
+        else:
+            res = fit_nb2(y, X)
+            alpha = max(res.alpha, min_alpha)
+            ql, qh = nb2_quantiles_np(res.mu, alpha, level, min_alpha)
         return pd.DataFrame({**{k: pdf[k].to_numpy() for k in key}, "week_start": pdf["week_start"].to_numpy(),
-                             "count": pdf["count"].to_numpy(), "mu": res.mu, "alpha": np.full(n, res.alpha)})
+                             "count": pdf["count"].to_numpy(), "mu": res.mu, "alpha": np.full(n, alpha),
+                             "q_low": ql, "q_high": qh})
 
-    schema = ", ".join(f"{k} string" for k in key) + ", week_start date, count long, mu double, alpha double"
+    schema = (", ".join(f"{k} string" for k in key)
+              + ", week_start date, count long, mu double, alpha double, q_low long, q_high long")
     return dense.select(*key, "week_start", "count").groupBy(*key).applyInPandas(fit, schema)
 
 
