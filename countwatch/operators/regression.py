@@ -288,6 +288,9 @@ def poisson_fit(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: in
         return pd.DataFrame(out)
 
     schema = ", ".join(f"{k} string" for k in key) + ", " + FIT_SCHEMA_POISSON
+    from countwatch.session import ship_package
+
+    ship_package(dense.sparkSession)
     return dense.select(*key, "week_start", "count").groupBy(*key).applyInPandas(fit, schema)
 
 
@@ -313,6 +316,9 @@ def negbin_fit(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: int
         return pd.DataFrame(out)
 
     schema = ", ".join(f"{k} string" for k in key) + ", " + FIT_SCHEMA_NB2
+    from countwatch.session import ship_package
+
+    ship_package(dense.sparkSession)
     return dense.select(*key, "week_start", "count").groupBy(*key).applyInPandas(fit, schema)
 
 
@@ -350,6 +356,9 @@ def fitted_means(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: i
 
     schema = (", ".join(f"{k} string" for k in key)
               + ", week_start date, count long, mu double, alpha double, q_low long, q_high long")
+    from countwatch.session import ship_package
+
+    ship_package(dense.sparkSession)
     return dense.select(*key, "week_start", "count").groupBy(*key).applyInPandas(fit, schema)
 
 

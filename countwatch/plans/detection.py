@@ -31,7 +31,7 @@ from pyspark.sql import functions as F
 from countwatch import SERIES_KEY
 from countwatch.functions.scoring import DETECTOR_FLAGS, norm_dist, outside, recentred_band, vote_count
 from countwatch.operators import windows as W
-from countwatch.session import fit_partitions, scratch_path
+from countwatch.session import fit_partitions, scratch_path, ship_package
 
 
 @dataclass(frozen=True)
@@ -179,6 +179,7 @@ def fit_all(dense: DataFrame, key: Sequence[str] = SERIES_KEY, cfg: DetectionCon
     """Per series-week fit outputs (and per-series fit summaries on every row; a failed
     series gives one row with ``error`` set and no week)."""
     key = list(key)
+    ship_package(dense.sparkSession)
     n_parts = partitions or fit_partitions(dense.sparkSession)
     placed = dense.select(*key, "week_start", F.col("count").cast("long").alias("count")).repartition(n_parts, *key)
     if cfg.min_nonzero_weeks:

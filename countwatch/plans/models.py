@@ -21,7 +21,7 @@ from countwatch.functions.scoring import outside, recentred_band
 from countwatch.operators import regression as R
 from countwatch.operators import windows as W
 from countwatch.plans.series import EVENT_WEEKS_CTE, weekly_series_from_events
-from countwatch.session import fit_partitions
+from countwatch.session import fit_partitions, ship_package
 
 K = list(SERIES_KEY)
 
@@ -146,6 +146,7 @@ def negbin_detector(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def _per_series(dense: DataFrame, fn, schema: str, key: Sequence[str] = SERIES_KEY) -> DataFrame:
     key = list(key)
+    ship_package(dense.sparkSession)
 
     def run(keyvals, pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week_start", kind="stable").reset_index(drop=True)

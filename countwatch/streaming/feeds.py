@@ -101,6 +101,9 @@ def quarantine(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_d
     """Validate every landed file not yet seen; clean and quarantine rows per batch."""
     from pyspark.sql.streaming.state import GroupStateTimeout
 
+    from countwatch.session import ship_package
+
+    ship_package(spark)
     ev = _source(spark, landing_dir, files_per_batch).select(
         "event_id", "insight_type", "target_key", "insight_date_time", "ingested_at")
     judged = ev.groupBy("event_id").applyInPandasWithState(
