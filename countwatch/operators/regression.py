@@ -333,14 +333,14 @@ def fitted_means(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: i
     p = 2 + 2 * fourier_k
     if min_weeks is None:
         min_weeks = p + 1 if model == "poisson" else p + 2
-    cols = [*key, "week_start", "count", "mu", "alpha", "q_low", "q_high"]
 
     def fit(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("week_start")
         y = pdf["count"].to_numpy(dtype=float)
         n = len(y)
         if n < min_weeks:
-            return pd.DataFrame({c: [] for c in cols})
+            return pdf.iloc[:0][[*key, "week_start", "count"]].assign(
+                mu=np.empty(0), alpha=np.empty(0), q_low=np.empty(0, np.int64), q_high=np.empty(0, np.int64))
         X = design_matrix(n, fourier_k)
         if model == "poisson":
             res = fit_poisson(y, X)

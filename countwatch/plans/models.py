@@ -57,10 +57,15 @@ def negbin_interval(spark: SparkSession, tables_dir: str, level: float = 0.99) -
     """Per week, the NB2 prediction quantiles around the series mean, with the moment
     estimate of the dispersion ``max(1e-12, (v - m)/m^2)``."""
     dense = weekly_series_from_events(spark, tables_dir)
-    per = dense.groupBy(*K).agg(F.avg("count").alias("mu_nb2"), F.var_pop("count").alias("_v"))
+    # Moments from exact integer sums: v = s2/n - m^2, so the value does not depend on how
+    # partial variances are merged across partitions.
+    per = dense.groupBy(*K).agg(F.sum("count").alias("_s1"), F.sum(F.col("count") * F.col("count")).alias("_s2"),
+                                F.count(F.lit(1)).alias("_n"))
+    m = F.col("_s1").cast("double") / F.col("_n")
+    per = per.withColumn("mu_nb2", m).withColumn("_v", F.col("_s2").cast("double") / F.col("_n") - F.col("mu_nb2") * F.col("mu_nb2"))
     per = per.withColumn("alpha", F.greatest(F.lit(1e-12), F.try_divide(F.col("_v") - F.col("mu_nb2"),
                                                                           F.col("mu_nb2") * F.col("mu_nb2"))))
-    per = _per_series_quantiles(per, nb2_quantiles(F.col("mu_nb2"), F.col("alpha"), level)).drop("_v")
+    per = _per_series_quantiles(per, nb2_quantiles(F.col("mu_nb2"), F.col("alpha"), level)).drop("_v", "_s1", "_s2", "_n")
     return dense.join(per, K).select(*K, "week_start", "count", "mu_nb2", "alpha", "q_low", "q_high")
 
 
@@ -226,7 +231,9 @@ def change_points(spark: SparkSession, tables_dir: str, pen: float = 10.0) -> Da
 # differ by O(alpha mu^2), and lgamma differences lose all precision as 1/alpha grows).
 _QUANTILE_SQL = """
 per AS (
-  SELECT insight_type, target_key, AVG(count) AS m, VAR_POP(count) AS v FROM dense GROUP BY 1, 2
+  SELECT insight_type, target_key, CAST(SUM(count) AS DOUBLE) / COUNT(*) AS m,
+         CAST(SUM(count * count) AS DOUBLE) / COUNT(*) - (CAST(SUM(count) AS DOUBLE) / COUNT(*)) * (CAST(SUM(count) AS DOUBLE) / COUNT(*)) AS v
+  FROM dense GROUP BY 1, 2
 ),
 par AS (
   SELECT *, GREATEST(1e-12, (v - m) / (m * m)) AS alpha FROM per
