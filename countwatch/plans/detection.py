@@ -160,7 +160,7 @@ def _series_frame(key, keyvals, pdf: pd.DataFrame, fit: dict | None, err: tuple
 def _series_fitter(key: Sequence[str], cfg: DetectionConfig):
     key = list(key)
 
-    def fit(keyvals, pdf: pd.DataFrame) -> pd.DataFrame:
+    def fit(keyvals, pdf):
         pdf = pdf.sort_values("week_start", kind="stable").reset_index(drop=True)
         y = pdf["count"].to_numpy(dtype=float)
         days = (pd.to_datetime(pdf["week_start"]).to_numpy().astype("datetime64[D]").astype(np.int64)).astype(float)

@@ -153,7 +153,7 @@ def _per_series(dense: DataFrame, fn, schema: str, key: Sequence[str] = SERIES_K
     key = list(key)
     ship_package(dense.sparkSession)
 
-    def run(keyvals, pdf: pd.DataFrame) -> pd.DataFrame:
+    def run(keyvals, pdf):
         pdf = pdf.sort_values("week_start", kind="stable").reset_index(drop=True)
         return fn(keyvals, pdf)
 
