@@ -8,8 +8,8 @@ on multiples of ``jump`` and every segment holds at least ``min_size`` points.
 lists the exclusive segment ends, always ending with n.
 
 Candidate breaks are only every ``jump``-th week, so the exact dynamic programme over
-them (O((n/jump)^2) segment costs from a 2-D prefix sum of G) is cheap; it returns the
-same optimum as pruned search.
+them (O((n/jump)^2) segment costs from a 2-D prefix sum of G, each step vectorised) is
+cheap; it returns the same optimum as pruned search.
 """
 
 from __future__ import annotations
@@ -42,30 +42,29 @@ def change_points(y: np.ndarray, pen: float = 10.0, jump: int = 5, min_size: int
     P = np.zeros((n + 1, n + 1))
     P[1:, 1:] = G.cumsum(axis=0).cumsum(axis=1)
 
-    def cost(s: int, e: int) -> float:
-        m = e - s
+    # Boundaries are 0, the candidate breaks and n; best[j] is the optimal cost of the
+    # series up to boundary j.  Each step scores every earlier boundary at once, and ties
+    # keep the earliest start.
+    bounds = np.array([0, *range(jump, n, jump), n], dtype=np.int64)
+    best = np.full(bounds.size, np.inf)
+    best[0] = 0.0
+    prev = np.full(bounds.size, -1, dtype=np.int64)
+    for j in range(1, bounds.size):
+        e = int(bounds[j])
+        s = bounds[:j]
+        m = (e - s).astype(float)
+        ok = np.isfinite(best[:j]) & (e - s >= min_size)
+        if not ok.any():
+            continue
         block = P[e, e] - P[s, e] - P[e, s] + P[s, s]
-        return m - block / m
-
-    ends = [k for k in range(jump, n, jump)] + [n]
-    best = {0: 0.0}
-    prev = {0: None}
-    for e in ends:
-        cand = None
-        for s, fs in best.items():
-            if e - s < min_size:
-                continue
-            val = fs + cost(s, e) + pen
-            if cand is None or val < cand[0]:
-                cand = (val, s)
-        if cand is not None:
-            best[e] = cand[0]
-            prev[e] = cand[1]
-    if n not in best:
+        val = np.where(ok, best[:j] + (m - block / np.where(m > 0, m, 1.0)) + pen, np.inf)
+        i = int(np.argmin(val))
+        best[j], prev[j] = val[i], i
+    if not np.isfinite(best[-1]):
         return [n]
     out = []
-    e = n
-    while e:
-        out.append(e)
-        e = prev[e]
+    j = bounds.size - 1
+    while j > 0:
+        out.append(int(bounds[j]))
+        j = int(prev[j])
     return sorted(out)

@@ -26,16 +26,18 @@ import numpy as np
 # --- loess -------------------------------------------------------------------------------
 
 @functools.lru_cache(maxsize=256)
-def _kernel(n: int, span: int, xs: tuple) -> tuple[np.ndarray, np.ndarray]:
-    """Tricube neighbourhood weights (e x n) and half-widths for positions 1..n at ``xs``.
-
-    Neighbourhoods are the ``span`` nearest positions (the whole series when span >= n),
-    weighted over the larger distance to the neighbourhood ends, widened by
-    ``(span - n) // 2`` when the span exceeds the series.  They depend only on the series
-    length, so they are cached across series and passes.
+def _kernel(n: int, span: int, xs: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tricube neighbourhood weights and indices for positions 1..n evaluated at ``xs``.
+
+    Returns (weights e x w, 0-based indices e x w, half-widths e) with ``w = min(span, n)``:
+    each neighbourhood is the ``span`` nearest positions (the whole series when span >= n),
+    weighted over the larger distance to the neighbourhood ends and widened by
+    ``(span - n) // 2`` when the span exceeds the series.  Storing only the band keeps a
+    pass at O(n * span) rather than O(n^2).  They depend only on the series length, so they
+    are cached across series and passes.
     """
     x = np.asarray(xs, dtype=float)
-    pos = np.arange(1, n + 1, dtype=float)
+    w = min(span, n)
     if span >= n:
         nleft = np.ones_like(x)
         nright = np.full_like(x, n)
@@ -47,44 +49,46 @@ def _kernel(n: int, span: int, xs: tuple) -> tuple[np.ndarray, np.ndarray]:
     h = np.maximum(x - nleft, nright - x)
     if span > n:
         h = h + (span - n) // 2
-    dist = np.abs(pos[None, :] - x[:, None])
-    inside = (pos[None, :] >= nleft[:, None]) & (pos[None, :] <= nright[:, None])
+    pos = nleft[:, None] + np.arange(w, dtype=float)[None, :]
+    dist = np.abs(pos - x[:, None])
     hh = h[:, None]
     with np.errstate(divide="ignore", invalid="ignore"):
         u = np.where(hh > 0, dist / hh, 0.0)
     base = np.where(dist <= 0.001 * hh, 1.0, np.where(dist <= 0.999 * hh, (1.0 - u ** 3) ** 3, 0.0))
-    base = np.where(inside, base, 0.0)
-    base.setflags(write=False)
-    h.setflags(write=False)
-    return base, h
+    idx = (pos - 1).astype(np.int64)
+    for arr in (base, idx, h):
+        arr.setflags(write=False)
+    return base, idx, h
 
 
-def _moments(base: np.ndarray, rw: np.ndarray, y: np.ndarray, pos: np.ndarray):
+def _moments(base: np.ndarray, idx: np.ndarray, rw: np.ndarray, y: np.ndarray):
     """Weighted sums over each neighbourhood: S0, S1, S2, sum(w y), sum(w pos y) (e x m)."""
-    wy = rw * y
-    return (base @ rw.T, base @ (rw * pos).T, base @ (rw * pos * pos).T, base @ wy.T, base @ (wy * pos).T)
+    pos = idx + 1.0
+    wr = base[None, :, :] * rw[:, idx]
+    wy = wr * y[:, idx]
+    return ((wr.sum(-1)).T, (wr * pos).sum(-1).T, (wr * pos * pos).sum(-1).T,
+            wy.sum(-1).T, (wy * pos).sum(-1).T)
 
 
 def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
     """Local-linear loess of rows of ``y`` (shape m x n, positions 1..n) at positions ``xs``.
 
-    Returns (values m x e, ok m x e).  The local line is solved from weighted moments, so a
-    call costs five (e x n)(n x m) products.
+    Returns (values m x e, ok m x e).  The local line is solved from weighted moments over
+    each point's band of neighbours.
     """
     y = np.atleast_2d(np.asarray(y, dtype=float))
     m, n = y.shape
     xs = np.asarray(xs, dtype=float)
-    base, h = _kernel(n, int(span), tuple(xs.tolist()))
-    pos = np.arange(1, n + 1, dtype=float)[None, :]
+    base, idx, h = _kernel(n, int(span), tuple(xs.tolist()))
     ones = np.ones((m, n))
-    s0, s1, s2, sy, spy = _moments(base, ones if rw is None else np.atleast_2d(rw), y, pos)
+    s0, s1, s2, sy, spy = _moments(base, idx, ones if rw is None else np.atleast_2d(rw), y)
     if rw is not None:
         # A neighbourhood whose points all carry zero robustness weight (a spike that
         # pulled its whole cycle-subseries off on the first pass) is refitted without
         # robustness weights instead of passing the raw values through.
         lost = s0 <= 0
         if lost.any():
-            u0, u1, u2, uy, upy = _moments(base, ones, y, pos)
+            u0, u1, u2, uy, upy = _moments(base, idx, ones, y)
             s0, s1, s2 = np.where(lost, u0, s0), np.where(lost, u1, s1), np.where(lost, u2, s2)
             sy, spy = np.where(lost, uy, sy), np.where(lost, upy, spy)
     ok = s0 > 0

@@ -3,6 +3,7 @@ and scratch locations under the cluster's shared checkpoint folder."""
 
 from __future__ import annotations
 
+import io
 import os
 import tempfile
 import uuid
@@ -10,9 +11,6 @@ import zipfile
 
 from pyspark.sql import SparkSession
 
-_SHIPPED_FLAG = "countwatch.shipped"
-
-
 def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "countwatch") -> SparkSession:
     """A local session with adaptive execution on and the web UI off (for tests and laptops)."""
     spark = (
@@ -34,22 +32,43 @@ def local_session(cores: int = 8, shuffle_partitions: int = 8, app: str = "count
     return spark
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Make ``countwatch`` importable on executors (grouped maps pickle functions by module).
-
-    Zips the installed package once per session and registers it with ``addPyFile``.
-    """
-    sc = spark.sparkContext
-    if sc.getLocalProperty(_SHIPPED_FLAG) == "1" or getattr(sc, "_countwatch_shipped", False):
-        return
+def _package_zip() -> bytes:
+    """The ``countwatch`` sources (``.py`` and ``.sql``) as a zip archive in memory."""
     pkg_dir = os.path.dirname(os.path.abspath(__file__))
-    zip_path = os.path.join(tempfile.mkdtemp(prefix="countwatch-pkg-"), "countwatch.zip")
-    with zipfile.ZipFile(zip_path, "w", zipfile.ZIP_DEFLATED) as zf:
+    buf = io.BytesIO()
+    with zipfile.ZipFile(buf, "w", zipfile.ZIP_DEFLATED) as zf:
         for root, _dirs, files in os.walk(pkg_dir):
             for name in files:
                 if name.endswith((".py", ".sql")):
                     full = os.path.join(root, name)
                     zf.write(full, os.path.relpath(full, os.path.dirname(pkg_dir)))
+    return buf.getvalue()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make ``countwatch`` importable on executors (grouped maps pickle functions by module).
+
+    Zips the package once per session and registers it with ``addPyFile``.  In local mode
+    the archive goes to a private temporary folder; on a cluster it is written under the
+    shared checkpoint folder through Hadoop's file system API, so every node can fetch it.
+    """
+    sc = spark.sparkContext
+    if getattr(sc, "_countwatch_shipped", False):
+        return
+    data = _package_zip()
+    if sc.master.startswith("local"):
+        zip_path = os.path.join(tempfile.mkdtemp(prefix="countwatch-pkg-"), "countwatch.zip")
+        with open(zip_path, "wb") as fh:
+            fh.write(data)
+    else:
+        zip_path = f"{scratch_path(spark, 'pkg')}/countwatch.zip"
+        jvm = sc._jvm
+        target = jvm.org.apache.hadoop.fs.Path(zip_path)
+        out = target.getFileSystem(sc._jsc.hadoopConfiguration()).create(target, True)
+        try:
+            out.write(bytearray(data))
+        finally:
+            out.close()
     sc.addPyFile(zip_path)
     sc._countwatch_shipped = True
 
