@@ -45,7 +45,8 @@ def weekly_counts(events: DataFrame, key: Sequence[str] = SERIES_KEY,
     )
 
 
-def fill_gaps(counts: DataFrame, key: Sequence[str] = SERIES_KEY, step_days: int = 7) -> DataFrame:
+def fill_gaps(counts: DataFrame, key: Sequence[str] = SERIES_KEY, step_days: int = 7,
+              partitions: int | None = None) -> DataFrame:
     """Zero-fill each series between its own first and last week.
 
     The grid runs from the series' earliest week in ``step_days`` steps up to its latest
@@ -53,8 +54,16 @@ def fill_gaps(counts: DataFrame, key: Sequence[str] = SERIES_KEY, step_days: int
     weekday) are emitted as they are.  Each sparse row expands into itself plus the grid
     weeks before the next sparse row, so filling needs only the window exchange on the key
     and no join; every series' first and last counts are therefore its own.
+
+    ``partitions`` places the sparse rows by series key into exactly that many partitions
+    before the window.  Per-series model fits that follow reuse this placement with no
+    further exchange, and because the count is the caller's, adaptive execution does not
+    coalesce it: fits cost CPU out of proportion to their bytes, so byte-sized partitions
+    would leave most cores idle.
     """
     key = list(key)
+    if partitions:
+        counts = counts.repartition(partitions, *key)
     w = series_window(key)
     first = F.min("week_start").over(Window.partitionBy(*key))
     nxt = F.lead("week_start").over(w)
@@ -72,9 +81,10 @@ def fill_gaps(counts: DataFrame, key: Sequence[str] = SERIES_KEY, step_days: int
 
 
 def weekly_series(events: DataFrame, key: Sequence[str] = SERIES_KEY,
-                  time_col: str = "insight_date_time", week_day: str = "TUE") -> DataFrame:
+                  time_col: str = "insight_date_time", week_day: str = "TUE",
+                  partitions: int | None = None) -> DataFrame:
     """Gap-free weekly count series from raw events: ``weekly_counts`` then ``fill_gaps``."""
-    return fill_gaps(weekly_counts(events, key, time_col, week_day), key)
+    return fill_gaps(weekly_counts(events, key, time_col, week_day), key, partitions=partitions)
 
 
 def seasonal_features(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: int = 1,
@@ -125,8 +135,9 @@ def latest_counts(feed: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame
             .select(*key, "week_start", F.col("_b.count").alias("count"), F.col("_b.loaded_at").alias("loaded_at")))
 
 
-def weekly_series_from_counts(feed: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame:
+def weekly_series_from_counts(feed: DataFrame, key: Sequence[str] = SERIES_KEY,
+                              partitions: int | None = None) -> DataFrame:
     """Gap-free weekly series from a loaded weekly-count feed: latest load wins, null kept
     counts drop out, then the series are zero-filled on the grid of their first week."""
     kept = latest_counts(feed, key).where(F.col("count").isNotNull()).drop("loaded_at")
-    return fill_gaps(kept, key)
+    return fill_gaps(kept, key, partitions=partitions)

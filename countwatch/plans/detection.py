@@ -261,13 +261,13 @@ def detect(dense: DataFrame, key: Sequence[str] = SERIES_KEY, cfg: DetectionConf
 def _event_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     from countwatch.plans.series import weekly_series_from_events
 
-    return weekly_series_from_events(spark, tables_dir)
+    return weekly_series_from_events(spark, tables_dir, partitions=fit_partitions(spark))
 
 
 def _count_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     from countwatch.plans.series import weekly_series_from_counts
 
-    return weekly_series_from_counts(spark, tables_dir)
+    return weekly_series_from_counts(spark, tables_dir, partitions=fit_partitions(spark))
 
 
 def write_run(flags: DataFrame, diagnostics: DataFrame, out_dir: str) -> None:

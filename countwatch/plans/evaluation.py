@@ -95,9 +95,9 @@ def trend_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend-only NB2 refits of the watch-listed event series."""
     from countwatch.plans.series import weekly_series_from_events
 
-    dense = weekly_series_from_events(spark, tables_dir)
+    dense = weekly_series_from_events(spark, tables_dir, partitions=fit_partitions(spark))
     watch = read_table(spark, tables_dir, "watch_list").select(*K).distinct()
-    listed = dense.join(watch, K, "left_semi").repartition(fit_partitions(spark), *K)
+    listed = dense.join(watch, K, "left_semi")
     return trend_refits(listed)
 
 

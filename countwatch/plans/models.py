@@ -27,8 +27,7 @@ K = list(SERIES_KEY)
 
 
 def _dense(spark: SparkSession, tables_dir: str) -> DataFrame:
-    dense = weekly_series_from_events(spark, tables_dir)
-    return dense.repartition(fit_partitions(spark), *K)
+    return weekly_series_from_events(spark, tables_dir, partitions=fit_partitions(spark))
 
 
 # --- intervals around the series mean --------------------------------------------------------

@@ -22,11 +22,11 @@ ORDER_KEY = ["o_orderpriority", "c_nationkey"]
 EVENT_KEY = ["event_type", "user_id"]
 
 
-def shipment_series(spark: SparkSession, tables_dir: str) -> DataFrame:
+def shipment_series(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
     li = read_table(spark, tables_dir, "lineitem").select(
         F.col("l_returnflag").cast("string").alias("l_returnflag"),
         F.col("l_suppkey").cast("string").alias("l_suppkey"), F.col("l_shipdate").alias("ts"))
-    return S.weekly_series(li, SHIP_KEY, time_col="ts")
+    return S.weekly_series(li, SHIP_KEY, time_col="ts", partitions=partitions)
 
 
 def shipment_count_outliers(spark: SparkSession, tables_dir: str, n: int = 100) -> DataFrame:
@@ -35,7 +35,7 @@ def shipment_count_outliers(spark: SparkSession, tables_dir: str, n: int = 100)
 
     The rolling window and the Poisson fits share one exchange on the series key; the
     top-``n`` is a per-partition top-k and a merge of ``n`` rows per partition."""
-    dense = shipment_series(spark, tables_dir).repartition(fit_partitions(spark), *SHIP_KEY)
+    dense = shipment_series(spark, tables_dir, partitions=fit_partitions(spark))
     rolled = W.rolling_zscore(dense, SHIP_KEY)
     fitted = R.fitted_means(rolled.select(*SHIP_KEY, "week_start", "count"), SHIP_KEY, model="poisson")
     scored = fitted.join(rolled.select(*SHIP_KEY, "week_start", "z_roll"), [*SHIP_KEY, "week_start"])
