@@ -56,22 +56,43 @@ def read_results(flag_results: DataFrame) -> DataFrame:
     )
 
 
-def read_result_files(spark: SparkSession, outdir: str, fmt: str = "csv") -> DataFrame:
+def _file_name():
+    """The scanned file's name as stored on disk (the metadata column is URL-encoded)."""
+    return F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
+
+
+def read_result_files(spark: SparkSession, outdir: str, fmt: str = "csv", max_columns: int = 64) -> DataFrame:
     """Load every ``flags_*_multi`` result file of a run folder in one scan.
 
-    Files of older layouts lack some detector columns; a single scan with the full schema
-    leaves those columns null.  Unreadable files are skipped and each row carries the name
-    of its file.
+    Files of older layouts lack some detector columns, and CSV readers map columns by
+    position, so each CSV file is read by its own header: every line is parsed once, the
+    header line of each file (first field ``insight_type``) is joined back to that file's
+    rows by file name, and each column is taken by name, null where the file lacks it.
+    Values that do not parse as their type become null.  Unreadable files are skipped,
+    repeats are kept, and each row carries the name of its file.  Parquet result files
+    are matched by name natively.
     """
     from countwatch.schemas import FLAG_RESULTS
 
-    schema = FLAG_RESULTS
-    fields = [f for f in schema.fields if f.name != "source_file"]
-    from pyspark.sql.types import StructType
-
-    reader = (spark.read.schema(StructType(fields)).option("pathGlobFilter", "flags_*_multi*")
-              .option("ignoreCorruptFiles", True))
-    if fmt == "csv":
-        reader = reader.option("header", True).option("enforceSchema", False)
-    df = reader.format(fmt).load(outdir)
-    return df.withColumn("source_file", F.col("_metadata.file_name"))
+    fields = [f for f in FLAG_RESULTS.fields if f.name != "source_file"]
+    base = (spark.read.option("pathGlobFilter", "flags_*_multi*").option("ignoreCorruptFiles", True)
+            .option("recursiveFileLookup", True))
+    if fmt != "csv":
+        from pyspark.sql.types import StructType
+
+        df = base.schema(StructType(fields)).format(fmt).load(outdir)
+        return df.withColumn("source_file", _file_name())
+    lines = base.text(outdir).select("value", _file_name().alias("source_file"))
+    parsed = lines.where(F.length("value") > 0).select(
+        "source_file", F.from_csv("value", ", ".join(f"c{i} string" for i in range(max_columns))).alias("r"))
+    cells = F.array(*[F.col(f"r.c{i}") for i in range(max_columns)])
+    is_header = F.coalesce(F.col("r.c0") == F.lit(fields[0].name), F.lit(False))
+    headers = parsed.where(is_header).select("source_file", cells.alias("_names")).dropDuplicates(["source_file"])
+    rows = parsed.where(~is_header).select("source_file", cells.alias("_cells"))
+    joined = rows.join(headers, "source_file")
+    cols = []
+    for f in fields:
+        at = F.array_position(F.col("_names"), f.name).cast("int")
+        text = F.when(at > 0, F.element_at(F.col("_cells"), F.greatest(at, F.lit(1))))
+        cols.append((text if f.dataType.simpleString() == "string" else text.try_cast(f.dataType)).alias(f.name))
+    return joined.select(*cols, "source_file")

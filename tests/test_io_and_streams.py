@@ -117,3 +117,39 @@ def test_streaming_quarantine_matches_batch_validation(spark, tmp_path):
     got = _rows(streams.read_quarantine(spark, out))
     want = _rows(feeds.event_status(ev).select("event_id", "ingested_at", "status"))
     assert got == want
+
+
+def test_result_files_of_two_layouts_are_read_by_header(spark, tmp_path):
+    from countwatch.schemas import FLAG_COLUMNS
+    from countwatch.sources.readers import read_result_files
+
+    new_cols = FLAG_COLUMNS
+    old_cols = [c for c in FLAG_COLUMNS if not c.startswith("prophet_") and c not in ("is_anom_prophet", "is_anom_iforest")]
+
+    def row(key, week, count, anom):
+        return {"insight_type": "risk", "target_key": key, "week_start": week, "count": count,
+                "mu_nb2": 2.5, "pi_low_nb2": -1.0, "pi_high_nb2": 6.0, "is_anom_nb2": anom,
+                "mu_pois": 2.5, "pi_low_pois": 0.5, "pi_high_pois": 4.5, "is_anom_pois": anom,
+                "stl_resid": None, "is_anom_stl": False, "prophet_yhat": 2.0, "prophet_yhat_lower": 1.0,
+                "prophet_yhat_upper": 3.0, "is_anom_prophet": anom, "is_anom_iforest": False,
+                "z_roll": 1.25, "is_anom_roll": False, "consensus_count": 3 if anom else 0,
+                "nb2_norm_dist": 0.5, "pois_norm_dist": 0.75, "sum_norm_dist": 2.5, "ensemble_is_anom": anom}
+
+    a = pd.DataFrame([row("ACC-1", "2024-01-02", 9, True), row("ACC-1", "NaT", 1, False)])[new_cols]
+    b = pd.DataFrame([row("ACC-2", "2024-01-09", 4, False)])[old_cols]
+    folder = tmp_path / "run"
+    folder.mkdir()
+    a.to_csv(folder / "flags_risk_ACC-1_multi.csv", index=False)
+    a.to_csv(folder / "flags_risk_ACC-1_multi (1).csv", index=False)  # a second copy of one series
+    b.to_csv(folder / "flags_risk_ACC-2_multi.csv", index=False)
+    pd.DataFrame({"x": [1]}).to_csv(folder / "diagnostics_multi.csv", index=False)
+    got = read_result_files(spark, str(folder)).toPandas()
+    assert len(got) == 5
+    old = got[got.target_key == "ACC-2"].iloc[0]
+    assert old["count"] == 4 and old.z_roll == 1.25 and old.consensus_count == 0
+    assert pd.isna(old.prophet_yhat) and pd.isna(old.is_anom_iforest)
+    new = got[(got.target_key == "ACC-1") & (got.week_start == "2024-01-02")]
+    assert len(new) == 2 and set(new.source_file) == {"flags_risk_ACC-1_multi.csv", "flags_risk_ACC-1_multi (1).csv"}
+    assert bool(new.is_anom_prophet.iloc[0]) and new.prophet_yhat_upper.iloc[0] == 3.0
+    assert pd.isna(new.stl_resid.iloc[0])
+    assert set(got.week_start) == {"2024-01-02", "NaT", "2024-01-09"}
