@@ -84,8 +84,12 @@ def _weighted_solve(X, w, z):
     return np.linalg.lstsq(X * sw[:, None], z * sw, rcond=None)[0]
 
 
-def _irls(y, X, weight_fn, beta0=None, max_iter=100, tol=1e-10):
-    """Generic log-link IRLS; ``weight_fn(mu)`` gives the working weights."""
+def _irls(y, X, weight_fn, beta0=None, max_iter=100, tol=1e-9):
+    """Generic log-link IRLS; ``weight_fn(mu)`` gives the working weights.
+
+    Converged when no coefficient moves by more than ``tol`` relative to the largest
+    coefficient.  (A test on the working residuals alone stops early from a warm start,
+    while the coefficients are still moving.)"""
     if beta0 is None:
         mu = (y + y.mean()) / 2.0
         mu = np.maximum(mu, 1e-8)
@@ -96,18 +100,17 @@ def _irls(y, X, weight_fn, beta0=None, max_iter=100, tol=1e-10):
     beta = beta0
     converged = False
     it = 0
-    prev = None
     for it in range(1, max_iter + 1):
         w = weight_fn(mu)
         z = eta + (y - mu) / mu
-        beta = _weighted_solve(X, w, z)
-        eta = np.clip(X @ beta, -ETA_BOUND, ETA_BOUND)
+        new = _weighted_solve(X, w, z)
+        eta = np.clip(X @ new, -ETA_BOUND, ETA_BOUND)
         mu = np.exp(eta)
-        dev = float(np.sum(w * (z - eta) ** 2))
-        if prev is not None and abs(dev - prev) <= tol * (abs(dev) + 0.1):
+        if beta is not None and np.max(np.abs(new - beta)) <= tol * (1.0 + np.max(np.abs(beta))):
+            beta = new
             converged = True
             break
-        prev = dev
+        beta = new
     return beta, mu, converged, it
 
 

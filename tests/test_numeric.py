@@ -211,3 +211,28 @@ def test_additive_band_follows_a_trend_and_flags_a_spike():
     assert (y[60] > hi[60])
     inside = (y >= lo) & (y <= hi)
     assert inside.mean() > 0.6
+
+
+def _series_cases():
+    rng = np.random.default_rng(42)
+    n = 600
+    sparse_then_busy = np.zeros(n)
+    sparse_then_busy[0] = 1  # one stray early event, then a busy final stretch
+    sparse_then_busy[-150:] = rng.negative_binomial(1.0, 1.0 / (1.0 + 6.0), 150)
+    t = np.arange(156)
+    seasonal = rng.negative_binomial(3.0, 3.0 / (3.0 + 20 + 8 * np.sin(2 * np.pi * t / 52)))
+    return [sparse_then_busy.astype(float), seasonal.astype(float)]
+
+
+@pytest.mark.parametrize("case", range(2))
+def test_negbin_fit_beats_a_scan_over_alpha(case):
+    y = _series_cases()[case]
+    X = R.design_matrix(y.size)
+    fit = R.fit_nb2(y, X)
+    assert fit.converged
+    best = -np.inf
+    for la in np.linspace(-8, 4, 121):
+        a = math.exp(la)
+        _b, mu, _c, _i = R._irls(y, X, lambda m: m / (1 + a * m))
+        best = max(best, R.nb2_loglik(y, mu, a))
+    assert fit.loglik >= best - 1e-6
