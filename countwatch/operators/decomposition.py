@@ -102,8 +102,25 @@ def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = Non
     return vals.T, ok.T
 
 
+# Without robustness weights a loess smoother is a fixed linear map for a given length
+# and span; below this length it is kept as a matrix and applied as one product.
+_MATRIX_MAX_N = 600
+
+
+@functools.lru_cache(maxsize=32)
+def _smoother_matrix(n: int, span: int) -> np.ndarray:
+    vals, _ok = _loess(np.eye(n), span, np.arange(1, n + 1, dtype=float))
+    out = np.ascontiguousarray(vals.T)
+    out.setflags(write=False)
+    return out
+
+
 def _smooth(y: np.ndarray, span: int, rw: np.ndarray | None = None) -> np.ndarray:
     n = y.shape[-1]
+    if rw is not None and np.all(rw == 1.0):
+        rw = None
+    if rw is None and y.ndim == 1 and n <= _MATRIX_MAX_N:
+        return _smoother_matrix(n, int(span)) @ y
     vals, ok = _loess(y, span, np.arange(1, n + 1, dtype=float), rw)
     return np.where(ok, vals, np.atleast_2d(y))[0] if y.ndim == 1 else np.where(ok, vals, y)
 
