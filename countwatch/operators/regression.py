@@ -143,10 +143,62 @@ def nb2_loglik(y: np.ndarray, mu: np.ndarray, alpha: float, lfact: np.ndarray |
     return float(np.sum(_log_rising(y, alpha) + ylogmu - (y + 1.0 / alpha) * np.log1p(alpha * mu) - lf))
 
 
+def _brent_maximise(f, a: float, x: float, b: float, tol: float, max_iter: int = 100) -> bool:
+    """Maximise ``f`` on ``[a, b]`` from the interior point ``x`` by Brent's method
+    (golden-section steps with parabolic interpolation).  Returns whether the bracket
+    shrank below ``tol``; every evaluated point is left in ``f``'s own cache."""
+    golden = 0.5 * (3.0 - math.sqrt(5.0))
+    w = v = x
+    fx = fw = fv = -f(x)
+    d = e = 0.0
+    for _ in range(max_iter):
+        m = 0.5 * (a + b)
+        tol1 = tol * 0.5
+        if abs(x - m) <= 2.0 * tol1 - 0.5 * (b - a):
+            return True
+        parabolic = False
+        if abs(e) > tol1:
+            r = (x - w) * (fx - fv)
+            q = (x - v) * (fx - fw)
+            p = (x - v) * q - (x - w) * r
+            q = 2.0 * (q - r)
+            if q > 0:
+                p = -p
+            q = abs(q)
+            if abs(p) < abs(0.5 * q * e) and q * (a - x) < p < q * (b - x):
+                e, d = d, p / q
+                u = x + d
+                if u - a < 2.0 * tol1 or b - u < 2.0 * tol1:
+                    d = tol1 if x < m else -tol1
+                parabolic = True
+        if not parabolic:
+            e = (b - x) if x < m else (a - x)
+            d = golden * e
+        u = x + (d if abs(d) >= tol1 else (tol1 if d > 0 else -tol1))
+        fu = -f(u)
+        if fu <= fx:
+            if u < x:
+                b = x
+            else:
+                a = x
+            v, w, x = w, x, u
+            fv, fw, fx = fw, fx, fu
+        else:
+            if u < x:
+                a = u
+            else:
+                b = u
+            if fu <= fw or w == x:
+                v, w, fv, fw = w, u, fw, fu
+            elif fu <= fv or v == x or v == w:
+                v, fv = u, fu
+    return False
+
+
 def fit_nb2(y: np.ndarray, X: np.ndarray, lfact: np.ndarray | None = None,
             poisson: FitResult | None = None, log_alpha_bounds=(-25.0, 8.0), tol=1e-5) -> FitResult:
-    """Maximum-likelihood NB2 regression: IRLS for the coefficients inside a golden-section
-    search of the profile likelihood over ``log(alpha)``."""
+    """Maximum-likelihood NB2 regression: IRLS for the coefficients inside a search of the
+    profile likelihood over ``log(alpha)``: a coarse grid, then Brent's method."""
     y = np.asarray(y, dtype=float)
     lf = log_factorial(y) if lfact is None else lfact
     p = X.shape[1]
@@ -173,22 +225,7 @@ def fit_nb2(y: np.ndarray, X: np.ndarray, lfact: np.ndarray | None = None,
     i = int(np.argmax(vals))
     lo = grid[max(i - 1, 0)]
     hi = grid[min(i + 1, len(grid) - 1)]
-    g = (math.sqrt(5.0) - 1.0) / 2.0
-    c, d = hi - g * (hi - lo), lo + g * (hi - lo)
-    fc, fd = profile(c), profile(d)
-    search_ok = False
-    for _ in range(200):
-        if hi - lo < tol:
-            search_ok = True
-            break
-        if fc >= fd:
-            hi, d, fd = d, c, fc
-            c = hi - g * (hi - lo)
-            fc = profile(c)
-        else:
-            lo, c, fc = c, d, fd
-            d = lo + g * (hi - lo)
-            fd = profile(d)
+    search_ok = _brent_maximise(profile, lo, grid[i], hi, tol)
     best = max(cache, key=lambda k: cache[k][0])
     ll, beta, mu, conv, it = cache[best]
     alpha = math.exp(best)
