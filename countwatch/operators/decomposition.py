@@ -25,7 +25,7 @@ import numpy as np
 
 # --- loess -------------------------------------------------------------------------------
 
-@functools.lru_cache(maxsize=256)
+@functools.lru_cache(maxsize=1024)
 def _kernel(n: int, span: int, xs: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Tricube neighbourhood weights and indices for positions 1..n evaluated at ``xs``.
 
@@ -103,11 +103,12 @@ def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = Non
 
 
 # Without robustness weights a loess smoother is a fixed linear map for a given length
-# and span; below this length it is kept as a matrix and applied as one product.
-_MATRIX_MAX_N = 600
+# and span; up to this length it is kept as a matrix and applied as one product.  All
+# lengths up to it for both spans take about 45 MB per worker.
+_MATRIX_MAX_N = 200
 
 
-@functools.lru_cache(maxsize=32)
+@functools.lru_cache(maxsize=512)
 def _smoother_matrix(n: int, span: int) -> np.ndarray:
     vals, _ok = _loess(np.eye(n), span, np.arange(1, n + 1, dtype=float))
     out = np.ascontiguousarray(vals.T)
