@@ -5,9 +5,7 @@ import datetime as dt
 import os
 
 import numpy as np
-import pandas as pd
 import pytest
-from pyspark.sql import functions as F
 
 from countwatch.plans import evaluation, feeds
 from countwatch.testing import duckdb_views
