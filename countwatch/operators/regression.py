@@ -364,11 +364,13 @@ def negbin_fit(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: int
 
 def fitted_means(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: int = 1,
                  model: str = "poisson", min_weeks: int | None = None, level: float = 0.99,
-                 min_alpha: float = 1e-12) -> DataFrame:
+                 min_alpha: float = 1e-12, carry: Sequence[str] = ()) -> DataFrame:
     """Per series-week fitted mean ``mu``, the series' ``alpha`` (0 for Poisson) and the
     prediction quantiles ``q_low``/``q_high`` at ``level``.
 
-    Series too short for the model give no rows."""
+    Series too short for the model give no rows.  ``carry`` names double columns passed
+    through unchanged (such as a rolling z-score computed before the fit), so callers need
+    no join back to the input."""
     key = list(key)
     p = 2 + 2 * fourier_k
     if min_weeks is None:
@@ -379,7 +381,7 @@ def fitted_means(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: i
         y = pdf["count"].to_numpy(dtype=float)
         n = len(y)
         if n < min_weeks:
-            return pdf.iloc[:0][[*key, "week_start", "count"]].assign(
+            return pdf.iloc[:0][[*key, "week_start", "count", *carry]].assign(
                 mu=np.empty(0), alpha=np.empty(0), q_low=np.empty(0, np.int64), q_high=np.empty(0, np.int64))
         X = design_matrix(n, fourier_k)
         if model == "poisson":
@@ -392,14 +394,15 @@ def fitted_means(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: i
             ql, qh = nb2_quantiles_np(res.mu, alpha, level, min_alpha)
         return pd.DataFrame({**{k: pdf[k].to_numpy() for k in key}, "week_start": pdf["week_start"].to_numpy(),
                              "count": pdf["count"].to_numpy(), "mu": res.mu, "alpha": np.full(n, alpha),
-                             "q_low": ql, "q_high": qh})
+                             "q_low": ql, "q_high": qh, **{c: pdf[c].to_numpy() for c in carry}})
 
     schema = (", ".join(f"{k} string" for k in key)
-              + ", week_start date, count long, mu double, alpha double, q_low long, q_high long")
+              + ", week_start date, count long, mu double, alpha double, q_low long, q_high long"
+              + "".join(f", {c} double" for c in carry))
     from countwatch.session import ship_package
 
     ship_package(dense.sparkSession)
-    return dense.select(*key, "week_start", "count").groupBy(*key).applyInPandas(fit, schema)
+    return dense.select(*key, "week_start", "count", *carry).groupBy(*key).applyInPandas(fit, schema)
 
 
 def moment_dispersion(dense: DataFrame, key: Sequence[str] = SERIES_KEY, min_alpha: float = 1e-12) -> DataFrame:

@@ -68,8 +68,13 @@ def series_shares(events: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` series with the most usable events and their share of all usable events."""
     usable = events.where(F.col("insight_type").isNotNull() & F.col("target_key").isNotNull()
                           & F.col("insight_date_time").isNotNull())
-    per = usable.groupBy(*K).agg(F.count(F.lit(1)).alias("events"))
-    total = usable.agg(F.count(F.lit(1)).alias("_total"))
+    # Per-series counts are written once to the shared checkpoint folder; the total and the
+    # ranking both derive from them, so the events are read once.
+    from countwatch.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(events.sparkSession)
+    per = usable.groupBy(*K).agg(F.count(F.lit(1)).alias("events")).checkpoint(eager=True)
+    total = per.agg(F.sum("events").alias("_total"))
     order = [F.col("events").desc(), F.col("insight_type").asc(), F.col("target_key").asc()]
     top = per.orderBy(*order).limit(n)
     return (top.crossJoin(F.broadcast(total))

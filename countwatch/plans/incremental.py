@@ -54,6 +54,10 @@ def incremental_run(dense: DataFrame, previous_dir: str, out_dir: str, key: Sequ
     key = list(key)
     spark = dense.sparkSession
     prev, cur = run_folder_parts(previous_dir), run_folder_parts(out_dir)
+    # The series feed both the fingerprints and the refits: write them once to the run
+    # folder so their source is read once.
+    dense.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/series")
+    dense = spark.read.parquet(f"{out_dir.rstrip('/')}/series")
     new_fp = fingerprints(dense, key)
     new_fp.write.mode("overwrite").parquet(cur["fingerprints"])
     new_fp = spark.read.parquet(cur["fingerprints"])

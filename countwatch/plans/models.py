@@ -32,40 +32,47 @@ def _dense(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- intervals around the series mean --------------------------------------------------------
 
-def _per_series_quantiles(per: DataFrame, q) -> DataFrame:
-    return per.withColumn("_q", q).withColumn("q_low", F.col("_q.q_low")).withColumn("q_high", F.col("_q.q_high")).drop("_q")
+def _once_per_series(df: DataFrame, q, key: Sequence[str]) -> DataFrame:
+    """Add ``q_low``/``q_high`` from the quantile struct ``q``, evaluated on each series'
+    first week only and spread to its other weeks by a window over the key, so the CDF
+    fold runs once per series and the rows never leave their partitioning."""
+    first = F.row_number().over(Window.partitionBy(*key).orderBy("week_start")) == 1
+    staged = df.withColumn("_first", first)
+    spread = F.first(F.when(F.col("_first"), q), ignorenulls=True).over(Window.partitionBy(*key))
+    return (staged.withColumn("_q", spread).withColumn("q_low", F.col("_q.q_low"))
+            .withColumn("q_high", F.col("_q.q_high")).drop("_q", "_first"))
 
 
 def mean_intervals(dense: DataFrame, key: Sequence[str] = SERIES_KEY, level: float = 0.99) -> DataFrame:
-    """Poisson quantiles around each series' mean count.
+    """Add ``mu_pois`` (the series' mean count) and its Poisson quantiles ``q_low``/``q_high``.
 
-    The quantiles depend on the series only, so they are walked once per series and
-    joined back; the aggregate and the join reuse the partitioning on the series key."""
+    Per-series values come from windows over the series key, not an aggregate joined back,
+    so the series are read once and stay in one partitioning; other columns pass through."""
     key = list(key)
-    per = dense.groupBy(*key).agg(F.avg("count").alias("mu_pois"))
-    per = _per_series_quantiles(per, poisson_quantiles(F.col("mu_pois"), level))
-    return dense.join(per, key).select(*key, "week_start", "count", "mu_pois", "q_low", "q_high")
+    staged = dense.withColumn("mu_pois", F.avg("count").over(Window.partitionBy(*key)))
+    return _once_per_series(staged, poisson_quantiles(F.col("mu_pois"), level), key)
 
 
 def poisson_interval(spark: SparkSession, tables_dir: str, level: float = 0.99) -> DataFrame:
     """Per week, the Poisson prediction quantiles around the series mean."""
-    return mean_intervals(weekly_series_from_events(spark, tables_dir), level=level)
+    return mean_intervals(weekly_series_from_events(spark, tables_dir), level=level).select(
+        *K, "week_start", "count", "mu_pois", "q_low", "q_high")
 
 
 def negbin_interval(spark: SparkSession, tables_dir: str, level: float = 0.99) -> DataFrame:
     """Per week, the NB2 prediction quantiles around the series mean, with the moment
     estimate of the dispersion ``max(1e-12, (v - m)/m^2)``."""
     dense = weekly_series_from_events(spark, tables_dir)
-    # Moments from exact integer sums: v = s2/n - m^2, so the value does not depend on how
-    # partial variances are merged across partitions.
-    per = dense.groupBy(*K).agg(F.sum("count").alias("_s1"), F.sum(F.col("count") * F.col("count")).alias("_s2"),
-                                F.count(F.lit(1)).alias("_n"))
-    m = F.col("_s1").cast("double") / F.col("_n")
-    per = per.withColumn("mu_nb2", m).withColumn("_v", F.col("_s2").cast("double") / F.col("_n") - F.col("mu_nb2") * F.col("mu_nb2"))
-    per = per.withColumn("alpha", F.greatest(F.lit(1e-12), F.try_divide(F.col("_v") - F.col("mu_nb2"),
-                                                                          F.col("mu_nb2") * F.col("mu_nb2"))))
-    per = _per_series_quantiles(per, nb2_quantiles(F.col("mu_nb2"), F.col("alpha"), level)).drop("_v", "_s1", "_s2", "_n")
-    return dense.join(per, K).select(*K, "week_start", "count", "mu_nb2", "alpha", "q_low", "q_high")
+    # Moments from exact integer sums: v = s2/n - m^2, so the value does not depend on the
+    # order in which partial sums are merged.
+    w = Window.partitionBy(*K)
+    n = F.count(F.lit(1)).over(w)
+    m = F.sum("count").over(w).cast("double") / n
+    v = F.sum(F.col("count") * F.col("count")).over(w).cast("double") / n - m * m
+    staged = dense.withColumn("mu_nb2", m).withColumn("_v", v).withColumn(
+        "alpha", F.greatest(F.lit(1e-12), F.try_divide(F.col("_v") - F.col("mu_nb2"), F.col("mu_nb2") * F.col("mu_nb2"))))
+    out = _once_per_series(staged, nb2_quantiles(F.col("mu_nb2"), F.col("alpha"), level), K)
+    return out.select(*K, "week_start", "count", "mu_nb2", "alpha", "q_low", "q_high")
 
 
 def band_flags(intervals: DataFrame, min_width: float = 0.5) -> DataFrame:
@@ -83,11 +90,9 @@ def interval_flags(spark: SparkSession, tables_dir: str, min_width: float = 0.5)
 def severity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Distance from the Poisson band plus the absolute rolling z-score, per week.
 
-    The band and the rolling window share the one exchange on the series key."""
-    dense = _dense(spark, tables_dir)
-    rolled = W.rolling_zscore(dense)
-    flagged = band_flags(mean_intervals(rolled.select(*K, "week_start", "count")).join(
-        rolled.select(*K, "week_start", "z_roll"), [*K, "week_start"]))
+    The rolling window, the series mean and its quantiles are all windows over the one
+    exchange on the series key: the events are read once."""
+    flagged = band_flags(mean_intervals(W.rolling_zscore(_dense(spark, tables_dir))))
     width = F.col("pi_high_pois") - F.col("pi_low_pois")
     d = F.abs(F.col("count") - F.col("mu_pois")) / width
     return (flagged.withColumn("pois_norm_dist", d)
@@ -98,16 +103,14 @@ def severity_score(spark: SparkSession, tables_dir: str) -> DataFrame:
 def series_detail(spark: SparkSession, tables_dir: str, insight_type: str = "risk",
                   target_key: str = "ACC-9999917") -> DataFrame:
     """One series' weeks with its Poisson band (around its mean) and rolling z-score, in
-    time order.  The key filter is applied to the events, before any aggregation."""
+    time order.  The key filter is applied to the events, before any aggregation, and
+    reaches the Parquet scan."""
     from countwatch.operators import series as S
     from countwatch.plans.series import read_events
 
     ev = read_events(spark, tables_dir).where(
         (F.col("insight_type") == insight_type) & (F.col("target_key") == target_key))
-    dense = S.weekly_series(ev)
-    rolled = W.rolling_zscore(dense)
-    flagged = band_flags(mean_intervals(rolled.select(*K, "week_start", "count")).join(
-        rolled.select(*K, "week_start", "z_roll", "is_anom_roll"), [*K, "week_start"]))
+    flagged = band_flags(mean_intervals(W.rolling_zscore(S.weekly_series(ev))))
     return flagged.select("week_start", "count", "mu_pois", "pi_low_pois", "pi_high_pois", "is_anom_pois",
                           "z_roll", "is_anom_roll").orderBy("week_start")
 

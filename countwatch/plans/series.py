@@ -220,14 +220,23 @@ def profile_events(spark: SparkSession, tables_dir: str, n_series: int = 3, n_we
     """Row and series totals of the event feed, and the first sparse weeks of its first series.
 
     The first series are taken by key order from the distinct keys (a small top-k), then
-    semi-joined back to the sparse weekly counts.
+    joined back to the sparse weekly counts.
     """
+    from countwatch.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
     ev = read_events(spark, tables_dir)
-    totals = ev.agg(
-        F.count(F.lit(1)).alias("total_rows"),
-        F.count_distinct(F.when(F.col("insight_type").isNotNull() & F.col("target_key").isNotNull(),
-                                F.struct(*K))).alias("total_series"))
-    sparse = S.weekly_counts(ev)
+    # One aggregate of every row (incomplete ones included) is written once to the shared
+    # checkpoint folder; the totals and the sparse weeks both derive from it, so the events
+    # are read once.
+    every_week = (ev.groupBy(*K, week_start("insight_date_time").alias("week_start"),
+                             F.col("insight_date_time").isNull().alias("_no_time"))
+                  .agg(F.count(F.lit(1)).alias("count")).checkpoint(eager=True))
+    complete = F.col("insight_type").isNotNull() & F.col("target_key").isNotNull()
+    totals = every_week.agg(
+        F.sum("count").alias("total_rows"),
+        F.count_distinct(F.when(complete, F.struct(*K))).alias("total_series"))
+    sparse = every_week.where(complete & ~F.col("_no_time")).select(*K, "week_start", "count")
     first = sparse.select(*K).distinct().orderBy(*K).limit(n_series)
     weeks = sparse.join(F.broadcast(first), K, "left_semi")
     pos = F.row_number().over(Window.partitionBy(*K).orderBy("week_start"))

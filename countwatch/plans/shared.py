@@ -33,12 +33,12 @@ def shipment_count_outliers(spark: SparkSession, tables_dir: str, n: int = 100)
     """The supplier-weeks with the most unusual shipment counts: seasonal Poisson band
     distance plus absolute rolling z-score, top ``n``.
 
-    The rolling window and the Poisson fits share one exchange on the series key; the
-    top-``n`` is a per-partition top-k and a merge of ``n`` rows per partition."""
+    The rolling window and the Poisson fits share one exchange on the series key, and the
+    z-score rides through the fit, so the line items are read once; the top-``n`` is a
+    per-partition top-k and a merge of ``n`` rows per partition."""
     dense = shipment_series(spark, tables_dir, partitions=fit_partitions(spark))
     rolled = W.rolling_zscore(dense, SHIP_KEY)
-    fitted = R.fitted_means(rolled.select(*SHIP_KEY, "week_start", "count"), SHIP_KEY, model="poisson")
-    scored = fitted.join(rolled.select(*SHIP_KEY, "week_start", "z_roll"), [*SHIP_KEY, "week_start"])
+    scored = R.fitted_means(rolled, SHIP_KEY, model="poisson", carry=["z_roll"])
     lo, hi = recentred_band(F.col("mu"), F.col("q_low"), F.col("q_high"))
     d = norm_dist(F.col("count").cast("double"), F.col("mu"), lo, hi)
     sev = d + F.coalesce(F.abs(F.col("z_roll")), F.lit(0.0))
