@@ -1,15 +1,15 @@
 """Jobs on the raw feeds: staging, validation, restatement audits, upserts and profiles.
 
-Repeat deliveries of one event are ranked within their ``event_id`` (a handful of rows),
-so validation never gathers a hot series into one task.  The weekly-count upsert is a
-plain aggregate keyed by series and week whose merge rule (latest load, then largest
-count) is associative and idempotent, so loads can be merged one at a time, all at
-once, twice, or after a restart with the same result.
+The first delivery of each event is found by a map-side-combined aggregate and joined
+back, so neither a hot series nor an event delivered very many times gathers in one
+task.  The weekly-count upsert is a plain aggregate keyed by series and week whose merge
+rule (latest load, then largest count) is associative and idempotent, so loads can be
+merged one at a time, all at once, twice, or after a restart with the same result.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
@@ -23,19 +23,32 @@ K = list(SERIES_KEY)
 
 # --- operators ------------------------------------------------------------------------------
 
-def event_status(events: DataFrame) -> DataFrame:
+def event_status(events: DataFrame, row_id: Column | None = None) -> DataFrame:
     """Add ``status``: ``missing_key``, ``missing_time``, ``repeat`` or ``ok``.
 
-    Among the usable deliveries of one ``event_id`` the earliest ``ingested_at`` is
-    ``ok`` (one of several equal ones); the rest are repeats."""
+    Among the usable deliveries of one ``event_id`` the earliest ``ingested_at`` is ``ok``
+    (exactly one of several equal ones); the rest are repeats.
+
+    With ``row_id`` (a stable identity of each row, such as its file and row index) the
+    first delivery of every event is found by a ``min`` aggregate, which combines map-side,
+    and joined back on ``event_id``; the joined side has one row per event, so adaptive
+    skew handling can split an event delivered millions of times across tasks.  Without
+    it, deliveries are ranked by a window over ``event_id``.
+    """
     usable = (F.col("insight_type").isNotNull() & F.col("target_key").isNotNull()
               & F.col("insight_date_time").isNotNull())
-    w = Window.partitionBy("event_id", usable.alias("_u")).orderBy("ingested_at")
-    first = F.row_number().over(w) == 1
-    status = (F.when(F.col("insight_type").isNull() | F.col("target_key").isNull(), "missing_key")
-              .when(F.col("insight_date_time").isNull(), "missing_time")
-              .when(~first, "repeat").otherwise("ok"))
-    return events.withColumn("status", status)
+    missing = (F.when(F.col("insight_type").isNull() | F.col("target_key").isNull(), "missing_key")
+               .when(F.col("insight_date_time").isNull(), "missing_time"))
+    if row_id is None:
+        w = Window.partitionBy("event_id", usable.alias("_u")).orderBy("ingested_at")
+        first = F.row_number().over(w) == 1
+        return events.withColumn("status", missing.when(~first, "repeat").otherwise("ok"))
+    rows = events.withColumn("_rid", F.struct(F.col("ingested_at"), row_id.alias("id")))
+    firsts = (rows.where(usable).groupBy("event_id").agg(F.min("_rid").alias("_first"))
+              .where(F.col("event_id").isNotNull()))
+    joined = rows.join(firsts, "event_id", "left")
+    ok = F.coalesce(F.col("_rid") == F.col("_first"), F.lit(False))
+    return joined.withColumn("status", missing.when(ok, "ok").otherwise("repeat")).drop("_rid", "_first")
 
 
 def restatements(feed: DataFrame) -> DataFrame:
@@ -95,7 +108,8 @@ def stage_events(spark: SparkSession, tables_dir: str, out_dir: str | None = Non
 def validate_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Status of every event row; usable first deliveries go to a clean table and the rest
     to a quarantine table (both Parquet under ``out_dir``).  Returns all statuses."""
-    checked = event_status(read_table(spark, tables_dir, "insight_events"))
+    raw = read_table(spark, tables_dir, "insight_events")
+    checked = event_status(raw, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
     out = (out_dir or scratch_path(spark, "validated-events")).rstrip("/")
     checked.write.mode("overwrite").partitionBy("status").parquet(f"{out}/all")
     stored = spark.read.parquet(f"{out}/all")

@@ -180,3 +180,23 @@ def test_results_do_not_depend_on_partitioning(spark):
     a = {tuple(r) for r in W.rolling_zscore(S.weekly_series(ev.repartition(1))).collect()}
     b = {tuple(r) for r in W.rolling_zscore(S.weekly_series(ev.repartition(13))).collect()}
     assert a == b
+
+
+def test_event_status_with_row_ids_handles_a_hot_event(spark, tmp_path):
+    base = T(2024, 1, 1)
+    rows = [(7, "risk", "A", base, base + dt.timedelta(hours=i % 50)) for i in range(3000)]  # one event, many copies
+    rows += [(8, None, "B", base, base), (8, "risk", "B", base, base + dt.timedelta(hours=1)),
+             (9, "risk", "C", None, base), (10, "risk", "D", base, base), (10, "risk", "D", base, base)]
+    df = spark.createDataFrame(rows, "event_id long, insight_type string, target_key string, "
+                                     "insight_date_time timestamp_ntz, ingested_at timestamp_ntz")
+    path = str(tmp_path / "events")
+    df.repartition(6).write.parquet(path)
+    stored = spark.read.parquet(path)
+    by_id = feeds.event_status(stored, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    by_window = feeds.event_status(stored)
+    got = sorted((r.event_id, r.ingested_at, r.status) for r in by_id.collect())
+    assert got == sorted((r.event_id, r.ingested_at, r.status) for r in by_window.collect())
+    oks = [g for g in got if g[2] == "ok"]
+    assert sorted(e for e, _t, _s in oks) == [7, 8, 10]
+    assert [t for e, t, _s in oks if e == 7] == [base]
+    assert len(got) == len(rows)
