@@ -79,7 +79,7 @@ _OUT = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("ing
 _STATE = T.StructType([T.StructField("passed", T.BooleanType())])
 
 
-def _judge(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
+def _classify(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
     pdf = pd.concat(list(frames), ignore_index=True)
     passed = bool(state.get[0]) if state.exists else False
     no_key = pdf["insight_type"].isna() | pdf["target_key"].isna()
@@ -106,19 +106,19 @@ def quarantine(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_d
     ship_package(spark)
     ev = _source(spark, landing_dir, files_per_batch).select(
         "event_id", "insight_type", "target_key", "insight_date_time", "ingested_at")
-    judged = ev.groupBy("event_id").applyInPandasWithState(
-        _judge, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
+    classified = ev.groupBy("event_id").applyInPandasWithState(
+        _classify, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
     out = out_dir.rstrip("/")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.write.mode("overwrite").partitionBy("status").parquet(f"{out}/batches/batch_id={batch_id}")
 
-    builder = judged.writeStream.outputMode("append").foreachBatch(sink)
+    builder = classified.writeStream.outputMode("append").foreachBatch(sink)
     return _run(builder, checkpoint_dir, available_now, timeout_s)
 
 
 def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every judged row: event id, arrival time and status."""
+    """Every classified row: event id, arrival time and status."""
     schema = "event_id long, ingested_at timestamp_ntz, status string, batch_id long"
     return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/batches").select("event_id", "ingested_at", "status")
 
