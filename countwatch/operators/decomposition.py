@@ -110,8 +110,19 @@ _MATRIX_MAX_N = 200
 
 @functools.lru_cache(maxsize=512)
 def _smoother_matrix(n: int, span: int) -> np.ndarray:
-    vals, _ok = _loess(np.eye(n), span, np.arange(1, n + 1, dtype=float))
-    out = np.ascontiguousarray(vals.T)
+    """Rows of the unweighted local-linear smoother: the fit at x_i is
+    ``sum_j w_ij (1 + b_i (j - a_i)) y_j / S0_i``, built directly from the band weights."""
+    xs = np.arange(1, n + 1, dtype=float)
+    base, idx, h = _kernel(n, int(span), tuple(xs.tolist()))
+    pos = idx + 1.0
+    s0 = base.sum(axis=1)
+    a = (base * pos).sum(axis=1) / s0
+    c = np.maximum((base * pos * pos).sum(axis=1) / s0 - a * a, 0.0)
+    lin = (h > 0) & (np.sqrt(c) > 0.001 * (n - 1))
+    b = np.where(lin, (xs - a) / np.where(lin, c, 1.0), 0.0)
+    coef = base * (1.0 + b[:, None] * (pos - a[:, None])) / s0[:, None]
+    out = np.zeros((n, n))
+    out[np.arange(n)[:, None], idx] = coef
     out.setflags(write=False)
     return out
 

@@ -103,7 +103,8 @@ def scratch_path(spark: SparkSession, name: str) -> str:
 
 
 def fit_partitions(spark: SparkSession) -> int:
-    """Partition count for per-series model fits: at least one per core, never fewer than
-    the configured shuffle partitions, so adaptive coalescing cannot starve the fits."""
+    """Partition count for per-series model fits: four per core, and never fewer than the
+    configured shuffle partitions.  Fits cost CPU rather than bytes and a few long series
+    cost far more than the rest, so several small tasks per core even out the load."""
     shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(shuffle, spark.sparkContext.defaultParallelism)
+    return max(shuffle, 4 * spark.sparkContext.defaultParallelism)
