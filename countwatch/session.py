@@ -87,6 +87,9 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Return the session's checkpoint folder; set a private one only in local mode when unset."""
     found = checkpoint_dir(spark)
     if found:
+        if not spark.sparkContext.getCheckpointDir():
+            # Named in the configuration only: register it so DataFrame.checkpoint() works.
+            spark.sparkContext.setCheckpointDir(found)
         return found
     master = spark.sparkContext.master
     if not master.startswith("local"):
