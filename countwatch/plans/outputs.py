@@ -4,6 +4,7 @@ report and the reporting job over a finished run."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
 from countwatch.plans import reports
@@ -38,9 +39,19 @@ def report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     diags = read_table(spark, tables_dir, "run_diagnostics")
     sinks.write_csv(reports.top_rows(flags, n), f"{out}/top_anomalies")
     sinks.write_csv(reports.failures(diags), f"{out}/failed_series")
-    sinks.write_csv(reports.rank_series(flags), f"{out}/series_ranking")
-    return reports.totals(flags, diags).select(
-        "series_scored", "series_charted", "diagnostics_rows", "failed_series", "ensemble_anomalies")
+    # One pass over the result rows gives every per-series figure; the ranking and the
+    # totals both come from that table.
+    reports.series_peaks(flags).write.mode("overwrite").parquet(f"{out}/_series")
+    per = spark.read.parquet(f"{out}/_series")
+    sinks.write_csv(reports.rank_peaks(per), f"{out}/series_ranking")
+    run = per.agg(F.count(F.lit(1)).alias("series_scored"),
+                  F.sum("ensemble_anomalies").cast("long").alias("ensemble_anomalies"))
+    d = diags.agg(
+        F.count(F.lit(1)).alias("diagnostics_rows"),
+        F.count_distinct(F.when(F.col("error").isNotNull(), F.struct(*K))).alias("failed_series"))
+    return (run.crossJoin(d)
+            .withColumn("series_charted", F.least(F.lit(100).cast("long"), F.col("series_scored")))
+            .select("series_scored", "series_charted", "diagnostics_rows", "failed_series", "ensemble_anomalies"))
 
 
 WRITE_FLAGS_SQL = "SELECT insight_type, target_key, week_start, count, source_file FROM flag_results"

@@ -66,14 +66,23 @@ def top_rows(flags: DataFrame, n: int = 100, by: str = "sum_norm_dist") -> DataF
     return top.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
+def series_peaks(flags: DataFrame, by: str = "sum_norm_dist") -> DataFrame:
+    """Per series: peak severity (0 when absent) and number of ensemble anomalies."""
+    return flags.groupBy(*K).agg(
+        F.coalesce(F.max(by), F.lit(0.0)).alias("peak"),
+        F.count_if(F.coalesce(F.col("ensemble_is_anom"), F.lit(False))).alias("ensemble_anomalies"))
+
+
 def rank_series(flags: DataFrame, topn: int = 0, by: str = "sum_norm_dist") -> DataFrame:
     """Per series: peak severity (0 when absent) and ensemble anomalies, ranked by peak.
 
     The ranking runs over one row per series; ``topn > 0`` keeps the first ``topn``.
     """
-    per = flags.groupBy(*K).agg(
-        F.coalesce(F.max(by), F.lit(0.0)).alias("peak"),
-        F.count_if(F.coalesce(F.col("ensemble_is_anom"), F.lit(False))).alias("ensemble_anomalies"))
+    return rank_peaks(series_peaks(flags, by), topn)
+
+
+def rank_peaks(per: DataFrame, topn: int = 0) -> DataFrame:
+    """Rank the rows of ``series_peaks`` by peak, ties by key."""
     order = [F.col("peak").desc(), *[F.col(c).asc() for c in K]]
     if topn and topn > 0:
         per = per.orderBy(*order).limit(topn)

@@ -153,3 +153,17 @@ def test_result_files_of_two_layouts_are_read_by_header(spark, tmp_path):
     assert bool(new.is_anom_prophet.iloc[0]) and new.prophet_yhat_upper.iloc[0] == 3.0
     assert pd.isna(new.stl_resid.iloc[0])
     assert set(got.week_start) == {"2024-01-02", "NaT", "2024-01-09"}
+
+
+def test_report_run_writes_the_ranking_and_top_rows(spark, small_dir, tmp_path):
+    from countwatch.plans import outputs, reports
+
+    out = str(tmp_path / "report")
+    totals = outputs.report_run(spark, small_dir, out).collect()[0]
+    ranking = spark.read.option("header", True).option("inferSchema", False).csv(f"{out}/series_ranking")
+    want = reports.top_series(spark, small_dir)
+    assert sorted((int(r["rank"]), r.target_key) for r in ranking.collect()) == sorted(
+        (r["rank"], r.target_key) for r in want.collect())
+    assert totals.series_scored == want.count()
+    top = spark.read.option("header", True).csv(f"{out}/top_anomalies")
+    assert top.count() == min(100, reports.flag_results(spark, small_dir).count())
