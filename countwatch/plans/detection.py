@@ -3,9 +3,10 @@ one diagnostics row per series out.
 
 Plan shape (one exchange on the series key after the weekly aggregate)::
 
-    weekly counts ─▶ repartition(N, key) ─▶ rolling z (window) ─▶ per-series fits (grouped map)
-                 ─▶ bands, flags, severities and votes (column expressions) ─▶ flags
-                                                                └─▶ per-series aggregate ─▶ diagnostics
+    weekly counts ─▶ repartition(N, key) ─▶ gap fill, rolling z (windows) ─▶ per-series fits
+                 (grouped map) ─▶ fit table, written once
+    fit table ─▶ bands, flags, severities and votes (column expressions) ─▶ flags
+              └─▶ the same columns ─▶ per-series aggregate ─▶ diagnostics
 
 The grouped map runs every iterative fit of a series in one Python call: Poisson and NB2
 regressions with their 99% quantiles, robust STL, the additive trend band, isolation
@@ -191,53 +192,56 @@ def fit_all(dense: DataFrame, key: Sequence[str] = SERIES_KEY, cfg: DetectionCon
     return scored.groupBy(*key).applyInPandas(_series_fitter(key, cfg), _fit_schema(key))
 
 
-def flags_from_fits(fits: DataFrame, key: Sequence[str] = SERIES_KEY,
-                    cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
-    """The 26 flag columns from the fit outputs: re-centred bands, flags, severities and the
-    vote, all as column expressions."""
-    key = list(key)
-    ok = fits.where(F.col("error").isNull())
+def _scored(fits: DataFrame, cfg: DetectionConfig) -> DataFrame:
+    """Fit rows with re-centred bands, flags, severities and the vote added as column
+    expressions (null on the rows of failed series)."""
     y = F.col("count").cast("double")
     lo_nb, hi_nb = recentred_band(F.col("mu_nb2"), F.col("q_low_nb2"), F.col("q_high_nb2"), cfg.min_pi_width, cfg.recenter)
     lo_p, hi_p = recentred_band(F.col("mu_pois"), F.col("q_low_pois"), F.col("q_high_pois"), cfg.min_pi_width, cfg.recenter)
-    out = (ok.withColumn("pi_low_nb2", lo_nb).withColumn("pi_high_nb2", hi_nb)
+    out = (fits.withColumn("pi_low_nb2", lo_nb).withColumn("pi_high_nb2", hi_nb)
            .withColumn("pi_low_pois", lo_p).withColumn("pi_high_pois", hi_p)
            .withColumn("is_anom_nb2", outside(y, F.col("pi_low_nb2"), F.col("pi_high_nb2")))
            .withColumn("is_anom_pois", outside(y, F.col("pi_low_pois"), F.col("pi_high_pois")))
            .withColumn("is_anom_prophet", outside(y, F.col("prophet_yhat_lower"), F.col("prophet_yhat_upper"))))
-    votes = vote_count([c for c in DETECTOR_FLAGS if c in cfg.detectors])
+    votes = F.when(F.col("error").isNull(), vote_count([c for c in DETECTOR_FLAGS if c in cfg.detectors]))
     nb_d = norm_dist(y, F.col("mu_nb2"), F.col("pi_low_nb2"), F.col("pi_high_nb2"), cfg.min_pi_width)
     po_d = norm_dist(y, F.col("mu_pois"), F.col("pi_low_pois"), F.col("pi_high_pois"), cfg.min_pi_width)
-    out = (out.withColumn("consensus_count", votes)
-           .withColumn("nb2_norm_dist", nb_d).withColumn("pois_norm_dist", po_d)
-           .withColumn("sum_norm_dist", F.coalesce(F.col("nb2_norm_dist"), F.lit(0.0))
-                       + F.coalesce(F.col("pois_norm_dist"), F.lit(0.0))
-                       + F.coalesce(F.abs(F.col("z_roll")), F.lit(0.0)))
-           .withColumn("ensemble_is_anom", F.col("consensus_count") >= F.lit(cfg.ensemble_thresh)))
+    return (out.withColumn("consensus_count", votes)
+            .withColumn("nb2_norm_dist", nb_d).withColumn("pois_norm_dist", po_d)
+            .withColumn("sum_norm_dist", F.coalesce(F.col("nb2_norm_dist"), F.lit(0.0))
+                        + F.coalesce(F.col("pois_norm_dist"), F.lit(0.0))
+                        + F.coalesce(F.abs(F.col("z_roll")), F.lit(0.0)))
+            .withColumn("ensemble_is_anom", F.col("consensus_count") >= F.lit(cfg.ensemble_thresh)))
+
+
+def flags_from_fits(fits: DataFrame, key: Sequence[str] = SERIES_KEY,
+                    cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
+    """The 26 flag columns from the fit outputs: re-centred bands, flags, severities and the
+    vote, all as column expressions."""
     from countwatch.schemas import FLAG_COLUMNS
 
-    return out.select(*key, *FLAG_COLUMNS[2:])
+    key = list(key)
+    return _scored(fits, cfg).where(F.col("error").isNull()).select(*key, *FLAG_COLUMNS[2:])
 
 
-def diagnostics_from(fits: DataFrame, flags: DataFrame, key: Sequence[str] = SERIES_KEY,
+def diagnostics_from(fits: DataFrame, key: Sequence[str] = SERIES_KEY,
                      cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
     """One row per series: AICs, change points, additive-model availability, mean and
     maximum consensus, convergence and, for failed series, the error and traceback.
 
-    Both inputs are partitioned by the series key, so the aggregates need no exchange."""
+    Computed in one aggregate over the scored fit rows, so the stored fits are read once
+    for the flags and once for the diagnostics; a failed series has no votes."""
     key = list(key)
-    summary = fits.groupBy(*key).agg(
+    summary = _scored(fits, cfg).groupBy(*key).agg(
         F.first("n_weeks").alias("n_weeks"), F.first("aic_nb2").alias("aic_nb2"),
         F.first("aic_pois").alias("aic_pois"), F.first("change_points").alias("change_points"),
         F.first("converged").alias("converged"), F.first("error").alias("error"),
-        F.first("traceback").alias("traceback"))
-    cons = flags.groupBy(*key).agg(F.avg("consensus_count").alias("mean_consensus"),
-                                  F.max("consensus_count").alias("max_consensus"))
+        F.first("traceback").alias("traceback"),
+        F.avg("consensus_count").alias("mean_consensus"), F.max("consensus_count").alias("max_consensus"))
     failed = F.col("error").isNotNull()
-    return (summary.join(cons, key, "left")
-            .select(*key, "n_weeks", "aic_nb2", "aic_pois", "change_points",
-                    F.when(failed, F.lit(None).cast("boolean")).otherwise(F.lit(cfg.additive)).alias("prophet_available"),
-                    "mean_consensus", "max_consensus", "converged", "error", "traceback"))
+    return summary.select(*key, "n_weeks", "aic_nb2", "aic_pois", "change_points",
+                          F.when(failed, F.lit(None).cast("boolean")).otherwise(F.lit(cfg.additive)).alias("prophet_available"),
+                          "mean_consensus", "max_consensus", "converged", "error", "traceback")
 
 
 def detect(dense: DataFrame, key: Sequence[str] = SERIES_KEY, cfg: DetectionConfig = DetectionConfig(),
@@ -253,7 +257,7 @@ def detect(dense: DataFrame, key: Sequence[str] = SERIES_KEY, cfg: DetectionConf
     fits.write.mode("overwrite").parquet(where)
     stored = spark.read.parquet(where)
     flags = flags_from_fits(stored, key, cfg)
-    return flags, diagnostics_from(stored, flags, key, cfg)
+    return flags, diagnostics_from(stored, key, cfg)
 
 
 # --- jobs -------------------------------------------------------------------------------------

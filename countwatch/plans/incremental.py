@@ -43,7 +43,7 @@ def full_run(dense: DataFrame, out_dir: str, key: Sequence[str] = SERIES_KEY,
     fit_all(dense, key, cfg).write.mode("overwrite").parquet(parts["fits"])
     fits = spark.read.parquet(parts["fits"])
     flags = flags_from_fits(fits, key, cfg)
-    write_run(flags, diagnostics_from(fits, flags, key, cfg), out_dir)
+    write_run(flags, diagnostics_from(fits, key, cfg), out_dir)
     return _read(spark, out_dir)
 
 
@@ -69,7 +69,7 @@ def incremental_run(dense: DataFrame, previous_dir: str, out_dir: str, key: Sequ
     kept.unionByName(refit).write.mode("overwrite").parquet(cur["fits"])
     fits = spark.read.parquet(cur["fits"])
     flags = flags_from_fits(fits, key, cfg)
-    write_run(flags, diagnostics_from(fits, flags, key, cfg), out_dir)
+    write_run(flags, diagnostics_from(fits, key, cfg), out_dir)
     return _read(spark, out_dir)
 
 
