@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
+from countwatch.functions.rows import attach_row
 from countwatch.operators import regression as R
 from countwatch.plans.reports import parse_week
 from countwatch.session import fit_partitions, scratch_path
@@ -76,7 +77,7 @@ def score(flags: DataFrame, gold: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("unscored_gold"))
     prec = F.coalesce(F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fp")).cast("double")), F.lit(0.0))
     rec = F.coalesce(F.try_divide(F.col("tp").cast("double"), (F.col("tp") + F.col("fn")).cast("double")), F.lit(0.0))
-    return m.crossJoin(unscored).select("tp", "fp", "fn", prec.alias("precision"), rec.alias("recall"), "unscored_gold")
+    return attach_row(m, unscored).select("tp", "fp", "fn", prec.alias("precision"), rec.alias("recall"), "unscored_gold")
 
 
 def stored_flags(flag_results: DataFrame) -> DataFrame:

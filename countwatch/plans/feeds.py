@@ -13,6 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
+from countwatch.functions.rows import attach_row
 from countwatch.operators import series as S
 from countwatch.schemas import INSIGHT_EVENTS, WEEKLY_COUNTS
 from countwatch.session import scratch_path
@@ -90,7 +91,7 @@ def series_shares(events: DataFrame, n: int = 20) -> DataFrame:
     total = per.agg(F.sum("events").alias("_total"))
     order = [F.col("events").desc(), F.col("insight_type").asc(), F.col("target_key").asc()]
     top = per.orderBy(*order).limit(n)
-    return (top.crossJoin(F.broadcast(total))
+    return (attach_row(top, total)
             .withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("int"))
             .select("rank", *K, "events", (F.col("events") / F.col("_total")).alias("share")))
 

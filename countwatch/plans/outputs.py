@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
+from countwatch.functions.rows import attach_row
 from countwatch.plans import reports
 from countwatch.schemas import FLAG_RESULTS, RUN_DIAGNOSTICS
 from countwatch.session import scratch_path
@@ -49,7 +50,7 @@ def report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     d = diags.agg(
         F.count(F.lit(1)).alias("diagnostics_rows"),
         F.count_distinct(F.when(F.col("error").isNotNull(), F.struct(*K))).alias("failed_series"))
-    return (run.crossJoin(d)
+    return (attach_row(run, d)
             .withColumn("series_charted", F.least(F.lit(100).cast("long"), F.col("series_scored")))
             .select("series_scored", "series_charted", "diagnostics_rows", "failed_series", "ensemble_anomalies"))
 

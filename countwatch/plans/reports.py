@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
 from countwatch.functions.ranking import global_row_number
+from countwatch.functions.rows import attach_row
 from countwatch.functions.scoring import DETECTOR_FLAGS, vote_count
 from countwatch.sources.readers import read_table
 
@@ -115,14 +116,14 @@ def failures(diagnostics: DataFrame) -> DataFrame:
 
 def totals(flags: DataFrame, diagnostics: DataFrame, charted: int = 100) -> DataFrame:
     """One row of run totals: series scored and charted, diagnostics rows, failed series and
-    ensemble anomalies.  Each side is a one-row aggregate; the two are cross-joined."""
+    ensemble anomalies.  Each side is a one-row aggregate; one is attached to the other."""
     f = flags.agg(
         F.count_distinct(F.struct(*K)).alias("series_scored"),
         F.count_if(F.coalesce(F.col("ensemble_is_anom"), F.lit(False))).alias("ensemble_anomalies"))
     d = diagnostics.agg(
         F.count(F.lit(1)).alias("diagnostics_rows"),
         F.count_distinct(F.when(F.col("error").isNotNull(), F.struct(*K))).alias("failed_series"))
-    return (f.crossJoin(d).withColumn("series_charted", F.least(F.lit(charted).cast("long"), F.col("series_scored"))))
+    return (attach_row(f, d).withColumn("series_charted", F.least(F.lit(charted).cast("long"), F.col("series_scored"))))
 
 
 def change_point_dates(diagnostics: DataFrame, flags: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
+from countwatch.functions.rows import attach_row
 from countwatch.functions.weeks import week_start
 from countwatch.operators import series as S
 from countwatch.operators import windows as W
@@ -241,7 +242,7 @@ def profile_events(spark: SparkSession, tables_dir: str, n_series: int = 3, n_we
     weeks = sparse.join(F.broadcast(first), K, "left_semi")
     pos = F.row_number().over(Window.partitionBy(*K).orderBy("week_start"))
     head = weeks.withColumn("position", pos.cast("int")).where(F.col("position") <= n_weeks)
-    return (head.crossJoin(F.broadcast(totals))
+    return (attach_row(head, totals)
             .select("total_rows", "total_series", *K, "position", "week_start", "count"))
 
 
