@@ -17,46 +17,108 @@ from __future__ import annotations
 import numpy as np
 
 
-def rbf_gram(y: np.ndarray) -> np.ndarray:
+def rbf_gamma(y: np.ndarray) -> float:
+    """1 over the median squared difference of all pairs i < j (1 when that median is 0 or
+    there are fewer than two points).
+
+    Computed from pairs of distinct values weighted by their multiplicities, so memory
+    grows with the number of distinct counts rather than with the series length squared."""
     y = np.asarray(y, dtype=float)
     n = y.size
-    d2 = (y[:, None] - y[None, :]) ** 2
-    if n >= 2:
-        iu = np.triu_indices(n, k=1)
-        med = float(np.median(d2[iu]))
-        gamma = 1.0 / med if med != 0 else 1.0
-    else:
-        gamma = 1.0
-    G = np.exp(-np.clip(gamma * d2, 1e-2, 1e2))
+    if n < 2:
+        return 1.0
+    vals, cnt = np.unique(y, return_counts=True)
+    cnt = cnt.astype(float)
+    d2 = (vals[:, None] - vals[None, :]) ** 2
+    iu = np.triu_indices(vals.size, k=1)
+    keys = np.concatenate([[0.0], d2[iu]])
+    weights = np.concatenate([[float(np.sum(cnt * (cnt - 1) / 2))], (cnt[:, None] * cnt[None, :])[iu]])
+    order = np.argsort(keys, kind="stable")
+    keys, cum = keys[order], np.cumsum(weights[order])
+    total = n * (n - 1) // 2
+
+    def kth(k: int) -> float:  # k-th smallest pair difference, 0-based
+        return float(keys[np.searchsorted(cum, k + 1, side="left")])
+
+    med = kth(total // 2) if total % 2 else 0.5 * (kth(total // 2 - 1) + kth(total // 2))
+    return 1.0 / med if med != 0 else 1.0
+
+
+def _kernel_values(a: np.ndarray, b: np.ndarray, gamma: float) -> np.ndarray:
+    return np.exp(-np.clip(gamma * (a[:, None] - b[None, :]) ** 2, 1e-2, 1e2))
+
+
+def rbf_gram(y: np.ndarray) -> np.ndarray:
+    y = np.asarray(y, dtype=float)
+    G = _kernel_values(y, y, rbf_gamma(y))
     np.fill_diagonal(G, 1.0)
     return G
 
 
+# Above this length the Gram matrix (n^2 doubles) is not built; segment sums are
+# accumulated block by block in O(n) memory instead.
+GRAM_MAX_N = 4000
+
+
+def _segment_sums_streaming(y: np.ndarray, bounds: np.ndarray, gamma: float):
+    """Yield, for each boundary j >= 1, the kernel sums S(bounds[i], bounds[j]) for all i < j.
+
+    Adding the block [b_{j-1}, b_j) to every segment ending at b_{j-1} adds twice its cross
+    sum with the segment plus the block's own sum, so only O(n) values are kept."""
+    sums = np.zeros(0)
+    for j in range(1, bounds.size):
+        lo, hi = int(bounds[j - 1]), int(bounds[j])
+        block = y[lo:hi]
+        own = _kernel_values(block, block, gamma)
+        np.fill_diagonal(own, 1.0)
+        cross_per_point = _kernel_values(y[:lo], block, gamma).sum(axis=1) if lo else np.zeros(0)
+        # cross sum between the block and [bounds[i], lo) for every earlier boundary i
+        tail = np.concatenate([np.cumsum(cross_per_point[::-1])[::-1], [0.0]])
+        cross = tail[bounds[:j - 1]] if j > 1 else np.zeros(0)
+        sums = np.concatenate([sums + 2.0 * cross, [0.0]]) + own.sum()
+        yield sums
+
+
 def change_points(y: np.ndarray, pen: float = 10.0, jump: int = 5, min_size: int = 2) -> list[int]:
     """Exclusive segment ends of the optimal penalised segmentation (last element is n)."""
     y = np.asarray(y, dtype=float)
     n = y.size
     if n == 0:
         return []
+    bounds = np.array([0, *range(jump, n, jump), n], dtype=np.int64)
+    if n > GRAM_MAX_N:
+        return _dp(bounds, _segment_sums_streaming(y, bounds, rbf_gamma(y)), pen, min_size)
     G = rbf_gram(y)
     P = np.zeros((n + 1, n + 1))
     P[1:, 1:] = G.cumsum(axis=0).cumsum(axis=1)
 
+    def block_sums():
+        for j in range(1, bounds.size):
+            e = int(bounds[j])
+            s = bounds[:j]
+            yield P[e, e] - P[s, e] - P[e, s] + P[s, s]
+
+    return _dp(bounds, block_sums(), pen, min_size)
+
+
+def _dp(bounds: np.ndarray, sums, pen: float, min_size: int) -> list[int]:
+    """Optimal partition over the candidate boundaries, given the kernel sums of every
+    segment ending at each boundary (in boundary order)."""
+    n = int(bounds[-1])
+
     # Boundaries are 0, the candidate breaks and n; best[j] is the optimal cost of the
     # series up to boundary j.  Each step scores every earlier boundary at once, and ties
     # keep the earliest start.
-    bounds = np.array([0, *range(jump, n, jump), n], dtype=np.int64)
     best = np.full(bounds.size, np.inf)
     best[0] = 0.0
     prev = np.full(bounds.size, -1, dtype=np.int64)
-    for j in range(1, bounds.size):
+    for j, block in zip(range(1, bounds.size), sums):
         e = int(bounds[j])
         s = bounds[:j]
         m = (e - s).astype(float)
         ok = np.isfinite(best[:j]) & (e - s >= min_size)
         if not ok.any():
             continue
-        block = P[e, e] - P[s, e] - P[e, s] + P[s, s]
         val = np.where(ok, best[:j] + (m - block / np.where(m > 0, m, 1.0)) + pen, np.inf)
         i = int(np.argmin(val))
         best[j], prev[j] = val[i], i

@@ -236,3 +236,31 @@ def test_negbin_fit_beats_a_scan_over_alpha(case):
         _b, mu, _c, _i = R._irls(y, X, lambda m: m / (1 + a * m))
         best = max(best, R.nb2_loglik(y, mu, a))
     assert fit.loglik >= best - 1e-6
+
+
+@pytest.mark.parametrize("seed", range(8))
+def test_rbf_gamma_equals_the_median_over_all_pairs(seed):
+    rng = np.random.default_rng(seed)
+    n = int(rng.integers(2, 120))
+    y = rng.poisson(rng.uniform(0.2, 30), n).astype(float)
+    if seed == 0:
+        y[:] = 3.0
+    d2 = (y[:, None] - y[None, :]) ** 2
+    med = float(np.median(d2[np.triu_indices(n, k=1)]))
+    assert C.rbf_gamma(y) == (1.0 / med if med != 0 else 1.0)
+
+
+@pytest.mark.parametrize("seed", range(6))
+def test_low_memory_segmentation_matches_the_gram_path(seed, monkeypatch):
+    rng = np.random.default_rng(50 + seed)
+    n = int(rng.integers(30, 400))
+    y = rng.poisson(np.where(np.arange(n) < n // 2, 4.0, 12.0)).astype(float)
+    with_gram = C.change_points(y, pen=3.0)
+    monkeypatch.setattr(C, "GRAM_MAX_N", 0)
+    assert C.change_points(y, pen=3.0) == with_gram
+    bounds = np.array([0, *range(5, n, 5), n])
+    G = C.rbf_gram(y)
+    for j, sums in zip(range(1, bounds.size), C._segment_sums_streaming(y, bounds, C.rbf_gamma(y))):
+        e = bounds[j]
+        want = [G[s:e, s:e].sum() for s in bounds[:j]]
+        assert np.allclose(sums, want, rtol=1e-10, atol=1e-9)
