@@ -12,7 +12,8 @@ is exactly-once however often the job stops and restarts.
   not of events).
 * ``quarantine``: per ``event_id`` state records whether a usable delivery has passed.
   The first usable delivery (earliest ``ingested_at``) passes to the clean table and
-  every other row goes to the quarantine table with its reason.  Repeats may arrive at
+  every other row goes to the quarantine table with its reason.  An event's rows in a
+  micro-batch are classified chunk by chunk, so many copies never sit in memory at once.  Repeats may arrive at
   any time, so this state is never expired; on a cluster use the RocksDB state store.
 """
 
@@ -80,20 +81,34 @@ _STATE = T.StructType([T.StructField("passed", T.BooleanType())])
 
 
 def _classify(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    pdf = pd.concat(list(frames), ignore_index=True)
+    """Statuses of one event's rows in a micro-batch, chunk by chunk.
+
+    Rows are emitted as each chunk arrives; only the earliest usable delivery seen so far
+    is held back, since a later chunk may hold an earlier one.  Memory stays at one chunk
+    however many copies of the event the batch holds."""
     passed = bool(state.get[0]) if state.exists else False
-    no_key = pdf["insight_type"].isna() | pdf["target_key"].isna()
-    no_time = pdf["insight_date_time"].isna()
-    status = pd.Series("repeat", index=pdf.index, dtype=object)
-    status[no_key] = "missing_key"
-    status[~no_key & no_time] = "missing_time"
-    usable = ~(no_key | no_time)
-    if usable.any() and not passed:
-        first = pdf.loc[usable, "ingested_at"].sort_values(kind="stable").index[0]
-        status[first] = "ok"
+    best = None
+    for pdf in frames:
+        no_key = pdf["insight_type"].isna() | pdf["target_key"].isna()
+        no_time = pdf["insight_date_time"].isna()
+        status = pd.Series("repeat", index=pdf.index, dtype=object)
+        status[no_key] = "missing_key"
+        status[~no_key & no_time] = "missing_time"
+        out = pd.DataFrame({"event_id": pdf["event_id"], "ingested_at": pdf["ingested_at"], "status": status})
+        usable = ~(no_key | no_time)
+        if not passed and usable.any():
+            first = pdf.loc[usable, "ingested_at"].idxmin()
+            if best is None or out.at[first, "ingested_at"] < best["ingested_at"].iloc[0]:
+                if best is not None:
+                    yield best
+                best = out.loc[[first]]
+                out = out.drop(index=first)
+        if len(out):
+            yield out
+    if best is not None:
         passed = True
+        yield best.assign(status="ok")
     state.update((passed,))
-    yield pd.DataFrame({"event_id": pdf["event_id"], "ingested_at": pdf["ingested_at"], "status": status})
 
 
 def quarantine(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,

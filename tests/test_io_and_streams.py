@@ -110,13 +110,22 @@ def test_streaming_weekly_counts_survive_restarts(spark, tmp_path):
 
 def test_streaming_quarantine_matches_batch_validation(spark, tmp_path):
     ev = _events(spark, seed=8)
+    hot = [(99999, "risk", "account", "ACC-9", T(2024, 1, 2), T(2024, 1, 1) + dt.timedelta(hours=7 * i), "api", None)
+           for i in range(300)]  # one event delivered many times
+    ev = ev.unionByName(spark.createDataFrame(hot, INSIGHT_EVENTS))
+    old = spark.conf.get("spark.sql.execution.arrow.maxRecordsPerBatch")
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "16")  # many chunks per group
     landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "out"), str(tmp_path / "ckpt")
-    for i, part in _land(ev, landing, 3):
-        spark.createDataFrame(part, INSIGHT_EVENTS).coalesce(1).write.mode("append").parquet(landing)
-        streams.quarantine(spark, landing, out, ckpt)
+    try:
+        for i, part in _land(ev, landing, 3):
+            spark.createDataFrame(part, INSIGHT_EVENTS).coalesce(1).write.mode("append").parquet(landing)
+            streams.quarantine(spark, landing, out, ckpt)
+    finally:
+        spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
     got = _rows(streams.read_quarantine(spark, out))
     want = _rows(feeds.event_status(ev).select("event_id", "ingested_at", "status"))
     assert got == want
+    assert sum(1 for r in got if r[0] == 99999 and r[2] == "ok") == 1
 
 
 def test_result_files_of_two_layouts_are_read_by_header(spark, tmp_path):
