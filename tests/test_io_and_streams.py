@@ -176,3 +176,20 @@ def test_report_run_writes_the_ranking_and_top_rows(spark, small_dir, tmp_path):
     assert totals.series_scored == want.count()
     top = spark.read.option("header", True).csv(f"{out}/top_anomalies")
     assert top.count() == min(100, reports.flag_results(spark, small_dir).count())
+
+
+def test_events_csv_keeps_keys_as_text_and_multiline_notes(spark, tmp_path):
+    from countwatch.sources.readers import read_events
+
+    # A made-up event feed: a numeric-looking key, a quoted note spanning two lines, a missing time.
+    text = ("event_id,insight_type,target_type,target_key,insight_date_time,ingested_at,source,detail\n"
+            '1,risk,account,0012345,2024-01-03 10:00:00,2024-01-03 11:00:00,api,"first line\nsecond, line"\n'
+            "2,risk,account,0012345,,2024-01-04 11:00:00,web,\n"
+            "3,quality,product,PRD-0000001,2024-01-09 00:00:00,2024-01-09 01:00:00,crm,plain\n")
+    path = tmp_path / "events.csv"
+    path.write_text(text)
+    df = read_events(spark, str(path), fmt="csv")
+    assert df.columns == ["insight_type", "target_key", "insight_date_time"]
+    got = {(r.insight_type, r.target_key, r.insight_date_time) for r in df.collect()}
+    assert got == {("risk", "0012345", T(2024, 1, 3, 10, 0)), ("risk", "0012345", None),
+                   ("quality", "PRD-0000001", T(2024, 1, 9, 0, 0))}
