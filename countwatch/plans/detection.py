@@ -19,7 +19,6 @@ before it reaches the exchange.
 
 from __future__ import annotations
 
-import math
 import traceback as _tb
 from collections.abc import Sequence
 from dataclasses import dataclass, field
