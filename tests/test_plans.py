@@ -42,3 +42,16 @@ def test_fit_stage_keeps_its_partition_count(spark, small_dir, capsys):
     assert len(exchanges) == 2, exchanges
     assert exchanges[-1][1] == "REPARTITION_BY_NUM"
     assert "FlatMapGroupsInPandas" in plan
+
+
+def test_first_deliveries_combine_map_side_without_an_event_window(spark, small_dir, capsys):
+    from pyspark.sql import functions as F
+
+    from countwatch.plans import feeds
+    from countwatch.sources.readers import read_table
+
+    raw = read_table(spark, small_dir, "insight_events")
+    checked = feeds.event_status(raw, F.struct(F.col("_metadata.file_path"), F.col("_metadata.row_index")))
+    plan = _plan(checked, capsys, mode="simple")
+    assert "partial_min" in plan
+    assert "Window [" not in plan and "Window(" not in plan
