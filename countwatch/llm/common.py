@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
 
+import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,6 +33,36 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def held_out(id_col, parts: int):
+    """Whether an id's CRC-32 leaves 2 when divided by `parts`; false for null."""
+    return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % parts == 2, F.lit(False))
+
+
+#: Bits of the filter that `only_likely` broadcasts.
+_FILTER_BITS = 26
+
+
+def only_likely(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of `df` whose `column` is probably among the keys, and all those where it is.
+
+    Tested by a hashed bit map of fixed size (8 MB), so a join that follows shuffles few other rows.
+    """
+    place = lambda c: F.pmod(F.xxhash64(F.col(c).cast("bigint")), F.lit(1 << _FILTER_BITS))
+    blocks = (keys.select(F.shiftright(place(key), 15).alias("block"), F.bitmap_bit_position(
+        F.pmod(place(key), F.lit(1 << 15)) + 1).alias("bit")).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")))
+    bits = np.zeros((1 << _FILTER_BITS) // 8, np.uint8)
+    for block, found in blocks.toLocalIterator():
+        bits[block * 4096:(block + 1) * 4096] = np.frombuffer(found, np.uint8)
+    shared = df.sparkSession.sparkContext.broadcast(bits)
+
+    @F.pandas_udf("boolean")
+    def likely(at: pd.Series) -> pd.Series:
+        at = at.to_numpy()
+        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 > 0)
+
+    return df.where(likely(place(column)))
+
+
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:
     """Texts as UTF-8 bytes, null as the empty text."""
     return [x or b"" for x in column.cast(pa.binary()).to_pylist()]
@@ -106,3 +138,19 @@ def rank_from(df: DataFrame, group: str, order: list[str], amount: str, out: str
         .withColumn(out, F.col("_before") + F.col("_within"))
         .drop("_hash", "_bucket", "_group", "_b", "_before", "_within")
     )
+
+
+def highest_levels(table: DataFrame, amount: str, size, most: int) -> DataFrame:
+    """The rows of `table` with the largest `amount`, as many as fit `most` when each takes `size`.
+
+    Rows are taken by whole steps of a quarter power of two, counted in one distributed aggregate.
+    """
+    level = F.floor(F.log2(amount) * 4).cast("int")
+    held, least = 0, 1 << 30
+    steps = table.where(F.col(amount) > 0).groupBy(level.alias("level")).agg(F.sum(size).alias("size"))
+    for row in steps.orderBy(F.col("level").desc()).collect():  # under 256 rows
+        held += row["size"]
+        if held > most:
+            break
+        least = row["level"]
+    return table.where((F.col(amount) > 0) & (level >= least))
