@@ -9,7 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from countwatch.llm.common import map_batches, read_table, ready, utf8
+from countwatch.llm.common import held_out, map_batches, read_table, ready, utf8
 from countwatch.llm.document_stats import SHAPES, document_stats
 from countwatch.llm.labelled import labelled_shapes
 
@@ -119,11 +119,6 @@ def score_quality(docs: DataFrame, model: QuadraticDiscriminant, threshold: floa
     return map_batches(rows, make, f"id {kind}, held_out boolean, score double, predicted int").withColumnRenamed("id", id_col)
 
 
-def held_out(id_col, parts: int):
-    """Whether an id's CRC-32 leaves 2 when divided by `parts`; false for null."""
-    return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % parts == 2, F.lit(False))
-
-
 def document_quality(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality scores of all documents, learnt from labels of documents that are not held out."""
     docs, labels = read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "labels")
