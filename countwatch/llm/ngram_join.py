@@ -1,9 +1,9 @@
 """Near-duplicate documents by an exact Jaccard join of their word n-grams.
 
 1. Documents with the same n-gram set are represented by one of them.
-2. Every set is put in one global order: n-grams found in few places first, those found in many
-   texts last.  Two sets that are similar enough must share an n-gram among their first ones, so
-   documents are linked loosely through those.  That gives clusters which hold every true link.
+2. Sets that are similar enough differ in few n-grams.  When n-grams are dealt by hash into more parts
+   than they can differ in, one part at least is the same in both.  Documents are linked loosely
+   through equal parts, which gives small clusters that hold every true link.
 3. Inside each cluster the whole sets are joined exactly over a prefix tree.  A cluster too large
    for one task is cut into blocks: all blocks are first compared with the cluster's most typical
    documents, then every document still outside the main group is compared with all blocks.
@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countwatch.llm.common import groups, highest_levels, map_batches, only_likely, read_table, ready, stored, utf8
+from countwatch.llm.common import groups, map_batches, only_likely, read_table, ready, stored, utf8
 from countwatch.llm.components import connected_components
 from countwatch.llm.set_trie import SetGroups
 from countwatch.llm.words import SPACED_LOWER, mix, shingles, split_words, text_chunks
@@ -29,71 +29,80 @@ def _sets(texts: list[bytes], size: int):
             yield shingles(found.hash[found.bounds[i]:found.bounds[i + 1]], size)
 
 
-def common_ngrams(texts: DataFrame, size: int, most: int = 1 << 19) -> np.ndarray:
-    """Hashes of up to `most` of the n-grams found in many texts, rarest first.
+#: Parts beyond the number that must differ, so that an equal part with n-grams in it is there even if
+#: as many of a set's parts are empty.
+_SPARE = 3
 
-    They only shape the order of n-grams, so links do not depend on them.  Counts come from batches:
-    an n-gram counts where three or more texts of a batch hold it.
+
+def size_bands(percent: int, longest: int) -> list[tuple[int, int]]:
+    """Bands of set sizes up to `longest`: (first size beyond the band, n-grams that two similar sets
+    with sizes up to there can differ in)."""
+    bands, top = [], 2
+    while not bands or bands[-1][0] <= longest:
+        bands.append((top, (100 - percent) * 2 * (top - 1) // (100 + percent)))
+        top = top * 8 // 5 + 1
+    return bands
+
+
+def equal_parts(grams: np.ndarray, percent: int) -> np.ndarray:
+    """Hashes of a set's parts.  Sets with 100 * intersection >= percent * union share one, unless
+    they are equal and so small that they cannot differ.
+
+    A set is parted for its own size band, and for the next if a similar set can lie in that.
     """
+    out, n = [], len(grams)
+    for band, (top, apart) in enumerate(bands := size_bands(percent, n * 100 // percent)):
+        low = bands[band - 1][0] if band else 0
+        if apart and n < top and (n >= low or 100 * n >= percent * low):
+            parts = apart + 1 + _SPARE
+            part = (mix(grams + np.uint64(band + 1)) % np.uint64(parts)).astype(np.int64)
+            order = np.argsort(part, kind="stable")
+            held, first = np.unique(part[order], return_index=True)
+            sums = np.add.reduceat(mix(grams)[order], first)
+            if parts - len(held) > _SPARE:
+                sums, held = np.concatenate([sums, np.zeros(parts - len(held), np.uint64)]), np.concatenate(
+                    [held, np.setdiff1d(np.arange(parts), held)])
+            out.append(mix(sums ^ mix((held + (band + 1) * 1_000_003).astype(np.uint64))))
+    return np.concatenate(out) if out else grams[:0]
+
+
+def _prints(docs: DataFrame, size: int) -> DataFrame:
+    """Per row: n_shingles and a 128-bit print of the set."""
     def make():
         def work(batch):
-            found = [s for s in _sets(utf8(batch.column(0)), size) if len(s)]
-            if found:
-                grams, n = np.unique(np.concatenate(found), return_counts=True)
-                often = n > 2
-                yield pa.RecordBatch.from_arrays([pa.array(grams[often].view(np.int64)), pa.array(n[often])], ["gram", "n"])
+            rows = [(len(g), int(np.bitwise_xor.reduce(mix(g))), int(mix(g ^ np.uint64(0xA5A5A5A5)).sum()))
+                    for g in _sets(utf8(batch.column("text")), size)]
+            n, high, low = (np.array(c, np.uint64).view(np.int64) for c in zip(*rows))
+            yield pa.RecordBatch.from_arrays([batch.column("id"), *map(pa.array, (n, high, low))],
+                                             ["id", "n_shingles", "high", "low"])
 
         return work
 
-    counts = stored(map_batches(texts, make, "gram bigint, n bigint").groupBy("gram").agg(F.sum("n").alias("n")), "common")
-    found = highest_levels(counts, "n", F.lit(1), most).toPandas().sort_values(["n", "gram"], kind="stable")
-    return found["gram"].to_numpy().view(np.uint64)
+    return map_batches(docs.select("id", "text"), make, "id bigint, n_shingles bigint, high bigint, low bigint")
 
 
-def _signatures(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Per row: n_shingles, a 128-bit print of the set, its number of uncommon n-grams, and its prefix.
-
-    A prefix holds the first n - ceil(percent * n / 100) + 1 of n n-grams in the global order.
-    """
-    common = common_ngrams(docs.select("text"), size)
-    order = np.argsort(common)
-    shared = docs.sparkSession.sparkContext.broadcast((common[order], order))
-
+def _parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Rows (part, node) for every part of every document."""
     def make():
-        known, place = shared.value
-
         def work(batch):
-            n, high, low, rare, prefixes = [], [], [], [], []
-            for grams in _sets(utf8(batch.column("text")), size):
-                n.append(len(grams))
-                high.append(int(np.bitwise_xor.reduce(mix(grams)).view(np.int64)) if len(grams) else 0)
-                low.append(int(mix(grams ^ np.uint64(0xA5A5A5A5)).sum().view(np.int64)) if len(grams) else 0)
-                at = np.searchsorted(known, grams)
-                at[at == len(known)] = 0
-                often = known[at] == grams if len(known) else np.zeros(len(grams), bool)
-                rare.append(len(grams) - int(often.sum()))
-                length = len(grams) - -(-percent * len(grams) // 100) + 1 if len(grams) else 0
-                first = grams[~often][:length]
-                if len(first) < length:
-                    more = grams[often][np.argsort(place[at[often]])]
-                    first = np.concatenate([first, more[: length - len(first)]])
-                prefixes.append(first.view(np.int64))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("id"), pa.array(n, pa.int64()), pa.array(high, pa.int64()), pa.array(low, pa.int64()),
-                 pa.array(rare, pa.int64()), pa.array(prefixes, pa.list_(pa.int64()))],
-                ["id", "n_shingles", "high", "low", "rare", "prefix"])
+            parts = [equal_parts(g, percent) for g in _sets(utf8(batch.column("text")), size)]
+            nodes = np.repeat(batch.column("id").to_numpy(), [len(p) for p in parts])
+            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64)), pa.array(nodes)], ["part", "node"])
 
         return work
 
-    return map_batches(docs, make, "id bigint, n_shingles bigint, high bigint, low bigint, rare bigint, prefix array<bigint>")
+    return map_batches(docs.select("id", "text"), make, "part bigint, node bigint")
 
 
-def _clusters(nodes: DataFrame) -> DataFrame:
-    """Loose clusters (node, cluster): nodes that share an n-gram of their prefixes."""
-    grams = nodes.select("node", F.explode("prefix").alias("gram"))
-    shared = grams.groupBy("gram").agg(F.min("node").alias("a"), F.max("node").alias("_last")).where("a < _last").drop("_last")
-    links = grams.join(shared, "gram").where("a < node").select("a", F.col("node").alias("b"))
-    return connected_components(links).withColumnRenamed("component", "cluster")
+def _clusters(docs: DataFrame, size: int, percent: int) -> DataFrame:
+    """Loose clusters: node, cluster, and `shared`, the number of the node's parts that others have too."""
+    parts = _parts(docs, size, percent)
+    repeated = stored(parts.groupBy("part").agg(F.min("node").alias("a"), F.max("node").alias("_last"))
+                      .where("a < _last").select("part", "a"), "parts")
+    links = stored(only_likely(parts, "part", repeated, "part").join(repeated, "part")
+                   .groupBy("a", F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("n")), "loose")
+    shared = links.groupBy(F.col("b").alias("node")).agg(F.sum("n").alias("shared"))
+    return connected_components(links).withColumnRenamed("component", "cluster").join(shared, "node")
 
 
 def _links(rows: DataFrame, size: int, percent: int, within: bool) -> DataFrame:
@@ -148,14 +157,12 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85, block_ngra
     """
     ready(docs.sparkSession)
     docs = docs.select(docs[id_col].cast("bigint").alias("id"), docs[text_col].alias("text"))
-    signed = stored(_signatures(docs, size, percent), "signatures")
+    signed = stored(_prints(docs, size), "prints")
     prints = ["high", "low", "n_shingles"]
-    nodes = stored(
-        signed.where("n_shingles > 0 and id is not null").groupBy(*prints)
-        .agg(F.min("id").alias("node"), F.min_by(F.struct("rare", "prefix"), "id").alias("of"))
-        .select(*prints, "node", "of.*"), "nodes")
-    clusters = _clusters(nodes)
-    sizes = clusters.join(nodes.drop("prefix"), "node")
+    nodes = stored(signed.where("n_shingles > 0 and id is not null").groupBy(*prints).agg(F.min("id").alias("node")), "nodes")
+    # Most copies of an equal set are left out here; one that slips through changes nothing.
+    clusters = _clusters(only_likely(docs.where("id is not null"), "id", nodes, "node"), size, percent)
+    sizes = clusters.join(nodes, "node")
     blocks = sizes.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_ngrams).alias("blocks"))
     members = stored(sizes.join(blocks, "cluster").withColumn(
         "block", F.pmod(F.xxhash64("node"), F.col("blocks"))).drop("high", "low"), "members")
@@ -166,10 +173,10 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85, block_ngra
         links = _links(texts, size, percent, within=True)
     else:
         texts = stored(texts, "texts")
-        # The documents with the fewest uncommon n-grams, found in every block first, then overall.
-        best = Window.partitionBy("cluster", "block").orderBy(F.col("rare") / F.col("n_shingles"), "node")
+        # The documents with the largest share of common parts, found in every block first, then overall.
+        best = Window.partitionBy("cluster", "block").orderBy(F.col("n_shingles") / F.col("shared"), "node")
         centres = large.withColumn("_at", F.row_number().over(best)).where(f"_at <= {typical}")
-        best = Window.partitionBy("cluster").orderBy(F.col("rare") / F.col("n_shingles"), "node")
+        best = Window.partitionBy("cluster").orderBy(F.col("n_shingles") / F.col("shared"), "node")
         centres = centres.withColumn("_at", F.row_number().over(best)).where(f"_at <= {typical}").select("node")
         links = stored(_links(texts.unionByName(_to_all_blocks(texts, centres)), size, percent, within=True), "links")
         found = connected_components(links)
@@ -184,7 +191,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85, block_ngra
     labels = connected_components(links)
     named = nodes.select(*prints, "node").join(labels, "node", "left").select(
         *prints, F.coalesce("component", "node").alias("component_id"))
-    return signed.drop("rare", "prefix").join(named, prints, "left").select(
+    return signed.join(named, prints, "left").select(
         F.col("id").alias(id_col), "n_shingles",
         F.when(F.col("n_shingles") == 0, F.col("id")).otherwise(F.col("component_id")).alias("component_id"))
 
