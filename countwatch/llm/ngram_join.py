@@ -29,18 +29,13 @@ def _sets(texts: list[bytes], size: int):
             yield shingles(found.hash[found.bounds[i]:found.bounds[i + 1]], size)
 
 
-#: Parts beyond the number that must differ, so that an equal part with n-grams in it is there even if
-#: as many of a set's parts are empty.
-_SPARE = 3
-
-
 def size_bands(percent: int, longest: int) -> list[tuple[int, int]]:
     """Bands of set sizes up to `longest`: (first size beyond the band, n-grams that two similar sets
     with sizes up to there can differ in)."""
     bands, top = [], 2
     while not bands or bands[-1][0] <= longest:
         bands.append((top, (100 - percent) * 2 * (top - 1) // (100 + percent)))
-        top = top * 8 // 5 + 1
+        top = top * 6 // 5 + 1
     return bands
 
 
@@ -48,20 +43,25 @@ def equal_parts(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of a set's parts.  Sets with 100 * intersection >= percent * union share one, unless
     they are equal and so small that they cannot differ.
 
-    A set is parted for its own size band, and for the next if a similar set can lie in that.
+    A set is parted for its own size band, and for the next if a similar set can lie in that.  Parts with
+    less than two n-grams, which unrelated texts may share, are left out where that is safe: there are
+    `spare` parts beyond what is needed, so with no more than `spare` such parts an equal one is left.
     """
     out, n = [], len(grams)
     for band, (top, apart) in enumerate(bands := size_bands(percent, n * 100 // percent)):
         low = bands[band - 1][0] if band else 0
         if apart and n < top and (n >= low or 100 * n >= percent * low):
-            parts = apart + 1 + _SPARE
+            spare = apart // 6 + 4
+            parts = apart + 1 + spare
             part = (mix(grams + np.uint64(band + 1)) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            held, first = np.unique(part[order], return_index=True)
-            sums = np.add.reduceat(mix(grams)[order], first)
-            if parts - len(held) > _SPARE:
-                sums, held = np.concatenate([sums, np.zeros(parts - len(held), np.uint64)]), np.concatenate(
-                    [held, np.setdiff1d(np.arange(parts), held)])
+            held, first, n_held = np.unique(part[order], return_index=True, return_counts=True)
+            sums, large = np.add.reduceat(mix(grams)[order], first), n_held > 1
+            if parts - large.sum() <= spare:
+                sums, held = sums[large], held[large]
+            else:
+                empty = np.setdiff1d(np.arange(parts), held)
+                sums, held = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(held, empty)
             out.append(mix(sums ^ mix((held + (band + 1) * 1_000_003).astype(np.uint64))))
     return np.concatenate(out) if out else grams[:0]
 
