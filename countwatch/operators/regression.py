@@ -123,16 +123,16 @@ def fit_poisson(y: np.ndarray, X: np.ndarray, lfact: np.ndarray | None = None) -
 
 
 def _log_rising(y: np.ndarray, alpha: float) -> np.ndarray:
-    """sum_{j<y} log1p(alpha*j) for each y (exact table up to max(y))."""
-    ymax = int(y.max()) if y.size else 0
-    if ymax <= 0:
-        return np.zeros_like(y)
-    if ymax <= 2_000_000:
-        table = np.concatenate([[0.0], np.cumsum(np.log1p(alpha * np.arange(ymax, dtype=float)))])
-        return table[y.astype(np.int64)]
-    r = 1.0 / alpha
-    # Stirling form of lgamma(r + y) - lgamma(r) - y ln r, stable for large r.
-    return (r + y - 0.5) * np.log1p(y / r) - y + (1 / 12.0) * (1 / (r + y) - 1 / r)
+    """sum_{j<y} log1p(alpha*j) for each y: the first terms one by one, the rest by Stirling's series
+    for lgamma(1/alpha + y), written in log1p so that it holds for every dispersion."""
+    first = 32
+    table = np.concatenate([[0.0], np.cumsum(np.log1p(alpha * np.arange(first, dtype=float)))])
+    rest = np.maximum(y - first, 0.0)
+    a = 1.0 / alpha + first
+    b = a + rest
+    tail = ((b - 0.5) * np.log1p(rest / a) + rest * (np.log1p(alpha * first) - 1.0)
+            + (1 / b - 1 / a) / 12.0 - (1 / b ** 3 - 1 / a ** 3) / 360.0)
+    return table[np.minimum(y, first).astype(np.int64)] + tail
 
 
 def nb2_loglik(y: np.ndarray, mu: np.ndarray, alpha: float, lfact: np.ndarray | None = None) -> float:

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
+from countwatch.sources.sinks import read_partitioned, write_partitioned
 from countwatch.functions.scoring import DETECTOR_FLAGS, norm_dist, outside, recentred_band, vote_count
 from countwatch.operators import windows as W
 from countwatch.session import fit_partitions, scratch_path, ship_package
@@ -276,13 +277,13 @@ def _count_series(spark: SparkSession, tables_dir: str) -> DataFrame:
 def write_run(flags: DataFrame, diagnostics: DataFrame, out_dir: str) -> None:
     """Store a run: flags partitioned by insight type, diagnostics as one table."""
     out = out_dir.rstrip("/")
-    flags.write.mode("overwrite").partitionBy(flags.columns[0]).parquet(f"{out}/flags")
+    write_partitioned(flags, flags.columns[0], f"{out}/flags")
     diagnostics.write.mode("overwrite").parquet(f"{out}/diagnostics")
 
 
 def read_run(spark: SparkSession, out_dir: str, columns: Sequence[str]) -> tuple[DataFrame, DataFrame]:
     out = out_dir.rstrip("/")
-    return (spark.read.parquet(f"{out}/flags").select(*columns), spark.read.parquet(f"{out}/diagnostics"))
+    return (read_partitioned(spark, columns[0], f"{out}/flags").select(*columns), spark.read.parquet(f"{out}/diagnostics"))
 
 
 def detect_anomalies_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None,

@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
+from countwatch.sources.sinks import read_partitioned
 from countwatch.plans.detection import DetectionConfig, diagnostics_from, fit_all, flags_from_fits, write_run
 
 
@@ -39,17 +40,17 @@ def full_run(dense: DataFrame, out_dir: str, key: Sequence[str] = SERIES_KEY,
     """Fit every series and store fits, fingerprints, flags and diagnostics."""
     spark = dense.sparkSession
     parts = run_folder_parts(out_dir)
-    fingerprints(dense, key).write.mode("overwrite").parquet(parts["fingerprints"])
+    fingerprints(dense, key).withColumn("config", F.lit(repr(cfg))).write.mode("overwrite").parquet(parts["fingerprints"])
     fit_all(dense, key, cfg).write.mode("overwrite").parquet(parts["fits"])
     fits = spark.read.parquet(parts["fits"])
     flags = flags_from_fits(fits, key, cfg)
     write_run(flags, diagnostics_from(fits, key, cfg), out_dir)
-    return _read(spark, out_dir)
+    return _read(spark, out_dir, key[0])
 
 
 def incremental_run(dense: DataFrame, previous_dir: str, out_dir: str, key: Sequence[str] = SERIES_KEY,
                     cfg: DetectionConfig = DetectionConfig()) -> tuple[DataFrame, DataFrame]:
-    """Refit the series whose fingerprint changed (or that are new) and store a complete
+    """Refit the series whose fingerprint changed or that are new (all, if the configuration changed) and store a complete
     run under ``out_dir``, reusing the fits of ``previous_dir`` for the others."""
     key = list(key)
     spark = dense.sparkSession
@@ -58,11 +59,11 @@ def incremental_run(dense: DataFrame, previous_dir: str, out_dir: str, key: Sequ
     # folder so their source is read once.
     dense.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/series")
     dense = spark.read.parquet(f"{out_dir.rstrip('/')}/series")
-    new_fp = fingerprints(dense, key)
+    new_fp = fingerprints(dense, key).withColumn("config", F.lit(repr(cfg)))
     new_fp.write.mode("overwrite").parquet(cur["fingerprints"])
     new_fp = spark.read.parquet(cur["fingerprints"])
     old_fp = spark.read.parquet(prev["fingerprints"])
-    same = new_fp.join(old_fp, [*key, "n_weeks", "fp1", "fp2"], "left_semi").select(*key)
+    same = new_fp.join(old_fp, [*key, "n_weeks", "fp1", "fp2", "config"], "left_semi").select(*key)
     changed = new_fp.select(*key).join(same, key, "left_anti")
     refit = fit_all(dense.join(changed, key, "left_semi"), key, cfg)
     kept = spark.read.parquet(prev["fits"]).join(same, key, "left_semi")
@@ -70,9 +71,9 @@ def incremental_run(dense: DataFrame, previous_dir: str, out_dir: str, key: Sequ
     fits = spark.read.parquet(cur["fits"])
     flags = flags_from_fits(fits, key, cfg)
     write_run(flags, diagnostics_from(fits, key, cfg), out_dir)
-    return _read(spark, out_dir)
+    return _read(spark, out_dir, key[0])
 
 
-def _read(spark: SparkSession, out_dir: str) -> tuple[DataFrame, DataFrame]:
+def _read(spark: SparkSession, out_dir: str, column: str) -> tuple[DataFrame, DataFrame]:
     out = out_dir.rstrip("/")
-    return spark.read.parquet(f"{out}/flags"), spark.read.parquet(f"{out}/diagnostics")
+    return read_partitioned(spark, column, f"{out}/flags"), spark.read.parquet(f"{out}/diagnostics")

@@ -199,13 +199,12 @@ def additive_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def isolation_flags(spark: SparkSession, tables_dir: str, contamination: float = 0.1) -> DataFrame:
     """Isolation scores of each series' counts; the most isolated tenth of weeks flagged."""
-    from countwatch.operators.isolation import isolation_flags as flags, isolation_scores
+    from countwatch.operators.isolation import isolation_scores
 
     def fn(keyvals, pdf):
         y = pdf["count"].to_numpy(dtype=float)
-        seed_key = "\x1f".join(map(str, keyvals))
-        f = flags(y, contamination, seed_key=seed_key)
         s = isolation_scores(y) if y.size >= 8 else np.full(y.size, np.nan)
+        f = s < np.percentile(s, 100.0 * contamination)  # no score, no flag
         return pd.DataFrame({**_keys_frame(keyvals, len(y)), "week_start": pdf["week_start"].to_numpy(),
                              "count": pdf["count"].to_numpy(), "score": s, "is_anom_iforest": f})
 

@@ -38,7 +38,9 @@ def report_run(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
     out = (out_dir or scratch_path(spark, "report")).rstrip("/")
     flags = read_table(spark, tables_dir, "flag_results")
     diags = read_table(spark, tables_dir, "run_diagnostics")
-    sinks.write_csv(reports.top_rows(flags, n), f"{out}/top_anomalies")
+    sinks.write_csv(reports.top_rows(flags, n).select(
+        "rank", *K, "week_start", "count", "sum_norm_dist", "consensus_count", "ensemble_is_anom", "source_file",
+    ), f"{out}/top_anomalies")
     sinks.write_csv(reports.failures(diags), f"{out}/failed_series")
     # One pass over the result rows gives every per-series figure; the ranking and the
     # totals both come from that table.

@@ -7,7 +7,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false", "multiLine": "true"}
+CSV_OPTIONS = {"header": "true", "escape": '"', "quoteAll": "false", "multiLine": "true",
+               "ignoreLeadingWhiteSpace": "false", "ignoreTrailingWhiteSpace": "false"}
+
+#: Column of partitioned tables that keeps the partitioning column's own values.  Folder names turn empty
+#: texts into null, and texts that look like numbers into numbers.
+KEPT = "_kept"
+
+
+def write_partitioned(df: DataFrame, column: str, out_dir: str) -> None:
+    """Write with one folder for each value of a text column; a rerun replaces the table."""
+    df.withColumn(KEPT, F.col(column)).write.mode("overwrite").partitionBy(column).parquet(out_dir)
+
+
+def read_partitioned(spark: SparkSession, column: str, out_dir: str) -> DataFrame:
+    """Read such a table back with the column's values as they were written."""
+    return spark.read.parquet(out_dir).drop(column).withColumnRenamed(KEPT, column)
 
 
 def write_flags(flags: DataFrame, out_dir: str, partitions: int | None = None) -> None:
@@ -17,12 +32,12 @@ def write_flags(flags: DataFrame, out_dir: str, partitions: int | None = None) -
     table."""
     n = partitions or max(1, flags.sparkSession.sparkContext.defaultParallelism)
     placed = flags.repartitionByRange(n, "insight_type", "target_key").sortWithinPartitions("insight_type", "target_key")
-    placed.write.mode("overwrite").partitionBy("insight_type").parquet(out_dir)
+    write_partitioned(placed, "insight_type", out_dir)
 
 
 def read_flags(spark: SparkSession, out_dir: str, schema: T.StructType) -> DataFrame:
-    """Read a flags table back with its schema (partition values stay strings)."""
-    return spark.read.schema(schema).parquet(out_dir).select(*schema.fieldNames())
+    """Read a flags table back with its schema."""
+    return read_partitioned(spark, "insight_type", out_dir).select(*schema.fieldNames())
 
 
 def to_text_columns(df: DataFrame) -> DataFrame:

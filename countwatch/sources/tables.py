@@ -14,6 +14,7 @@ committed load and never applies a load twice; the merge rule itself is idempote
 from __future__ import annotations
 
 from collections.abc import Callable
+from datetime import datetime
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -28,16 +29,16 @@ class KeyedSnapshotTable:
 
     def _commits(self) -> DataFrame | None:
         try:
-            return self.spark.read.schema("version long, through timestamp_ntz").json(f"{self.root}/commits")
+            return self.spark.read.schema("version long, through string, rows long").json(f"{self.root}/commits")
         except AnalysisException:
             return None
 
-    def last_commit(self) -> tuple[int, object] | None:
+    def last_commit(self) -> tuple[int, datetime, int] | None:
         commits = self._commits()
         if commits is None:
             return None
         row = commits.orderBy(F.col("version").desc()).limit(1).collect()
-        return (int(row[0]["version"]), row[0]["through"]) if row else None
+        return (int(row[0]["version"]), datetime.fromisoformat(row[0]["through"]), row[0]["rows"]) if row else None
 
     def read(self) -> DataFrame | None:
         last = self.last_commit()
@@ -55,8 +56,13 @@ class KeyedSnapshotTable:
         steps = 0
         while max_steps is None or steps < max_steps:
             last = self.last_commit()
-            version, through = (0, None) if last is None else last
+            version, through, merged_rows = (0, None, 0) if last is None else last
             pending = feed if through is None else feed.where(F.col(self.time_col) > F.lit(through))
+            if through is not None and feed.where(F.col(self.time_col) <= F.lit(through)).count() != merged_rows:
+                # Rows arrived late with a load time already merged: merge all up to there again.
+                self._commit(version + 1, through, feed.where(F.col(self.time_col) <= F.lit(through)), feed, merge)
+                steps += 1
+                continue
             if loads_per_step and loads_per_step > 0:
                 bound = (pending.select(self.time_col).distinct().orderBy(self.time_col)
                          .limit(loads_per_step).agg(F.max(self.time_col).alias("b")).collect()[0]["b"])
@@ -65,11 +71,13 @@ class KeyedSnapshotTable:
             if bound is None:
                 break
             load = pending.where(F.col(self.time_col) <= F.lit(bound))
-            current = self.read()
-            merged = merge(current, load)
-            nxt = version + 1
-            merged.write.mode("overwrite").parquet(f"{self.root}/snapshots/v={nxt}")
-            (self.spark.createDataFrame([(nxt, bound)], "version long, through timestamp_ntz")
-             .coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/v={nxt}"))
+            self._commit(version + 1, bound, load, feed, merge)
             steps += 1
         return steps
+
+    def _commit(self, version: int, through: datetime, load: DataFrame, feed: DataFrame, merge) -> None:
+        """Write the snapshot with `load` merged, then the commit that makes it current."""
+        merge(self.read(), load).write.mode("overwrite").parquet(f"{self.root}/snapshots/v={version}")
+        rows = feed.where(F.col(self.time_col) <= F.lit(through)).count()
+        (self.spark.createDataFrame([(version, through.isoformat(), rows)], "version long, through string, rows long")
+         .coalesce(1).write.mode("overwrite").json(f"{self.root}/commits/v={version}"))
