@@ -72,7 +72,7 @@ def learn_contexts(words: DataFrame, most: int = 1_000_000) -> ContextModel:
     context = F.shiftrightunsigned("key", 8)
     contexts = counted.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("symbols"))
     kept = highest_levels(stored(contexts, "totals"), "total", "symbols", most).select("context")
-    found = counted.withColumn("context", context).join(kept, "context").select("key", "n").toPandas()
+    found = counted.withColumn("context", context).join(kept, "context").select("key", "n").toArrow()
     return ContextModel.build(found["key"].to_numpy().view(np.uint64), found["n"].to_numpy())
 
 
@@ -103,9 +103,9 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
 
     words = stored(map_batches(counted, scored, "key bigint, n bigint, known boolean, base double, score double"), "scored")
     top = highest_levels(words, "n", F.lit(1), frequent).drop("n").unionByName(words.where("key = 0").drop("n")).distinct()
-    top = top.toPandas().sort_values("key")
+    top = top.toArrow().sort_by("key")
     table = spark.sparkContext.broadcast((
-        top["key"].to_numpy(), np.stack([top["known"].to_numpy(np.float64), top["base"].to_numpy(), top["score"].to_numpy()], axis=1)
+        top["key"].to_numpy(), np.stack([top["known"].to_numpy().astype(np.float64), top["base"].to_numpy(), top["score"].to_numpy()], axis=1)
         if len(top) else np.zeros((0, 3))))
 
     def summed():
