@@ -43,9 +43,11 @@ def equal_parts(grams: np.ndarray, percent: int) -> np.ndarray:
     """Hashes of a set's parts.  Sets with 100 * intersection >= percent * union share one, unless
     they are equal and so small that they cannot differ.
 
-    A set is parted for its own size band, and for the next if a similar set can lie in that.  Parts with
-    less than two n-grams, which unrelated texts may share, are left out where that is safe: there are
-    `spare` parts beyond what is needed, so with no more than `spare` such parts an equal one is left.
+    A set is parted for its own size band, and for the next if a similar set can lie in that.  There are
+    `spare` parts beyond what is needed, so the `spare` smallest ones, which unrelated texts may share,
+    are left out (all parts as large as the smallest one kept stay).  Of two similar sets,
+    the one that keeps the larger parts has an equal one among them, which the other keeps as well.
+    The lowest eight bits of a part's hash are the number of its band.
     """
     out, n = [], len(grams)
     for band, (top, apart) in enumerate(bands := size_bands(percent, n * 100 // percent)):
@@ -55,14 +57,13 @@ def equal_parts(grams: np.ndarray, percent: int) -> np.ndarray:
             parts = apart + 1 + spare
             part = (mix(grams + np.uint64(band + 1)) % np.uint64(parts)).astype(np.int64)
             order = np.argsort(part, kind="stable")
-            held, first, n_held = np.unique(part[order], return_index=True, return_counts=True)
-            sums, large = np.add.reduceat(mix(grams)[order], first), n_held > 1
-            if parts - large.sum() <= spare:
-                sums, held = sums[large], held[large]
-            else:
-                empty = np.setdiff1d(np.arange(parts), held)
-                sums, held = np.append(sums, np.zeros(len(empty), np.uint64)), np.append(held, empty)
-            out.append(mix(sums ^ mix((held + (band + 1) * 1_000_003).astype(np.uint64))))
+            sizes = np.bincount(part, minlength=parts)
+            held = np.flatnonzero(sizes)
+            sums = np.zeros(parts, np.uint64)
+            sums[held] = np.add.reduceat(mix(grams)[order], (np.cumsum(sizes) - sizes)[held])
+            kept = np.flatnonzero(sizes >= np.partition(sizes, spare)[spare])
+            found = mix(sums[kept] ^ mix((kept + (band + 1) * 1_000_003).astype(np.uint64)))
+            out.append(found & np.uint64(~0xFF & (1 << 64) - 1) | np.uint64(band))
     return np.concatenate(out) if out else grams[:0]
 
 
@@ -95,14 +96,22 @@ def _parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
 
 
 def _clusters(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Loose clusters: node, cluster, and `shared`, the number of the node's parts that others have too."""
+    """Loose clusters: node, band, cluster, and `shared`, the number of the node's parts that others have too.
+
+    Each size band is clustered by itself, so chance links do not chain short texts to long ones.  A
+    node is in one cluster for each band it is parted for.
+    """
     parts = _parts(docs, size, percent)
     repeated = stored(parts.groupBy("part").agg(F.min("node").alias("a"), F.max("node").alias("_last"))
                       .where("a < _last").select("part", "a"), "parts")
     links = stored(only_likely(parts, "part", repeated, "part").join(repeated, "part")
-                   .groupBy("a", F.col("node").alias("b")).agg(F.count(F.lit(1)).alias("n")), "loose")
-    shared = links.groupBy(F.col("b").alias("node")).agg(F.sum("n").alias("shared"))
-    return connected_components(links).withColumnRenamed("component", "cluster").join(shared, "node")
+                   .groupBy("a", F.col("node").alias("b"), F.expr("cast(part & 255 as int)").alias("band"))
+                   .agg(F.count(F.lit(1)).alias("n")), "loose")
+    # Two places with the same hash would only join their clusters, which stay loose.
+    found = connected_components(links.select(F.xxhash64("a", "band").alias("a"), F.xxhash64("b", "band").alias("b")))
+    shared = links.groupBy(F.col("b").alias("node"), "band").agg(F.sum("n").alias("shared")).withColumn(
+        "place", F.xxhash64("node", "band"))
+    return shared.join(found.select(F.col("node").alias("place"), F.col("component").alias("cluster")), "place").drop("place")
 
 
 def _links(rows: DataFrame, size: int, percent: int, within: bool) -> DataFrame:
@@ -163,9 +172,14 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85, block_ngra
     # Most copies of an equal set are left out here; one that slips through changes nothing.
     clusters = _clusters(only_likely(docs.where("id is not null"), "id", nodes, "node"), size, percent)
     sizes = clusters.join(nodes, "node")
-    blocks = sizes.groupBy("cluster").agg(F.ceil(F.sum("n_shingles") / block_ngrams).alias("blocks"))
+    # Sets that all lie below their cluster's band are compared in the band before it.
+    lowest = F.array(*(F.lit(x) for x in [0, *(top for top, _ in size_bands(percent, 1 << 31))]))
+    blocks = (sizes.groupBy("cluster")
+              .agg(F.ceil(F.sum("n_shingles") / block_ngrams).alias("blocks"),
+                   F.max(F.col("n_shingles") >= F.get(lowest, F.col("band"))).alias("_own"))
+              .where("_own").drop("_own"))
     members = stored(sizes.join(blocks, "cluster").withColumn(
-        "block", F.pmod(F.xxhash64("node"), F.col("blocks"))).drop("high", "low"), "members")
+        "block", F.pmod(F.xxhash64("node"), F.col("blocks"))).drop("high", "low", "band"), "members")
     texts = (only_likely(docs, "id", members, "node").join(members, F.col("id") == F.col("node"))
              .select("cluster", "block", "blocks", "node", "text", F.lit(0).alias("role")))
     large = members.where("blocks > 1")
@@ -177,7 +191,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85, block_ngra
         best = Window.partitionBy("cluster", "block").orderBy(F.col("n_shingles") / F.col("shared"), "node")
         centres = large.withColumn("_at", F.row_number().over(best)).where(f"_at <= {typical}")
         best = Window.partitionBy("cluster").orderBy(F.col("n_shingles") / F.col("shared"), "node")
-        centres = centres.withColumn("_at", F.row_number().over(best)).where(f"_at <= {typical}").select("node")
+        centres = centres.withColumn("_at", F.row_number().over(best)).where(f"_at <= {typical}").select("node", "cluster")
         links = stored(_links(texts.unionByName(_to_all_blocks(texts, centres)), size, percent, within=True), "links")
         found = connected_components(links)
         # What is not in its cluster's largest group is compared with all of the cluster.
@@ -185,7 +199,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85, block_ngra
             "component", F.coalesce("component", "node"))
         counts = groups_.groupBy("cluster", "component").count()
         main = counts.groupBy("cluster").agg(F.max_by("component", F.struct("count", "component")).alias("main"))
-        outside = groups_.join(main, "cluster").where("component <> main").select("node")
+        outside = groups_.join(main, "cluster").where("component <> main").select("node", "cluster")
         links = links.unionByName(_links(
             texts.where("blocks > 1").unionByName(_to_all_blocks(texts, outside)), size, percent, within=False))
     labels = connected_components(links)
@@ -197,8 +211,8 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85, block_ngra
 
 
 def _to_all_blocks(texts: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The texts of `nodes` once for every block of their cluster, to be compared with it."""
-    return texts.join(nodes, "node", "left_semi").withColumn(
+    """The texts of `nodes` (node, cluster) once for every block of the cluster, to be compared with it."""
+    return texts.join(nodes, ["node", "cluster"], "left_semi").withColumn(
         "block", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("blocks") - 1))).withColumn("role", F.lit(1))
 
 

@@ -93,6 +93,20 @@ def _brute_groups(rows, size, percent):
     return {d: (len(grams[d]), label[d]) for d in grams}
 
 
+@pytest.mark.parametrize("percent", [80, 85])
+def test_similar_sets_share_a_part(percent):
+    rng = np.random.default_rng(percent)
+    for n in [*range(2, 60), *rng.integers(60, 2000, 200).tolist()]:
+        grams = rng.integers(0, 1 << 63, 2 * n).astype(np.uint64)
+        lost = int(rng.integers(0, (100 - percent) * n // 100 + 1))
+        # `lost` grams go and as many new ones come as the limit still allows.
+        new = max(0, (100 * (n - lost)) // percent - n)
+        one, two = np.unique(grams[:n]), np.unique(grams[lost:n + new])
+        assert 100 * len(np.intersect1d(one, two)) >= percent * len(np.union1d(one, two))
+        if lost or new:
+            assert len(np.intersect1d(ngram_join.equal_parts(one, percent), ngram_join.equal_parts(two, percent)))
+
+
 @pytest.mark.parametrize("block", [1_500_000, 300])
 def test_similar_groups_equal_comparing_all_pairs(docs, rows, block):
     found = ngram_join.similar_groups(docs, block_ngrams=block, typical=1).collect()
