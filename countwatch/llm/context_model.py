@@ -18,14 +18,6 @@ DEEPEST = 7
 DISCOUNT = 0.5
 
 
-def _keys(text: np.ndarray, at: np.ndarray, order: int) -> np.ndarray:
-    """The `order`-byte contexts before positions `at`."""
-    key = np.zeros(len(at), np.uint64)
-    for k in range(order, 0, -1):
-        key = key << np.uint64(8) | text[at - k]
-    return key
-
-
 def _spread(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """All words with a space before and after: their bytes, positions in the word, and word numbers."""
     text = np.frombuffer(b"".join([b" %b " % w for w in words]), np.uint8).astype(np.uint64)
@@ -35,19 +27,33 @@ def _spread(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return text, np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes), word
 
 
-def context_counts(words: list[bytes], weights: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Keys (context, symbol) of all orders in the words, each with its summed weight."""
+def context_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The key (longest context, symbol) of every byte of the words and their closing spaces, and its word's number."""
     text, place, word = _spread(words)
-    keys, counts = [], []
-    for order in range(DEEPEST + 1):
-        at = np.flatnonzero(place >= max(order, 1))
-        key = _keys(text, at, order) << np.uint64(8) | text[at]
-        ranked = np.argsort(key, kind="stable")
-        key = key[ranked]
-        first = np.flatnonzero(np.concatenate(([True], key[1:] != key[:-1]))) if len(key) else ranked
-        keys.append(key[first])
-        counts.append(np.add.reduceat(weights[word[at[ranked]]], first) if len(key) else np.zeros(0, np.int64))
-    return np.concatenate(keys), np.concatenate(counts)
+    at = np.flatnonzero(place >= 1)
+    key = text[at]
+    for k in range(1, DEEPEST + 1):
+        inside = place[at] >= k
+        key[inside] |= text[at[inside] - k] << np.uint64(8 * k)
+    return key, word[at]
+
+
+def summed_keys(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct keys in order, each with its summed count."""
+    order = np.argsort(keys, kind="stable")
+    keys = keys[order]
+    first = np.flatnonzero(np.concatenate(([True], keys[1:] != keys[:-1]))) if len(keys) else order
+    return keys[first], np.add.reduceat(counts[order], first) if len(keys) else counts[:0]
+
+
+def all_orders(keys: np.ndarray, counts: np.ndarray, least: int = 0, most: int = DEEPEST) -> tuple[np.ndarray, np.ndarray]:
+    """Counts of the contexts of `least` to `most` bytes, from those of the longest contexts."""
+    out = []
+    for order in range(most, least - 1, -1):
+        deep = keys >> np.uint64(8 * order) > 0
+        mask = np.uint64((1 << 8 * order + 8) - 1)
+        out.append(summed_keys(keys[deep] & mask, counts[deep]))
+    return np.concatenate([k for k, _ in out]), np.concatenate([n for _, n in out])
 
 
 @dataclass
@@ -91,30 +97,32 @@ class ContextModel:
 
     def score(self, words: list[bytes]) -> np.ndarray:
         """Log10 probability of each word with the space after it, given the space before it."""
-        text, place, word = _spread(words)
-        at = np.flatnonzero(place >= 1)
-        out = np.zeros(len(at))
-        child = np.full(len(at), -1)
-        open_ = np.arange(len(at))
+        keys, word = context_keys(words)
+        return np.bincount(word, self.score_keys(keys), len(words))
+
+    def score_keys(self, keys: np.ndarray) -> np.ndarray:
+        """Log10 probability of each key's symbol after its context."""
+        out = np.zeros(len(keys))
+        child = np.full(len(keys), -1)
+        open_ = np.arange(len(keys))
         for order in range(DEEPEST, -1, -1):
-            now = open_[place[at[open_]] >= order]
+            now = open_[keys[open_] >> np.uint64(8 * order) > 0]
             if not len(now) or not len(self.contexts):
                 continue
-            context = _keys(text, at[now], order)
-            node = np.minimum(np.searchsorted(self.contexts, context), len(self.contexts) - 1)
-            known = self.contexts[node] == context
-            now, node, context = now[known], node[known], context[known]
-            key = context << np.uint64(8) | text[at[now]]
+            key = keys[now] & np.uint64((1 << 8 * order + 8) - 1)
+            node = np.minimum(np.searchsorted(self.contexts, key >> np.uint64(8)), len(self.contexts) - 1)
+            known = self.contexts[node] == key >> np.uint64(8)
+            now, node, key = now[known], node[known], key[known]
             entry = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
             hit, below = self.keys[entry] == key, child[now]
             out[now] += np.where(hit, self.counts[entry] - np.where(below < 0, self.total[node], self.after_total[below]),
                                  np.where(below < 0, self.escape[node], self.after_escape[below]))
             child[now] = node
-            done = np.zeros(len(at), bool)
+            done = np.zeros(len(keys), bool)
             done[now[hit]] = True
             open_ = open_[~done[open_]]
         out[open_] += self.unseen
-        return np.bincount(word[at], out, len(words))
+        return out
 
 
 def _parents(contexts: np.ndarray) -> np.ndarray:

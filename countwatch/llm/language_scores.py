@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from countwatch.llm.common import held_out, highest_levels, map_batches, read_table, ready, stored, utf8
-from countwatch.llm.context_model import ContextModel, context_counts
+from countwatch.llm.context_model import ContextModel, all_orders, context_keys, summed_keys
 from countwatch.llm.words import SPACED_LOWER, Words, split_words, text_chunks
 
 
@@ -54,30 +54,76 @@ def _counted(key, word, n, trained):
         ["key", "word", "n", "trained"])
 
 
-def learn_contexts(words: DataFrame, most: int = 1_000_000) -> ContextModel:
-    """The context trie of all training words, counted by Spark.
+#: Contexts shorter than this are broadcast: their number is bounded by the bytes that texts use.
+SHARED = 3
+#: Keys that one task holds, about 100 bytes of memory each.
+_TASK_KEYS = 1_000_000
 
-    The model keeps the most frequent contexts, whole, that have up to `most` symbols together; rarer
-    ones are predicted from their parents.
+
+def score_keys(keys: DataFrame) -> tuple[DataFrame, ContextModel]:
+    """score of every key (longest context, symbol), from n, its count in training; and the model's short contexts.
+
+    A context's relatives end in the same bytes.  So all longer contexts that share their last bytes are
+    dealt to one task, which has the whole counts it needs, and no task needs the whole model.
     """
-    def make():
+    low = (keys.where("n > 0").groupBy(F.col("key").bitwiseAND((1 << 8 * SHARED) - 1).alias("key"))
+           .agg(F.sum("n").alias("n")).toArrow())
+    low = all_orders(low["key"].to_numpy().view(np.uint64), low["n"].to_numpy(), most=SHARED - 1)
+    shared = keys.sparkSession.sparkContext.broadcast(low)
+
+    def run(batches):
+        batches = [b for b in batches if b.num_rows]
+        if not batches:
+            return
+        table = pa.Table.from_batches(batches)
+        key, n = table["key"].to_numpy().view(np.uint64), table["n"].to_numpy()
+        deep = all_orders(key[n > 0], n[n > 0], least=SHARED)
+        model = ContextModel.build(*(np.concatenate(both) for both in zip(shared.value, deep)))
+        for first in range(0, len(key), 1 << 18):
+            part = key[first:first + (1 << 18)]
+            yield pa.RecordBatch.from_arrays([pa.array(part.view(np.int64)), pa.array(model.score_keys(part))], ["key", "score"])
+
+    long = keys.where(F.shiftrightunsigned("key", 8 * SHARED) != 0).select("key", "n")
+    tasks = max(keys.sparkSession.sparkContext.defaultParallelism, long.count() // _TASK_KEYS + 1)
+    ending = F.shiftrightunsigned("key", 8).bitwiseAND((1 << 8 * SHARED) - 1)
+    return long.repartition(tasks, ending).mapInArrow(run, "key bigint, score double"), ContextModel.build(*low)
+
+
+def score_words(words: DataFrame) -> DataFrame:
+    """key and score of all distinct words, under a model of those with `trained` above 0."""
+    def counts():
         def work(batch):
-            keys, counts = context_counts(batch.column(0).to_pylist(), batch.column(1).to_numpy())
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts, pa.int64())], ["key", "n"])
+            keys, word = context_keys(batch.column(0).to_pylist())
+            keys, n = summed_keys(keys, batch.column(1).to_numpy()[word])
+            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(n, pa.int64())], ["key", "n"])
 
         return work
 
-    counted = stored(map_batches(words.where("trained > 0").select("word", "trained"), make, "key bigint, n bigint")
-                     .groupBy("key").agg(F.sum("n").alias("n")), "contexts")
-    context = F.shiftrightunsigned("key", 8)
-    contexts = counted.groupBy(context.alias("context")).agg(F.sum("n").alias("total"), F.count(F.lit(1)).alias("symbols"))
-    kept = highest_levels(stored(contexts, "totals"), "total", "symbols", most).select("context")
-    found = counted.withColumn("context", context).join(kept, "context").select("key", "n").toArrow()
-    return ContextModel.build(found["key"].to_numpy().view(np.uint64), found["n"].to_numpy())
+    keys = stored(map_batches(words.select("word", "trained"), counts, "key bigint, n bigint")
+                  .groupBy("key").agg(F.sum("n").alias("n")), "contexts")
+    scores, low = score_keys(keys)
+    begin = words.sparkSession.sparkContext.broadcast(low)
+
+    def uses():
+        def work(batch):
+            keys, word = context_keys(batch.column(1).to_pylist())
+            short = keys >> np.uint64(8 * SHARED) == 0
+            started = np.bincount(word[short], begin.value.score_keys(keys[short]), batch.num_rows)
+            owner = batch.column(0).to_numpy()
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.concatenate((owner, owner[word[~short]]))),
+                 pa.array(np.concatenate((np.zeros(len(owner), np.int64), keys[~short].view(np.int64)))),
+                 pa.array(np.concatenate((started, np.zeros(int((~short).sum())))))], ["word", "key", "score"])
+
+        return work
 
+    used = map_batches(words.select("key", "word"), uses, "word bigint, key bigint, score double")
+    later = used.where("key != 0").select("word", "key").join(scores, "key").select("word", "score")
+    return (used.where("key = 0").select("word", "score").unionByName(later)
+            .groupBy(F.col("word").alias("key")).agg(F.sum("score").alias("score")))
 
-def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", contexts: int = 1_000_000,
-                frequent: int = 250_000) -> DataFrame:
+
+def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", frequent: int = 250_000) -> DataFrame:
     """held_out, n_tokens, n_known, train_tokens, base_score and score for every row of `docs`.
 
     Rows whose id's CRC-32 leaves 2 when divided by 7 are held out from learning; null ids are not.
@@ -90,18 +136,8 @@ def score_texts(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     rows = docs.select(docs[id_col].alias("id"), docs[text_col].alias("text"), held_out(docs[id_col], 7).alias("held_out"))
     counted = stored(word_counts(rows), "words")
     tokens, distinct = counted.agg(F.coalesce(F.sum("trained"), F.lit(0)), F.count_if(F.col("trained") > 0)).first()
-    model = spark.sparkContext.broadcast(learn_contexts(counted, contexts))
-
-    def scored():
-        def work(batch):
-            trained = batch.column("trained").to_numpy()
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("key"), batch.column("n"), pa.array(trained > 0), pa.array(np.log10(trained + 1.0)),
-                 pa.array(model.value.score(batch.column("word").to_pylist()))], ["key", "n", "known", "base", "score"])
-
-        return work
-
-    words = stored(map_batches(counted, scored, "key bigint, n bigint, known boolean, base double, score double"), "scored")
+    words = stored(counted.join(score_words(counted), "key").select(
+        "key", "n", (F.col("trained") > 0).alias("known"), F.log10(F.col("trained") + 1.0).alias("base"), "score"), "scored")
     top = highest_levels(words, "n", F.lit(1), frequent).drop("n").unionByName(words.where("key = 0").drop("n")).distinct()
     top = top.toArrow().sort_by("key")
     table = spark.sparkContext.broadcast((

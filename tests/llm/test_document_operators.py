@@ -181,9 +181,14 @@ def test_shards_are_even_and_without_gaps(docs, rows):
         assert sorted(sharding.permute(np.arange(total), total)) == list(range(total))
 
 
+def _context_model(words, counts):
+    keys, word = context_model.context_keys(words)
+    return context_model.ContextModel.build(*context_model.all_orders(keys, counts[word]))
+
+
 def test_context_model_is_a_distribution():
     words = [b"the", b"then", b"a", b"an", b""]
-    model = context_model.ContextModel.build(*context_model.context_counts(words, np.array([5, 2, 7, 1, 3])))
+    model = _context_model(words, np.array([5, 2, 7, 1, 3]))
     # After the space every next byte: the end (a space) or a first letter, then anything.
     total = 10 ** model.score([b""])[0]
     for first in range(256):
@@ -208,6 +213,17 @@ def test_scores_hold_for_every_row(docs, rows):
     assert {r.doc_id: tuple(r)[1:6] for r in got} == want and all(r.score < 0 for r in got)
 
 
+def test_scores_use_all_contexts(spark):
+    rnd = random.Random(6)
+    texts = [" ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(5000)) for _ in range(16)]
+    count = Counter(w for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 7 != 2 for w in [*t.encode().split(), b""])
+    model = _context_model(list(count), np.array(list(count.values())))
+    assert len(model.keys) > 1_000_000
+    got = language_scores.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), frequent=20)
+    assert {r.doc_id: r.score for r in got.collect()} == {
+        i: pytest.approx(model.score([*t.encode().split(), b""]).sum()) for i, t in enumerate(texts)}
+
+
 def test_quality_models_tell_junk_from_prose(spark, docs):
     rnd = random.Random(1)
     good = [" ".join("".join(rnd.choices("abcdefghij", k=5)) for _ in range(60)) for _ in range(200)]
