@@ -10,10 +10,11 @@ import numpy as np
 import pytest
 
 from countwatch.llm import (
-    context_model, decontamination, language_scores, mixing, ngram_join, quality_classifier, quality_rules,
+    chaining, context_model, decontamination, language_scores, mixing, ngram_join, quality_classifier, quality_rules,
     repeated_passages, set_trie, sharding, simple8b, token_counts, token_files,
 )
 from countwatch.llm.document_stats import SHAPES, document_stats
+from countwatch.llm.words import window_hashes
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_words long, shard int"
 
@@ -250,6 +251,25 @@ def test_repeated_passages_are_found_in_both_texts(spark):
     assert {(r.doc_id, r.other_id, r.first_word, r.n_words, r.n_equal) for r in got} == {(0, 1, 40, 60, 59), (1, 0, 40, 60, 59)}
 
 
+def test_all_places_of_a_passage_are_matched():
+    rnd = np.random.default_rng(2)
+    passage, a, b = (rnd.integers(0, 1 << 60, n).astype(np.uint64) for n in (60, 40, 20))
+    early = np.concatenate((passage[:30], b, passage, a, passage))
+    grams = lambda t: window_hashes(t, 4)
+    assert chaining.shared_passages(passage, early, grams(passage), grams(early), 4, 50, 80) == [
+        (0, 60, 50, 110, 60), (0, 60, 150, 210, 60)]
+
+
+def test_runs_equal_comparing_all_places():
+    rnd = np.random.default_rng(3)
+    for _ in range(50):
+        a, b = (rnd.integers(0, 4, rnd.integers(1, 30)).astype(np.uint64) for _ in range(2))
+        equal = {(x, y) for x in range(len(a)) for y in range(len(b)) if a[x] == b[y]}
+        runs = chaining.runs_of_matches(a, b).tolist()
+        assert sorted((x + k, y + k) for x, y, n in runs for k in range(n)) == sorted(equal)
+        assert not any((x - 1, y - 1) in equal or (x + n, y + n) in equal for x, y, n in runs)
+
+
 def test_empty_tables_give_empty_results(spark):
     docs = spark.createDataFrame([], SCHEMA)
     for found in (token_counts.count_tokens(docs), mixing.mix_sources(docs), mixing.mixed_documents(docs), sharding.shard_documents(docs),
