@@ -251,6 +251,24 @@ def test_repeated_passages_are_found_in_both_texts(spark):
     assert {(r.doc_id, r.other_id, r.first_word, r.n_words, r.n_equal) for r in got} == {(0, 1, 40, 60, 59), (1, 0, 40, 60, 59)}
 
 
+def _words(rnd, n):
+    return ["".join(rnd.choices("abcdefghijklmnop", k=4)) for _ in range(n)]
+
+
+@pytest.mark.parametrize("percent", [80, 85, 90])
+def test_changed_passages_are_found(spark, percent):
+    rnd, rows = random.Random(percent), []
+    for i in range(40):
+        passage = _words(rnd, 60)
+        changed = list(passage)
+        for k in rnd.sample(range(60), 60 - 60 * percent // 100) if i else range(4, 60, 5 if percent == 80 else 10):
+            changed[k] = "new"
+        rows += [(2 * i + j, " ".join(_words(rnd, 40) + p + _words(rnd, 40))) for j, p in enumerate((passage, changed))]
+    got = repeated_passages.find_repeats(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert all(r.doc_id ^ 1 == r.other_id and r.n_equal >= 0.8 * max(r.n_words, r.other_n_words) for r in got)
+    assert len({r.doc_id for r in got}) >= 0.95 * len(rows)
+
+
 def test_all_places_of_a_passage_are_matched():
     rnd = np.random.default_rng(2)
     passage, a, b = (rnd.integers(0, 1 << 60, n).astype(np.uint64) for n in (60, 40, 20))
