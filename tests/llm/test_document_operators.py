@@ -269,6 +269,17 @@ def test_changed_passages_are_found(spark, percent):
     assert len({r.doc_id for r in got}) >= 0.95 * len(rows)
 
 
+def test_passages_whose_parts_stand_in_earlier_documents_are_found(spark):
+    rnd, rows = random.Random(8), []
+    for i in range(0, 80, 4):
+        passage = _words(rnd, 55)
+        rows += [(i + j, " ".join(_words(rnd, 40) + p + _words(rnd, 40)))
+                 for j, p in enumerate((passage[:28], passage[25:], passage, passage))]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {(r.doc_id, r.other_id) for r in repeated_passages.find_repeats(docs).collect() if r.n_equal == 55}
+    assert got == {p for i in range(2, 80, 4) for p in ((i, i + 1), (i + 1, i))}
+
+
 def test_all_places_of_a_passage_are_matched():
     rnd = np.random.default_rng(2)
     passage, a, b = (rnd.integers(0, 1 << 60, n).astype(np.uint64) for n in (60, 40, 20))
