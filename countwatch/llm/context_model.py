@@ -1,6 +1,6 @@
-"""Prediction by partial matching over the bytes of words.
+"""Prediction by partial matching over the bytes of texts.
 
-Contexts are the last bytes before a symbol, back to the space before the word.  They form a trie:
+Contexts are the last bytes before a symbol, back to the space before the text.  They form a trie:
 dropping a context's first byte gives its parent.  A symbol that a context has not seen is
 predicted by escaping to the parent, where the symbols already ruled out are excluded.
 """
@@ -18,24 +18,22 @@ DEEPEST = 7
 DISCOUNT = 0.5
 
 
-def _spread(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """All words with a space before and after: their bytes, positions in the word, and word numbers."""
-    text = np.frombuffer(b"".join([b" %b " % w for w in words]), np.uint8).astype(np.uint64)
-    text[text == 0] = 255
-    sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
-    word = np.repeat(np.arange(len(words)), sizes)
-    return text, np.arange(len(text)) - np.repeat(np.cumsum(sizes) - sizes, sizes), word
-
-
-def context_keys(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """The key (longest context, symbol) of every byte of the words and their closing spaces, and its word's number."""
-    text, place, word = _spread(words)
-    at = np.flatnonzero(place >= 1)
-    key = text[at]
+def context_keys(texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """The key (longest context, symbol) of every byte of the texts and their closing spaces, and its text's number."""
+    symbols = np.frombuffer(b"".join([b" %b " % t for t in texts]), np.uint8).astype(np.uint64)
+    symbols[symbols == 0] = 255
+    sizes = np.fromiter(map(len, texts), np.int64, len(texts)) + 2
+    starts = np.cumsum(sizes) - sizes
+    key = symbols.copy()
     for k in range(1, DEEPEST + 1):
-        inside = place[at] >= k
-        key[inside] |= text[at[inside] - k] << np.uint64(8 * k)
-    return key, word[at]
+        before = symbols[:-k] << np.uint64(8 * k)
+        begin = (starts[:, None] + np.arange(k)).ravel()  # these have fewer than k bytes before them
+        begin = begin[begin >= k]
+        before[begin[begin < len(symbols)] - k] = 0
+        key[k:] |= before
+    inside = np.ones(len(symbols), bool)
+    inside[starts] = False
+    return key[inside], np.repeat(np.arange(len(texts)), sizes - 1)
 
 
 def summed_keys(keys: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -95,10 +93,10 @@ class ContextModel:
                    np.where(new > 0, np.log10(DISCOUNT * np.maximum(new, 1) / left), 0.0),
                    float(-np.log10(max(256 - distinct[0], 1))))
 
-    def score(self, words: list[bytes]) -> np.ndarray:
-        """Log10 probability of each word with the space after it, given the space before it."""
-        keys, word = context_keys(words)
-        return np.bincount(word, self.score_keys(keys), len(words))
+    def score(self, texts: list[bytes]) -> np.ndarray:
+        """Log10 probability of each text with the space after it, given the space before it."""
+        keys, text = context_keys(texts)
+        return np.bincount(text, self.score_keys(keys), len(texts))
 
     def score_keys(self, keys: np.ndarray) -> np.ndarray:
         """Log10 probability of each key's symbol after its context."""

@@ -217,12 +217,19 @@ def test_scores_hold_for_every_row(docs, rows):
 def test_scores_use_all_contexts(spark):
     rnd = random.Random(6)
     texts = [" ".join("".join(rnd.choices("abcdefghijklmnopqrstuvwxyz", k=8)) for _ in range(5000)) for _ in range(16)]
-    count = Counter(w for i, t in enumerate(texts) if zlib.crc32(str(i).encode()) % 7 != 2 for w in [*t.encode().split(), b""])
-    model = _context_model(list(count), np.array(list(count.values())))
+    whole = [f"{t} ".encode() for t in texts]
+    learnt = [t for i, t in enumerate(whole) if zlib.crc32(str(i).encode()) % 7 != 2]
+    model = _context_model(learnt, np.ones(len(learnt), np.int64))
     assert len(model.keys) > 1_000_000
     got = language_scores.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), frequent=20)
     assert {r.doc_id: r.score for r in got.collect()} == {
-        i: pytest.approx(model.score([*t.encode().split(), b""]).sum()) for i, t in enumerate(texts)}
+        i: pytest.approx(score) for i, score in enumerate(model.score(whole))}
+
+
+def test_scores_depend_on_the_order_of_words(spark):
+    rows = [*((i, "to be or not to be") for i in range(20)), (100, "be not be or to to")]
+    got = {r.doc_id: r.score for r in language_scores.score_texts(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got[0] > got[100] + 2
 
 
 def test_quality_models_tell_junk_from_prose(spark, docs):
