@@ -78,6 +78,27 @@ def merge_counts(current: DataFrame | None, load: DataFrame) -> DataFrame:
     return S.latest_counts(rows)
 
 
+def first_deliveries(events: DataFrame, kinds: DataFrame) -> DataFrame:
+    """One cleaned row per event: its earliest usable delivery, ties by insight type, key and time.
+
+    Spelling variants of an insight type are merged (outer spaces, letter case).  The target type is that
+    of the kind whose prefix stands before the key's first hyphen, or null.  Deliveries are combined
+    before the shuffle, so an event that arrives very often costs one row per task.
+    """
+    order = ["ingested_at", "insight_type", "target_key", "insight_date_time"]
+    first = events.where(usable_event()).groupBy("event_id").agg(F.min(F.struct(*order)).alias("first"))
+    prefix = F.when(F.instr("target_key", "-") > 0, F.substring_index("target_key", "-", 1))
+    named = kinds.where("prefix is not null").groupBy("prefix").agg(F.min("target_type").alias("target_type"))
+    return (first.select("event_id", "first.*").withColumn("prefix", prefix).join(named, "prefix", "left")
+            .select("event_id", F.lower(F.trim("insight_type")).alias("insight_type"), "target_key", "target_type",
+                    "insight_date_time", "ingested_at"))
+
+
+def usable_event() -> Column:
+    """Whether an event row has what detection needs: both key columns and a time."""
+    return F.col("insight_type").isNotNull() & F.col("target_key").isNotNull() & F.col("insight_date_time").isNotNull()
+
+
 def series_shares(events: DataFrame, n: int = 20) -> DataFrame:
     """The ``n`` series with the most usable events and their share of all usable events."""
     usable = events.where(F.col("insight_type").isNotNull() & F.col("target_key").isNotNull()
@@ -121,6 +142,16 @@ def validate_events(spark: SparkSession, tables_dir: str, out_dir: str | None =
     return clean.unionByName(quarantine)
 
 
+def clean_events(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Clean the event feed for detection.  Under ``out_dir``, ``clean`` holds one row per event and
+    ``quarantine`` all rows without a key or time, unchanged."""
+    out = (out_dir or scratch_path(spark, "cleaned-events")).rstrip("/")
+    events = read_table(spark, tables_dir, "insight_events")
+    events.where(~usable_event()).write.mode("overwrite").parquet(f"{out}/quarantine")
+    first_deliveries(events, read_table(spark, tables_dir, "target_kinds")).write.mode("overwrite").parquet(f"{out}/clean")
+    return spark.read.parquet(f"{out}/clean")
+
+
 def restated_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Series-weeks whose count a later load changed."""
     return restatements(read_table(spark, tables_dir, "weekly_counts"))
@@ -184,6 +215,17 @@ SELECT event_id, ingested_at,
 FROM r
 """
 
+CLEAN_EVENTS_SQL = """
+WITH r AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY event_id ORDER BY ingested_at, insight_type, target_key, insight_date_time) AS rn
+  FROM insight_events
+  WHERE insight_type IS NOT NULL AND target_key IS NOT NULL AND insight_date_time IS NOT NULL
+)
+SELECT event_id, lower(trim(insight_type, ' ')) AS insight_type, target_key, k.target_type, insight_date_time, ingested_at
+FROM r LEFT JOIN target_kinds k ON contains(target_key, '-') AND k.prefix = split_part(target_key, '-', 1)
+WHERE rn = 1
+"""
+
 STAGE_EVENTS_SQL = """
 SELECT event_id, insight_type, target_type, target_key, insight_date_time, ingested_at, source, detail
 FROM insight_events

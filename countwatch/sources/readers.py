@@ -2,11 +2,17 @@
 
 from __future__ import annotations
 
+import csv
+import re
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from countwatch import SERIES_KEY
 from countwatch.schemas import TABLES
+from countwatch.sources.sinks import csv_reader
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -61,38 +67,78 @@ def _file_name():
     return F.url_decode(F.regexp_replace(F.col("_metadata.file_name"), r"\+", "%2B"))
 
 
-def read_result_files(spark: SparkSession, outdir: str, fmt: str = "csv", max_columns: int = 64) -> DataFrame:
-    """Load every ``flags_*_multi`` result file of a run folder in one scan.
-
-    Files of older layouts lack some detector columns, and CSV readers map columns by
-    position, so each CSV file is read by its own header: every line is parsed once, the
-    header line of each file (first field ``insight_type``) is joined back to that file's
-    rows by file name, and each column is taken by name, null where the file lacks it.
-    Values that do not parse as their type become null.  Unreadable files are skipped,
-    repeats are kept, and each row carries the name of its file.  Parquet result files
-    are matched by name natively.
+def _layouts(files: DataFrame) -> dict[str, list[str]]:
+    """Paths of text files by their header line."""
+    # A file's first line lies in its first block, before the other lines of its task.
+    found: dict[str, list[str]] = {}
+    rows = (files.where("_metadata.file_block_start = 0")
+            .select("value", F.col("_metadata.file_path").alias("path"), F.monotonically_increasing_id().alias("at"))
+            .groupBy("path").agg(F.min_by("value", "at").alias("header")))
+    for row in rows.toLocalIterator():  # one row for each file, as in Spark's own listing
+        # A plain path, in which characters that mean a pattern stand for themselves.
+        path = re.sub(r"([\[\]{}*?\\])", r"\\\1", unquote(row["path"]))
+        found.setdefault(row["header"], []).append(path)
+    return found
+
+
+def _columns(header: str) -> T.StructType:
+    """The text columns that a header line names; unnamed and repeated ones are numbered."""
+    names: list[str] = []
+    for i, name in enumerate(next(csv.reader([header]), [])):
+        taken = not name or name.lower() in map(str.lower, names)
+        names.append(f"{name}_c{i}" if taken else name)
+    return T.StructType([T.StructField(name, T.StringType()) for name in names])
+
+
+def read_text_tables(spark: SparkSession, folder: str, schema: T.StructType, pattern: str | None = None,
+                     others: bool = False) -> DataFrame:
+    """All headed CSV files below a folder as one table with fixed types, and the name of each row's file.
+
+    Files of different runs have different columns.  Those with the same header are scanned together and
+    columns are taken by name: null where a file lacks one, arrays parsed from JSON text, and null for a value
+    that isn't of its type.  `others` keeps columns that the schema doesn't name, as text.  Repeated rows are kept,
+    and text comes back as it was written.  `pattern` limits the file names; unreadable files are skipped.
     """
+    options = {"recursiveFileLookup": "true", "ignoreCorruptFiles": "true"}
+    files = spark.read.options(**options, **({"pathGlobFilter": pattern} if pattern else {}))
+    table = spark.createDataFrame([], T.StructType([*schema.fields, T.StructField("source_file", T.StringType())]))
+    for header, paths in _layouts(files.text(folder)).items():
+        rows = csv_reader(spark).options(**options).schema(_columns(header)).csv(paths)
+        columns = [_typed(rows, f).alias(f.name) for f in schema.fields]
+        if others:
+            columns += [rows[f"`{c}`"] for c in rows.columns if c not in schema.names]
+        table = table.unionByName(rows.select(*columns, _file_name().alias("source_file")), allowMissingColumns=True)
+    return table
+
+
+def _typed(rows: DataFrame, field: T.StructField):
+    if field.name not in rows.columns:
+        return F.lit(None).cast(field.dataType)
+    text = rows[f"`{field.name}`"]
+    if isinstance(field.dataType, T.ArrayType):
+        return F.from_json(text, field.dataType)
+    return text if isinstance(field.dataType, T.StringType) else text.try_cast(field.dataType)
+
+
+def read_result_files(spark: SparkSession, outdir: str, fmt: str = "csv") -> DataFrame:
+    """Load every ``flags_*_multi`` result file of a run folder, of any layout, with each row's file name."""
     from countwatch.schemas import FLAG_RESULTS
 
-    fields = [f for f in FLAG_RESULTS.fields if f.name != "source_file"]
-    base = (spark.read.option("pathGlobFilter", "flags_*_multi*").option("ignoreCorruptFiles", True)
-            .option("recursiveFileLookup", True))
-    if fmt != "csv":
-        from pyspark.sql.types import StructType
-
-        df = base.schema(StructType(fields)).format(fmt).load(outdir)
-        return df.withColumn("source_file", _file_name())
-    lines = base.text(outdir).select("value", _file_name().alias("source_file"))
-    parsed = lines.where(F.length("value") > 0).select(
-        "source_file", F.from_csv("value", ", ".join(f"c{i} string" for i in range(max_columns))).alias("r"))
-    cells = F.array(*[F.col(f"r.c{i}") for i in range(max_columns)])
-    is_header = F.coalesce(F.col("r.c0") == F.lit(fields[0].name), F.lit(False))
-    headers = parsed.where(is_header).select("source_file", cells.alias("_names")).dropDuplicates(["source_file"])
-    rows = parsed.where(~is_header).select("source_file", cells.alias("_cells"))
-    joined = rows.join(headers, "source_file")
-    cols = []
-    for f in fields:
-        at = F.array_position(F.col("_names"), f.name).cast("int")
-        text = F.when(at > 0, F.element_at(F.col("_cells"), F.greatest(at, F.lit(1))))
-        cols.append((text if f.dataType.simpleString() == "string" else text.try_cast(f.dataType)).alias(f.name))
-    return joined.select(*cols, "source_file")
+    schema = T.StructType([f for f in FLAG_RESULTS.fields if f.name != "source_file"])
+    if fmt == "csv":
+        return read_text_tables(spark, outdir, schema, "flags_*_multi*")
+    files = (spark.read.option("pathGlobFilter", "flags_*_multi*").option("ignoreCorruptFiles", True)
+             .option("recursiveFileLookup", True))
+    return files.schema(schema).format(fmt).load(outdir).withColumn("source_file", _file_name())
+
+
+def read_run_folder(spark: SparkSession, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Diagnostics and result rows of a run folder written by ``write_run_folder``, with fixed types.
+
+    Runs in which no series failed have no error columns; these are null then.
+    """
+    from countwatch.schemas import FLAG_RESULTS, RUN_DIAGNOSTICS
+
+    folder = folder.rstrip("/")
+    return (read_text_tables(spark, f"{folder}/diagnostics", RUN_DIAGNOSTICS).drop("source_file"),
+            read_text_tables(spark, f"{folder}/flags", T.StructType(FLAG_RESULTS.fields[:-1])))

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from countwatch.plans import evaluation, feeds, models, outputs, reports, series, shared
+from countwatch.plans import evaluation, feeds, models, outputs, reports, series, shared, stored_runs
 from countwatch.testing import compare, duckdb_views
 
 CASES = {
@@ -25,6 +25,11 @@ CASES = {
     "profile_events": (series.profile_events, series.PROFILE_EVENTS_SQL),
     "stage_events": (feeds.stage_events, feeds.STAGE_EVENTS_SQL),
     "validate_events": (feeds.validate_events, feeds.VALIDATE_EVENTS_SQL),
+    "clean_events": (feeds.clean_events, feeds.CLEAN_EVENTS_SQL),
+    "reload_run": (stored_runs.reload_run, stored_runs.RELOAD_RUN_SQL),
+    "threshold_tuning": (stored_runs.threshold_tuning, stored_runs.THRESHOLD_TUNING_SQL),
+    "anomaly_episodes": (stored_runs.anomaly_episodes, stored_runs.ANOMALY_EPISODES_SQL),
+    "interval_calibration": (stored_runs.interval_calibration, stored_runs.INTERVAL_CALIBRATION_SQL),
     "restated_weeks": (feeds.restated_weeks, feeds.RESTATED_WEEKS_SQL),
     "heavy_series": (feeds.heavy_series, feeds.HEAVY_SERIES_SQL),
     "poisson_interval": (models.poisson_interval, models.POISSON_INTERVAL_SQL),
