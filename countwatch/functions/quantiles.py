@@ -1,7 +1,7 @@
 """Discrete prediction quantiles of Poisson and NB2 (negative binomial, variance
 ``mu + alpha*mu^2``) as Spark column expressions.
 
-A quantile is the smallest integer ``k >= 0`` whose CDF reaches ``q``.  The CDF is walked
+A quantile is the smallest integer ``k >= 0`` whose CDF reaches ``q``.  The Poisson CDF is walked
 with ``aggregate`` over a range of ``k`` that covers the distribution: it starts ten
 standard deviations below the mean (mass below that is under 1e-20) and ends twelve above
 it, so a row costs O(sd) steps instead of O(mu).  The log mass is carried through the
@@ -13,6 +13,7 @@ from __future__ import annotations
 
 import math
 
+import pandas as pd
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -29,16 +30,6 @@ def stirling_lgamma(x: Column) -> Column:
             - _lit(1.0 / 360.0) / F.pow(x, 3) + _lit(1.0 / 1260.0) / F.pow(x, 5))
 
 
-def _log_rising_ratio(r: Column, n: Column) -> Column:
-    """sum_{j<n} log1p(j/r) = ln Gamma(r+n) - ln Gamma(r) - n ln r, stable for huge r.
-
-    Uses Stirling for both gammas with the leading terms combined through log1p; valid
-    for r >= 20 (the only case where a start above 0 is taken)."""
-    corr = (_lit(1.0 / 12.0) / (r + n) - _lit(1.0 / 12.0) / r
-            - _lit(1.0 / 360.0) / F.pow(r + n, 3) + _lit(1.0 / 360.0) / F.pow(r, 3))
-    return (r + n - 0.5) * F.log1p(n / r) - n + corr
-
-
 def _fold(lo: Column, hi: Column, logp_lo: Column, step, q_low: float, q_high: float) -> Column:
     """Walk k = lo..hi; returns struct(q_low, q_high)."""
     init = F.struct(logp_lo.alias("lp"), _lit(0.0).alias("cdf"),
@@ -80,18 +71,15 @@ def poisson_quantiles(mu: Column, level: float = 0.99) -> Column:
 
 
 def nb2_quantiles(mu: Column, alpha: Column, level: float = 0.99, min_alpha: float = 1e-12) -> Column:
-    """struct(q_low, q_high): NB2 quantiles with mean mu and dispersion alpha (>= min_alpha)."""
-    q_low, q_high = (1.0 - level) / 2.0, 1.0 - (1.0 - level) / 2.0
-    a = F.greatest(alpha, _lit(min_alpha))
-    m = F.when(mu > 0, mu)
-    r = _lit(1.0) / a
-    sd = F.sqrt(m + a * m * m)
-    lo, hi = _start(m, sd), _end(m, sd)
-    l1 = F.log1p(a * m)
-    logp0 = -l1 / a
-    logp_lo = F.when(lo == 0, logp0).otherwise(
-        _log_rising_ratio(r, lo.cast("double")) + lo * F.log(m) - (lo + r) * l1 - stirling_lgamma(lo + 1.0))
-    lnmu = F.log(m)
-    folded = _fold(lo, hi, logp_lo, lambda k: F.log1p(a * k) + lnmu - F.log(k + 1.0) - l1, q_low, q_high)
-    zero = F.struct(F.lit(0).cast("long").alias("q_low"), F.lit(0).cast("long").alias("q_high"))
-    return F.when(mu.isNull(), F.lit(None)).when(mu <= 0, zero).otherwise(folded)
+    """struct(q_low, q_high): NB2 quantiles with mean mu and dispersion alpha (>= min_alpha).
+
+    mu <= 0 gives 0, 0.  Found in NumPy by bisection, as ranges of wide distributions are too long to walk."""
+
+    @F.pandas_udf("q_low bigint, q_high bigint")
+    def find(mu: pd.Series, alpha: pd.Series) -> pd.DataFrame:
+        from countwatch.functions.negbin import nb2_quantiles
+
+        low, high = nb2_quantiles(mu.fillna(0.0).to_numpy(), alpha.fillna(0.0).to_numpy(), level, min_alpha)
+        return pd.DataFrame({"q_low": low, "q_high": high})
+
+    return F.when(mu.isNotNull(), find(mu, alpha))

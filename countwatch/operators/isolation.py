@@ -1,19 +1,14 @@
 """Isolation scoring of one series' weekly counts (Liu, Ting and Zhou 2008).
 
-With a single feature the expected path length of an isolation tree is computable
-exactly.  A node is a run of sorted distinct values; a uniform split point falls in each
-gap with probability ``gap / range``.  Nodes stop at one distinct value or at depth
-``ceil(log2(psi))`` (psi = min(256, n) samples), where ``c(size)`` is added.  The score
-is ``-2^(-E[h]/c(psi))``; weeks scoring strictly below the interpolated
-``contamination`` percentile are flagged.  The dynamic programme is O(m^4 log psi) in the
-number m of distinct values, so above ``exact_max_distinct`` values (or above 256 weeks,
-where the trees subsample) the expectation is estimated with 100 seeded random trees.
+With a single feature the expected path length over all isolation trees can be computed exactly, so no
+trees are drawn.  A node is a run of sorted distinct values.  A uniform split point falls into a gap with
+probability ``gap / range``.  Nodes stop at one distinct value or at depth ``ceil(log2(n))``, where ``c(size)``
+is added.  The score is ``2^(-E[h]/c(n))``; weeks above the interpolated percentile of scores are flagged.
 """
 
 from __future__ import annotations
 
 import math
-import zlib
 
 import numpy as np
 
@@ -32,80 +27,52 @@ def average_path(size) -> np.ndarray:
 
 
 def expected_path_lengths(values: np.ndarray, counts: np.ndarray, max_depth: int) -> np.ndarray:
-    """Exact expected isolation depth (plus leaf correction) of each distinct value.
+    """Exact expected isolation depth (plus leaf correction) of each distinct value, in ascending order.
 
-    ``F[a, b, j]`` is the expected remaining path length of value j inside the node that
-    holds distinct values a..b; one vectorised update per depth level."""
+    ``reached[a, b]`` is the probability that the values a to b form a node at the present depth.  The nodes
+    of the next depth follow from running sums over the ranges that a split point can cut, so a depth costs
+    as many steps as there are ranges.
+    """
     v = np.asarray(values, dtype=float)
-    c = np.asarray(counts, dtype=float)
     m = v.size
-    csum = np.concatenate([[0.0], np.cumsum(c)])
-    size = csum[None, 1:] - csum[:-1, None]
-    leaf = average_path(np.maximum(size, 0.0))
-    if m == 1:
-        return np.array([leaf[0, 0]])
-    idx = np.arange(m)
-    a, b, i = idx[:, None, None], idx[None, :, None], idx[None, None, :]
-    rng = v[None, :] - v[:, None]
-    gaps = np.concatenate([np.diff(v), [0.0]])
-    in_node = (a <= i) & (i < b)
-    P = np.where(in_node, gaps[None, None, :] / np.where(rng > 0, rng, 1.0)[:, :, None], 0.0)
-    left_side = idx[None, :] <= idx[:, None]  # [i, j]: j <= i goes left
-    splittable = (rng > 0)[:, :, None]
-    base = np.broadcast_to(leaf[:, :, None], (m, m, m))
-    F = base.copy()
-    for _depth in range(max_depth):
-        L = F[:, None, :, :]                                   # F[a, i, j]
-        shifted = np.concatenate([F[1:], F[-1:]], axis=0)       # F[i + 1, b, j]
-        R = shifted.transpose(1, 0, 2)[None, :, :, :]
-        choose = np.where(left_side[None, None, :, :], L, R)
-        new = 1.0 + np.einsum("abi,abij->abj", P, choose)
-        F = np.where(splittable, new, base)
-    return F[0, m - 1]
-
-
-def _random_tree_paths(x: np.ndarray, rng: np.random.Generator, psi: int, max_depth: int) -> np.ndarray:
-    sample = np.sort(rng.choice(x, size=psi, replace=False)) if x.size > psi else np.sort(x)
-    out = np.zeros(x.size)
-
-    def grow(lo: int, hi: int, queries: np.ndarray, depth: int):
-        if queries.size == 0:
-            return
-        vals = sample[lo:hi]
-        if depth >= max_depth or hi - lo <= 1 or vals[0] == vals[-1]:
-            out[queries] = depth + average_path(hi - lo)
-            return
-        thr = rng.uniform(vals[0], vals[-1])
-        cut = lo + int(np.searchsorted(vals, thr, side="right"))
-        go_left = x[queries] <= thr
-        grow(lo, cut, queries[go_left], depth + 1)
-        grow(cut, hi, queries[~go_left], depth + 1)
-
-    grow(0, sample.size, np.arange(x.size), 0)
-    return out
-
-
-def isolation_scores(y: np.ndarray, seed: int = 42, n_trees: int = 100, max_samples: int = 256,
-                     exact_max_distinct: int = 24) -> np.ndarray:
-    """Anomaly scores ``-2^(-E[h]/c(psi))`` (lower is more isolated)."""
+    csum = np.concatenate([[0.0], np.cumsum(counts)])
+    gaps = np.diff(v)
+    width = np.where(v[None, :] > v[:, None], v[None, :] - v[:, None], np.inf)
+    reached = np.zeros((m, m))
+    reached[0, -1] = 1.0
+    single = np.arange(m)
+    alone = average_path(np.asarray(counts, dtype=float))
+    out = np.zeros(m)
+    for depth in range(max_depth):
+        out += reached[single, single] * (depth + alone)
+        cut = reached / width  # nodes of one value are done and not cut
+        reached = np.zeros((m, m))
+        # The part up to value i comes from any node that ends after i, the rest from any that starts by i.
+        reached[:, :-1] += np.cumsum(cut[:, ::-1], axis=1)[:, ::-1][:, 1:] * gaps
+        reached[1:, :] += np.cumsum(cut, axis=0)[:-1] * gaps[:, None]
+        # A part lies inside the node that it comes from.
+        reached = np.triu(reached)
+    size = np.maximum(csum[None, 1:] - csum[:-1, None], 0.0)
+    rest = reached * (max_depth + average_path(size))
+    edges = np.concatenate([rest.sum(axis=1), [0.0]])
+    edges[1:] -= rest.sum(axis=0)
+    return out + np.cumsum(edges)[:m]
+
+
+def isolation_scores(y: np.ndarray) -> np.ndarray:
+    """Anomaly scores ``2^(-E[h]/c(n))`` of two weeks or more; higher is more isolated."""
     x = np.asarray(y, dtype=float)
-    n = x.size
-    psi = min(max_samples, n)
-    max_depth = int(math.ceil(math.log2(max(psi, 2))))
     vals, inv, cnt = np.unique(x, return_inverse=True, return_counts=True)
-    if n <= max_samples and vals.size <= exact_max_distinct:
-        eh = expected_path_lengths(vals, cnt, max_depth)[inv]
-    else:
-        rng = np.random.default_rng(seed)
-        eh = np.mean([_random_tree_paths(x, rng, psi, max_depth) for _ in range(n_trees)], axis=0)
-    return -np.power(2.0, -eh / float(average_path(psi)))
+    depth = expected_path_lengths(vals, cnt, math.ceil(math.log2(x.size)))[inv]
+    return np.power(2.0, -depth / float(average_path(x.size)))
+
+
+def most_isolated(scores: np.ndarray, contamination: float = 0.1) -> np.ndarray:
+    """Flag scores above the percentile that leaves the share `contamination`, rounding errors aside."""
+    return scores > np.percentile(scores, 100.0 * (1.0 - contamination)) + 1e-9
 
 
-def isolation_flags(y: np.ndarray, contamination: float = 0.1, min_weeks: int = 8, seed_key: str = "") -> np.ndarray:
+def isolation_flags(y: np.ndarray, contamination: float = 0.1, min_weeks: int = 8) -> np.ndarray:
     """Flag the most isolated share of weeks; all false below ``min_weeks`` weeks."""
     y = np.asarray(y, dtype=float)
-    if y.size < min_weeks:
-        return np.zeros(y.size, dtype=bool)
-    seed = zlib.crc32(seed_key.encode("utf-8")) if seed_key else 42
-    s = isolation_scores(y, seed=seed)
-    return s < np.percentile(s, 100.0 * contamination)
+    return most_isolated(isolation_scores(y), contamination) if y.size >= min_weeks else np.zeros(y.size, dtype=bool)

@@ -22,6 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
+from countwatch.functions.negbin import nb2_quantiles
 from countwatch.operators.series import design_columns
 
 _lgamma = np.frompyfunc(math.lgamma, 1, 1)
@@ -276,26 +277,6 @@ def poisson_quantiles_np(mu: np.ndarray, level: float = 0.99):
     return np.where(pos, ql, 0), np.where(pos, qh, 0)
 
 
-def nb2_quantiles_np(mu: np.ndarray, alpha: float, level: float = 0.99, min_alpha: float = 1e-12):
-    """Smallest k with NB2 CDF(k; mu, alpha) >= (1 -/+ level)/2, per element."""
-    q_low, q_high = (1 - level) / 2, 1 - (1 - level) / 2
-    a = max(float(alpha), min_alpha)
-    r = 1.0 / a
-    mu = np.maximum(np.asarray(mu, dtype=float), 0.0)
-    pos = mu > 0
-    m = np.where(pos, mu, 1.0)
-    lnm = np.log(m)
-    l1 = np.log1p(a * m)
-    sd = np.sqrt(m + a * m * m)
-
-    def start(lo):
-        rising = (r + lo - 0.5) * np.log1p(lo / r) - lo + (1 / 12.0) * (1 / (r + lo) - 1 / r)
-        return np.where(lo > 0, rising + lo * lnm - (lo + r) * l1 - lgamma(lo + 1.0), -l1 / a)
-
-    ql, qh = _walk_quantiles(m, sd, start, lambda k: np.log1p(a * k) + lnm - np.log(k + 1.0) - l1, q_low, q_high)
-    return np.where(pos, ql, 0), np.where(pos, qh, 0)
-
-
 # --- Spark operators -------------------------------------------------------------------------
 
 FIT_SCHEMA_POISSON = "n_weeks long, loglik double, aic_pois double, converged boolean"
@@ -391,7 +372,7 @@ def fitted_means(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: i
         else:
             res = fit_nb2(y, X)
             alpha = max(res.alpha, min_alpha)
-            ql, qh = nb2_quantiles_np(res.mu, alpha, level, min_alpha)
+            ql, qh = nb2_quantiles(res.mu, alpha, level, min_alpha)
         return pd.DataFrame({**{k: pdf[k].to_numpy() for k in key}, "week_start": pdf["week_start"].to_numpy(),
                              "count": pdf["count"].to_numpy(), "mu": res.mu, "alpha": np.full(n, alpha),
                              "q_low": ql, "q_high": qh, **{c: pdf[c].to_numpy() for c in carry}})
@@ -419,6 +400,6 @@ def moment_dispersion(dense: DataFrame, key: Sequence[str] = SERIES_KEY, min_alp
 
 
 __all__ = [
-    "design_matrix", "fit_poisson", "fit_nb2", "poisson_quantiles_np", "nb2_quantiles_np",
+    "design_matrix", "fit_poisson", "fit_nb2", "poisson_quantiles_np", "nb2_quantiles",
     "poisson_fit", "negbin_fit", "fitted_means", "moment_dispersion", "design_columns",
 ]

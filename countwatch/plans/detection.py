@@ -86,7 +86,7 @@ def stl_flags(resid: np.ndarray, y: np.ndarray, period: int, z_thresh: float) ->
     return np.abs((resid - resid.mean()) / sd) > z_thresh
 
 
-def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig, seed_key: str = "") -> dict:
+def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig) -> dict:
     """Every iterative fit of one series (weeks in time order).  Raises on a series too
     short for the regressions; the caller turns that into an error row."""
     from countwatch.operators import changepoints as C
@@ -111,7 +111,7 @@ def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig, seed_k
             raise FloatingPointError("non-finite NB2 fit")
         alpha = max(nb.alpha, cfg.min_alpha)
         out.update(aic_nb2=nb.aic, mu_nb2=nb.mu, alpha=np.full(n, alpha))
-        out["q_low_nb2"], out["q_high_nb2"] = R.nb2_quantiles_np(nb.mu, alpha, cfg.pi_level, cfg.min_alpha)
+        out["q_low_nb2"], out["q_high_nb2"] = R.nb2_quantiles(nb.mu, alpha, cfg.pi_level, cfg.min_alpha)
         converged = converged and bool(nb.converged)
     else:
         out.update(aic_nb2=None, mu_nb2=np.full(n, np.nan), alpha=np.full(n, np.nan),
@@ -123,7 +123,7 @@ def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig, seed_k
         out["prophet_yhat"], out["prophet_yhat_lower"], out["prophet_yhat_upper"] = D.additive_band(y, days)
     else:
         out["prophet_yhat"] = out["prophet_yhat_lower"] = out["prophet_yhat_upper"] = np.full(n, np.nan)
-    out["is_anom_iforest"] = I.isolation_flags(y, cfg.contamination, seed_key=seed_key)
+    out["is_anom_iforest"] = I.isolation_flags(y, cfg.contamination)
     out["change_points"] = C.change_points(y, pen=cfg.pen)
     out["converged"] = converged
     return out
@@ -166,7 +166,7 @@ def _series_fitter(key: Sequence[str], cfg: DetectionConfig):
         y = pdf["count"].to_numpy(dtype=float)
         days = (pd.to_datetime(pdf["week_start"]).to_numpy().astype("datetime64[D]").astype(np.int64)).astype(float)
         try:
-            result = fit_one_series(y, days, cfg, seed_key="\x1f".join(map(str, keyvals)))
+            result = fit_one_series(y, days, cfg)
             return _series_frame(key, keyvals, pdf, result, None)
         except Exception as exc:
             msg = "too_short" if str(exc) == "too_short" else f"{type(exc).__name__}: {exc}"

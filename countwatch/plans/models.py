@@ -3,7 +3,7 @@ severity, decomposition, the additive band, isolation flags and change points.
 
 The interval jobs centre the distributions on each series' mean weekly count (the exact
 intercept-only fit) and, for NB2, the moment estimate of the dispersion; their quantiles
-are walked in Spark SQL.  The detector jobs use the maximum-likelihood seasonal fits.
+are found once per series.  The detector jobs use the maximum-likelihood seasonal fits.
 """
 
 from __future__ import annotations
@@ -32,15 +32,15 @@ def _dense(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 # --- intervals around the series mean --------------------------------------------------------
 
-def _once_per_series(df: DataFrame, q, key: Sequence[str]) -> DataFrame:
-    """Add ``q_low``/``q_high`` from the quantile struct ``q``, evaluated on each series'
-    first week only and spread to its other weeks by a window over the key, so the CDF
-    fold runs once per series and the rows never leave their partitioning."""
+def _once_per_series(df: DataFrame, mean: str, quantiles, key: Sequence[str]) -> DataFrame:
+    """Add ``q_low``/``q_high`` from ``quantiles(mean)``, evaluated on each series' first week only
+    and spread to its other weeks by a window over the key, so quantiles are found once per series
+    and the rows never leave their partitioning."""
     first = F.row_number().over(Window.partitionBy(*key).orderBy("week_start")) == 1
-    staged = df.withColumn("_first", first)
-    spread = F.first(F.when(F.col("_first"), q), ignorenulls=True).over(Window.partitionBy(*key))
-    return (staged.withColumn("_q", spread).withColumn("q_low", F.col("_q.q_low"))
-            .withColumn("q_high", F.col("_q.q_high")).drop("_q", "_first"))
+    staged = df.withColumn("_mean", F.when(first, F.col(mean))).withColumn("_q", quantiles(F.col("_mean")))
+    spread = Window.partitionBy(*key)
+    return (staged.withColumn("q_low", F.max("_q.q_low").over(spread))
+            .withColumn("q_high", F.max("_q.q_high").over(spread)).drop("_q", "_mean"))
 
 
 def mean_intervals(dense: DataFrame, key: Sequence[str] = SERIES_KEY, level: float = 0.99) -> DataFrame:
@@ -50,7 +50,7 @@ def mean_intervals(dense: DataFrame, key: Sequence[str] = SERIES_KEY, level: flo
     so the series are read once and stay in one partitioning; other columns pass through."""
     key = list(key)
     staged = dense.withColumn("mu_pois", F.avg("count").over(Window.partitionBy(*key)))
-    return _once_per_series(staged, poisson_quantiles(F.col("mu_pois"), level), key)
+    return _once_per_series(staged, "mu_pois", lambda mu: poisson_quantiles(mu, level), key)
 
 
 def poisson_interval(spark: SparkSession, tables_dir: str, level: float = 0.99) -> DataFrame:
@@ -71,7 +71,7 @@ def negbin_interval(spark: SparkSession, tables_dir: str, level: float = 0.99) -
     v = F.sum(F.col("count") * F.col("count")).over(w).cast("double") / n - m * m
     staged = dense.withColumn("mu_nb2", m).withColumn("_v", v).withColumn(
         "alpha", F.greatest(F.lit(1e-12), F.try_divide(F.col("_v") - F.col("mu_nb2"), F.col("mu_nb2") * F.col("mu_nb2"))))
-    out = _once_per_series(staged, nb2_quantiles(F.col("mu_nb2"), F.col("alpha"), level), K)
+    out = _once_per_series(staged, "mu_nb2", lambda mu: nb2_quantiles(mu, F.col("alpha"), level), K)
     return out.select(*K, "week_start", "count", "mu_nb2", "alpha", "q_low", "q_high")
 
 
@@ -198,13 +198,15 @@ def additive_band(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def isolation_flags(spark: SparkSession, tables_dir: str, contamination: float = 0.1) -> DataFrame:
-    """Isolation scores of each series' counts; the most isolated tenth of weeks flagged."""
-    from countwatch.operators.isolation import isolation_scores
+    """Exact isolation scores of each series' counts; the most isolated tenth of weeks flagged.
+
+    Series under 8 weeks have no scores and no flags."""
+    from countwatch.operators.isolation import isolation_scores, most_isolated
 
     def fn(keyvals, pdf):
         y = pdf["count"].to_numpy(dtype=float)
         s = isolation_scores(y) if y.size >= 8 else np.full(y.size, np.nan)
-        f = s < np.percentile(s, 100.0 * contamination)  # no score, no flag
+        f = most_isolated(s, contamination)  # no score, no flag
         return pd.DataFrame({**_keys_frame(keyvals, len(y)), "week_start": pdf["week_start"].to_numpy(),
                              "count": pdf["count"].to_numpy(), "score": s, "is_anom_iforest": f})
 

@@ -166,7 +166,7 @@ def test_numpy_poisson_quantiles_match_brute_force(mu):
 
 @pytest.mark.parametrize("mu,alpha", [(0.5, 0.2), (3.0, 1e-9), (12.0, 0.05), (80.0, 1.5), (900.0, 0.01)])
 def test_numpy_nb2_quantiles_match_brute_force(mu, alpha):
-    ql, qh = R.nb2_quantiles_np(np.array([mu]), alpha)
+    ql, qh = R.nb2_quantiles(np.array([mu]), alpha)
     r = 1.0 / alpha
 
     def lp(k):
@@ -264,3 +264,42 @@ def test_low_memory_segmentation_matches_the_gram_path(seed, monkeypatch):
         e = bounds[j]
         want = [G[s:e, s:e].sum() for s in bounds[:j]]
         assert np.allclose(sums, want, rtol=1e-10, atol=1e-9)
+
+
+@pytest.mark.parametrize("alpha", [1e-12, 1e-4, 0.09, 0.11, 1.0, 20.0])
+@pytest.mark.parametrize("mu", [0.01, 9.0, 450.0, 30_000.0])
+def test_nb2_distribution_function_equals_the_sum_of_its_masses(mu, alpha):
+    from countwatch.functions.negbin import nb2_cdf
+
+    k = np.arange(int(mu + 15 * math.sqrt(mu + alpha * mu * mu)) + 50, dtype=float)
+    steps = np.log1p(alpha * k) + math.log(mu) - np.log1p(k) - math.log1p(alpha * mu)
+    total = np.cumsum(np.exp(np.cumsum(np.concatenate([[-math.log1p(alpha * mu) / alpha], steps[:-1]]))))
+    some = np.unique(np.concatenate([np.arange(12), np.linspace(0, len(k) - 1, 40).astype(int)]))
+    assert np.allclose(nb2_cdf(k[some], mu, alpha), total[some], rtol=0, atol=1e-9)
+    low, high = R.nb2_quantiles(np.array([mu, 0.0]), alpha)
+    assert abs(low[0] - np.searchsorted(total, 0.005)) <= 1e-6 * mu and abs(high[0] - np.searchsorted(total, 0.995)) <= 1e-6 * len(k)
+    assert low[1] == high[1] == 0
+
+
+def test_nb2_quantiles_of_a_million_are_quick():
+    import time
+
+    began = time.perf_counter()
+    low, high = R.nb2_quantiles(np.linspace(9e5, 1.1e6, 52), 0.3)
+    assert time.perf_counter() - began < 2  # stepping through all counts takes minutes
+    assert (np.diff(low) > 0).all() and (np.diff(high) > 0).all() and (low > 0).all()
+
+
+def test_expected_path_lengths_of_many_values_match_simulation():
+    rng = np.random.default_rng(9)
+    y = rng.integers(0, 400, 60).astype(float)
+    vals, inv, counts = np.unique(y, return_inverse=True, return_counts=True)
+    exact = I.expected_path_lengths(vals, counts, math.ceil(math.log2(y.size)))[inv]
+    assert len(vals) > 40 and np.allclose(exact, _simulated_depths(y, trials=4000), atol=0.12)
+
+
+def test_isolation_scores_do_not_depend_on_the_order_of_weeks():
+    y = np.random.default_rng(5).negative_binomial(2, 0.01, 300).astype(float)
+    order = np.random.default_rng(6).permutation(300)
+    assert np.allclose(I.isolation_scores(y)[order], I.isolation_scores(y[order]), rtol=0, atol=1e-12)
+    assert I.isolation_flags(np.full(20, 3.0)).sum() == 0

@@ -106,7 +106,7 @@ def test_spark_nb2_quantiles_match_numpy(spark):
     df = spark.createDataFrame(cases, "mu double, alpha double")
     got = df.select(nb2_quantiles(F.col("mu"), F.col("alpha")).alias("q")).collect()
     for (m, a), r in zip(cases, got):
-        ql, qh = R.nb2_quantiles_np(np.array([m]), a)
+        ql, qh = R.nb2_quantiles(np.array([m]), a)
         assert (r.q.q_low, r.q.q_high) == (int(ql[0]), int(qh[0])), (m, a)
 
 
