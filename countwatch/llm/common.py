@@ -38,29 +38,45 @@ def held_out(id_col, parts: int):
     return F.coalesce(F.crc32(id_col.cast("string").cast("binary")) % parts == 2, F.lit(False))
 
 
-#: Bits of the filter that `only_likely` broadcasts.
-_FILTER_BITS = 26
+#: Bits of the filters that `key_bits` makes: 8 MB, whatever the number of keys.
+FILTER_BITS = 26
 
 
-def only_likely(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
-    """The rows of `df` whose `column` is probably among the keys, and all those where it is.
+def filter_place(column: str):
+    """Where a key has its bit in a filter."""
+    return F.pmod(F.xxhash64(F.col(column).cast("bigint")), F.lit(1 << FILTER_BITS))
+
 
-    Tested by a hashed bit map of fixed size (8 MB), so a join that follows shuffles few other rows.
+def key_bits(places: DataFrame):
+    """Broadcast a bit map of the places (column place, 0 to 2^FILTER_BITS - 1) that occur.
+
+    Its size is fixed.  More keys only make it let through more rows that a join then removes.
     """
-    place = lambda c: F.pmod(F.xxhash64(F.col(c).cast("bigint")), F.lit(1 << _FILTER_BITS))
-    blocks = (keys.select(F.shiftright(place(key), 15).alias("block"), F.bitmap_bit_position(
-        F.pmod(place(key), F.lit(1 << 15)) + 1).alias("bit")).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits")))
-    bits = np.zeros((1 << _FILTER_BITS) // 8, np.uint8)
+    bit = F.bitmap_bit_position(F.pmod("place", F.lit(1 << 15)) + 1).alias("bit")
+    blocks = places.select(F.shiftright("place", 15).alias("block"), bit).groupBy("block").agg(F.bitmap_construct_agg("bit").alias("bits"))
+    bits = np.zeros((1 << FILTER_BITS) // 8, np.uint8)
     for block, found in blocks.toLocalIterator():
         bits[block * 4096:(block + 1) * 4096] = np.frombuffer(found, np.uint8)
-    shared = df.sparkSession.sparkContext.broadcast(bits)
+    return places.sparkSession.sparkContext.broadcast(bits)
+
+
+def is_set(bits: np.ndarray, at: np.ndarray) -> np.ndarray:
+    """Whether the bits at these places are set."""
+    return bits[at >> 3] >> (at & 7) & 1 > 0
+
+
+def only_likely(df: DataFrame, column: str, keys: DataFrame, key: str) -> DataFrame:
+    """The rows of `df` whose `column` is probably among the keys, and all those where it is.
+
+    Tested by a hashed bit map of fixed size, so a join that follows shuffles few other rows.
+    """
+    shared = key_bits(keys.select(filter_place(key).alias("place")))
 
     @F.pandas_udf("boolean")
     def likely(at: pd.Series) -> pd.Series:
-        at = at.to_numpy()
-        return pd.Series(shared.value[at >> 3] >> (at & 7) & 1 > 0)
+        return pd.Series(is_set(shared.value, at.to_numpy()))
 
-    return df.where(likely(place(column)))
+    return df.where(likely(filter_place(column)))
 
 
 def utf8(column: pa.Array | pa.ChunkedArray) -> list[bytes]:

@@ -16,7 +16,8 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from countwatch.llm.common import groups, map_batches, only_likely, read_table, ready, stored, utf8
+from countwatch.llm.common import (
+    FILTER_BITS, filter_place, groups, is_set, key_bits, map_batches, only_likely, read_table, ready, stored, utf8)
 from countwatch.llm.components import connected_components
 from countwatch.llm.set_trie import SetGroups
 from countwatch.llm.words import SPACED_LOWER, mix, shingles, split_words, text_chunks
@@ -82,29 +83,48 @@ def _prints(docs: DataFrame, size: int) -> DataFrame:
     return map_batches(docs.select("id", "text"), make, "id bigint, n_shingles bigint, high bigint, low bigint")
 
 
-def _parts(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Rows (part, node) for every part of every document."""
+def _part_place(parts: np.ndarray) -> np.ndarray:
+    """Where a part has its bit in a filter: upper bits of its hash, below which lies the band."""
+    return (parts >> np.uint64(12) & np.uint64((1 << FILTER_BITS) - 1)).astype(np.int64)
+
+
+def _parts(docs: DataFrame, nodes, size: int, percent: int, repeated=None) -> DataFrame:
+    """Rows (part, node) for the parts of every document that `nodes` lets through, or only for those of
+    its parts that `repeated` lets through.  Both are broadcast filters.
+
+    They are tested here, before rows are made, and rows leave in small batches, so a task's memory
+    does not grow with the parts of its documents.
+    """
     def make():
         def work(batch):
-            parts = [equal_parts(g, percent) for g in _sets(utf8(batch.column("text")), size)]
-            nodes = np.repeat(batch.column("id").to_numpy(), [len(p) for p in parts])
-            yield pa.RecordBatch.from_arrays([pa.array(np.concatenate(parts).view(np.int64)), pa.array(nodes)], ["part", "node"])
+            batch = batch.filter(pa.array(is_set(nodes.value, batch.column("at").to_numpy())))
+            ids, texts = batch.column("id").to_numpy(), utf8(batch.column("text"))
+            for first, last in text_chunks(texts):
+                parts = [equal_parts(g, percent) for g in _sets(texts[first:last], size)]
+                found, owners = np.concatenate(parts), np.repeat(ids[first:last], [len(p) for p in parts])
+                if repeated:
+                    kept = is_set(repeated.value, _part_place(found))
+                    found, owners = found[kept], owners[kept]
+                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(owners)], ["part", "node"])
 
         return work
 
-    return map_batches(docs.select("id", "text"), make, "part bigint, node bigint")
+    return map_batches(docs.select("id", "text", filter_place("id").alias("at")), make, "part bigint, node bigint")
 
 
-def _clusters(docs: DataFrame, size: int, percent: int) -> DataFrame:
-    """Loose clusters: node, band, cluster, and `shared`, the number of the node's parts that others have too.
+def _clusters(docs: DataFrame, nodes: DataFrame, size: int, percent: int) -> DataFrame:
+    """Loose clusters of `nodes`: node, band, cluster, and `shared`, the number of the node's parts that others have too.
 
     Each size band is clustered by itself, so chance links do not chain short texts to long ones.  A
     node is in one cluster for each band it is parted for.
     """
-    parts = _parts(docs, size, percent)
-    repeated = stored(parts.groupBy("part").agg(F.min("node").alias("a"), F.max("node").alias("_last"))
+    # Most copies of an equal set are left out here; one that slips through changes nothing.
+    chosen = key_bits(nodes.select(filter_place("node").alias("place")))
+    repeated = stored(_parts(docs, chosen, size, percent).groupBy("part").agg(F.min("node").alias("a"), F.max("node").alias("_last"))
                       .where("a < _last").select("part", "a"), "parts")
-    links = stored(only_likely(parts, "part", repeated, "part").join(repeated, "part")
+    place = F.shiftrightunsigned("part", 12).bitwiseAND(F.lit((1 << FILTER_BITS) - 1))
+    parts = _parts(docs, chosen, size, percent, key_bits(repeated.select(place.alias("place"))))
+    links = stored(parts.join(repeated, "part")
                    .groupBy("a", F.col("node").alias("b"), F.expr("cast(part & 255 as int)").alias("band"))
                    .agg(F.count(F.lit(1)).alias("n")), "loose")
     # Two places with the same hash would only join their clusters, which stay loose.
@@ -169,8 +189,7 @@ def similar_groups(docs: DataFrame, size: int = 4, percent: int = 85, block_ngra
     signed = stored(_prints(docs, size), "prints")
     prints = ["high", "low", "n_shingles"]
     nodes = stored(signed.where("n_shingles > 0 and id is not null").groupBy(*prints).agg(F.min("id").alias("node")), "nodes")
-    # Most copies of an equal set are left out here; one that slips through changes nothing.
-    clusters = _clusters(only_likely(docs.where("id is not null"), "id", nodes, "node"), size, percent)
+    clusters = _clusters(docs.where("id is not null"), nodes, size, percent)
     sizes = clusters.join(nodes, "node")
     # Sets that all lie below their cluster's band are compared in the band before it.
     lowest = F.array(*(F.lit(x) for x in [0, *(top for top, _ in size_bands(percent, 1 << 31))]))
