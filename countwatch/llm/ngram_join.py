@@ -11,6 +11,8 @@
 
 from __future__ import annotations
 
+from functools import lru_cache
+
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -22,6 +24,7 @@ from countwatch.llm.components import connected_components
 from countwatch.llm.set_trie import SetGroups
 from countwatch.llm.words import SPACED_LOWER, mix, shingles, split_words, text_chunks
 
+
 def _sets(texts: list[bytes], size: int):
     """Each text's sorted distinct n-gram hashes, in order."""
     for first, last in text_chunks(texts):
@@ -30,6 +33,7 @@ def _sets(texts: list[bytes], size: int):
             yield shingles(found.hash[found.bounds[i]:found.bounds[i + 1]], size)
 
 
+@lru_cache(4096)
 def size_bands(percent: int, longest: int) -> list[tuple[int, int]]:
     """Bands of set sizes up to `longest`: (first size beyond the band, n-grams that two similar sets
     with sizes up to there can differ in)."""
@@ -56,12 +60,14 @@ def equal_parts(grams: np.ndarray, percent: int) -> np.ndarray:
         if apart and n < top and (n >= low or 100 * n >= percent * low):
             spare = apart // 6 + 4
             parts = apart + 1 + spare
-            part = (mix(grams + np.uint64(band + 1)) % np.uint64(parts)).astype(np.int64)
+            # The n-grams' hashes are even already; an odd factor for each band deals them anew.
+            upper = grams * np.uint64((2 * band + 1) * 0x9E3779B97F4A7C15 & (1 << 64) - 1) >> np.uint64(32)
+            part = (upper * np.uint64(parts) >> np.uint64(32)).astype(np.uint16 if parts < 1 << 16 else np.int64)
             order = np.argsort(part, kind="stable")
             sizes = np.bincount(part, minlength=parts)
             held = np.flatnonzero(sizes)
             sums = np.zeros(parts, np.uint64)
-            sums[held] = np.add.reduceat(mix(grams)[order], (np.cumsum(sizes) - sizes)[held])
+            sums[held] = np.add.reduceat(grams[order], (np.cumsum(sizes) - sizes)[held])
             kept = np.flatnonzero(sizes >= np.partition(sizes, spare)[spare])
             found = mix(sums[kept] ^ mix((kept + (band + 1) * 1_000_003).astype(np.uint64)))
             out.append(found & np.uint64(~0xFF & (1 << 64) - 1) | np.uint64(band))

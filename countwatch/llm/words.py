@@ -130,7 +130,8 @@ def shingles(words: np.ndarray, size: int) -> np.ndarray:
     """Sorted distinct hashes of the `size`-word shingles; a shorter text is one shingle."""
     if 0 < len(words) < size:
         return window_hashes(words, len(words)) ^ np.uint64(len(words))
-    return np.unique(window_hashes(words, size))
+    found = np.sort(window_hashes(words, size))
+    return found[np.concatenate(([True], found[1:] != found[:-1]))] if len(found) else found
 
 
 def text_chunks(texts: list[bytes], limit: int = _SLICE):
