@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 from countwatch import SERIES_KEY
 from countwatch.functions.rows import attach_row
 from countwatch.operators import series as S
-from countwatch.schemas import INSIGHT_EVENTS, WEEKLY_COUNTS
+from countwatch.schemas import INSIGHT_EVENTS
 from countwatch.session import scratch_path
 from countwatch.sources.readers import read_table, table_path
+from countwatch.streaming import feeds as streams
 
 K = list(SERIES_KEY)
 
@@ -68,16 +69,6 @@ def restatements(feed: DataFrame) -> DataFrame:
                     F.col("_last.count").alias("last_count")))
 
 
-def merge_counts(current: DataFrame | None, load: DataFrame) -> DataFrame:
-    """Upsert a load into the current counts: per series and week the row with the latest
-    ``loaded_at`` wins, then the larger count (null below any number).  A null count from
-    the latest load replaces an older value."""
-    rows = load.select(*K, "week_start", "count", "loaded_at")
-    if current is not None:
-        rows = current.select(*K, "week_start", "count", "loaded_at").unionByName(rows)
-    return S.latest_counts(rows)
-
-
 def first_deliveries(events: DataFrame, kinds: DataFrame) -> DataFrame:
     """One cleaned row per event: its earliest usable delivery, ties by insight type, key and time.
 
@@ -157,22 +148,17 @@ def restated_weeks(spark: SparkSession, tables_dir: str) -> DataFrame:
     return restatements(read_table(spark, tables_dir, "weekly_counts"))
 
 
-def merge_weekly_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
-                        loads_per_step: int = 0) -> DataFrame:
-    """Upsert the weekly-count feed, load by load in ``loaded_at`` order, into a keyed
-    current-counts table, and return the final table.
+def merge_weekly_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Upsert the loads of the weekly-count feed into a table of current counts and return the table.
 
-    The table lives under ``out_dir`` as numbered snapshots plus a log of applied load
-    times; each step writes a new snapshot, then records the loads it applied, so a
-    stopped run resumes from the last complete snapshot and reapplying a load is a no-op.
-    ``loads_per_step = 0`` applies all pending loads in one step.
+    The feed is read as a file stream whose checkpoint, kept beside the table, records what was merged.
+    A run that stopped resumes there, and the next run merges only new files.
     """
-    from countwatch.sources.tables import KeyedSnapshotTable
-
-    feed = spark.read.schema(WEEKLY_COUNTS).parquet(table_path(tables_dir, "weekly_counts"))
-    table = KeyedSnapshotTable(spark, (out_dir or scratch_path(spark, "current-counts")))
-    table.apply_loads(feed, merge_counts, loads_per_step=loads_per_step)
-    return table.read()
+    out = (out_dir or scratch_path(spark, "current-counts")).rstrip("/")
+    # A pattern, because a stream reads a folder or what a pattern matches, and a table may be a single file.
+    feed = f"{tables_dir.rstrip('/')}/weekly_counts.{{parquet}}"
+    streams.merge_counts(spark, feed, f"{out}/counts", f"{out}/checkpoint")
+    return streams.read_current_counts(spark, f"{out}/counts")
 
 
 def heavy_series(spark: SparkSession, tables_dir: str, n: int = 20) -> DataFrame:

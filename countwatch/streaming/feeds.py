@@ -1,6 +1,6 @@
-"""Structured Streaming jobs over the event feed.
+"""Structured Streaming jobs over the event and weekly-count feeds.
 
-Both jobs read Parquet files landing in a folder (oldest first), keep their progress and
+All jobs read Parquet files landing in a folder (oldest first), keep their progress and
 state in a checkpoint folder, and write every micro-batch to a folder named by its batch
 id.  A batch that is replayed after a failure overwrites its own folder, so the output
 is exactly-once however often the job stops and restarts.
@@ -10,6 +10,8 @@ is exactly-once however often the job stops and restarts.
   the latest total per week.  Late events, however late, update their week because the
   aggregate keeps its state without a watermark (its size is the number of series-weeks,
   not of events).
+* ``merge_counts``: upserts each load of weekly counts into a keyed table.  Series are dealt into buckets; a
+  batch merges its rows with the latest version of the buckets that they touch and leaves the others alone.
 * ``quarantine``: per ``event_id`` state records whether a usable delivery has passed.
   The first usable delivery (earliest ``ingested_at``) passes to the clean table and
   every other row goes to the quarantine table with its reason.  An event's rows in a
@@ -20,22 +22,23 @@ is exactly-once however often the job stops and restarts.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from functools import reduce
 
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from countwatch import SERIES_KEY
 from countwatch.functions.weeks import week_start
-from countwatch.schemas import INSIGHT_EVENTS
+from countwatch.operators.series import latest_counts
+from countwatch.schemas import INSIGHT_EVENTS, WEEKLY_COUNTS
 
 K = list(SERIES_KEY)
 
 
-def _source(spark: SparkSession, landing_dir: str, files_per_batch: int) -> DataFrame:
-    return (spark.readStream.schema(INSIGHT_EVENTS).option("maxFilesPerTrigger", files_per_batch)
-            .parquet(landing_dir))
+def _source(spark: SparkSession, landing_dir: str, files_per_batch: int, schema: T.StructType = INSIGHT_EVENTS) -> DataFrame:
+    return spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).parquet(landing_dir)
 
 
 def _run(query_builder, checkpoint_dir: str, available_now: bool, timeout_s: float | None):
@@ -73,6 +76,51 @@ def read_weekly_counts(spark: SparkSession, out_dir: str) -> DataFrame:
     return latest.select(*K, "week_start", "count")
 
 
+# --- current counts --------------------------------------------------------------------------
+
+#: Buckets that a table's series are dealt into.  A table keeps the number that it was begun with.
+BUCKETS = 64
+_TABLE = T.StructType([*WEEKLY_COUNTS.fields, T.StructField("batch_id", T.LongType()), T.StructField("bucket", T.IntegerType())])
+
+
+def merge_counts(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str, files_per_batch: int = 1000,
+                 available_now: bool = True, timeout_s: float | None = None):
+    """Upsert every landed file of weekly counts not yet seen; returns the finished query handle.
+
+    Per series and week the row with the latest ``loaded_at`` wins, then the larger count.  The rule does not
+    depend on the order of loads, so files that arrive late or twice are merged like any others.
+    """
+    out = out_dir.rstrip("/")
+    # An empty write makes the folder, so that the first batch finds a table without rows.
+    spark.createDataFrame([], _TABLE).write.mode("append").partitionBy("batch_id", "bucket").parquet(out)
+
+    def sink(batch: DataFrame, batch_id: int) -> None:
+        load = latest_counts(batch).withColumn("bucket", F.pmod(F.xxhash64(*K), F.lit(BUCKETS)).cast("int"))
+        touched = [row["bucket"] for row in load.select("bucket").distinct().collect()]
+        held = _newest(batch.sparkSession, out, batch_id).where(F.col("bucket").isin(touched))
+        rows = load.select(*WEEKLY_COUNTS.names, "bucket").unionByName(held.drop("batch_id"))
+        (latest_counts(rows, [*K, "bucket"]).repartition(BUCKETS, "bucket")
+         .write.mode("overwrite").partitionBy("bucket").parquet(f"{out}/batch_id={batch_id}"))
+
+    builder = _source(spark, landing_dir, files_per_batch, WEEKLY_COUNTS).writeStream.foreachBatch(sink)
+    return _run(builder, checkpoint_dir, available_now, timeout_s)
+
+
+def _newest(spark: SparkSession, out: str, before: int | None = None) -> DataFrame:
+    """Each bucket as its latest batch left it, or as it was before a batch."""
+    table = spark.read.schema(_TABLE).parquet(out)
+    if before is not None:
+        table = table.where(F.col("batch_id") < before)
+    versions = table.groupBy("bucket").agg(F.max("batch_id").alias("batch_id")).collect()  # BUCKETS rows at most
+    newest = [(F.col("bucket") == v["bucket"]) & (F.col("batch_id") == v["batch_id"]) for v in versions]
+    return table.where(reduce(Column.__or__, newest, F.lit(False)))
+
+
+def read_current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
+    """The table that ``merge_counts`` maintains: one row per series and week."""
+    return _newest(spark, out_dir.rstrip("/")).select(*WEEKLY_COUNTS.names)
+
+
 # --- quarantine -------------------------------------------------------------------------------
 
 _OUT = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("ingested_at", T.TimestampNTZType()),

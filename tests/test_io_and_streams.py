@@ -1,18 +1,19 @@
-"""Sinks round-trip exactly; the keyed upsert table and the streaming jobs survive
+"""Sinks round-trip exactly; the streaming jobs survive
 restarts and agree with their batch counterparts."""
 
 import datetime as dt
 import os
+import time
 
 import numpy as np
 import pandas as pd
+import pytest
 from pyspark.sql import functions as F
 
 from countwatch.operators import series as S
 from countwatch.plans import feeds
 from countwatch.schemas import INSIGHT_EVENTS, RUN_DIAGNOSTICS
 from countwatch.sources import sinks
-from countwatch.sources.tables import KeyedSnapshotTable
 from countwatch.streaming import feeds as streams
 
 T = dt.datetime
@@ -60,19 +61,56 @@ def _feed(spark, rows):
         rows, "insight_type string, target_key string, week_start date, count bigint, loaded_at timestamp_ntz")
 
 
-def test_keyed_table_resumes_and_ignores_replays(spark, tmp_path):
+def _current(spark, out):
+    return _rows(streams.read_current_counts(spark, out).select("target_key", "count", "loaded_at"))
+
+
+def test_current_counts_take_late_repeated_and_finely_stamped_loads(spark, tmp_path, monkeypatch):
+    w = dt.date(2024, 1, 2)
+    loads = [
+        [("a", "k", w, 1, T(2024, 1, 1)), ("a", "k2", w, 5, T(2024, 1, 2))],
+        [("a", "k", w, 3, T(2024, 1, 3, 0, 0, 0, 123456)), ("a", "k", w, 4, T(2024, 1, 3, 0, 0, 0, 123455))],
+        [("a", "k", w, 9, T(2023, 12, 31)), ("a", "k3", w, 1, T(2023, 1, 1))],  # arrives late
+        [("a", "k2", w, None, T(2024, 1, 4)), ("a", "k", w, 3, T(2024, 1, 3, 0, 0, 0, 123456))],
+    ]
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    for i, rows in enumerate(loads):
+        # The process may run in any time zone; the session stays in its own.
+        monkeypatch.setenv("TZ", ["Asia/Tokyo", "America/New_York"][i % 2])
+        time.tzset()
+        _feed(spark, rows).coalesce(1).write.mode("append").parquet(landing)
+        streams.merge_counts(spark, landing, out, ckpt, files_per_batch=1)
+        every = _feed(spark, [row for load in loads[:i + 1] for row in load])
+        assert _current(spark, out) == _rows(S.latest_counts(every).select("target_key", "count", "loaded_at"))
+    before = _current(spark, out)
+    streams.merge_counts(spark, landing, out, ckpt)  # nothing new
+    assert _current(spark, out) == before
+    streams.merge_counts(spark, landing, out, str(tmp_path / "fresh"))  # every load again
+    assert _current(spark, out) == before
+    monkeypatch.undo()
+    time.tzset()
+
+
+def test_current_counts_resume_after_a_stop_within_a_batch(spark, tmp_path, monkeypatch):
     w = dt.date(2024, 1, 2)
-    rows = [("a", "k", w, 1, T(2024, 1, 1)), ("a", "k", w, 2, T(2024, 1, 2)), ("a", "k2", w, 5, T(2024, 1, 2)),
-            ("a", "k", w, 3, T(2024, 1, 3)), ("a", "k2", w, None, T(2024, 1, 4))]
-    feed = _feed(spark, rows)
-    root = str(tmp_path / "table")
-    table = KeyedSnapshotTable(spark, root)
-    assert table.apply_loads(feed, feeds.merge_counts, loads_per_step=1, max_steps=2) == 2
-    assert table.apply_loads(feed, feeds.merge_counts, loads_per_step=1) == 2  # resumes after a stop
-    assert table.apply_loads(feed, feeds.merge_counts, loads_per_step=1) == 0  # nothing left to apply
-    stepwise = _rows(table.read().select("target_key", "count"))
-    assert stepwise == _rows(S.latest_counts(feed).select("target_key", "count"))
-    assert stepwise == sorted([("k", 3), ("k2", None)], key=repr)
+    landing, out, ckpt = str(tmp_path / "landing"), str(tmp_path / "table"), str(tmp_path / "ckpt")
+    for i in range(3):
+        _feed(spark, [("a", f"k{j}", w, i, T(2024, 1, 1 + i)) for j in range(i, 20)]).coalesce(1).write.mode("append").parquet(landing)
+    merge, calls = streams.latest_counts, []
+
+    def stops(rows, *key):
+        calls.append(rows)
+        if len(calls) == 4:  # the second batch has read its load and is about to write
+            raise RuntimeError("stopped")
+        return merge(rows, *key)
+
+    monkeypatch.setattr(streams, "latest_counts", stops)
+    with pytest.raises(Exception, match="stopped"):
+        streams.merge_counts(spark, landing, out, ckpt, files_per_batch=1)
+    monkeypatch.undo()
+    streams.merge_counts(spark, landing, out, ckpt, files_per_batch=1)
+    assert {r.target_key: r["count"] for r in streams.read_current_counts(spark, out).collect()} == {
+        f"k{j}": min(j, 2) for j in range(20)}
 
 
 def _events(spark, n=600, seed=4):

@@ -1,14 +1,10 @@
-"""Sinks give back what they were given; the keyed table merges late and finely stamped loads."""
-
-from datetime import datetime
+"""Sinks give back what they were given."""
 
 import numpy as np
 import pytest
-from pyspark.sql import functions as F
 
 from countwatch.operators.regression import _log_rising
 from countwatch.sources import sinks
-from countwatch.sources.tables import KeyedSnapshotTable
 
 
 def test_flags_keep_number_like_and_empty_types(spark, tmp_path):
@@ -24,22 +20,6 @@ def test_csv_keeps_outer_white_space_and_line_breaks(spark, tmp_path):
     assert sinks.read_csv(spark, str(tmp_path / "csv"), rows.schema).collect() == rows.collect()
 
 
-def test_keyed_table_merges_each_load_once_and_late_rows_too(spark, tmp_path):
-    def feed(*rows):
-        return spark.createDataFrame(rows, "k string, n long, at timestamp_ntz")
-
-    def merge(current, load):
-        rows = load if current is None else current.unionByName(load)
-        return rows.groupBy("k").agg(F.max_by("n", "at").alias("n"), F.max("at").alias("at"))
-
-    table = KeyedSnapshotTable(spark, str(tmp_path / "table"), time_col="at")
-    first, late = ("a", 1, datetime(2024, 1, 2, 3, 4, 5, 123456)), ("b", 2, datetime(2024, 1, 1))
-    assert table.apply_loads(feed(first), merge, max_steps=4) == 1
-    assert table.apply_loads(feed(first), merge, max_steps=4) == 0
-    assert table.apply_loads(feed(first, late), merge, max_steps=4) == 1
-    assert {r["k"]: r["n"] for r in table.read().collect()} == {"a": 1, "b": 2}
-
-
 @pytest.mark.parametrize("alpha", [1e-9, 1e-3, 1.0, 10.0, 100.0])
 def test_rising_product_of_large_counts(alpha):
     y = np.array([0.0, 1, 31, 32, 33, 1000, 2_000_001])
