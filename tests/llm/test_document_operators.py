@@ -287,6 +287,18 @@ def test_passages_whose_parts_stand_in_earlier_documents_are_found(spark):
     assert got == {p for i in range(2, 80, 4) for p in ((i, i + 1), (i + 1, i))}
 
 
+def test_changed_passages_whose_quarters_stand_in_earlier_documents_are_found(spark):
+    rnd, rows = random.Random(8), []
+    for i in range(20):
+        passage = _words(rnd, 60)
+        changed = [w if k % 10 else "new" for k, w in enumerate(passage, 5)]
+        parts = [*(passage[k:k + 15] for k in (0, 15, 30, 45)), passage, changed]
+        rows += [(10 * i + j, " ".join(_words(rnd, 30) + p + _words(rnd, 30))) for j, p in enumerate(parts)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {(r.doc_id, r.other_id) for r in repeated_passages.find_repeats(docs).collect()}
+    assert sum((10 * i + 4, 10 * i + 5) in got for i in range(20)) >= 18
+
+
 def test_all_places_of_a_passage_are_matched():
     rnd = np.random.default_rng(2)
     passage, a, b = (rnd.integers(0, 1 << 60, n).astype(np.uint64) for n in (60, 40, 20))
