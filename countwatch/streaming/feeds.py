@@ -12,19 +12,15 @@ is exactly-once however often the job stops and restarts.
   not of events).
 * ``merge_counts``: upserts each load of weekly counts into a keyed table.  Series are dealt into buckets; a
   batch merges its rows with the latest version of the buckets that they touch and leaves the others alone.
-* ``quarantine``: per ``event_id`` state records whether a usable delivery has passed.
-  The first usable delivery (earliest ``ingested_at``) passes to the clean table and
-  every other row goes to the quarantine table with its reason.  An event's rows in a
-  micro-batch are classified chunk by chunk, so many copies never sit in memory at once.  Repeats may arrive at
-  any time, so this state is never expired; on a cluster use the RocksDB state store.
+* ``quarantine``: the first usable delivery of an event (earliest ``ingested_at``) passes to the clean table
+  and every other row goes to the quarantine table with its reason.  A batch finds its first deliveries
+  by an aggregate and joins the clean table of earlier batches, so repeats may arrive at any time.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
 from functools import reduce
 
-import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -123,72 +119,50 @@ def read_current_counts(spark: SparkSession, out_dir: str) -> DataFrame:
 
 # --- quarantine -------------------------------------------------------------------------------
 
-_OUT = T.StructType([T.StructField("event_id", T.LongType()), T.StructField("ingested_at", T.TimestampNTZType()),
-                     T.StructField("status", T.StringType())])
-_STATE = T.StructType([T.StructField("passed", T.BooleanType())])
-
-
-def _classify(key, frames: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    """Statuses of one event's rows in a micro-batch, chunk by chunk.
-
-    Rows are emitted as each chunk arrives; only the earliest usable delivery seen so far
-    is held back, since a later chunk may hold an earlier one.  Memory stays at one chunk
-    however many copies of the event the batch holds."""
-    passed = bool(state.get[0]) if state.exists else False
-    best = None
-    for pdf in frames:
-        no_key = pdf["insight_type"].isna() | pdf["target_key"].isna()
-        no_time = pdf["insight_date_time"].isna()
-        status = pd.Series("repeat", index=pdf.index, dtype=object)
-        status[no_key] = "missing_key"
-        status[~no_key & no_time] = "missing_time"
-        out = pd.DataFrame({"event_id": pdf["event_id"], "ingested_at": pdf["ingested_at"], "status": status})
-        usable = ~(no_key | no_time)
-        if not passed and usable.any():
-            first = pdf.loc[usable, "ingested_at"].idxmin()
-            if best is None or out.at[first, "ingested_at"] < best["ingested_at"].iloc[0]:
-                if best is not None:
-                    yield best
-                best = out.loc[[first]]
-                out = out.drop(index=first)
-        if len(out):
-            yield out
-    if best is not None:
-        passed = True
-        yield best.assign(status="ok")
-    state.update((passed,))
+_CLEAN = T.StructType([*INSIGHT_EVENTS.fields, T.StructField("batch_id", T.LongType())])
+_QUARANTINED = T.StructType([*INSIGHT_EVENTS.fields, T.StructField("status", T.StringType()), T.StructField("batch_id", T.LongType())])
 
 
 def quarantine(spark: SparkSession, landing_dir: str, out_dir: str, checkpoint_dir: str,
                files_per_batch: int = 1, available_now: bool = True, timeout_s: float | None = None):
-    """Validate every landed file not yet seen; clean and quarantine rows per batch."""
-    from pyspark.sql.streaming.state import GroupStateTimeout
+    """Validate every landed file not yet seen: usable first deliveries go to the clean table, all other rows
+    to the quarantine table with their reason."""
+    from countwatch.plans.feeds import event_status
 
-    from countwatch.session import ship_package
-
-    ship_package(spark)
-    ev = _source(spark, landing_dir, files_per_batch).select(
-        "event_id", "insight_type", "target_key", "insight_date_time", "ingested_at")
-    classified = ev.groupBy("event_id").applyInPandasWithState(
-        _classify, _OUT, _STATE, "append", GroupStateTimeout.NoTimeout)
     out = out_dir.rstrip("/")
+    for table, schema in (("clean", _CLEAN), ("quarantine", _QUARANTINED)):
+        # An empty write makes the folder, so that the first batch finds a table without rows.
+        spark.createDataFrame([], schema).write.mode("append").partitionBy("batch_id").parquet(f"{out}/{table}")
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.write.mode("overwrite").partitionBy("status").parquet(f"{out}/batches/batch_id={batch_id}")
-
-    builder = classified.writeStream.outputMode("append").foreachBatch(sink)
-    return _run(builder, checkpoint_dir, available_now, timeout_s)
-
-
-def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
-    """Every classified row: event id, arrival time and status."""
-    schema = "event_id long, ingested_at timestamp_ntz, status string, batch_id long"
-    return spark.read.schema(schema).parquet(f"{out_dir.rstrip('/')}/batches").select("event_id", "ingested_at", "status")
+        # An event that an earlier batch let through has no first delivery left.
+        passed = (batch.sparkSession.read.schema(_CLEAN).parquet(f"{out}/clean").where(F.col("batch_id") < batch_id)
+                  .select("event_id", F.lit(True).alias("_passed")))
+        again = (F.col("status") == "ok") & F.col("_passed").isNotNull()
+        checked = (event_status(batch, F.col("_at")).join(passed, "event_id", "left")
+                   .withColumn("status", F.when(again, "repeat").otherwise(F.col("status")))
+                   .select(*INSIGHT_EVENTS.names, "status").persist())
+        for table, rows in (("clean", checked.where("status = 'ok'").drop("status")), ("quarantine", checked.where("status <> 'ok'"))):
+            rows.write.mode("overwrite").parquet(f"{out}/{table}/batch_id={batch_id}")
+        checked.unpersist()
+
+    events = _source(spark, landing_dir, files_per_batch).select(
+        "*", F.struct("_metadata.file_path", "_metadata.row_index").alias("_at"))
+    return _run(events.writeStream.foreachBatch(sink), checkpoint_dir, available_now, timeout_s)
 
 
 def clean_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_quarantine(spark, out_dir).where(F.col("status") == "ok")
+    """The clean table: one usable row per event, with all columns of the feed."""
+    return spark.read.schema(_CLEAN).parquet(f"{out_dir.rstrip('/')}/clean").drop("batch_id")
 
 
 def quarantined_rows(spark: SparkSession, out_dir: str) -> DataFrame:
-    return read_quarantine(spark, out_dir).where(F.col("status") != "ok")
+    """The quarantine table: all other rows with all columns and the reason in ``status``."""
+    return spark.read.schema(_QUARANTINED).parquet(f"{out_dir.rstrip('/')}/quarantine").drop("batch_id")
+
+
+def read_quarantine(spark: SparkSession, out_dir: str) -> DataFrame:
+    """Every row of both tables: event id, arrival time and status."""
+    columns = ["event_id", "ingested_at", "status"]
+    return clean_rows(spark, out_dir).withColumn("status", F.lit("ok")).select(columns).unionByName(
+        quarantined_rows(spark, out_dir).select(columns))

@@ -160,6 +160,9 @@ def test_streaming_quarantine_matches_batch_validation(spark, tmp_path):
             streams.quarantine(spark, landing, out, ckpt)
     finally:
         spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", old)
+    passed, held = streams.clean_rows(spark, out), streams.quarantined_rows(spark, out)
+    assert passed.columns == INSIGHT_EVENTS.names and held.columns == [*INSIGHT_EVENTS.names, "status"]
+    assert _rows(passed.unionByName(held.drop("status"))) == _rows(ev)
     got = _rows(streams.read_quarantine(spark, out))
     want = _rows(feeds.event_status(ev).select("event_id", "ingested_at", "status"))
     assert got == want
