@@ -4,7 +4,7 @@ Both are per-series fits in NumPy, called from grouped maps.
 
 STL follows Cleveland, Cleveland, McRae and Terpenning (1990) with the settings of a
 robust fit at period 52: seasonal span 7, trend span 101, low-pass span 53, local-linear
-loess everywhere, jumps of 1, 2 inner passes and 15 robustness passes with bisquare
+loess everywhere, jumps of 1, 2 inner passes and up to 15 robustness passes with bisquare
 weights.  Loess is evaluated for all positions at once from a weight matrix.
 
 The additive band is a maximum a posteriori version of the additive model of Taylor and
@@ -12,7 +12,9 @@ Letham (2018): y scaled by its largest absolute value, time scaled to [0, 1], a
 piecewise-linear trend with up to 25 slope changes over the first 80% of the history
 (Laplace prior, scale 0.05), intercept and slope (normal prior, sd 5), 10 yearly and 3
 weekly Fourier pairs on calendar days (normal prior, sd 10) and a half-normal(0.5) noise
-scale.  The band is ``yhat +- z_{0.9} * sigma`` (80% by default), scaled back.
+scale.  Slope changes that the prior outweighs are exactly zero, and the noise scale is the
+largest one that agrees with its own fit.  The band is ``yhat +- z_{0.9} * sigma`` (80% by
+default), scaled back.
 """
 
 from __future__ import annotations
@@ -70,11 +72,13 @@ def _moments(base: np.ndarray, idx: np.ndarray, rw: np.ndarray, y: np.ndarray):
             wy.sum(-1).T, (wy * pos).sum(-1).T)
 
 
-def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = None) -> tuple[np.ndarray, np.ndarray]:
+def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = None,
+           refit: bool = True) -> tuple[np.ndarray, np.ndarray]:
     """Local-linear loess of rows of ``y`` (shape m x n, positions 1..n) at positions ``xs``.
 
     Returns (values m x e, ok m x e).  The local line is solved from weighted moments over
-    each point's band of neighbours.
+    each point's band of neighbours.  ``ok`` is false where all neighbours weigh nothing, which
+    ``refit`` prevents.
     """
     y = np.atleast_2d(np.asarray(y, dtype=float))
     m, n = y.shape
@@ -82,7 +86,7 @@ def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = Non
     base, idx, h = _kernel(n, int(span), tuple(xs.tolist()))
     ones = np.ones((m, n))
     s0, s1, s2, sy, spy = _moments(base, idx, ones if rw is None else np.atleast_2d(rw), y)
-    if rw is not None:
+    if rw is not None and refit:
         # A neighbourhood whose points all carry zero robustness weight (a spike that
         # pulled its whole cycle-subseries off on the first pass) is refitted without
         # robustness weights instead of passing the raw values through.
@@ -127,13 +131,13 @@ def _smoother_matrix(n: int, span: int) -> np.ndarray:
     return out
 
 
-def _smooth(y: np.ndarray, span: int, rw: np.ndarray | None = None) -> np.ndarray:
+def _smooth(y: np.ndarray, span: int, rw: np.ndarray | None = None, refit: bool = True) -> np.ndarray:
     n = y.shape[-1]
     if rw is not None and np.all(rw == 1.0):
         rw = None
     if rw is None and y.ndim == 1 and n <= _MATRIX_MAX_N:
         return _smoother_matrix(n, int(span)) @ y
-    vals, ok = _loess(y, span, np.arange(1, n + 1, dtype=float), rw)
+    vals, ok = _loess(y, span, np.arange(1, n + 1, dtype=float), rw, refit)
     return np.where(ok, vals, np.atleast_2d(y))[0] if y.ndim == 1 else np.where(ok, vals, y)
 
 
@@ -142,7 +146,7 @@ def _moving_average(x: np.ndarray, length: int) -> np.ndarray:
     return (c[length:] - c[:-length]) / length
 
 
-def _cycle_subseries(w: np.ndarray, period: int, span: int, rw: np.ndarray) -> np.ndarray:
+def _cycle_subseries(w: np.ndarray, period: int, span: int, rw: np.ndarray, refit: bool = True) -> np.ndarray:
     """Smooth each cycle-subseries and extend it one cycle at each end (length n + 2*period).
 
     The subseries are the columns of the series laid out one cycle per row; the first
@@ -160,7 +164,7 @@ def _cycle_subseries(w: np.ndarray, period: int, span: int, rw: np.ndarray) -> n
             continue
         Y = W[cols, :length]
         R = RW[cols, :length]
-        vals, ok = _loess(Y, span, np.arange(0, length + 2, dtype=float), R)
+        vals, ok = _loess(Y, span, np.arange(0, length + 2, dtype=float), R, refit)
         inner = np.where(ok[:, 1:-1], vals[:, 1:-1], Y)
         first = np.where(ok[:, 0], vals[:, 0], inner[:, 0])
         last = np.where(ok[:, -1], vals[:, -1], inner[:, -1])
@@ -168,6 +172,10 @@ def _cycle_subseries(w: np.ndarray, period: int, span: int, rw: np.ndarray) -> n
     return out.T.ravel()[: n + 2 * period]
 
 
+#: Residuals below this share of the largest count are rounding noise.
+NEGLIGIBLE = 1e-6
+
+
 def _odd_at_least(x: float) -> int:
     v = int(math.ceil(x))
     return v + 1 if v % 2 == 0 else v
@@ -175,10 +183,18 @@ def _odd_at_least(x: float) -> int:
 
 def stl(y: np.ndarray, period: int = 52, seasonal: int = 7, trend: int | None = None,
         low_pass: int | None = None, robust: bool = True, inner: int | None = None,
-        outer: int | None = None) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Robust STL: returns (trend, seasonal, residual) with ``y = trend + seasonal + resid``."""
+        outer: int | None = None, refit: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Robust STL: returns (trend, seasonal, residual) with ``y = trend + seasonal + resid``.
+
+    All three are NaN for a series shorter than one period.  Robustness passes end once the
+    residuals are negligible against the series.  A point whose neighbours all weigh nothing is
+    refitted without robustness weights; with ``refit=False`` it keeps its value, as in the
+    published procedure.
+    """
     y = np.asarray(y, dtype=float)
     n = y.size
+    if n < period:
+        return tuple(np.full((3, n), np.nan))
     if trend is None:
         trend = _odd_at_least(1.5 * period / (1.0 - 1.5 / seasonal))
     if low_pass is None:
@@ -190,20 +206,19 @@ def stl(y: np.ndarray, period: int = 52, seasonal: int = 7, trend: int | None =
     season = np.zeros(n)
     for k in range(outer + 1):
         for _ in range(inner):
-            c = _cycle_subseries(y - tr, period, seasonal, rw)
+            c = _cycle_subseries(y - tr, period, seasonal, rw, refit)
             lp = _moving_average(_moving_average(_moving_average(c, period), period), 3)
             low = _smooth(lp, low_pass)
             season = c[period:period + n] - low
-            tr = _smooth(y - season, trend, rw)
+            tr = _smooth(y - season, trend, rw, refit)
         if k == outer:
             break
         r = np.abs(y - season - tr)
         cmad = 6.0 * float(np.median(r))
-        if cmad <= 1e-12 * max(1.0, float(np.max(np.abs(y)))):
-            rw = np.ones(n)
-        else:
-            u = r / cmad
-            rw = np.where(r <= 0.001 * cmad, 1.0, np.where(r <= 0.999 * cmad, (1.0 - u ** 2) ** 2, 0.0))
+        if cmad < NEGLIGIBLE * max(1.0, float(np.max(np.abs(y)))):
+            break
+        u = r / cmad
+        rw = np.where(r <= 0.001 * cmad, 1.0, np.where(r <= 0.999 * cmad, (1.0 - u ** 2) ** 2, 0.0))
     return tr, season, y - season - tr
 
 
@@ -220,51 +235,75 @@ def _fourier(days: np.ndarray, period: float, order: int) -> np.ndarray:
     return np.column_stack(cols) if cols else np.zeros((days.size, 0))
 
 
+def _sparse_slopes(gram: np.ndarray, slope: np.ndarray, penalty: float, start: np.ndarray) -> np.ndarray:
+    """The d that minimises ``d'gram d/2 - slope'd + penalty * sum|d|``, exactly, by an active set.
+
+    Given the signs of its non-zero entries, d solves a linear system.  An entry that would change
+    sign on the way there stops at zero; a zero entry whose gradient exceeds the penalty enters.
+    """
+    d, sign = start.copy(), np.sign(start)
+    for _ in range(20 * d.size + 20):
+        on = np.flatnonzero(sign)
+        if on.size:
+            goal = np.linalg.solve(gram[np.ix_(on, on)], slope[on] - penalty * sign[on])
+            turns = np.flatnonzero(goal * sign[on] < 0)
+            if turns.size:
+                reach = d[on][turns] / (d[on][turns] - goal[turns])
+                first = int(np.argmin(reach))
+                d[on] += reach[first] * (goal - d[on])
+                d[on[turns[first]]] = sign[on[turns[first]]] = 0.0
+                continue
+            d[on] = goal
+        pull = slope - gram @ d
+        excess = np.where(sign == 0, np.abs(pull), 0.0)
+        enters = int(np.argmax(excess))
+        if excess[enters] <= penalty * (1.0 + 1e-9):
+            break
+        sign[enters] = np.sign(pull[enters])
+    return d
+
+
 def additive_band(y: np.ndarray, days: np.ndarray, interval_z: float = Z_80, n_changepoints: int = 25,
                   changepoint_range: float = 0.8, changepoint_scale: float = 0.05,
                   seasonality_scale: float = 10.0, yearly_order: int = 10, weekly_order: int = 3,
-                  max_iter: int = 200) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+                  min_sigma: float = 0.001, max_iter: int = 2000) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """In-sample (yhat, lower, upper) of the additive model for one series.
 
-    ``days`` is the calendar day number of each week (days since 1970-01-01)."""
+    ``days`` is the calendar day number of each week (days since 1970-01-01).  A series that the model
+    reproduces, with noise under ``min_sigma`` of its largest count, is its own fit and band.  A single
+    week has neither (NaN)."""
     y = np.asarray(y, dtype=float)
     days = np.asarray(days, dtype=float)
     n = y.size
-    scale = float(np.max(np.abs(y))) if n else 1.0
-    scale = scale if scale > 0 else 1.0
+    if n < 2:
+        return tuple(np.full((3, n), np.nan))
+    scale = float(np.max(np.abs(y))) or 1.0
     ys = y / scale
-    span = days[-1] - days[0] if n > 1 else 1.0
-    t = (days - days[0]) / (span if span > 0 else 1.0)
+    t = (days - days[0]) / (days[-1] - days[0])
     hist = int(np.floor(n * changepoint_range))
-    ncp = min(n_changepoints, max(hist - 1, 0))
-    if ncp > 0:
-        idx = np.linspace(0, hist - 1, ncp + 1).round().astype(int)[1:]
-        s = t[idx]
-        cp = np.maximum(t[:, None] - s[None, :], 0.0)
-    else:
-        cp = np.zeros((n, 0))
-    seas = np.column_stack([_fourier(days, 365.25, yearly_order), _fourier(days, 7.0, weekly_order)])
-    A = np.column_stack([np.ones(n), t, cp, seas])
-    n_cp = cp.shape[1]
-    prior_var = np.concatenate([[25.0, 25.0], np.full(n_cp, np.nan), np.full(seas.shape[1], seasonality_scale ** 2)])
-    is_cp = np.isnan(prior_var)
-    delta = np.full(n_cp, changepoint_scale)
-    sigma2 = max(float(np.var(ys)), 1e-4)
-    AtA, Aty = A.T @ A, A.T @ ys
-    theta = np.zeros(A.shape[1])
+    knots = np.linspace(0, hist - 1, max(min(n_changepoints, hist - 1), 0) + 1).round().astype(int)[1:]
+    bends = np.maximum(t[:, None] - t[knots], 0.0)
+    # Terms with normal priors, scaled to unit prior deviation.  For any noise level their part of the
+    # fit shrinks along fixed directions, which leaves a small problem in the slope changes alone.
+    smooth = np.column_stack([5.0 * np.ones(n), 5.0 * t, seasonality_scale * _fourier(days, 365.25, yearly_order),
+                              seasonality_scale * _fourier(days, 7.0, weekly_order)])
+    axes, size, _ = np.linalg.svd(smooth, full_matrices=False)
+    bends_along, y_along = axes.T @ bends, axes.T @ ys
+    gram, slope = bends.T @ bends, bends.T @ ys
+    changes = np.zeros(knots.size)
+    variance = 1.0  # no fit leaves more; from above, the steps fall to the largest root and never pass it
     for _ in range(max_iter):
-        pv = prior_var.copy()
-        # Laplace prior through its local quadratic bound: variance b * |delta|.
-        pv[is_cp] = changepoint_scale * np.maximum(np.abs(delta), 1e-8)
-        M = AtA / sigma2 + np.diag(1.0 / pv)
-        new = np.linalg.solve(M, Aty / sigma2)
-        rss = float(np.sum((ys - A @ new) ** 2))
-        sigma2_new = max((-n + math.sqrt(n * n + 16.0 * rss)) / 8.0, 1e-12)
-        done = np.max(np.abs(new - theta)) < 1e-9 and abs(sigma2_new - sigma2) < 1e-12
-        theta, sigma2 = new, sigma2_new
-        delta = theta[2:2 + n_cp]
-        if done:
+        kept = size ** 2 / (size ** 2 + variance)
+        if knots.size:
+            changes = _sparse_slopes(gram - bends_along.T @ (kept[:, None] * bends_along),
+                                     slope - bends_along.T @ (kept * y_along), variance / changepoint_scale, changes)
+        resid = ys - bends @ changes - axes @ (kept * (y_along - bends_along @ changes))
+        rss = float(resid @ resid)
+        last, variance = variance, 2.0 * rss / (n + math.sqrt(n * n + 16.0 * rss))
+        if variance < min_sigma ** 2:
+            return y.copy(), y.copy(), y.copy()
+        if last - variance <= 1e-7 * variance:
             break
-    yhat = A @ theta
-    half = interval_z * math.sqrt(sigma2)
+    yhat = ys - resid
+    half = interval_z * math.sqrt(variance)
     return yhat * scale, (yhat - half) * scale, (yhat + half) * scale

@@ -52,6 +52,7 @@ class DetectionConfig:
     recenter: bool = True
     min_alpha: float = 1e-12
     min_nonzero_weeks: int | None = None
+    stl_refit: bool = True  # False: STL exactly as published, see decomposition.stl
     detectors: tuple = field(default=DETECTOR_FLAGS)
 
     @property
@@ -75,20 +76,24 @@ def _fit_schema(key: Sequence[str]) -> str:
     return ", ".join([f"{k} string" for k in key] + [f"{n} {t}" for n, t in FIT_COLUMNS])
 
 
-def stl_flags(resid: np.ndarray, y: np.ndarray, period: int, z_thresh: float) -> np.ndarray:
-    """Whole-series z-score flags of an STL residual.  No votes when the series spans at
-    most two periods (STL then reproduces the data and the residual is rounding noise) or
-    when the residual deviation is negligible against the counts."""
-    n = resid.size
+class Unscored(ValueError):
+    """A series that the detectors can't score; its text becomes the diagnostics error."""
+
+
+def stl_flags(resid: np.ndarray, y: np.ndarray, z_thresh: float) -> np.ndarray:
+    """Whole-series z-score flags of an STL residual.  No votes without a residual or when its
+    deviation is negligible against the counts (up to two periods, STL reproduces the data)."""
+    from countwatch.operators.decomposition import NEGLIGIBLE
+
     sd = float(np.std(resid))
-    if n <= 2 * period or sd <= 1e-9 * max(1.0, float(np.max(np.abs(y)))):
-        return np.zeros(n, dtype=bool)
+    if not sd >= NEGLIGIBLE * max(1.0, float(np.max(np.abs(y)))):  # also for NaN
+        return np.zeros(resid.size, dtype=bool)
     return np.abs((resid - resid.mean()) / sd) > z_thresh
 
 
 def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig) -> dict:
-    """Every iterative fit of one series (weeks in time order).  Raises on a series too
-    short for the regressions; the caller turns that into an error row."""
+    """Every iterative fit of one series (weeks in time order).  Raises Unscored for a series too
+    short for both regressions or too sparse; the caller turns that into an error row."""
     from countwatch.operators import changepoints as C
     from countwatch.operators import decomposition as D
     from countwatch.operators import isolation as I
@@ -96,36 +101,32 @@ def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig) -> dic
 
     n = y.size
     p = cfg.p
-    if n <= p:
-        raise ValueError("too_short")
+    if n <= p + 1:
+        raise Unscored("too_short")
+    if np.count_nonzero(y) < (cfg.min_nonzero_weeks or 0):
+        raise Unscored("too_sparse")
     X = R.design_matrix(n, cfg.fourier_k, float(cfg.period))
     pois = R.fit_poisson(y, X)
     if not np.all(np.isfinite(pois.mu)):
         raise FloatingPointError("non-finite Poisson fit")
     out = {"n_weeks": n, "aic_pois": pois.aic, "mu_pois": pois.mu}
     out["q_low_pois"], out["q_high_pois"] = R.poisson_quantiles_np(pois.mu, cfg.pi_level)
-    converged = bool(pois.converged)
-    if n > p + 1:
-        nb = R.fit_nb2(y, X, poisson=pois)
-        if not np.all(np.isfinite(nb.mu)):
-            raise FloatingPointError("non-finite NB2 fit")
-        alpha = max(nb.alpha, cfg.min_alpha)
-        out.update(aic_nb2=nb.aic, mu_nb2=nb.mu, alpha=np.full(n, alpha))
-        out["q_low_nb2"], out["q_high_nb2"] = R.nb2_quantiles(nb.mu, alpha, cfg.pi_level, cfg.min_alpha)
-        converged = converged and bool(nb.converged)
-    else:
-        out.update(aic_nb2=None, mu_nb2=np.full(n, np.nan), alpha=np.full(n, np.nan),
-                   q_low_nb2=np.full(n, -1), q_high_nb2=np.full(n, -1))
-    _tr, _se, resid = D.stl(y, period=cfg.period)
+    nb = R.fit_nb2(y, X, poisson=pois)
+    if not np.all(np.isfinite(nb.mu)):
+        raise FloatingPointError("non-finite NB2 fit")
+    alpha = max(nb.alpha, cfg.min_alpha)
+    out.update(aic_nb2=nb.aic, mu_nb2=nb.mu, alpha=np.full(n, alpha))
+    out["q_low_nb2"], out["q_high_nb2"] = R.nb2_quantiles(nb.mu, alpha, cfg.pi_level, cfg.min_alpha)
+    _tr, _se, resid = D.stl(y, period=cfg.period, refit=cfg.stl_refit)
     out["stl_resid"] = resid
-    out["is_anom_stl"] = stl_flags(resid, y, cfg.period, cfg.z_thresh)
+    out["is_anom_stl"] = stl_flags(resid, y, cfg.z_thresh)
     if cfg.additive:
         out["prophet_yhat"], out["prophet_yhat_lower"], out["prophet_yhat_upper"] = D.additive_band(y, days)
     else:
         out["prophet_yhat"] = out["prophet_yhat_lower"] = out["prophet_yhat_upper"] = np.full(n, np.nan)
     out["is_anom_iforest"] = I.isolation_flags(y, cfg.contamination)
     out["change_points"] = C.change_points(y, pen=cfg.pen)
-    out["converged"] = converged
+    out["converged"] = bool(pois.converged and nb.converged)
     return out
 
 
@@ -146,10 +147,7 @@ def _series_frame(key, keyvals, pdf: pd.DataFrame, fit: dict | None, err: tuple
                  "prophet_yhat_upper", "is_anom_stl", "is_anom_iforest"]:
         cols[name] = fit[name]
     for name in ["q_low_nb2", "q_high_nb2", "q_low_pois", "q_high_pois"]:
-        v = np.asarray(fit[name], dtype=np.int64)
-        cols[name] = pd.array(np.where(v < 0, 0, v), dtype="Int64")
-        if name.endswith("nb2") and fit["aic_nb2"] is None:
-            cols[name] = pd.array([None] * n, dtype="Int64")
+        cols[name] = np.asarray(fit[name], dtype=np.int64)
     for name in ["n_weeks", "aic_nb2", "aic_pois", "converged"]:
         cols[name] = [fit[name]] * n
     cols["change_points"] = [list(map(int, fit["change_points"]))] * n
@@ -169,7 +167,7 @@ def _series_fitter(key: Sequence[str], cfg: DetectionConfig):
             result = fit_one_series(y, days, cfg)
             return _series_frame(key, keyvals, pdf, result, None)
         except Exception as exc:
-            msg = "too_short" if str(exc) == "too_short" else f"{type(exc).__name__}: {exc}"
+            msg = str(exc) if isinstance(exc, Unscored) else f"{type(exc).__name__}: {exc}"
             return _series_frame(key, keyvals, pdf, None, (msg, _tb.format_exc()))
 
     return fit
@@ -183,11 +181,6 @@ def fit_all(dense: DataFrame, key: Sequence[str] = SERIES_KEY, cfg: DetectionCon
     ship_package(dense.sparkSession)
     n_parts = partitions or fit_partitions(dense.sparkSession)
     placed = dense.select(*key, "week_start", F.col("count").cast("long").alias("count")).repartition(n_parts, *key)
-    if cfg.min_nonzero_weeks:
-        from pyspark.sql import Window
-
-        nz = F.count_if(F.col("count") > 0).over(Window.partitionBy(*key))
-        placed = placed.where(nz >= cfg.min_nonzero_weeks)
     scored = W.rolling_zscore(placed, key, window=cfg.window, z_thresh=cfg.z_thresh)
     return scored.groupBy(*key).applyInPandas(_series_fitter(key, cfg), _fit_schema(key))
 
@@ -298,6 +291,12 @@ def detect_anomalies_events(spark: SparkSession, tables_dir: str, out_dir: str |
     return read_run(spark, out, FLAG_COLUMNS)[0]
 
 
+def detect_anomalies_published(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """The detection job from raw events with every detector exactly as published, STL included, so that
+    each mean, band and flag can be checked against another implementation."""
+    return detect_anomalies_events(spark, tables_dir, out_dir, DetectionConfig(stl_refit=False))
+
+
 def detect_anomalies_counts(spark: SparkSession, tables_dir: str, out_dir: str | None = None,
                             cfg: DetectionConfig = DetectionConfig()) -> DataFrame:
     """The detection job entered from the loaded weekly-count feed (restatements resolved)."""

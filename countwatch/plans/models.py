@@ -166,13 +166,15 @@ def _keys_frame(keyvals, n):
     return {k: [v] * n for k, v in zip(K, keyvals)}
 
 
-def stl_decompose(spark: SparkSession, tables_dir: str, period: int = 52) -> DataFrame:
-    """Robust STL of every series into trend, season and residual (they sum to the count)."""
+def stl_decompose(spark: SparkSession, tables_dir: str, period: int = 52, refit: bool = True) -> DataFrame:
+    """Robust STL of every series into trend, season and residual (they sum to the count).
+
+    Series under one period have none of them."""
     from countwatch.operators.decomposition import stl
 
     def fn(keyvals, pdf):
         y = pdf["count"].to_numpy(dtype=float)
-        tr, se, re = stl(y, period=period)
+        tr, se, re = stl(y, period=period, refit=refit)
         return pd.DataFrame({**_keys_frame(keyvals, len(y)), "week_start": pdf["week_start"].to_numpy(),
                              "count": pdf["count"].to_numpy(), "trend": tr, "season": se, "resid": re})
 
@@ -180,6 +182,11 @@ def stl_decompose(spark: SparkSession, tables_dir: str, period: int = 52) -> Dat
     return _per_series(_dense(spark, tables_dir), fn, schema)
 
 
+def stl_decompose_published(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """STL exactly as published: a week whose neighbours all weigh nothing keeps its value."""
+    return stl_decompose(spark, tables_dir, refit=False)
+
+
 def additive_band(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Piecewise-linear trend plus yearly seasonality per series, its 80% band and flags."""
     from countwatch.operators.decomposition import additive_band as fit

@@ -68,6 +68,13 @@ def test_a_short_series_fails_alone(planted):
     assert set(flags.target_key) == {"SPIKE", "SHIFT", "QUIET", "ZERO"}
 
 
+def test_a_sparse_series_stays_in_the_diagnostics(spark, tmp_path):
+    rows = _series("SPARSE", [1, 0, 0, 0, 0, 0, 0, 2]) + _series("FULL", [3, 4, 2, 5, 3, 4, 2, 6]) + _series("FIVE", [3] * 5)
+    flags, diags = detect(spark.createDataFrame(rows, SCHEMA), cfg=DetectionConfig(min_nonzero_weeks=4), work_dir=str(tmp_path / "fits"))
+    assert {r.target_key: r.error for r in diags.collect()} == {"SPARSE": "too_sparse", "FULL": None, "FIVE": "too_short"}
+    assert {r.target_key for r in flags.collect()} == {"FULL"}
+
+
 def test_votes_and_severities_follow_their_definitions(planted):
     _dense, flags, _diags = planted
     votes = flags[["is_anom_nb2", "is_anom_pois", "is_anom_stl", "is_anom_prophet", "is_anom_iforest",

@@ -213,6 +213,120 @@ def test_additive_band_follows_a_trend_and_flags_a_spike():
     assert inside.mean() > 0.6
 
 
+def _additive_reference(y, days):
+    """The same model by coordinate descent, with the noise scale found by scanning down from 1."""
+    n, top = len(y), y.max()
+    v, t = y / top, np.linspace(0, 1, len(y))
+    h = int(0.8 * n)
+    count = min(25, h - 1)
+    bends = [np.maximum(0, t - t[round(j * (h - 1) / count)]) for j in range(1, count + 1)]
+    waves = [f(2 * np.pi * k * days / p) for p, m in ((365.25, 10), (7, 3)) for k in range(1, m + 1) for f in (np.sin, np.cos)]
+    smooth = np.column_stack([np.ones(n), t, *waves])
+    bends = np.column_stack(bends)
+    prior = np.r_[1 / 25, 1 / 25, np.full(len(waves), 1 / 100)]
+
+    def fit(sigma):
+        d = np.zeros(count)
+        hat = smooth @ np.linalg.solve(smooth.T @ smooth + sigma ** 2 * np.diag(prior), smooth.T)
+        left, rest = bends - hat @ bends, v - hat @ v
+        for _ in range(4000):
+            for j in range(count):
+                g = bends[:, j] @ (rest - left @ d) + bends[:, j] @ left[:, j] * d[j]
+                d[j] = np.sign(g) * max(abs(g) - sigma ** 2 / 0.05, 0) / (bends[:, j] @ left[:, j])
+        return v - (rest - left @ d)
+
+    def excess(sigma):
+        return 4 * sigma ** 4 + n * sigma ** 2 - ((v - fit(sigma)) ** 2).sum()
+
+    grid = np.linspace(1, 0.01, 12)
+    low = next(s for s in grid if excess(s) < 0)
+    high = low + grid[0] - grid[1]
+    for _ in range(12):
+        middle = (low + high) / 2
+        low, high = (middle, high) if excess(middle) < 0 else (low, middle)
+    return top * fit(low), top * 1.2815516 * low
+
+
+@pytest.mark.parametrize("seed", range(2))
+def test_additive_band_equals_coordinate_descent(seed):
+    rng = np.random.default_rng(seed)
+    n = 40 + 30 * seed
+    y = rng.poisson(np.where(np.arange(n) < n // 2, 6, 25)).astype(float)
+    days = 19_000 + 7.0 * np.arange(n)
+    yhat, low, high = D.additive_band(y, days)
+    want, half = _additive_reference(y, days)
+    assert np.abs(yhat - want).max() < 0.001 * y.max()
+    assert np.abs(high - yhat - half).max() < 0.001 * y.max() and np.allclose(yhat - low, high - yhat)
+
+
+def test_additive_band_of_tiny_series():
+    assert np.isnan(D.additive_band(np.array([4.0]), np.array([19_000.0]))).all()
+    for y in ([2.0, 5.0], [1.0, 0.0, 7.0], [3.0] * 4):
+        yhat, low, high = D.additive_band(np.array(y), 19_000 + 7.0 * np.arange(len(y)))
+        assert np.all(low <= yhat) and np.all(yhat <= high)
+
+
+def _plain_loess(y, weights, span, x):
+    """Local line at x over the `span` nearest of the positions 1..n, one point at a time; None without weight."""
+    n = len(y)
+    left = 1 if span >= n else int(min(max(np.floor(x) - (span + 1) // 2 + 1, 1), n - span + 1))
+    near = np.arange(left, left + min(span, n))
+    reach = np.abs(near - x).max() + max(0, (span - n) // 2)
+    u = np.abs(near - x) / reach
+    w = np.where(u <= 0.001, 1, np.where(u <= 0.999, (1 - u ** 3) ** 3, 0)) * weights[near - 1]
+    if w.sum() <= 0:
+        return None
+    centre = (w * near).sum() / w.sum()
+    spread = (w * (near - centre) ** 2).sum() / w.sum()
+    value = (w * y[near - 1]).sum() / w.sum()
+    if np.sqrt(spread) > 0.001 * (n - 1):
+        value += (x - centre) * (w * (near - centre) * y[near - 1]).sum() / w.sum() / spread
+    return value
+
+
+def _plain_stl(y, period=52):
+    n, trend, weights = len(y), np.zeros(len(y)), np.ones(len(y))
+    for _ in range(16):
+        for _ in range(2):
+            cycle = np.zeros(n + 2 * period)
+            for phase in range(period):
+                part, w = (y - trend)[phase::period], weights[phase::period]
+                inner = [_plain_loess(part, w, 7, i) for i in range(len(part) + 2)]
+                for i in range(1, len(part) + 1):
+                    inner[i] = part[i - 1] if inner[i] is None else inner[i]
+                inner[0] = inner[1] if inner[0] is None else inner[0]
+                inner[-1] = inner[-2] if inner[-1] is None else inner[-1]
+                cycle[phase::period] = inner
+            low = cycle
+            for length in (period, period, 3):
+                low = np.convolve(low, np.ones(length) / length, "valid")
+            season = cycle[period:-period] - [_plain_loess(low, np.ones(n), 53, i + 1) for i in range(n)]
+            rest = y - season
+            smooth = [_plain_loess(rest, weights, 101, i + 1) for i in range(n)]
+            trend = np.array([r if s is None else s for r, s in zip(rest, smooth)])
+        resid = np.abs(y - season - trend)
+        h = 6 * np.median(resid)
+        if h < 1e-6 * max(1, y.max()):
+            break
+        weights = np.where(resid <= 0.001 * h, 1, np.where(resid > 0.999 * h, 0, (1 - (resid / h) ** 2) ** 2))
+    return trend, season
+
+
+@pytest.mark.parametrize("n", [52, 75, 104, 131, 230])
+def test_published_stl_equals_a_point_by_point_version(n):
+    y = np.random.default_rng(n).poisson(8 + 5 * np.sin(np.arange(n) / 8.3)).astype(float)
+    y[n // 2] = 90
+    trend, season, resid = D.stl(y, refit=False)
+    want_trend, want_season = _plain_stl(y)
+    assert np.abs(trend - want_trend).max() < 1e-4 and np.abs(season - want_season).max() < 1e-4
+    assert np.allclose(trend + season + resid, y)
+    assert n > 104 or np.abs(resid).max() < 1e-6
+
+
+def test_stl_needs_a_whole_period():
+    assert np.isnan(D.stl(np.arange(51.0))).all()
+
+
 def _series_cases():
     rng = np.random.default_rng(42)
     n = 600
