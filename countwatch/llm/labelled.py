@@ -36,5 +36,6 @@ def labelled_shapes(docs: DataFrame, labels: DataFrame, most: int, id_col: str =
 
     kind = rows.schema["id"].dataType.simpleString()
     found = (map_batches(rows.select("id", "label", "text"), make, f"id {kind}, label int, shapes array<double>")
-             .toPandas().drop_duplicates("id").sort_values("id", kind="stable"))
+             .groupBy("id", "label").agg(F.min("shapes").alias("shapes"))  # repeats go before they reach the driver
+             .toPandas().sort_values("id", kind="stable"))
     return np.array(found["shapes"].tolist()).reshape(-1, len(SHAPES)), found["label"].to_numpy(np.int64)

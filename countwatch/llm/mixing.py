@@ -1,17 +1,18 @@
 """Mixing document sources to target weights in fixed-length blocks of words.
 
-Each source's words form one stream that is packed into blocks.  A source whose target exceeds its
-size is read several times, each pass in a pseudorandom order of its blocks.  All drawn blocks
-are dealt to output shards at once, so the number that a source gets in a shard is a multinomial
-draw conditioned on the totals, and the totals are met exactly.  Everything here is DataFrame
-expressions.
+Each source's words form one stream that is packed into blocks.  All draws of the mix are numbered,
+source by source, and a pseudorandom permutation of these numbers gives each its output shard and
+slot.  So the number of blocks that a source gets in a shard is a multinomial draw, conditioned on
+the totals, which are met exactly.  A permutation of each source's own block numbers decides
+which block a draw takes, and blocks join the documents by number.  Both permutations are worked out
+from the number alone: nothing is sorted or ranked for them.  Everything here is DataFrame expressions.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from countwatch.llm.common import WORD, rank_from, read_table, ready, stored
@@ -60,6 +61,21 @@ def source_targets(sizes: DataFrame, cfg: MixConfig = MixConfig()) -> DataFrame:
         F.coalesce(F.least("limit", F.col("met") * F.col("weight")), F.col("limit")).alias("target"))
 
 
+def permuted(index: Column, size: Column, *keys: Column, rounds: int = 32) -> Column:
+    """The place of `index` (0 to size - 1) under the pseudorandom permutation that `keys` select.
+
+    In each round every index has a partner, its mirror image about a random centre, and a coin that
+    both share says whether the two swap places.  That is a permutation for any size.
+    """
+    size = F.greatest(size, F.lit(1).cast("bigint"))
+
+    def swapped(x, step):
+        partner = F.pmod(F.xxhash64(step, *keys) % size - x, size)
+        return F.when(F.xxhash64(F.greatest(x, partner), step, *keys) % 2 == 0, partner).otherwise(x)
+
+    return F.aggregate(F.sequence(F.lit(1), F.lit(rounds)), index, swapped)
+
+
 def draw_blocks(targets: DataFrame, cfg: MixConfig = MixConfig()) -> DataFrame:
     """Every block the mix takes: (source, block, copy, words, shard, slot).
 
@@ -72,25 +88,30 @@ def draw_blocks(targets: DataFrame, cfg: MixConfig = MixConfig()) -> DataFrame:
         F.least(F.round("target").cast("bigint"), F.col("source_size") * cfg.most).alias("wanted")
     ).withColumns({
         "passes": F.expr("wanted div source_size"), "rest": F.expr("wanted % source_size"),
-        "full": F.expr(f"source_size div {length}")})
-    # Blocks are listed in two steps, so no row holds an array of all blocks of a source.
-    chunks = plan.withColumn("chunk", F.explode(F.expr(f"sequence(0L, full div {_CHUNK})"))).repartition("source", "chunk")
+        "full": F.expr(f"source_size div {length}"), "blocks": F.expr(f"(source_size + {length - 1}) div {length}"),
+    }).withColumn("draws", F.expr(f"passes * blocks + (rest + {length - 1}) div {length}"))
+    before = Window.orderBy(F.col("source").asc_nulls_last()).rowsBetween(Window.unboundedPreceding, -1)
+    plan = plan.withColumns({"earlier": F.coalesce(F.sum("draws").over(before), F.lit(0)),
+                             "all_draws": F.sum("draws").over(Window.partitionBy())})
+    # Blocks are listed in two steps, so no row holds an array of all blocks of a source.  The stated
+    # number of partitions keeps adaptive execution from putting these few bytes into one task.
+    spark = targets.sparkSession
+    tasks = max(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    chunks = plan.withColumn("chunk", F.explode(F.expr(f"sequence(0L, (blocks - 1) div {_CHUNK})"))).repartition(tasks, "source", "chunk")
     blocks = chunks.withColumn("block", F.explode(F.expr(
-        f"sequence(chunk * {_CHUNK}, least(full, (chunk + 1) * {_CHUNK} - 1))"))).drop("chunk")
-    # A source's pseudorandom order of its full blocks; the shorter last block closes each pass.
-    ordered = rank_from(blocks.where("block < full").withColumn("one", F.lit(1).cast("bigint")),
-                        "source", ["source", "block"], "one", "turn").drop("one")
-    blocks = ordered.unionByName(blocks.where("block = full").withColumn("turn", F.col("full")))
+        f"sequence(chunk * {_CHUNK}, least(blocks, (chunk + 1) * {_CHUNK}) - 1)")))
+    # Each pass takes the full blocks in the source's pseudorandom order and closes with the shorter last one.
+    turn = F.when(F.col("block") < F.col("full"), permuted(F.col("block"), F.col("full"), F.col("source"))).otherwise(F.col("full"))
     held = F.least(F.lit(length).cast("bigint"), F.col("source_size") - F.col("block") * length)
     last = F.greatest(F.lit(0).cast("bigint"), F.least(held, F.col("rest") - F.col("turn") * length))
     draws = (
-        blocks.withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("passes"))))
-        .withColumn("words", F.when(F.col("copy") < F.col("passes"), held).otherwise(last))
-        .where("words > 0").select("source", "block", "copy", "words")
-        .withColumns({"one": F.lit(1).cast("bigint"), "all": F.lit(0)}))
-    dealt = rank_from(draws, "all", ["block", "copy", "source"], "one", "place")
-    return dealt.select("source", "block", "copy", "words", F.expr(f"place div {cfg.shard_blocks}").alias("shard"),
-                        F.expr(f"place % {cfg.shard_blocks}").alias("slot"))
+        blocks.withColumn("turn", turn)
+        .withColumn("copy", F.explode(F.sequence(F.lit(0).cast("bigint"), F.col("passes"))))
+        .withColumn("words", F.when(F.col("copy") < F.col("passes"), held).otherwise(last)).where("words > 0"))
+    place = permuted(F.expr("earlier + copy * blocks + turn"), F.col("all_draws"))
+    return draws.withColumn("place", place).select(
+        "source", "block", "copy", "words", F.expr(f"place div {cfg.shard_blocks}").alias("shard"),
+        F.expr(f"place % {cfg.shard_blocks}").alias("slot"))
 
 
 def place_documents(sizes: DataFrame) -> DataFrame:
@@ -105,7 +126,8 @@ def place_documents(sizes: DataFrame) -> DataFrame:
 def taken_parts(placed: DataFrame, draws: DataFrame, cfg: MixConfig = MixConfig()) -> DataFrame:
     """The documents' parts in drawn blocks: placed columns, copy, shard, slot, first, taken.
 
-    first is the part's first word in the document, taken its number of words.
+    first is the part's first word in the document, taken its number of words.  Parts of which nothing is
+    taken stay, with 0.
     """
     length = cfg.block_words
     parts = placed.withColumn("block", F.explode(F.expr(
@@ -114,9 +136,10 @@ def taken_parts(placed: DataFrame, draws: DataFrame, cfg: MixConfig = MixConfig(
     first = F.greatest(F.col("start"), F.col("block") * length)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * length + F.col("words"))
     return (
-        parts.join(drawn, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")))
-        .withColumn("first", first - F.col("start")).withColumn("taken", end - first)
-        .where("taken > 0").drop("_source", "_block", "words", "block"))
+        parts.join(drawn, F.col("source").eqNullSafe(F.col("_source")) & (F.col("block") == F.col("_block")), "left")
+        .withColumn("first", first - F.col("start"))
+        .withColumn("taken", F.greatest(F.lit(0).cast("bigint"), F.when(F.col("words").isNotNull(), end - first)))
+        .drop("_source", "_block", "words", "block"))
 
 
 def mix_sources(docs: DataFrame, cfg: MixConfig = MixConfig(), id_col: str = "doc_id",
@@ -131,14 +154,9 @@ def mix_sources(docs: DataFrame, cfg: MixConfig = MixConfig(), id_col: str = "do
         docs[id_col].alias("doc_id"), docs[source_col].alias("source"),
         F.coalesce(F.regexp_count(docs[text_col], F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")), "sizes")
     targets = stored(source_targets(sizes, cfg), "targets")
-    placed = place_documents(sizes)
-    parts = taken_parts(placed, draw_blocks(targets, cfg), cfg)
-    keys = ["doc_id", "source", "size", "start"]
-    # Documents without a taken word join the sums as rows of 0.
     taken = (
-        parts.select(*keys, "taken")
-        .unionByName(placed.select(*keys, F.lit(0).cast("bigint").alias("taken")))
-        .groupBy(*keys).agg(F.sum("taken").alias("taken")).drop("start")
+        taken_parts(place_documents(sizes), draw_blocks(targets, cfg), cfg)
+        .groupBy("doc_id", "source", "size", "start").agg(F.sum("taken").alias("taken")).drop("start")
         .unionByName(sizes.where("size = 0").withColumn("taken", F.lit(0).cast("bigint"))))
     named = targets.withColumnRenamed("source", "_source")
     return taken.join(named, F.col("source").eqNullSafe(F.col("_source"))).select(
@@ -161,7 +179,7 @@ def mixed_documents(docs: DataFrame, cfg: MixConfig = MixConfig(), text_col: str
         F.coalesce(F.regexp_count(F.col(text_col), F.lit(WORD)), F.lit(0)).cast("bigint").alias("size")), "sizes")
     targets = stored(source_targets(sizes, cfg), "targets")
     ordered = rank_from(sizes.where("size > 0"), "source", ["_print", "size"], "size", "start")
-    parts = taken_parts(ordered, draw_blocks(targets, cfg), cfg)
+    parts = taken_parts(ordered, draw_blocks(targets, cfg), cfg).where("taken > 0")
     passes = parts.groupBy("_row", "size", "copy").agg(
         F.sum("taken").alias("_taken"), F.sort_array(F.collect_list(F.struct("first", "taken"))).alias("_spans"))
     passes = passes.select("_row", "_taken", F.when(F.col("_taken") < F.col("size"), F.col("_spans")).alias("_spans"))
