@@ -132,7 +132,8 @@ def taken_parts(placed: DataFrame, draws: DataFrame, cfg: MixConfig = MixConfig(
     length = cfg.block_words
     parts = placed.withColumn("block", F.explode(F.expr(
         f"sequence(start div {length}, (start + size - 1) div {length})")))
-    drawn = draws.withColumnRenamed("source", "_source").withColumnRenamed("block", "_block")
+    # Spark guesses the size of the drawn blocks from that of the few sources, and would broadcast them.
+    drawn = draws.withColumnRenamed("source", "_source").withColumnRenamed("block", "_block").hint("merge")
     first = F.greatest(F.col("start"), F.col("block") * length)
     end = F.least(F.col("start") + F.col("size"), F.col("block") * length + F.col("words"))
     return (
