@@ -80,6 +80,18 @@ def fill_gaps(counts: DataFrame, key: Sequence[str] = SERIES_KEY, step_days: int
     return staged.select(*key, rows).select(*key, F.col("_r.w").alias("week_start"), F.col("_r.c").alias("count"))
 
 
+def fill_to(dense: DataFrame, last_week: str, key: Sequence[str] = SERIES_KEY, step_days: int = 7) -> DataFrame:
+    """Continue gap-free series with zero weeks up to the date in the column ``last_week``.
+
+    Adds ``is_silent``, true for these weeks, and drops ``last_week``."""
+    key = list(key)
+    is_last = F.col("week_start") == F.max("week_start").over(Window.partitionBy(*key))
+    until = F.when(is_last, F.greatest(F.col(last_week), F.col("week_start"))).otherwise(F.col("week_start"))
+    return dense.select(*key, "week_start", "count", until.alias("_until")).select(
+        *key, "count", F.posexplode(F.sequence("week_start", "_until", F.expr(f"INTERVAL {step_days} DAYS"))).alias("_n", "week_start")
+    ).select(*key, "week_start", F.when(F.col("_n") == 0, F.col("count")).otherwise(0).alias("count"), (F.col("_n") > 0).alias("is_silent"))
+
+
 def weekly_series(events: DataFrame, key: Sequence[str] = SERIES_KEY,
                   time_col: str = "insight_date_time", week_day: str = "TUE",
                   partitions: int | None = None) -> DataFrame:

@@ -60,6 +60,16 @@ WEEKLY_COUNTS_SPARSE_SQL = "WITH " + EVENT_WEEKS_CTE + "SELECT * FROM sparse"
 
 WEEKLY_SERIES_FROM_EVENTS_SQL = "WITH " + EVENT_WEEKS_CTE + "SELECT * FROM dense"
 
+SERIES_WEEK_CALENDAR_SQL = "WITH " + EVENT_WEEKS_CTE + """,
+feed AS (SELECT MAX(week_start) AS z FROM sparse),
+days AS (
+  SELECT insight_type, target_key, l, CAST(f + CAST(7 * i AS INTEGER) AS DATE) AS week_start
+  FROM (SELECT *, unnest(range(0, CAST((z - f) / 7 AS BIGINT) + 1)) AS i FROM span, feed)
+)
+SELECT insight_type, target_key, week_start, CAST(COALESCE(count, 0) AS BIGINT) AS count, week_start > l AS is_silent
+FROM days LEFT JOIN sparse USING (insight_type, target_key, week_start)
+"""
+
 SEASONAL_FEATURES_SQL = "WITH " + EVENT_WEEKS_CTE + """,
 idx AS (
   SELECT *, CAST(ROW_NUMBER() OVER (PARTITION BY insight_type, target_key ORDER BY week_start) - 1 AS INTEGER) AS t
@@ -176,6 +186,17 @@ def weekly_series_from_events(spark: SparkSession, tables_dir: str, partitions:
     return S.weekly_series(read_events(spark, tables_dir), partitions=partitions)
 
 
+def series_week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly counts of every series up to the feed's last week, so that one that went silent ends in zeros."""
+    from countwatch.session import ensure_checkpoint_dir
+
+    ensure_checkpoint_dir(spark)
+    # The feed's last week and the series both derive from these counts, so the events are read once.
+    counts = weekly_counts_sparse(spark, tables_dir).checkpoint(eager=True)
+    last = counts.agg(F.max("week_start").alias("feed_end"))
+    return S.fill_to(attach_row(S.fill_gaps(counts), last), "feed_end")
+
+
 def fill_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Zero-filled weeks between each series' own first and last event week."""
     return S.fill_gaps(weekly_counts_sparse(spark, tables_dir))

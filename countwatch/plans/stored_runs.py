@@ -91,6 +91,48 @@ def episodes(flags: DataFrame, gold: DataFrame, apart: int = 7) -> DataFrame:
         *K, "first_week", "last_week", "weeks", "peak", "peak_count", F.coalesce(within, F.lit(False)).alias("is_labelled"))
 
 
+def _incidents(days: DataFrame, mark: str, apart: int) -> DataFrame:
+    """The days inside incidents, which are numbered in `_incident`: marked days at most `apart` days from the next.
+
+    Unmarked days between two marked ones of an incident stay, so other marks in its span can be judged."""
+    order = Window.partitionBy(*K).orderBy("week_start")
+    marked = F.when(F.col(mark), F.col("week_start"))
+    last = F.last(marked, ignorenulls=True).over(order.rowsBetween(Window.unboundedPreceding, -1))
+    following = F.first(marked, ignorenulls=True).over(order.rowsBetween(1, Window.unboundedFollowing))
+    near = lambda a, b: F.coalesce(F.datediff(a, b) <= apart, F.lit(False))
+    starts = F.col(mark) & ~near("week_start", "_last")
+    return (days.withColumns({"_last": last, "_next": following})
+            .withColumn("_incident", F.count_if(starts).over(order.rowsBetween(Window.unboundedPreceding, 0)))
+            .where(F.col(mark) | near("_next", "_last")))
+
+
+def score_incidents(flags: DataFrame, gold: DataFrame, apart: int = 7) -> DataFrame:
+    """A stored run judged by incident, per insight type: labelled incidents caught at least once and how late,
+    and alerts that hold a labelled week.
+
+    Labelled incidents without a stored week in their span can't be caught and don't count.  Repeated rows and
+    labels change nothing.  All spans come from one table of series and days, without joining spans to each other.
+    """
+    no, yes = F.lit(False), F.lit(True)
+    days = (stored_flags(flags).where("week_start is not null")
+            .select(*K, "week_start", yes.alias("stored"), F.coalesce("ensemble_is_anom", no).alias("flagged"), no.alias("gold"))
+            .unionByName(gold.select(*K, "week_start", no.alias("stored"), no.alias("flagged"), yes.alias("gold")))
+            .groupBy(*K, "week_start").agg(*(F.max(c).alias(c) for c in ("stored", "flagged", "gold"))))
+    labelled = (_incidents(days, "gold", apart).groupBy(*K, "_incident").agg(
+        F.max("stored").alias("stored"), F.min("week_start").alias("first"),
+        F.min(F.when(F.col("flagged"), F.col("week_start"))).alias("found"))
+        .where("stored").select("insight_type", F.datediff("found", "first").alias("delay"), yes.alias("is_gold"), no.alias("justified")))
+    alerts = (_incidents(days, "flagged", apart).groupBy(*K, "_incident").agg(F.max("gold").alias("justified"))
+              .select("insight_type", F.lit(None).cast("int").alias("delay"), no.alias("is_gold"), "justified"))
+    found = labelled.unionByName(alerts).groupBy("insight_type").agg(
+        F.count_if("is_gold").alias("gold_episodes"), F.count("delay").alias("caught"), F.count_if(~F.col("is_gold")).alias("alert_episodes"),
+        F.count_if("justified").alias("justified"), (F.avg("delay") / 7).alias("mean_delay_weeks"))
+    share = lambda part, whole: F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+    return found.withColumns({"recall": share("caught", "gold_episodes"), "precision": share("justified", "alert_episodes")}).select(
+        "insight_type", "gold_episodes", "caught", "alert_episodes", "justified", "recall", "precision",
+        share(2 * F.col("precision") * F.col("recall"), F.col("precision") + F.col("recall")).alias("f1"), "mean_delay_weeks")
+
+
 def band_coverage(flags: DataFrame) -> DataFrame:
     """Per insight type and model, the share of weeks inside the stored prediction band, edges included.
 
@@ -138,6 +180,11 @@ def anomaly_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return episodes(read_table(spark, tables_dir, "flag_results"), read_table(spark, tables_dir, "anomaly_labels"))
 
 
+def score_episodes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """A stored run scored by incident instead of by week."""
+    return score_incidents(read_table(spark, tables_dir, "flag_results"), read_table(spark, tables_dir, "anomaly_labels"))
+
+
 def interval_calibration(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How often the stored weeks lie inside the bands of each model."""
     return band_coverage(read_table(spark, tables_dir, "flag_results"))
@@ -187,6 +234,33 @@ SELECT *, EXISTS (SELECT 1 FROM anomaly_labels l WHERE l.insight_type = a.insigh
                   AND l.week_start BETWEEN first_week AND last_week) AS is_labelled FROM a
 """
 
+def _merged(days: str) -> str:
+    """Days of (i, k, w) as spans of days at most a week apart: i, k, a, b."""
+    return f"""(
+  SELECT i, k, MIN(w) AS a, MAX(w) AS b FROM (
+    SELECT *, SUM(s) OVER (PARTITION BY i, k ORDER BY w) AS e FROM (
+      SELECT *, CASE WHEN w - LAG(w) OVER (PARTITION BY i, k ORDER BY w) <= 7 THEN 0 ELSE 1 END AS s FROM {days}))
+  GROUP BY i, k, e)"""
+
+
+SCORE_EPISODES_SQL = f"""
+WITH r AS (SELECT DISTINCT insight_type AS i, target_key AS k, w, ensemble_is_anom AS f FROM ({_WEEKS})),
+fl AS (SELECT DISTINCT i, k, w FROM r WHERE f),
+l AS (SELECT DISTINCT insight_type AS i, target_key AS k, week_start AS w FROM anomaly_labels),
+g AS (
+  SELECT x.*, (SELECT MIN(w) FROM fl WHERE fl.i = x.i AND fl.k = x.k AND fl.w BETWEEN a AND b) AS hit FROM {_merged('l')} x
+  WHERE EXISTS (SELECT 1 FROM r WHERE r.i = x.i AND r.k = x.k AND r.w BETWEEN a AND b)
+),
+p AS (SELECT x.*, EXISTS (SELECT 1 FROM l WHERE l.i = x.i AND l.k = x.k AND l.w BETWEEN a AND b) AS ok FROM {_merged('fl')} x),
+gs AS (SELECT i, COUNT(*) AS n, COUNT(hit) AS c, AVG(hit - a) / 7 AS late FROM g GROUP BY 1),
+ps AS (SELECT i, COUNT(*) AS m, COUNT(*) FILTER (WHERE ok) AS j FROM p GROUP BY 1),
+t AS (
+  SELECT i, COALESCE(n, 0) AS n, COALESCE(c, 0) AS c, COALESCE(m, 0) AS m, COALESCE(j, 0) AS j, late, COALESCE(c / n, 0) AS rc, COALESCE(j / m, 0) AS pr
+  FROM gs FULL JOIN ps USING (i)
+)
+SELECT i, n, c, m, j, rc, pr, CASE WHEN rc + pr > 0 THEN 2 * rc * pr / (rc + pr) ELSE 0.0 END, late FROM t
+"""
+
 INTERVAL_CALIBRATION_SQL = """
 WITH b AS (
   SELECT insight_type, 'nb2' AS model, 0.99::DOUBLE AS nominal, count, pi_low_nb2 AS low, pi_high_nb2 AS high FROM flag_results

@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from countwatch.plans import evaluation, feeds, models, outputs, reports, series, shared, stored_runs
+from countwatch.plans import evaluation, feeds, models, outputs, reports, series, shared, stored_runs, watch
 from countwatch.testing import compare, duckdb_views
 
 CASES = {
@@ -29,6 +29,9 @@ CASES = {
     "reload_run": (stored_runs.reload_run, stored_runs.RELOAD_RUN_SQL),
     "threshold_tuning": (stored_runs.threshold_tuning, stored_runs.THRESHOLD_TUNING_SQL),
     "anomaly_episodes": (stored_runs.anomaly_episodes, stored_runs.ANOMALY_EPISODES_SQL),
+    "score_episodes": (stored_runs.score_episodes, stored_runs.SCORE_EPISODES_SQL),
+    "watch_list_report": (watch.watch_list_report, watch.WATCH_LIST_REPORT_SQL),
+    "series_week_calendar": (series.series_week_calendar, series.SERIES_WEEK_CALENDAR_SQL),
     "interval_calibration": (stored_runs.interval_calibration, stored_runs.INTERVAL_CALIBRATION_SQL),
     "restated_weeks": (feeds.restated_weeks, feeds.RESTATED_WEEKS_SQL),
     "heavy_series": (feeds.heavy_series, feeds.HEAVY_SERIES_SQL),
