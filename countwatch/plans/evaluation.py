@@ -94,12 +94,12 @@ def refit_candidates(spark: SparkSession, tables_dir: str, limit: int = 50) -> D
 
 def trend_refit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trend-only NB2 refits of the watch-listed event series."""
-    from countwatch.plans.series import weekly_series_from_events
+    from countwatch.operators.series import weekly_series
+    from countwatch.plans.series import read_events
 
-    dense = weekly_series_from_events(spark, tables_dir, partitions=fit_partitions(spark))
     watch = read_table(spark, tables_dir, "watch_list").select(*K).distinct()
-    listed = dense.join(watch, K, "left_semi")
-    return trend_refits(listed)
+    listed = read_events(spark, tables_dir).join(watch, K, "left_semi")  # other series are never counted or filled
+    return trend_refits(weekly_series(listed, partitions=fit_partitions(spark)))
 
 
 def inject_anomalies(spark: SparkSession, tables_dir: str, out_dir: str | None = None, n_series: int = 10,
