@@ -4,7 +4,8 @@
 2. Sets that are similar enough differ in few n-grams.  When n-grams are dealt by hash into more parts
    than they can differ in, one part at least is the same in both.  Documents are linked loosely
    through equal parts, which gives small clusters that hold every true link.
-3. Inside each cluster the whole sets are joined exactly over a prefix tree.  A cluster too large
+3. Inside each cluster the whole sets are joined exactly over a prefix tree, which is searched only for sets
+   that a short print of their parts leaves possible.  A cluster too large
    for one task is cut into blocks: all blocks are first compared with the cluster's most typical
    documents, then every document still outside the main group is compared with all blocks.
 """

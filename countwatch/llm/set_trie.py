@@ -10,13 +10,14 @@ class SetTrie:
 
     Nodes are numbered so that parents come first.  A node's edge is a run of tokens; sets that
     begin alike share the nodes of their common start.  `small` and `large` bound the sizes of the
-    sets below a node.
+    sets below a node, which are order[low:high].
     """
 
     def __init__(self, sets: list[np.ndarray]):
         """sets: token numbers 0, 1, ... in ascending order, without repeats or empty sets."""
         keys = [s.astype(">u4").tobytes() for s in sets]
         order = sorted(range(len(sets)), key=keys.__getitem__)
+        self.order = np.array(order, np.int64)
         self.tokens = max((int(s[-1]) for s in sets), default=-1) + 1
         parent, runs, ends = [-1], [np.zeros(0, np.int64)], [[]]
         path = [0]  # nodes from the root to the last set
@@ -48,6 +49,7 @@ class SetTrie:
             ends[path[-1]].append(k)
             last = s
         self._flatten(parent, runs, ends, [len(s) for s in sets])
+        self._marked = np.zeros(self.tokens + 1, np.int32)  # all zero between searches
 
     def _flatten(self, parent, runs, ends, sizes) -> None:
         children: list[list[int]] = [[] for _ in parent]
@@ -69,38 +71,32 @@ class SetTrie:
         large = np.zeros(len(order), np.int64)
         self.ends = [ends[n] for n in order]
         self.has_end = np.array([bool(e) for e in self.ends])
+        low, high = np.full(len(order), len(sizes)), np.zeros(len(order), np.int64)
+        rank = np.empty(len(sizes), np.int64)
+        rank[self.order] = np.arange(len(sizes))
         for i in range(1, len(order)):
             self.depth[i] += self.depth[self.parent[i]]
         for i in range(len(order) - 1, -1, -1):
             for k in self.ends[i]:
                 small[i], large[i] = min(small[i], sizes[k]), max(large[i], sizes[k])
+                low[i], high[i] = min(low[i], rank[k]), max(high[i], rank[k] + 1)
             if i:
                 p = self.parent[i]
                 small[p], large[p] = min(small[p], small[i]), max(large[p], large[i])
-        self.small, self.large = small, large
+                low[p], high[p] = min(low[p], low[i]), max(high[p], high[i])
+        self.small, self.large, self.low, self.high = small, large, low, high
 
-    def alike(self, labels: np.ndarray) -> np.ndarray:
-        """For each node, one of the sets below it if all of them have the same label, else -1."""
-        one = np.full(len(self.parent), -2)
-        for i in range(len(one) - 1, -1, -1):
-            for k in self.ends[i]:
-                one[i] = k if one[i] == -2 or one[i] >= 0 and labels[one[i]] == labels[k] else -1
-            p = self.parent[i]
-            if i:
-                one[p] = one[i] if one[p] == -2 or min(one[i], one[p]) >= 0 and labels[one[i]] == labels[one[p]] else -1
-        return one
-
-    def similar(self, probe: np.ndarray, size: int, percent: int, skipped=None) -> list[int]:
-        """Sets with 100 * intersection >= percent * union, without subtrees for which skipped(nodes).
+    def similar(self, probe: np.ndarray, size: int, percent: int, wanted: np.ndarray | None = None) -> list[int]:
+        """Sets with 100 * intersection >= percent * union, only among those `wanted` (true or false for each) if given.
 
-        probe has the token numbers the tree knows, size counts the probe's others too.  The walk goes
+        probe has the token numbers the tree knows in ascending order, size counts the probe's others too.  The walk goes
         level by level and carries the overlap of the shared starts.  It leaves a subtree when its set
         sizes do not fit, or when the rest of the probe or of its sets is too short to reach the
         overlap they need.
         """
-        marked = np.zeros(self.tokens + 1, np.int64)
+        marked = self._marked
         marked[probe] = 1
-        rest = len(probe) - np.concatenate(([0], np.cumsum(marked)))  # probe tokens from a token on
+        before = None if wanted is None else np.concatenate(([0], np.cumsum(wanted[self.order])))
         found: list[int] = []
         nodes, overlap = np.array([0]), np.array([0])
         while len(nodes):
@@ -108,34 +104,38 @@ class SetTrie:
             for node, both in zip(nodes[at_end].tolist(), overlap[at_end].tolist()):
                 union = size + int(self.depth[node]) - both
                 if 100 * both >= percent * union:
-                    found += self.ends[node]
+                    found += [k for k in self.ends[node] if wanted is None or wanted[k]]
             # Children of all nodes of this level.
             n = self.count[nodes]
             overlap = np.repeat(overlap, n)
             nodes = np.repeat(self.first[nodes] - (np.cumsum(n) - n), n) + np.arange(n.sum())
             fits = (100 * self.large[nodes] >= percent * size) & (percent * self.small[nodes] <= 100 * size)
-            if skipped:
-                fits &= ~skipped(nodes)
+            if before is not None:
+                fits &= before[self.high[nodes]] > before[self.low[nodes]]
             nodes, overlap = nodes[fits], overlap[fits]
             if not len(nodes):
                 break
             run = self.length[nodes]
             stops = np.cumsum(run)
             tokens = self.flat[np.repeat(self.begin[nodes] - (stops - run), run) + np.arange(stops[-1])]
-            overlap = overlap + np.add.reduceat(marked[tokens], stops - run)
+            overlap = overlap + np.add.reduceat(marked[tokens], stops - run, dtype=np.int64)
             # intersection >= percent * (both sizes) / (100 + percent)
             need = percent * (size + np.maximum(self.small[nodes], (percent * size + 99) // 100))
-            left = np.minimum(rest[tokens[stops - 1] + 1], self.large[nodes] - self.depth[nodes])
+            rest = len(probe) - np.searchsorted(probe, tokens[stops - 1], side="right")  # probe tokens still to come
+            left = np.minimum(rest, self.large[nodes] - self.depth[nodes])
             fits = (100 + percent) * (overlap + left) >= need
             nodes, overlap = nodes[fits], overlap[fits]
+        marked[probe] = 0
         return found
 
 
 class SetGroups:
     """Connected components of sets under a Jaccard limit, joined as links are found.
 
-    A subtree whose sets already belong together is not walked again for a set among them, so a
-    large group of near copies is compared with a few of its members and not pair by pair.
+    Tokens are dealt by hash into parts, and each set keeps one byte for each part.  Two sets have at most as many
+    unequal bytes as they have unequal tokens, so the bytes rule out nearly all sets before the tree is walked.
+    Sets that already belong together are not compared again: a large group of near copies is compared with
+    a few of its members and not pair by pair.
     """
 
     def __init__(self, sets: list[np.ndarray], percent: int):
@@ -148,38 +148,42 @@ class SetGroups:
         self.sets = [np.sort(self.number[np.searchsorted(tokens, s)]) for s in sets]
         self.trie = SetTrie(self.sets)
         self.labels = np.arange(len(sets))
-        self._refresh()
-
-    def _refresh(self) -> None:
-        self.one, self.parts = self.trie.alike(self.labels), len(np.unique(self.labels))
+        self.sizes = np.array([len(s) for s in sets], np.int64)
+        # Twice as many parts as similar sets can differ in: about half of them are then equal.
+        self.parts = 4 * int(self.sizes.max(initial=0)) * (100 - percent) // (100 + percent) + 8
+        self.bytes = np.stack([self._part_bytes(s) for s in sets], axis=1) if sets else np.zeros((self.parts, 0), np.uint8)
+
+    def _part_bytes(self, tokens: np.ndarray) -> np.ndarray:
+        part = (tokens >> np.uint64(32)) * np.uint64(self.parts) >> np.uint64(32)
+        return np.bincount(part.astype(np.int64), tokens & np.uint64(0xFF), self.parts).astype(np.int64).astype(np.uint8)
+
+    def _near(self, parts: np.ndarray, size: int) -> np.ndarray:
+        """Whether each set may be similar to one with these bytes and this size."""
+        apart = np.zeros(len(self.sets), np.int64)
+        for i in range(0, self.parts, 255):  # so many that a byte holds their number
+            apart += (self.bytes[i:i + 255] != parts[i:i + 255, None]).view(np.uint8).sum(axis=0, dtype=np.uint8)
+        return (100 + self.percent) * apart <= (100 - self.percent) * (size + self.sizes)
 
     def _join(self, members: list[int]) -> None:
         old = np.unique(self.labels[members])
         if len(old) > 1:
             self.labels[np.isin(self.labels, old)] = old[0]
-            self.merged += len(old) - 1
-            if 2 * self.merged > self.parts:
-                self._refresh()
-                self.merged = 0
-
-    merged = 0
 
     def link_members(self) -> None:
         """Compare all sets with each other."""
         for k, s in enumerate(self.sets):
-            def same(nodes, k=k):
-                one = self.one[nodes]
-                return (one >= 0) & (self.labels[one] == self.labels[k])
-
-            self._join([k, *self.trie.similar(s, len(s), self.percent, same)])
+            near = self._near(self.bytes[:, k], len(s)) & (self.labels != self.labels[k])
+            if near.any():
+                self._join([k, *self.trie.similar(s, len(s), self.percent, near)])
 
     def link_other(self, tokens: np.ndarray) -> int | None:
         """Join all sets similar to one from outside; one of them, or None."""
-        if not self.sets:
+        near = self._near(self._part_bytes(tokens), len(tokens))
+        if not near.any():
             return None
         at = np.searchsorted(self.known, tokens)
         at[at == len(self.known)] = 0
-        found = self.trie.similar(np.sort(self.number[at[self.known[at] == tokens]]), len(tokens), self.percent)
+        found = self.trie.similar(np.sort(self.number[at[self.known[at] == tokens]]), len(tokens), self.percent, near)
         if found:
             self._join(found)
             return found[0]

@@ -133,6 +133,26 @@ def test_prefix_tree_finds_all_similar_sets():
             assert sorted(tree.similar(s, len(s), 85)) == want
 
 
+def test_set_groups_equal_comparing_all_pairs_and_search_only_for_likely_sets(monkeypatch):
+    rng = np.random.default_rng(1)
+    bases = [rng.integers(0, 1 << 63, 300).astype(np.uint64) * np.uint64(2) for _ in range(60)]
+    sets = [np.unique(np.concatenate((b[rng.random(300) < 0.9], bases[0][:5]))) for b in bases for _ in range(4)]
+    sets += [b[:k] for b in bases[:5] for k in (1, 2, 9)]
+    sets = [np.sort(s) for s in sets]
+    searches, search = [], set_trie.SetTrie.similar
+    monkeypatch.setattr(set_trie.SetTrie, "similar", lambda *args: searches.append(1) or search(*args))
+    groups = set_trie.SetGroups(sets, 80)
+    groups.link_members()
+    want = list(range(len(sets)))
+    for i, one in enumerate(sets):
+        for j in range(i):
+            both = len(np.intersect1d(one, sets[j]))
+            if 100 * both >= 80 * (len(one) + len(sets[j]) - both) and want[i] != want[j]:
+                want = [want[j] if w == want[i] else w for w in want]
+    assert len(set(zip(want, groups.labels.tolist()))) == len(set(want)) == len(set(groups.labels.tolist()))
+    assert len(searches) < len(sets)
+
+
 @pytest.mark.parametrize("most_words", [100_000, 40])
 def test_passages_equal_looking_up_every_window(spark, most_words):
     rnd = random.Random(2)
