@@ -63,13 +63,42 @@ def _kernel(n: int, span: int, xs: tuple) -> tuple[np.ndarray, np.ndarray, np.nd
     return base, idx, h
 
 
-def _moments(base: np.ndarray, idx: np.ndarray, rw: np.ndarray, y: np.ndarray):
-    """Weighted sums over each neighbourhood: S0, S1, S2, sum(w y), sum(w pos y) (e x m)."""
-    pos = idx + 1.0
-    wr = base[None, :, :] * rw[:, idx]
-    wy = wr * y[:, idx]
-    return ((wr.sum(-1)).T, (wr * pos).sum(-1).T, (wr * pos * pos).sum(-1).T,
-            wy.sum(-1).T, (wy * pos).sum(-1).T)
+@functools.lru_cache(maxsize=1024)
+def _moment_matrices(n: int, span: int, xs: tuple) -> np.ndarray:
+    """The kernel of `_kernel` times 1, pos and pos^2, each as a matrix of positions by evaluation points."""
+    base, idx, _h = _kernel(n, span, xs)
+    out = np.zeros((3, n, len(xs)))
+    at = np.arange(len(xs))[:, None]
+    for k in range(3):
+        out[k, idx, at] = base * (idx + 1.0) ** k
+    out.setflags(write=False)
+    return out
+
+
+def _moments(n: int, span: int, xs: tuple, rw: np.ndarray, y: np.ndarray):
+    """Weighted sums over each neighbourhood: S0, S1, S2, sum(w y), sum(w pos y) (m x e).
+
+    Short series take them as matrix products, which serve many series at once; for long ones
+    only the neighbours are summed."""
+    wy = rw * y
+    if n <= _MATRIX_MAX_N:
+        one, pos, square = _moment_matrices(n, span, xs)
+        return rw @ one, rw @ pos, rw @ square, wy @ one, wy @ pos
+    base, idx, _h = _kernel(n, span, xs)
+    out = np.zeros((5, len(rw), len(xs)))
+    ends, half = np.arange(len(xs)), span // 2
+    at = np.arange(1.0, n + 1)
+    if span % 2 and span < n and len(xs) == n and np.array_equal(xs, at):
+        # Away from the ends all points weigh their neighbours alike.
+        for k, part in enumerate((rw, rw * at, rw * at * at, wy, wy * at)):
+            for row, values in enumerate(part):
+                out[k, row, half:n - half] = np.correlate(values, base[half], "valid")
+        ends = np.concatenate([ends[:half], ends[n - half:]])
+    pos = idx[ends] + 1.0
+    near, near_y = base[ends] * rw[:, idx[ends]], base[ends] * wy[:, idx[ends]]
+    for k, part in enumerate((near, near * pos, near * pos * pos, near_y, near_y * pos)):
+        out[k][:, ends] = part.sum(-1)
+    return tuple(out)
 
 
 def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = None,
@@ -83,32 +112,33 @@ def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = Non
     y = np.atleast_2d(np.asarray(y, dtype=float))
     m, n = y.shape
     xs = np.asarray(xs, dtype=float)
-    base, idx, h = _kernel(n, int(span), tuple(xs.tolist()))
+    kernel = n, int(span), tuple(xs.tolist())
+    h = _kernel(*kernel)[2]
     ones = np.ones((m, n))
-    s0, s1, s2, sy, spy = _moments(base, idx, ones if rw is None else np.atleast_2d(rw), y)
+    s0, s1, s2, sy, spy = _moments(*kernel, ones if rw is None else np.atleast_2d(rw), y)
     if rw is not None and refit:
         # A neighbourhood whose points all carry zero robustness weight (a spike that
         # pulled its whole cycle-subseries off on the first pass) is refitted without
         # robustness weights instead of passing the raw values through.
         lost = s0 <= 0
-        if lost.any():
-            u0, u1, u2, uy, upy = _moments(base, idx, ones, y)
-            s0, s1, s2 = np.where(lost, u0, s0), np.where(lost, u1, s1), np.where(lost, u2, s2)
-            sy, spy = np.where(lost, uy, sy), np.where(lost, upy, spy)
+        rows = lost.any(axis=1)
+        if rows.any():
+            for held, plain in zip((s0, s1, s2, sy, spy), _moments(*kernel, ones[rows], y[rows])):
+                held[rows] = np.where(lost[rows], plain, held[rows])
     ok = s0 > 0
     with np.errstate(divide="ignore", invalid="ignore"):
         d = np.where(ok, s0, 1.0)
         a = s1 / d
         c = np.maximum(s2 / d - a * a, 0.0)
-        lin = (h[:, None] > 0) & (np.sqrt(c) > 0.001 * (n - 1)) & ok
-        b = np.where(lin, (xs[:, None] - a) / np.where(lin, c, 1.0), 0.0)
+        lin = (h > 0) & (np.sqrt(c) > 0.001 * (n - 1)) & ok
+        b = np.where(lin, (xs - a) / np.where(lin, c, 1.0), 0.0)
         vals = np.where(ok, (sy + b * (spy - a * sy)) / d, 0.0)
-    return vals.T, ok.T
+    return vals, ok
 
 
 # Without robustness weights a loess smoother is a fixed linear map for a given length
 # and span; up to this length it is kept as a matrix and applied as one product.  All
-# lengths up to it for both spans take about 45 MB per worker.
+# lengths up to it take about 160 MB per worker, those of robust smoothers included.
 _MATRIX_MAX_N = 200
 
 
@@ -132,44 +162,43 @@ def _smoother_matrix(n: int, span: int) -> np.ndarray:
 
 
 def _smooth(y: np.ndarray, span: int, rw: np.ndarray | None = None, refit: bool = True) -> np.ndarray:
+    """Smooth each row of ``y``."""
     n = y.shape[-1]
     if rw is not None and np.all(rw == 1.0):
         rw = None
-    if rw is None and y.ndim == 1 and n <= _MATRIX_MAX_N:
-        return _smoother_matrix(n, int(span)) @ y
+    if rw is None and n <= _MATRIX_MAX_N:
+        return y @ _smoother_matrix(n, int(span)).T
     vals, ok = _loess(y, span, np.arange(1, n + 1, dtype=float), rw, refit)
-    return np.where(ok, vals, np.atleast_2d(y))[0] if y.ndim == 1 else np.where(ok, vals, y)
+    return np.where(ok, vals, y)
 
 
 def _moving_average(x: np.ndarray, length: int) -> np.ndarray:
-    c = np.concatenate([[0.0], np.cumsum(x)])
-    return (c[length:] - c[:-length]) / length
+    c = np.concatenate([np.zeros((len(x), 1)), np.cumsum(x, axis=1)], axis=1)
+    return (c[:, length:] - c[:, :-length]) / length
 
 
 def _cycle_subseries(w: np.ndarray, period: int, span: int, rw: np.ndarray, refit: bool = True) -> np.ndarray:
-    """Smooth each cycle-subseries and extend it one cycle at each end (length n + 2*period).
+    """Smooth each cycle-subseries of each row and extend it one cycle at each end (length n + 2*period).
 
-    The subseries are the columns of the series laid out one cycle per row; the first
+    The subseries are the columns of a series laid out one cycle per row; the first
     ``n % period`` of them are one point longer, so there are two batches of equal length.
     """
-    n = w.size
+    m, n = w.shape
     q, r = divmod(n, period)
     rows = q + 1
-    pad = rows * period - n
-    W = np.concatenate([w, np.zeros(pad)]).reshape(rows, period).T
-    RW = np.concatenate([rw, np.zeros(pad)]).reshape(rows, period).T
-    out = np.zeros((period, rows + 2))
+    pad = np.zeros((m, rows * period - n))
+    W, RW = (np.concatenate([x, pad], axis=1).reshape(m, rows, period).transpose(0, 2, 1) for x in (w, rw))
+    out = np.zeros((m, period, rows + 2))
     for cols, length in ((slice(0, r), q + 1), (slice(r, period), q)):
         if length == 0 or cols.start == cols.stop:
             continue
-        Y = W[cols, :length]
-        R = RW[cols, :length]
+        Y, R = (x[:, cols, :length].reshape(-1, length) for x in (W, RW))
         vals, ok = _loess(Y, span, np.arange(0, length + 2, dtype=float), R, refit)
         inner = np.where(ok[:, 1:-1], vals[:, 1:-1], Y)
         first = np.where(ok[:, 0], vals[:, 0], inner[:, 0])
         last = np.where(ok[:, -1], vals[:, -1], inner[:, -1])
-        out[cols, :length + 2] = np.column_stack([first, inner, last])
-    return out.T.ravel()[: n + 2 * period]
+        out[:, cols, :length + 2] = np.column_stack([first, inner, last]).reshape(m, -1, length + 2)
+    return out.transpose(0, 2, 1).reshape(m, -1)[:, : n + 2 * period]
 
 
 #: Residuals below this share of the largest count are rounding noise.
@@ -191,35 +220,56 @@ def stl(y: np.ndarray, period: int = 52, seasonal: int = 7, trend: int | None =
     refitted without robustness weights; with ``refit=False`` it keeps its value, as in the
     published procedure.
     """
-    y = np.asarray(y, dtype=float)
-    n = y.size
+    return tuple(part[0] for part in stl_many(np.asarray(y, dtype=float)[None, :], period, seasonal, trend, low_pass,
+                                              robust, inner, outer, refit))
+
+
+def stl_many(y: np.ndarray, period: int = 52, seasonal: int = 7, trend: int | None = None,
+             low_pass: int | None = None, robust: bool = True, inner: int | None = None,
+             outer: int | None = None, refit: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """`stl` of many series of one length, the rows of ``y``.  Each ends its passes by itself."""
+    n = y.shape[1]
     if n < period:
-        return tuple(np.full((3, n), np.nan))
+        return tuple(np.full((3, *y.shape), np.nan))
     if trend is None:
         trend = _odd_at_least(1.5 * period / (1.0 - 1.5 / seasonal))
     if low_pass is None:
         low_pass = _odd_at_least(period + 1)
     inner = (2 if robust else 5) if inner is None else inner
     outer = (15 if robust else 0) if outer is None else outer
-    rw = np.ones(n)
-    tr = np.zeros(n)
-    season = np.zeros(n)
+    trends, seasons = np.zeros_like(y), np.zeros_like(y)
+    live, left = np.arange(len(y)), y
+    rw, tr = np.ones_like(y), np.zeros_like(y)
     for k in range(outer + 1):
         for _ in range(inner):
-            c = _cycle_subseries(y - tr, period, seasonal, rw, refit)
+            c = _cycle_subseries(left - tr, period, seasonal, rw, refit)
             lp = _moving_average(_moving_average(_moving_average(c, period), period), 3)
-            low = _smooth(lp, low_pass)
-            season = c[period:period + n] - low
-            tr = _smooth(y - season, trend, rw, refit)
-        if k == outer:
-            break
-        r = np.abs(y - season - tr)
-        cmad = 6.0 * float(np.median(r))
-        if cmad < NEGLIGIBLE * max(1.0, float(np.max(np.abs(y)))):
+            season = c[:, period:period + n] - _smooth(lp, low_pass)
+            tr = _smooth(left - season, trend, rw, refit)
+        trends[live], seasons[live] = tr, season
+        r = np.abs(left - season - tr)
+        cmad = 6.0 * np.median(r, axis=1)
+        more = cmad >= NEGLIGIBLE * np.maximum(1.0, np.abs(left).max(axis=1))
+        if k == outer or not more.any():
             break
+        live, left, tr, r, cmad = live[more], left[more], tr[more], r[more], cmad[more][:, None]
         u = r / cmad
         rw = np.where(r <= 0.001 * cmad, 1.0, np.where(r <= 0.999 * cmad, (1.0 - u ** 2) ** 2, 0.0))
-    return tr, season, y - season - tr
+    return trends, seasons, y - seasons - trends
+
+
+def stl_by_length(series: list[np.ndarray], **options) -> list[np.ndarray]:
+    """Trend, season and residual (3 x n) of each series, found together for series of one length."""
+    lengths: dict[int, list[int]] = {}
+    for k, y in enumerate(series):
+        lengths.setdefault(len(y), []).append(k)
+    out: list = [None] * len(series)
+    for alike in lengths.values():
+        for i in range(0, len(alike), 256):
+            chosen = alike[i:i + 256]
+            for k, parts in zip(chosen, np.stack(stl_many(np.stack([series[k] for k in chosen]), **options), axis=1)):
+                out[k] = parts
+    return out
 
 
 # --- additive band -------------------------------------------------------------------------

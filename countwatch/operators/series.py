@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
 from countwatch.functions.weeks import week_start
+from countwatch.operators.batches import BATCH, in_batches
 
 
 def series_window(key: Sequence[str] = SERIES_KEY, order: str = "week_start") -> Window:
@@ -94,9 +95,17 @@ def fill_to(dense: DataFrame, last_week: str, key: Sequence[str] = SERIES_KEY, s
 
 def weekly_series(events: DataFrame, key: Sequence[str] = SERIES_KEY,
                   time_col: str = "insight_date_time", week_day: str = "TUE",
-                  partitions: int | None = None) -> DataFrame:
-    """Gap-free weekly count series from raw events: ``weekly_counts`` then ``fill_gaps``."""
-    return fill_gaps(weekly_counts(events, key, time_col, week_day), key, partitions=partitions)
+                  partitions: int | None = None, batches: bool = False) -> DataFrame:
+    """Gap-free weekly count series from raw events: ``weekly_counts`` then ``fill_gaps``.
+
+    With ``batches`` the series are placed, and their batch named, for fits of many series at a time."""
+    return _filled(weekly_counts(events, key, time_col, week_day), key, partitions, batches)
+
+
+def _filled(counts: DataFrame, key: Sequence[str], partitions: int | None, batches: bool) -> DataFrame:
+    if batches:
+        return fill_gaps(in_batches(counts, key, partitions), [BATCH, *key])
+    return fill_gaps(counts, key, partitions=partitions)
 
 
 def seasonal_features(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: int = 1,
@@ -148,8 +157,8 @@ def latest_counts(feed: DataFrame, key: Sequence[str] = SERIES_KEY) -> DataFrame
 
 
 def weekly_series_from_counts(feed: DataFrame, key: Sequence[str] = SERIES_KEY,
-                              partitions: int | None = None) -> DataFrame:
+                              partitions: int | None = None, batches: bool = False) -> DataFrame:
     """Gap-free weekly series from a loaded weekly-count feed: latest load wins, null kept
     counts drop out, then the series are zero-filled on the grid of their first week."""
     kept = latest_counts(feed, key).where(F.col("count").isNotNull()).drop("loaded_at")
-    return fill_gaps(kept, key, partitions=partitions)
+    return _filled(kept, key, partitions, batches)

@@ -20,6 +20,7 @@ from countwatch.functions.quantiles import nb2_quantiles, poisson_quantiles
 from countwatch.functions.scoring import outside, recentred_band
 from countwatch.operators import regression as R
 from countwatch.operators import windows as W
+from countwatch.operators.batches import map_series
 from countwatch.plans.series import EVENT_WEEKS_CTE, weekly_series_from_events
 from countwatch.session import fit_partitions, ship_package
 
@@ -30,6 +31,11 @@ def _dense(spark: SparkSession, tables_dir: str) -> DataFrame:
     return weekly_series_from_events(spark, tables_dir, partitions=fit_partitions(spark))
 
 
+def _batched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The same series, placed for fits that take many at a time."""
+    return weekly_series_from_events(spark, tables_dir, batches=True)
+
+
 # --- intervals around the series mean --------------------------------------------------------
 
 def _once_per_series(df: DataFrame, mean: str, quantiles, key: Sequence[str]) -> DataFrame:
@@ -124,12 +130,12 @@ def poisson_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def negbin_fit(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per series: NB2 dispersion, log-likelihood and AIC of the seasonal fit."""
-    return R.negbin_fit(_dense(spark, tables_dir)).select(*K, "n_weeks", "alpha", "loglik", "aic_nb2")
+    return R.negbin_fit(_batched(spark, tables_dir)).select(*K, "n_weeks", "alpha", "loglik", "aic_nb2")
 
 
 def _detector(spark: SparkSession, tables_dir: str, model: str, level: float = 0.99,
               min_width: float = 0.5) -> DataFrame:
-    fitted = R.fitted_means(_dense(spark, tables_dir), model=model, level=level)
+    fitted = R.fitted_means(_batched(spark, tables_dir), model=model, level=level)
     suffix = "pois" if model == "poisson" else "nb2"
     lo, hi = recentred_band(F.col("mu"), F.col("q_low"), F.col("q_high"), min_width)
     out = (fitted.withColumn(f"pi_low_{suffix}", lo).withColumn(f"pi_high_{suffix}", hi)
@@ -170,16 +176,15 @@ def stl_decompose(spark: SparkSession, tables_dir: str, period: int = 52, refit:
     """Robust STL of every series into trend, season and residual (they sum to the count).
 
     Series under one period have none of them."""
-    from countwatch.operators.decomposition import stl
+    from countwatch.operators.decomposition import stl_by_length
 
-    def fn(keyvals, pdf):
-        y = pdf["count"].to_numpy(dtype=float)
-        tr, se, re = stl(y, period=period, refit=refit)
-        return pd.DataFrame({**_keys_frame(keyvals, len(y)), "week_start": pdf["week_start"].to_numpy(),
-                             "count": pdf["count"].to_numpy(), "trend": tr, "season": se, "resid": re})
+    def fit(rows, series):
+        y = rows["count"].to_numpy(dtype=float)
+        parts = np.concatenate(stl_by_length([y[at] for at in series], period=period, refit=refit), axis=1)
+        return rows[[*K, "week_start", "count"]].assign(trend=parts[0], season=parts[1], resid=parts[2])
 
     schema = "insight_type string, target_key string, week_start date, count bigint, trend double, season double, resid double"
-    return _per_series(_dense(spark, tables_dir), fn, schema)
+    return map_series(_batched(spark, tables_dir), K, fit, schema)
 
 
 def stl_decompose_published(spark: SparkSession, tables_dir: str) -> DataFrame:

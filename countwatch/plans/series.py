@@ -181,9 +181,10 @@ def weekly_counts_sparse(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.weekly_counts(read_events(spark, tables_dir))
 
 
-def weekly_series_from_events(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
-    """Gap-free weekly count series of the event feed (``partitions``: see ``fill_gaps``)."""
-    return S.weekly_series(read_events(spark, tables_dir), partitions=partitions)
+def weekly_series_from_events(spark: SparkSession, tables_dir: str, partitions: int | None = None,
+                              batches: bool = False) -> DataFrame:
+    """Gap-free weekly count series of the event feed (``partitions``: see ``fill_gaps``, ``batches``: see ``weekly_series``)."""
+    return S.weekly_series(read_events(spark, tables_dir), partitions=partitions, batches=batches)
 
 
 def series_week_calendar(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -232,10 +233,11 @@ def residual_zscore(spark: SparkSession, tables_dir: str, z_thresh: float = 3.0)
             .select(*K, "week_start", "resid", "z", "is_anom_stl"))
 
 
-def weekly_series_from_counts(spark: SparkSession, tables_dir: str, partitions: int | None = None) -> DataFrame:
+def weekly_series_from_counts(spark: SparkSession, tables_dir: str, partitions: int | None = None,
+                              batches: bool = False) -> DataFrame:
     """Gap-free weekly series of the loaded weekly-count feed, latest load winning."""
     feed = read_table(spark, tables_dir, "weekly_counts")
-    return S.weekly_series_from_counts(feed, partitions=partitions)
+    return S.weekly_series_from_counts(feed, partitions=partitions, batches=batches)
 
 
 def profile_events(spark: SparkSession, tables_dir: str, n_series: int = 3, n_weeks: int = 5) -> DataFrame:
