@@ -23,6 +23,7 @@ from pyspark.sql import functions as F
 
 from countwatch import SERIES_KEY
 from countwatch.functions.negbin import nb2_quantiles
+from countwatch.operators.batches import map_series
 from countwatch.operators.series import design_columns
 
 _lgamma = np.frompyfunc(math.lgamma, 1, 1)
@@ -237,6 +238,144 @@ def fit_nb2(y: np.ndarray, X: np.ndarray, lfact: np.ndarray | None = None,
     return FitResult(beta, mu, ll, 2.0 * (p + 1) - 2.0 * ll, alpha, bool(conv and search_ok), it)
 
 
+# --- many series at once -------------------------------------------------------------------------
+
+#: Weeks that are fitted together at most: few enough for a processor's cache.
+_MANY_WEEKS = 40_000
+
+
+def _solve_many(A: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Solutions of many small positive definite systems by Cholesky factors, and which of them are well determined."""
+    m, p = b.shape
+    L, x = np.zeros_like(A), np.zeros_like(b)
+    for j in range(p):
+        L[:, j, j] = np.sqrt(np.maximum(A[:, j, j] - (L[:, j, :j] ** 2).sum(axis=1), 0.0))
+        L[:, j + 1:, j] = (A[:, j + 1:, j] - np.einsum("mij,mj->mi", L[:, j + 1:, :j], L[:, j, :j])) / L[:, j, j, None]
+    for j in range(p):
+        x[:, j] = (b[:, j] - (L[:, j, :j] * x[:, :j]).sum(axis=1)) / L[:, j, j]
+    for j in reversed(range(p)):
+        x[:, j] = (x[:, j] - (L[:, j + 1:, j] * x[:, j + 1:]).sum(axis=1)) / L[:, j, j]
+    size = np.diagonal(L, axis1=1, axis2=2)
+    return x, (size.min(axis=1) > 1e-7 * size.max(axis=1)) & np.isfinite(x).all(axis=1)
+
+
+def _irls_many(y, held, X, alpha, beta, max_iter: int = 100, tol: float = 1e-9):
+    """`_irls` for the rows of ``y`` with their own dispersions, where ``held`` is 1 (0 behind a series' end).
+
+    Returns coefficients, means and which rows converged; rows that did not are for `_irls`."""
+    m, p = len(y), X.shape[1]
+    squares = (X[:, :, None] * X[:, None, :]).reshape(-1, p * p)
+    if beta is None:
+        eta = np.log(np.maximum((y + (y.sum(axis=1) / held.sum(axis=1))[:, None]) / 2.0, 1e-8))
+        last = np.full((m, p), np.inf)
+    else:
+        eta, last = np.clip(beta @ X.T, -ETA_BOUND, ETA_BOUND), beta
+    mu = np.exp(eta)
+    betas, means, converged = np.zeros((m, p)), np.ones_like(y), np.zeros(m, bool)
+    live, a = np.arange(m), alpha[:, None]
+    for _ in range(max_iter):
+        w = held * mu / (1.0 + a * mu)
+        new, good = _solve_many((w @ squares).reshape(-1, p, p), (w * (eta + (y - mu) / mu)) @ X)
+        eta = np.clip(new @ X.T, -ETA_BOUND, ETA_BOUND)
+        mu = np.exp(eta)
+        done = good & (np.abs(new - last).max(axis=1) <= tol * (1.0 + np.abs(last).max(axis=1))) & np.isfinite(last[:, 0])
+        betas[live[done]], means[live[done]], converged[live[done]] = new[done], mu[done], True
+        more = good & ~done
+        if not more.any():
+            break
+        last = new
+        if not more.all():
+            live, y, held, a, eta, mu, last = (v[more] for v in (live, y, held, a, eta, mu, last))
+    return betas, means, converged
+
+
+def _logliks(y, held, mu, alpha, lfact) -> np.ndarray:
+    """NB2 log-likelihood of each row, the Poisson one where alpha is 0."""
+    fit = y * np.log(np.maximum(mu, 1e-300)) - lfact
+    a = np.maximum(alpha, 1e-300)[:, None]
+    first = np.concatenate([np.zeros_like(a), np.cumsum(np.log1p(a * np.arange(32.0)), axis=1)], axis=1)
+    rising = np.take_along_axis(first, np.minimum(y, 32).astype(np.int64), axis=1)
+    for row in np.flatnonzero((y.max(axis=1) > 32) & (alpha > 0)):
+        rising[row] = _log_rising(y[row], float(alpha[row]))
+    nb2 = rising + fit - (y + 1.0 / a) * np.log1p(a * mu)
+    return (held * np.where(alpha[:, None] > 0, nb2, fit - mu)).sum(axis=1)
+
+
+def fit_many(series: list[np.ndarray], X: np.ndarray, nb2: bool = True, log_alpha_bounds=(-25.0, 8.0),
+             tol: float = 1e-5) -> list[tuple[FitResult, FitResult | None]]:
+    """`fit_poisson` and `fit_nb2` of many series; ``X`` is the design of the longest.
+
+    The same likelihoods are maximised over the same grid of dispersions, then by golden sections.  Series that do not
+    converge here are fitted one by one."""
+    out: list = [None] * len(series)
+    left = sorted(range(len(series)), key=lambda k: len(series[k]))
+    with np.errstate(all="ignore"):
+        while left:
+            many = max(_MANY_WEEKS // len(series[left[-1]]), 1)
+            _fit_chunk(series, left[-many:], X, nb2, log_alpha_bounds, tol, out)
+            del left[-many:]
+    for k, s in enumerate(series):
+        if out[k] is None:
+            pois = fit_poisson(s, X[:len(s)])
+            out[k] = pois, fit_nb2(s, X[:len(s)], poisson=pois) if nb2 else None
+    return out
+
+
+def _fit_chunk(series, chosen, X, nb2, bounds, tol, out) -> None:
+    sizes = np.array([len(series[k]) for k in chosen])
+    X, p = X[:sizes.max()], X.shape[1]
+    held = (np.arange(sizes.max()) < sizes[:, None]).astype(float)
+    y = np.zeros_like(held)
+    for row, k in enumerate(chosen):
+        y[row, :sizes[row]] = series[k]
+    lfact = log_factorial(np.arange(y.max() + 1))[y.astype(np.int64)] if y.max() < 100_000 else log_factorial(y)
+    beta, mu, fitted = _irls_many(y, held, X, np.zeros(len(y)), None)
+    loglik = _logliks(y, held, mu, np.zeros(len(y)), lfact)
+    poisson = {row: FitResult(beta[row], mu[row, :sizes[row]], float(loglik[row]), float(2.0 * p - 2.0 * loglik[row]), 0.0, True, 0)
+               for row in np.flatnonzero(fitted)}
+    limit = {row: FitResult(f.beta, f.mu, f.loglik, 2.0 * (p + 1) - 2.0 * f.loglik, 0.0, True, 0) for row, f in poisson.items()}
+    spread = (held * ((y - mu) ** 2 - y)).sum(axis=1) > 0
+    for row in np.flatnonzero(fitted & ~(spread & nb2)):
+        out[chosen[row]] = poisson[row], limit[row] if nb2 else None
+    at = np.flatnonzero(fitted & spread & nb2)
+    if not len(at):
+        return
+    y, held, lfact, beta = y[at], held[at], lfact[at], beta[at]
+    best = {"loglik": np.full(len(at), -np.inf), "la": np.zeros(len(at)), "beta": beta.copy(), "mu": np.ones_like(y)}
+    sound = np.ones(len(at), bool)
+
+    def profile(la):
+        nonlocal beta, sound
+        found, means, ok = _irls_many(y, held, X, np.exp(la), beta)
+        sound &= ok
+        beta = np.where(ok[:, None], found, beta)
+        loglik = _logliks(y, held, means, np.exp(la), lfact)
+        better = ok & (loglik > best["loglik"])
+        for name, value in (("loglik", loglik), ("la", la), ("beta", found), ("mu", means)):
+            best[name][better] = value[better]
+        return loglik
+
+    grid = np.linspace(*bounds, 12)
+    top = np.argmax([profile(np.full(len(at), g)) for g in grid], axis=0)
+    low, high = grid[np.maximum(top - 1, 0)], grid[np.minimum(top + 1, len(grid) - 1)]
+    beta = best["beta"].copy()
+    golden = (math.sqrt(5.0) - 1.0) / 2.0
+    one, two = high - golden * (high - low), low + golden * (high - low)
+    at_one, at_two = profile(one), profile(two)
+    while (high - low).max() > tol:
+        left = at_one >= at_two
+        low, high = np.where(left, low, one), np.where(left, two, high)
+        new = np.where(left, high - golden * (high - low), low + golden * (high - low))
+        value = profile(new)
+        one, two = np.where(left, new, two), np.where(left, one, new)
+        at_one, at_two = np.where(left, value, at_two), np.where(left, at_one, value)
+    for i, row in enumerate(at):
+        if sound[i]:
+            f, ll = poisson[row], float(best["loglik"][i])
+            out[chosen[row]] = f, limit[row] if f.loglik >= ll else FitResult(
+                best["beta"][i], best["mu"][i, :sizes[row]], ll, 2.0 * (p + 1) - 2.0 * ll, math.exp(best["la"][i]), True, 0)
+
+
 # --- discrete quantiles, vectorised over a series' rows -------------------------------------
 
 def _walk_quantiles(mu, sd, logp_start, step, q_low, q_high):
@@ -324,23 +463,29 @@ def negbin_fit(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: int
     p = (2 + 2 * fourier_k) if seasonal else 2
     min_n = (p + 2) if min_weeks is None else min_weeks
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        y = _sorted_y(pdf)
-        n = len(y)
-        out = {k: [pdf[k].iloc[0]] for k in key}
-        out["n_weeks"] = [n]
-        if n < min_n:
-            out.update(alpha=[None], loglik=[None], aic_nb2=[None], converged=[None])
-        else:
-            res = fit_nb2(y, design_matrix(n, fourier_k, seasonal=seasonal, scale_trend=scale_trend))
-            out.update(alpha=[res.alpha], loglik=[res.loglik], aic_nb2=[res.aic], converged=[res.converged])
-        return pd.DataFrame(out)
+    def fit(rows: pd.DataFrame, series: list[slice]) -> pd.DataFrame:
+        y = rows["count"].to_numpy(dtype=float)
+        sizes = [at.stop - at.start for at in series]
+        X = design_matrix(max(sizes), fourier_k, seasonal=seasonal, scale_trend=scale_trend)
+        fits = iter(fit_many([y[at] for at in series if at.stop - at.start >= min_n], X))
+        found = [next(fits)[1] if n >= min_n else None for n in sizes]
+        out = rows.iloc[[at.start for at in series]][key].reset_index(drop=True).assign(n_weeks=sizes)
+        for column, name in (("alpha", "alpha"), ("loglik", "loglik"), ("aic_nb2", "aic"), ("converged", "converged")):
+            out[column] = pd.Series([getattr(f, name) if f else None for f in found], dtype=object)
+        return out
 
     schema = ", ".join(f"{k} string" for k in key) + ", " + FIT_SCHEMA_NB2
-    from countwatch.session import ship_package
+    return map_series(dense, key, fit, schema)
 
-    ship_package(dense.sparkSession)
-    return dense.select(*key, "week_start", "count").groupBy(*key).applyInPandas(fit, schema)
+
+def sorted_quantiles(find, mu: np.ndarray, *others: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """``find(mu, *others)`` for any number of means, in runs of similar ones: a run takes as long as its widest range."""
+    low, high = np.zeros((2, len(mu)), np.int64)
+    order = np.argsort(mu)
+    for i in range(0, len(mu), 2048):
+        at = order[i:i + 2048]
+        low[at], high[at] = find(mu[at], *(x[at] for x in others))
+    return low, high
 
 
 def fitted_means(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: int = 1,
@@ -357,33 +502,26 @@ def fitted_means(dense: DataFrame, key: Sequence[str] = SERIES_KEY, fourier_k: i
     if min_weeks is None:
         min_weeks = p + 1 if model == "poisson" else p + 2
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("week_start")
-        y = pdf["count"].to_numpy(dtype=float)
-        n = len(y)
-        if n < min_weeks:
-            return pdf.iloc[:0][[*key, "week_start", "count", *carry]].assign(
-                mu=np.empty(0), alpha=np.empty(0), q_low=np.empty(0, np.int64), q_high=np.empty(0, np.int64))
-        X = design_matrix(n, fourier_k)
+    def fit(rows: pd.DataFrame, series: list[slice]) -> pd.DataFrame:
+        y = rows["count"].to_numpy(dtype=float)
+        kept = [at for at in series if at.stop - at.start >= min_weeks]
+        out = rows.iloc[np.concatenate([np.r_[at] for at in kept] or [np.zeros(0, np.int64)])][
+            [*key, "week_start", "count", *carry]]
+        X = design_matrix(max((at.stop - at.start for at in kept), default=1), fourier_k)
+        fits = [pois if model == "poisson" else nb for pois, nb in fit_many([y[at] for at in kept], X, model != "poisson")]
+        mu = np.concatenate([f.mu for f in fits] or [np.zeros(0)])
+        alpha = np.repeat([0.0 if model == "poisson" else max(f.alpha, min_alpha) for f in fits], [len(f.mu) for f in fits])
         if model == "poisson":
-            res = fit_poisson(y, X)
-            ql, qh = poisson_quantiles_np(res.mu, level)
-            alpha = 0.0
+            low, high = sorted_quantiles(lambda m: poisson_quantiles_np(m, level), mu)
         else:
-            res = fit_nb2(y, X)
-            alpha = max(res.alpha, min_alpha)
-            ql, qh = nb2_quantiles(res.mu, alpha, level, min_alpha)
-        return pd.DataFrame({**{k: pdf[k].to_numpy() for k in key}, "week_start": pdf["week_start"].to_numpy(),
-                             "count": pdf["count"].to_numpy(), "mu": res.mu, "alpha": np.full(n, alpha),
-                             "q_low": ql, "q_high": qh, **{c: pdf[c].to_numpy() for c in carry}})
+            low, high = sorted_quantiles(lambda m, a: nb2_quantiles(m, a, level, min_alpha), mu, alpha)
+        return out.assign(mu=mu, alpha=alpha, q_low=low, q_high=high)
 
     schema = (", ".join(f"{k} string" for k in key)
-              + ", week_start date, count long, mu double, alpha double, q_low long, q_high long"
-              + "".join(f", {c} double" for c in carry))
-    from countwatch.session import ship_package
-
-    ship_package(dense.sparkSession)
-    return dense.select(*key, "week_start", "count", *carry).groupBy(*key).applyInPandas(fit, schema)
+              + ", week_start date, count long" + "".join(f", {c} double" for c in carry)
+              + ", mu double, alpha double, q_low long, q_high long")
+    return map_series(dense, key, fit, schema).select(
+        *key, "week_start", "count", "mu", "alpha", "q_low", "q_high", *carry)
 
 
 def moment_dispersion(dense: DataFrame, key: Sequence[str] = SERIES_KEY, min_alpha: float = 1e-12) -> DataFrame:
