@@ -88,15 +88,19 @@ def change_points(y: np.ndarray, pen: float = 10.0, jump: int = 5, min_size: int
     bounds = np.array([0, *range(jump, n, jump), n], dtype=np.int64)
     if n > GRAM_MAX_N:
         return _dp(bounds, _segment_sums_streaming(y, bounds, rbf_gamma(y)), pen, min_size)
-    G = rbf_gram(y)
-    P = np.zeros((n + 1, n + 1))
-    P[1:, 1:] = G.cumsum(axis=0).cumsum(axis=1)
+    # Sums of G over the blocks between candidates follow from how often each block holds each distinct count.
+    vals, which = np.unique(y, return_inverse=True)
+    held = np.zeros((bounds.size - 1, vals.size))
+    np.add.at(held, (np.searchsorted(bounds, np.arange(n), side="right") - 1, which), 1.0)
+    kernel = _kernel_values(vals, vals, rbf_gamma(y))
+    blocks = held @ kernel @ held.T
+    blocks[np.diag_indices_from(blocks)] += (1.0 - kernel[0, 0]) * np.diff(bounds)
+    P = np.zeros((bounds.size, bounds.size))
+    P[1:, 1:] = blocks.cumsum(axis=0).cumsum(axis=1)
 
     def block_sums():
         for j in range(1, bounds.size):
-            e = int(bounds[j])
-            s = bounds[:j]
-            yield P[e, e] - P[s, e] - P[e, s] + P[s, s]
+            yield P[j, j] - P[:j, j] - P[j, :j] + P[np.arange(j), np.arange(j)]
 
     return _dp(bounds, block_sums(), pen, min_size)
 

@@ -3,17 +3,17 @@ one diagnostics row per series out.
 
 Plan shape (one exchange on the series key after the weekly aggregate)::
 
-    weekly counts ─▶ repartition(N, key) ─▶ gap fill, rolling z (windows) ─▶ per-series fits
+    weekly counts ─▶ repartition(N, batch of series) ─▶ gap fill, rolling z (windows) ─▶ fits
                  (grouped map) ─▶ fit table, written once
     fit table ─▶ bands, flags, severities and votes (column expressions) ─▶ flags
               └─▶ the same columns ─▶ per-series aggregate ─▶ diagnostics
 
-The grouped map runs every iterative fit of a series in one Python call: Poisson and NB2
-regressions with their 99% quantiles, robust STL, the additive trend band, isolation
-scoring and change points.  Everything with a closed form stays in Spark.  A series whose
+The grouped map runs every iterative fit of a batch of series in one Python call: Poisson and NB2
+regressions with their 99% quantiles and robust STL for many series at once, the additive trend
+band, isolation scoring and change points one by one.  Everything with a closed form stays in Spark.  A series whose
 fit raises becomes an error row with its traceback; the other series are unaffected.
-A series is at most a few hundred weeks however large the event table, so one group
-always fits in a task; a hot key is reduced to one row per week by the partial aggregate
+A series is at most a few hundred weeks however large the event table, so a batch
+fits in a task; a hot key is reduced to one row per week by the partial aggregate
 before it reaches the exchange.
 """
 
@@ -32,7 +32,8 @@ from countwatch import SERIES_KEY
 from countwatch.sources.sinks import read_partitioned, write_partitioned
 from countwatch.functions.scoring import DETECTOR_FLAGS, norm_dist, outside, recentred_band, vote_count
 from countwatch.operators import windows as W
-from countwatch.session import fit_partitions, scratch_path, ship_package
+from countwatch.operators.batches import BATCH, in_batches, map_series
+from countwatch.session import scratch_path
 
 
 @dataclass(frozen=True)
@@ -91,33 +92,40 @@ def stl_flags(resid: np.ndarray, y: np.ndarray, z_thresh: float) -> np.ndarray:
     return np.abs((resid - resid.mean()) / sd) > z_thresh
 
 
-def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig) -> dict:
-    """Every iterative fit of one series (weeks in time order).  Raises Unscored for a series too
-    short for both regressions or too sparse; the caller turns that into an error row."""
+def _check_scorable(y: np.ndarray, cfg: DetectionConfig) -> None:
+    if y.size <= cfg.p + 1:
+        raise Unscored("too_short")
+    if np.count_nonzero(y) < (cfg.min_nonzero_weeks or 0):
+        raise Unscored("too_sparse")
+
+
+def _fit_together(series: list[np.ndarray], cfg: DetectionConfig) -> list[tuple]:
+    """Poisson fit, NB2 fit and STL residual of each series."""
+    from countwatch.operators import decomposition as D
+    from countwatch.operators import regression as R
+
+    X = R.design_matrix(max(map(len, series), default=1), cfg.fourier_k, float(cfg.period))
+    parts = D.stl_by_length(series, period=cfg.period, refit=cfg.stl_refit)
+    return [(*fits, part[2]) for fits, part in zip(R.fit_many(series, X), parts)]
+
+
+def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig, fitted: tuple | None = None) -> dict:
+    """Every iterative fit of one series (weeks in time order), but for those ``fitted`` together with others.
+    Raises Unscored for a series too short for both regressions or too sparse; the caller turns that into an
+    error row."""
     from countwatch.operators import changepoints as C
     from countwatch.operators import decomposition as D
     from countwatch.operators import isolation as I
-    from countwatch.operators import regression as R
 
     n = y.size
-    p = cfg.p
-    if n <= p + 1:
-        raise Unscored("too_short")
-    if np.count_nonzero(y) < (cfg.min_nonzero_weeks or 0):
-        raise Unscored("too_sparse")
-    X = R.design_matrix(n, cfg.fourier_k, float(cfg.period))
-    pois = R.fit_poisson(y, X)
+    _check_scorable(y, cfg)
+    pois, nb, resid = fitted or _fit_together([y], cfg)[0]
     if not np.all(np.isfinite(pois.mu)):
         raise FloatingPointError("non-finite Poisson fit")
     out = {"n_weeks": n, "aic_pois": pois.aic, "mu_pois": pois.mu}
-    out["q_low_pois"], out["q_high_pois"] = R.poisson_quantiles_np(pois.mu, cfg.pi_level)
-    nb = R.fit_nb2(y, X, poisson=pois)
     if not np.all(np.isfinite(nb.mu)):
         raise FloatingPointError("non-finite NB2 fit")
-    alpha = max(nb.alpha, cfg.min_alpha)
-    out.update(aic_nb2=nb.aic, mu_nb2=nb.mu, alpha=np.full(n, alpha))
-    out["q_low_nb2"], out["q_high_nb2"] = R.nb2_quantiles(nb.mu, alpha, cfg.pi_level, cfg.min_alpha)
-    _tr, _se, resid = D.stl(y, period=cfg.period, refit=cfg.stl_refit)
+    out.update(aic_nb2=nb.aic, mu_nb2=nb.mu, alpha=np.full(n, max(nb.alpha, cfg.min_alpha)))
     out["stl_resid"] = resid
     out["is_anom_stl"] = stl_flags(resid, y, cfg.z_thresh)
     if cfg.additive:
@@ -130,45 +138,47 @@ def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig) -> dic
     return out
 
 
-def _series_frame(key, keyvals, pdf: pd.DataFrame, fit: dict | None, err: tuple | None) -> pd.DataFrame:
-    n = len(pdf)
-    base = {k: [v] * (n if fit else 1) for k, v in zip(key, keyvals)}
-    if err is not None:
-        row = {name: [None] for name, _ in FIT_COLUMNS}
-        row["n_weeks"] = [n]
-        row["error"], row["traceback"] = [err[0]], [err[1]]
-        return pd.DataFrame({**base, **row})
-    cols = dict(base)
-    cols["week_start"] = pdf["week_start"].to_numpy()
-    cols["count"] = pdf["count"].to_numpy()
-    cols["z_roll"] = pdf["z_roll"].to_numpy()
-    cols["is_anom_roll"] = pdf["is_anom_roll"].to_numpy()
-    for name in ["mu_nb2", "alpha", "mu_pois", "stl_resid", "prophet_yhat", "prophet_yhat_lower",
-                 "prophet_yhat_upper", "is_anom_stl", "is_anom_iforest"]:
-        cols[name] = fit[name]
-    for name in ["q_low_nb2", "q_high_nb2", "q_low_pois", "q_high_pois"]:
-        cols[name] = np.asarray(fit[name], dtype=np.int64)
-    for name in ["n_weeks", "aic_nb2", "aic_pois", "converged"]:
-        cols[name] = [fit[name]] * n
-    cols["change_points"] = [list(map(int, fit["change_points"]))] * n
-    cols["error"] = [None] * n
-    cols["traceback"] = [None] * n
-    return pd.DataFrame(cols)
+#: Columns of the fit table with one value for each week, and those with one for the series.
+_WEEKLY = ["mu_nb2", "alpha", "mu_pois", "stl_resid", "is_anom_stl", "prophet_yhat", "prophet_yhat_lower",
+           "prophet_yhat_upper", "is_anom_iforest"]
+_SINGLE = ["n_weeks", "aic_nb2", "aic_pois", "converged", "change_points"]
 
 
 def _series_fitter(key: Sequence[str], cfg: DetectionConfig):
     key = list(key)
 
-    def fit(keyvals, pdf):
-        pdf = pdf.sort_values("week_start", kind="stable").reset_index(drop=True)
-        y = pdf["count"].to_numpy(dtype=float)
-        days = (pd.to_datetime(pdf["week_start"]).to_numpy().astype("datetime64[D]").astype(np.int64)).astype(float)
+    def fit(rows: pd.DataFrame, series: list[slice]) -> pd.DataFrame:
+        from countwatch.operators import regression as R
+
+        counts = rows["count"].to_numpy(dtype=float)
+        days = rows["week_start"].to_numpy().astype("datetime64[D]").astype(np.int64).astype(float)
+        together = [at for at in series if at.stop - at.start > cfg.p + 1]
         try:
-            result = fit_one_series(y, days, cfg)
-            return _series_frame(key, keyvals, pdf, result, None)
-        except Exception as exc:
-            msg = str(exc) if isinstance(exc, Unscored) else f"{type(exc).__name__}: {exc}"
-            return _series_frame(key, keyvals, pdf, None, (msg, _tb.format_exc()))
+            fitted = dict(zip((at.start for at in together), _fit_together([counts[at] for at in together], cfg)))
+        except Exception:  # one of them fails, and does so by itself below
+            fitted = {}
+        good, fits, failed = [], [], []
+        for at in series:
+            try:
+                fits.append(fit_one_series(counts[at], days[at], cfg, fitted.get(at.start)))
+                good.append(at)
+            except Exception as exc:
+                msg = str(exc) if isinstance(exc, Unscored) else f"{type(exc).__name__}: {exc}"
+                failed.append((*rows.iloc[at.start][key], at.stop - at.start, msg, _tb.format_exc()))
+        names = [name for name, _ in FIT_COLUMNS]
+        errors = pd.DataFrame(failed, columns=[*key, "n_weeks", "error", "traceback"]).reindex(columns=[*key, *names])
+        errors = errors.astype(object).where(errors.notna(), None)
+        if not good:
+            return errors
+        out = rows.iloc[np.concatenate([np.r_[at] for at in good])].reset_index(drop=True)
+        weekly = {name: np.concatenate([f[name] for f in fits]) for name in _WEEKLY}
+        weekly["q_low_pois"], weekly["q_high_pois"] = R.sorted_quantiles(
+            lambda mu: R.poisson_quantiles_np(mu, cfg.pi_level), weekly["mu_pois"])
+        weekly["q_low_nb2"], weekly["q_high_nb2"] = R.sorted_quantiles(
+            lambda mu, alpha: R.nb2_quantiles(mu, alpha, cfg.pi_level, cfg.min_alpha), weekly["mu_nb2"], weekly["alpha"])
+        single = {name: [f[name] for f in fits for _ in range(f["n_weeks"])] for name in _SINGLE}
+        out = out.assign(**weekly, **single, error=None, traceback=None)[[*key, *names]]
+        return pd.concat([out.astype(object), errors], ignore_index=True) if failed else out
 
     return fit
 
@@ -178,11 +188,9 @@ def fit_all(dense: DataFrame, key: Sequence[str] = SERIES_KEY, cfg: DetectionCon
     """Per series-week fit outputs (and per-series fit summaries on every row; a failed
     series gives one row with ``error`` set and no week)."""
     key = list(key)
-    ship_package(dense.sparkSession)
-    n_parts = partitions or fit_partitions(dense.sparkSession)
-    placed = dense.select(*key, "week_start", F.col("count").cast("long").alias("count")).repartition(n_parts, *key)
-    scored = W.rolling_zscore(placed, key, window=cfg.window, z_thresh=cfg.z_thresh)
-    return scored.groupBy(*key).applyInPandas(_series_fitter(key, cfg), _fit_schema(key))
+    placed = in_batches(dense, key, partitions).select(BATCH, *key, "week_start", F.col("count").cast("long").alias("count"))
+    scored = W.rolling_zscore(placed, [BATCH, *key], window=cfg.window, z_thresh=cfg.z_thresh)
+    return map_series(scored, key, _series_fitter(key, cfg), _fit_schema(key))
 
 
 def _scored(fits: DataFrame, cfg: DetectionConfig) -> DataFrame:
@@ -258,13 +266,13 @@ def detect(dense: DataFrame, key: Sequence[str] = SERIES_KEY, cfg: DetectionConf
 def _event_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     from countwatch.plans.series import weekly_series_from_events
 
-    return weekly_series_from_events(spark, tables_dir, partitions=fit_partitions(spark))
+    return weekly_series_from_events(spark, tables_dir, batches=True)
 
 
 def _count_series(spark: SparkSession, tables_dir: str) -> DataFrame:
     from countwatch.plans.series import weekly_series_from_counts
 
-    return weekly_series_from_counts(spark, tables_dir, partitions=fit_partitions(spark))
+    return weekly_series_from_counts(spark, tables_dir, batches=True)
 
 
 def write_run(flags: DataFrame, diagnostics: DataFrame, out_dir: str) -> None:
