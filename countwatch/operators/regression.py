@@ -260,22 +260,26 @@ def _solve_many(A: np.ndarray, b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _irls_many(y, held, X, alpha, beta, max_iter: int = 100, tol: float = 1e-9):
-    """`_irls` for the rows of ``y`` with their own dispersions, where ``held`` is 1 (0 behind a series' end).
+    """The coefficients that `_irls` finds for the rows of ``y`` with their own dispersions, by Newton's method.
 
-    Returns coefficients, means and which rows converged; rows that did not are for `_irls`."""
+    ``held`` is 1, and 0 behind a series' end.  Returns coefficients, means and which rows converged; the others
+    keep the coefficients from which they started."""
     m, p = len(y), X.shape[1]
     squares = (X[:, :, None] * X[:, None, :]).reshape(-1, p * p)
     if beta is None:
         eta = np.log(np.maximum((y + (y.sum(axis=1) / held.sum(axis=1))[:, None]) / 2.0, 1e-8))
         last = np.full((m, p), np.inf)
+        betas, means = np.zeros((m, p)), np.ones_like(y)
     else:
         eta, last = np.clip(beta @ X.T, -ETA_BOUND, ETA_BOUND), beta
+        betas, means = beta.copy(), np.exp(eta)
     mu = np.exp(eta)
-    betas, means, converged = np.zeros((m, p)), np.ones_like(y), np.zeros(m, bool)
+    converged = np.zeros(m, bool)
     live, a = np.arange(m), alpha[:, None]
     for _ in range(max_iter):
-        w = held * mu / (1.0 + a * mu)
-        new, good = _solve_many((w @ squares).reshape(-1, p, p), (w * (eta + (y - mu) / mu)) @ X)
+        part = held / (1.0 + a * mu)
+        w = part * mu * (1.0 + a * y) / (1.0 + a * mu)
+        new, good = _solve_many((w @ squares).reshape(-1, p, p), (w * eta + part * (y - mu)) @ X)
         eta = np.clip(new @ X.T, -ETA_BOUND, ETA_BOUND)
         mu = np.exp(eta)
         done = good & (np.abs(new - last).max(axis=1) <= tol * (1.0 + np.abs(last).max(axis=1))) & np.isfinite(last[:, 0])
@@ -289,24 +293,54 @@ def _irls_many(y, held, X, alpha, beta, max_iter: int = 100, tol: float = 1e-9):
     return betas, means, converged
 
 
+def _rising(y, alpha, term, rest) -> np.ndarray:
+    """Sums of ``term(alpha * j)`` over j < y for each row's alpha: the first terms one by one, ``rest(y, alpha)`` beyond them."""
+    first = np.concatenate([np.zeros((len(y), 1)), np.cumsum(term(alpha[:, None] * np.arange(32.0)), axis=1)], axis=1)
+    out = np.take_along_axis(first, np.minimum(y, 32).astype(np.int64), axis=1)
+    row, at = np.nonzero(y > 32)
+    out[row, at] += rest(y[row, at], alpha[row])
+    return out
+
+
+def _log_rest(y, alpha) -> np.ndarray:
+    """sum of log1p(alpha * j) over 32 <= j < y, by Stirling's series as in `_log_rising`."""
+    a, more = 1.0 / alpha + 32, y - 32
+    b = a + more
+    return ((b - 0.5) * np.log1p(more / a) + more * (np.log1p(alpha * 32) - 1.0)
+            + (1 / b - 1 / a) / 12.0 - (1 / b ** 3 - 1 / a ** 3) / 360.0)
+
+
+def _share_rest(y, alpha) -> np.ndarray:
+    """sum of alpha * j / (1 + alpha * j) over 32 <= j < y, by the same series' derivative."""
+    a, more = 1.0 / alpha + 32, y - 32
+    b = a + more
+    return more - (np.log1p(more / a) - (1 / b - 1 / a) / 2.0 - (1 / b ** 2 - 1 / a ** 2) / 12.0
+                   + (1 / b ** 4 - 1 / a ** 4) / 120.0) / alpha
+
+
 def _logliks(y, held, mu, alpha, lfact) -> np.ndarray:
     """NB2 log-likelihood of each row, the Poisson one where alpha is 0."""
     fit = y * np.log(np.maximum(mu, 1e-300)) - lfact
-    a = np.maximum(alpha, 1e-300)[:, None]
-    first = np.concatenate([np.zeros_like(a), np.cumsum(np.log1p(a * np.arange(32.0)), axis=1)], axis=1)
-    rising = np.take_along_axis(first, np.minimum(y, 32).astype(np.int64), axis=1)
-    for row in np.flatnonzero((y.max(axis=1) > 32) & (alpha > 0)):
-        rising[row] = _log_rising(y[row], float(alpha[row]))
-    nb2 = rising + fit - (y + 1.0 / a) * np.log1p(a * mu)
+    if not alpha.any():
+        return (held * (fit - mu)).sum(axis=1)
+    a = np.maximum(alpha, 1e-300)
+    nb2 = _rising(y, a, np.log1p, _log_rest) + fit - (y + 1.0 / a[:, None]) * np.log1p(a[:, None] * mu)
     return (held * np.where(alpha[:, None] > 0, nb2, fit - mu)).sum(axis=1)
 
 
+def _slopes(y, held, mu, alpha) -> np.ndarray:
+    """Derivative of each row's NB2 log-likelihood by log(alpha).  At fitted means it is also that of the profile."""
+    a = alpha[:, None]
+    share = _rising(y, alpha, lambda x: x / (1.0 + x), _share_rest)
+    return (held * (share + np.log1p(a * mu) / a - mu * (1.0 + a * y) / (1.0 + a * mu))).sum(axis=1)
+
+
 def fit_many(series: list[np.ndarray], X: np.ndarray, nb2: bool = True, log_alpha_bounds=(-25.0, 8.0),
              tol: float = 1e-5) -> list[tuple[FitResult, FitResult | None]]:
     """`fit_poisson` and `fit_nb2` of many series; ``X`` is the design of the longest.
 
-    The same likelihoods are maximised over the same grid of dispersions, then by golden sections.  Series that do not
-    converge here are fitted one by one."""
+    The same likelihoods are maximised over the same grid of dispersions, then by the root of their slope.  Series that
+    do not converge here are fitted one by one."""
     out: list = [None] * len(series)
     left = sorted(range(len(series)), key=lambda k: len(series[k]))
     with np.errstate(all="ignore"):
@@ -321,6 +355,31 @@ def fit_many(series: list[np.ndarray], X: np.ndarray, nb2: bool = True, log_alph
     return out
 
 
+def _peak(y, held, X, low, la, high, beta, tol):
+    """log(alpha) where the slope of each row's profile likelihood is 0, between ``low`` and ``high`` and starting at ``la``.
+
+    Secant steps, or halves of the bracket where they leave it.  Returns it with coefficients, means and which rows converged."""
+    m = len(y)
+    out = la.copy(), beta.copy(), np.ones_like(y), np.zeros(m, bool)
+    live, before, slope_before = np.arange(m), np.full(m, np.nan), np.full(m, np.nan)
+    for _ in range(100):
+        alpha = np.exp(la)
+        beta, means, sound = _irls_many(y, held, X, alpha, beta)
+        slope = _slopes(y, held, means, alpha)
+        low, high = np.where(slope > 0, la, low), np.where(slope > 0, high, la)
+        step = la - slope * (la - before) / (slope - slope_before)
+        new = np.where((step > low) & (step < high), step, (low + high) / 2.0)
+        done = ~sound | (np.abs(new - la) <= tol) | (high - low <= tol)
+        for held_out, value in zip(out, (la, beta, means, sound)):
+            held_out[live[done]] = value[done]
+        before, slope_before, la = la, slope, new
+        if done.all():
+            break
+        live, y, held, low, la, high, beta, before, slope_before = (
+            v[~done] for v in (live, y, held, low, la, high, beta, before, slope_before))
+    return out
+
+
 def _fit_chunk(series, chosen, X, nb2, bounds, tol, out) -> None:
     sizes = np.array([len(series[k]) for k in chosen])
     X, p = X[:sizes.max()], X.shape[1]
@@ -341,39 +400,23 @@ def _fit_chunk(series, chosen, X, nb2, bounds, tol, out) -> None:
     if not len(at):
         return
     y, held, lfact, beta = y[at], held[at], lfact[at], beta[at]
-    best = {"loglik": np.full(len(at), -np.inf), "la": np.zeros(len(at)), "beta": beta.copy(), "mu": np.ones_like(y)}
-    sound = np.ones(len(at), bool)
-
-    def profile(la):
-        nonlocal beta, sound
-        found, means, ok = _irls_many(y, held, X, np.exp(la), beta)
-        sound &= ok
-        beta = np.where(ok[:, None], found, beta)
-        loglik = _logliks(y, held, means, np.exp(la), lfact)
-        better = ok & (loglik > best["loglik"])
-        for name, value in (("loglik", loglik), ("la", la), ("beta", found), ("mu", means)):
-            best[name][better] = value[better]
-        return loglik
-
     grid = np.linspace(*bounds, 12)
-    top = np.argmax([profile(np.full(len(at), g)) for g in grid], axis=0)
+    logliks, starts = [], []
+    for la in grid:
+        alpha = np.full(len(at), math.exp(la))
+        beta, means, _ = _irls_many(y, held, X, alpha, beta)
+        logliks.append(_logliks(y, held, means, alpha, lfact))
+        starts.append(beta)
+    top = np.argmax(logliks, axis=0)
     low, high = grid[np.maximum(top - 1, 0)], grid[np.minimum(top + 1, len(grid) - 1)]
-    beta = best["beta"].copy()
-    golden = (math.sqrt(5.0) - 1.0) / 2.0
-    one, two = high - golden * (high - low), low + golden * (high - low)
-    at_one, at_two = profile(one), profile(two)
-    while (high - low).max() > tol:
-        left = at_one >= at_two
-        low, high = np.where(left, low, one), np.where(left, two, high)
-        new = np.where(left, high - golden * (high - low), low + golden * (high - low))
-        value = profile(new)
-        one, two = np.where(left, new, two), np.where(left, one, new)
-        at_one, at_two = np.where(left, value, at_two), np.where(left, at_one, value)
-    for i, row in enumerate(at):
-        if sound[i]:
-            f, ll = poisson[row], float(best["loglik"][i])
-            out[chosen[row]] = f, limit[row] if f.loglik >= ll else FitResult(
-                best["beta"][i], best["mu"][i, :sizes[row]], ll, 2.0 * (p + 1) - 2.0 * ll, math.exp(best["la"][i]), True, 0)
+    la, beta, means, sound = _peak(y, held, X, low, grid[top], high, np.stack(starts)[top, np.arange(len(at))], tol)
+    found = _logliks(y, held, means, np.exp(la), lfact)
+    # Where the bound on linear predictors holds a mean, the slope does not lead to the highest likelihood.
+    sound &= ((np.abs(beta @ X.T) < ETA_BOUND) | (held == 0)).all(axis=1) & (found >= np.max(logliks, axis=0) - 1e-6)
+    for i in np.flatnonzero(sound):
+        f, ll, row = poisson[at[i]], float(found[i]), at[i]
+        out[chosen[row]] = f, limit[row] if f.loglik >= ll else FitResult(
+            beta[i], means[i, :sizes[row]], ll, 2.0 * (p + 1) - 2.0 * ll, math.exp(la[i]), True, 0)
 
 
 # --- discrete quantiles, vectorised over a series' rows -------------------------------------

@@ -1,8 +1,10 @@
 """Fits of many series at once give what fits one by one give."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
+from countwatch.operators import batches
 from countwatch.operators import decomposition as D
 from countwatch.operators import regression as R
 
@@ -27,6 +29,13 @@ def test_regressions_of_many_series(series, monkeypatch):
     assert len(alone) < len(series) / 3
 
 
+def test_dispersion_search_takes_few_fits(series, monkeypatch):
+    fits, solve = [], R._irls_many
+    monkeypatch.setattr(R, "_irls_many", lambda *args, **options: fits.append(1) or solve(*args, **options))
+    R.fit_many([y for y in series if len(y) == 156], R.design_matrix(156))
+    assert len(fits) < 30
+
+
 @pytest.mark.parametrize("refit", [True, False])
 def test_decompositions_of_many_series(series, refit):
     for y, parts in zip(series, D.stl_by_length(series, refit=refit)):
