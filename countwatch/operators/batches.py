@@ -2,20 +2,24 @@
 
 A series belongs to one batch, chosen by a hash of its key.  Batches are dealt to a fixed number of
 partitions; adaptive execution does not coalesce them, as fits cost CPU out of proportion to their bytes.
+A task fits the series of its batches together, as many as hold `TOGETHER` weeks: series of one length share
+their steps, and the more there are, the less each costs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from countwatch.session import fit_partitions, ship_package
 
 BATCH = "series_batch"
+#: Weeks after which a task fits the series that it has read, which bounds its memory.
+TOGETHER = 200_000
 
 
 def in_batches(rows: DataFrame, key: Sequence[str], partitions: int | None = None) -> DataFrame:
@@ -26,16 +30,30 @@ def in_batches(rows: DataFrame, key: Sequence[str], partitions: int | None = Non
     return rows.withColumn(BATCH, F.pmod(F.xxhash64(*key), F.lit(8 * partitions))).repartition(partitions, BATCH)
 
 
+def _whole_series(frames: Iterator[pd.DataFrame], most: int) -> Iterator[pd.DataFrame]:
+    """Frames of about ``most`` rows that end where a series does (``_week`` counts a series' rows from 1)."""
+    held, size = [], 0
+    for frame in frames:
+        starts = np.flatnonzero(frame["_week"].to_numpy() == 1)
+        if size + len(frame) > most and len(starts) and size + starts[-1]:
+            yield pd.concat([*held, frame.iloc[:starts[-1]]], ignore_index=True)
+            frame, held, size = frame.iloc[starts[-1]:], [], 0
+        held.append(frame)
+        size += len(frame)
+    if size:
+        yield pd.concat(held, ignore_index=True)
+
+
 def map_series(rows: DataFrame, key: Sequence[str], fit: Callable[[pd.DataFrame, list[slice]], pd.DataFrame],
                schema: str) -> DataFrame:
-    """``fit(rows, series)`` for each batch: its rows in week order, and where each series stands in them."""
-    key = list(key)
+    """``fit(rows, series)`` for many series at a time: their rows in week order, and where each series stands in them."""
     ship_package(rows.sparkSession)
 
-    def run(pdf: pd.DataFrame) -> pd.DataFrame:
-        series = pdf.groupby(key, sort=False, dropna=False).ngroup().to_numpy()
-        order = np.lexsort((pdf["week_start"].to_numpy().astype("datetime64[D]"), series))
-        edges = [0, *(np.flatnonzero(np.diff(series[order])) + 1).tolist(), len(pdf)]
-        return fit(pdf.iloc[order].reset_index(drop=True), [slice(a, b) for a, b in zip(edges, edges[1:])])
+    def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in _whole_series(frames, TOGETHER):
+            edges = [*np.flatnonzero(pdf["_week"].to_numpy() == 1).tolist(), len(pdf)]
+            yield fit(pdf.drop(columns="_week"), [slice(a, b) for a, b in zip(edges, edges[1:])])
 
-    return in_batches(rows, key).groupBy(BATCH).applyInPandas(run, schema)
+    # The window also keeps the rows of a series in one task, side by side.
+    in_order = Window.partitionBy(BATCH, *key).orderBy("week_start")
+    return in_batches(rows, key).withColumn("_week", F.row_number().over(in_order)).mapInPandas(run, schema)
