@@ -44,15 +44,18 @@ def _whole_series(frames: Iterator[pd.DataFrame], most: int) -> Iterator[pd.Data
         yield pd.concat(held, ignore_index=True)
 
 
-def map_series(rows: DataFrame, key: Sequence[str], fit: Callable[[pd.DataFrame, list[slice]], pd.DataFrame],
+def map_series(rows: DataFrame, key: Sequence[str], fit: Callable[[pd.DataFrame, list[slice]], pd.DataFrame | list[pd.DataFrame]],
                schema: str) -> DataFrame:
-    """``fit(rows, series)`` for many series at a time: their rows in week order, and where each series stands in them."""
+    """``fit(rows, series)`` for many series at a time: their rows in week order, and where each series stands in them.
+
+    It returns one frame of results or a list of them."""
     ship_package(rows.sparkSession)
 
     def run(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for pdf in _whole_series(frames, TOGETHER):
             edges = [*np.flatnonzero(pdf["_week"].to_numpy() == 1).tolist(), len(pdf)]
-            yield fit(pdf.drop(columns="_week"), [slice(a, b) for a, b in zip(edges, edges[1:])])
+            found = fit(pdf.drop(columns="_week"), [slice(a, b) for a, b in zip(edges, edges[1:])])
+            yield from found if isinstance(found, list) else [found]
 
     # The window also keeps the rows of a series in one task, side by side.
     in_order = Window.partitionBy(BATCH, *key).orderBy("week_start")

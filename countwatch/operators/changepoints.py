@@ -87,7 +87,8 @@ def change_points(y: np.ndarray, pen: float = 10.0, jump: int = 5, min_size: int
         return []
     bounds = np.array([0, *range(jump, n, jump), n], dtype=np.int64)
     if n > GRAM_MAX_N:
-        return _dp(bounds, _segment_sums_streaming(y, bounds, rbf_gamma(y)), pen, min_size)
+        sums = _segment_sums_streaming(y, bounds, rbf_gamma(y))
+        return _dp(bounds, (_costs(s, bounds[j] - bounds[:j], min_size) for j, s in enumerate(sums, 1)), pen)
     # Sums of G over the blocks between candidates follow from how often each block holds each distinct count.
     vals, which = np.unique(y, return_inverse=True)
     held = np.zeros((bounds.size - 1, vals.size))
@@ -98,15 +99,19 @@ def change_points(y: np.ndarray, pen: float = 10.0, jump: int = 5, min_size: int
     P = np.zeros((bounds.size, bounds.size))
     P[1:, 1:] = blocks.cumsum(axis=0).cumsum(axis=1)
 
-    def block_sums():
-        for j in range(1, bounds.size):
-            yield P[j, j] - P[:j, j] - P[j, :j] + P[np.arange(j), np.arange(j)]
+    own = np.diag(P)
+    costs = _costs(own[:, None] - P.T - P + own, bounds[:, None] - bounds, min_size)
+    return _dp(bounds, (costs[j, :j] for j in range(1, bounds.size)), pen)
 
-    return _dp(bounds, block_sums(), pen, min_size)
 
+def _costs(sums: np.ndarray, sizes: np.ndarray, min_size: int) -> np.ndarray:
+    """Costs of segments with these kernel sums and numbers of points, infinite for those too short."""
+    m = np.maximum(sizes, 1).astype(float)
+    return np.where(sizes >= min_size, m - sums / m, np.inf)
 
-def _dp(bounds: np.ndarray, sums, pen: float, min_size: int) -> list[int]:
-    """Optimal partition over the candidate boundaries, given the kernel sums of every
+
+def _dp(bounds: np.ndarray, costs, pen: float) -> list[int]:
+    """Optimal partition over the candidate boundaries, given the costs of every
     segment ending at each boundary (in boundary order)."""
     n = int(bounds[-1])
 
@@ -116,16 +121,11 @@ def _dp(bounds: np.ndarray, sums, pen: float, min_size: int) -> list[int]:
     best = np.full(bounds.size, np.inf)
     best[0] = 0.0
     prev = np.full(bounds.size, -1, dtype=np.int64)
-    for j, block in zip(range(1, bounds.size), sums):
-        e = int(bounds[j])
-        s = bounds[:j]
-        m = (e - s).astype(float)
-        ok = np.isfinite(best[:j]) & (e - s >= min_size)
-        if not ok.any():
-            continue
-        val = np.where(ok, best[:j] + (m - block / np.where(m > 0, m, 1.0)) + pen, np.inf)
-        i = int(np.argmin(val))
-        best[j], prev[j] = val[i], i
+    for j, cost in enumerate(costs, 1):
+        val = best[:j] + cost + pen
+        i = int(val.argmin())
+        if val[i] < np.inf:
+            best[j], prev[j] = val[i], i
     if not np.isfinite(best[-1]):
         return [n]
     out = []

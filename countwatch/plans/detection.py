@@ -147,7 +147,7 @@ _SINGLE = ["n_weeks", "aic_nb2", "aic_pois", "converged", "change_points"]
 def _series_fitter(key: Sequence[str], cfg: DetectionConfig):
     key = list(key)
 
-    def fit(rows: pd.DataFrame, series: list[slice]) -> pd.DataFrame:
+    def fit(rows: pd.DataFrame, series: list[slice]) -> pd.DataFrame | list[pd.DataFrame]:
         from countwatch.operators import regression as R
 
         counts = rows["count"].to_numpy(dtype=float)
@@ -178,7 +178,7 @@ def _series_fitter(key: Sequence[str], cfg: DetectionConfig):
             lambda mu, alpha: R.nb2_quantiles(mu, alpha, cfg.pi_level, cfg.min_alpha), weekly["mu_nb2"], weekly["alpha"])
         single = {name: [f[name] for f in fits for _ in range(f["n_weeks"])] for name in _SINGLE}
         out = out.assign(**weekly, **single, error=None, traceback=None)[[*key, *names]]
-        return pd.concat([out.astype(object), errors], ignore_index=True) if failed else out
+        return [out, errors] if failed else out
 
     return fit
 

@@ -71,3 +71,14 @@ def test_series_of_a_task_are_fitted_together(spark):
     placed = batches.in_batches(rows, ["insight_type", "target_key"], partitions=2)
     got = batches.map_series(placed, ["insight_type", "target_key"], fit, "n_series long, n_rows long").collect()
     assert len(got) <= 2 and sum(r.n_series for r in got) == 300 and sum(r.n_rows for r in got) == 900
+
+
+def test_failed_series_leave_the_others_typed():
+    from countwatch.plans.detection import DetectionConfig, _series_fitter
+
+    counts = [3, 1, *np.random.default_rng(8).poisson(4.0, 60)]
+    weeks = np.datetime64("2024-01-02") + 7 * np.concatenate([np.arange(2), np.arange(60)])
+    rows = pd.DataFrame({"key": ["short"] * 2 + ["long"] * 60, "week_start": weeks, "count": counts, "z_roll": 0.0, "is_anom_roll": False})
+    scored, failed = _series_fitter(["key"], DetectionConfig())(rows, [slice(0, 2), slice(2, 62)])
+    assert len(scored) == 60 and scored["mu_nb2"].dtype == float
+    assert failed[["key", "n_weeks", "error"]].values.tolist() == [["short", 2, "too_short"]]
