@@ -28,8 +28,8 @@ import numpy as np
 # --- loess -------------------------------------------------------------------------------
 
 @functools.lru_cache(maxsize=1024)
-def _kernel(n: int, span: int, xs: tuple) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Tricube neighbourhood weights and indices for positions 1..n evaluated at ``xs``.
+def _kernel(n: int, span: int, beyond: int = 0) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Tricube neighbourhood weights and indices for positions 1..n, evaluated there and up to ``beyond`` past both ends.
 
     Returns (weights e x w, 0-based indices e x w, half-widths e) with ``w = min(span, n)``:
     each neighbourhood is the ``span`` nearest positions (the whole series when span >= n),
@@ -38,7 +38,7 @@ def _kernel(n: int, span: int, xs: tuple) -> tuple[np.ndarray, np.ndarray, np.nd
     pass at O(n * span) rather than O(n^2).  They depend only on the series length, so they
     are cached across series and passes.
     """
-    x = np.asarray(xs, dtype=float)
+    x = np.arange(1.0 - beyond, n + beyond + 1)
     w = min(span, n)
     if span >= n:
         nleft = np.ones_like(x)
@@ -64,76 +64,87 @@ def _kernel(n: int, span: int, xs: tuple) -> tuple[np.ndarray, np.ndarray, np.nd
 
 
 @functools.lru_cache(maxsize=1024)
-def _moment_matrices(n: int, span: int, xs: tuple) -> np.ndarray:
-    """The kernel of `_kernel` times 1, pos and pos^2, each as a matrix of positions by evaluation points."""
-    base, idx, _h = _kernel(n, span, xs)
-    out = np.zeros((3, n, len(xs)))
-    at = np.arange(len(xs))[:, None]
+def _moment_matrix(n: int, span: int, beyond: int) -> np.ndarray:
+    """The kernel of `_kernel` times 1, pos and pos^2, as three matrices of positions by evaluation points side by side."""
+    base, idx, _h = _kernel(n, span, beyond)
+    out = np.zeros((n, 3, len(base)))
+    at = np.arange(len(base))[:, None]
     for k in range(3):
-        out[k, idx, at] = base * (idx + 1.0) ** k
+        out[idx, k, at] = base * (idx + 1.0) ** k
+    out = out.reshape(n, -1)
     out.setflags(write=False)
     return out
 
 
-def _moments(n: int, span: int, xs: tuple, rw: np.ndarray, y: np.ndarray):
-    """Weighted sums over each neighbourhood: S0, S1, S2, sum(w y), sum(w pos y) (m x e).
+def _moments(values: np.ndarray, n: int, span: int, beyond: int, many: int) -> np.ndarray:
+    """Sums of values, values * pos and values * pos^2 over each neighbourhood: the first ``many`` of them (m x many x e).
 
     Short series take them as matrix products, which serve many series at once; for long ones
     only the neighbours are summed."""
-    wy = rw * y
+    e = n + 2 * beyond
     if n <= _MATRIX_MAX_N:
-        one, pos, square = _moment_matrices(n, span, xs)
-        return rw @ one, rw @ pos, rw @ square, wy @ one, wy @ pos
-    base, idx, _h = _kernel(n, span, xs)
-    out = np.zeros((5, len(rw), len(xs)))
-    ends, half = np.arange(len(xs)), span // 2
-    at = np.arange(1.0, n + 1)
-    if span % 2 and span < n and len(xs) == n and np.array_equal(xs, at):
+        return (values @ _moment_matrix(n, span, beyond)[:, :many * e]).reshape(-1, many, e)
+    base, idx, _h = _kernel(n, span, beyond)
+    out = np.zeros((len(values), many, e))
+    ends, half = np.arange(e), span // 2
+    if span % 2 and span < n and not beyond:
         # Away from the ends all points weigh their neighbours alike.
-        for k, part in enumerate((rw, rw * at, rw * at * at, wy, wy * at)):
-            for row, values in enumerate(part):
-                out[k, row, half:n - half] = np.correlate(values, base[half], "valid")
+        for k in range(many):
+            for row, part in enumerate(values * np.arange(1.0, n + 1) ** k):
+                out[row, k, half:n - half] = np.correlate(part, base[half], "valid")
         ends = np.concatenate([ends[:half], ends[n - half:]])
-    pos = idx[ends] + 1.0
-    near, near_y = base[ends] * rw[:, idx[ends]], base[ends] * wy[:, idx[ends]]
-    for k, part in enumerate((near, near * pos, near * pos * pos, near_y, near_y * pos)):
-        out[k][:, ends] = part.sum(-1)
-    return tuple(out)
+    near = base[ends] * values[:, idx[ends]]
+    for k in range(many):
+        out[:, k, ends] = (near * (idx[ends] + 1.0) ** k).sum(-1)
+    return out
+
+
+def _runs(sizes: np.ndarray) -> list[tuple[int, slice]]:
+    """The lengths in ascending ``sizes``, each with the rows that have it."""
+    edges = [0, *(np.flatnonzero(np.diff(sizes)) + 1).tolist(), len(sizes)]
+    return [(int(sizes[a]), slice(a, b)) for a, b in zip(edges, edges[1:])]
 
 
-def _loess(y: np.ndarray, span: int, xs: np.ndarray, rw: np.ndarray | None = None,
-           refit: bool = True) -> tuple[np.ndarray, np.ndarray]:
-    """Local-linear loess of rows of ``y`` (shape m x n, positions 1..n) at positions ``xs``.
+def _loess(sizes: np.ndarray, span: int, rw: np.ndarray, refit: bool = True, beyond: int = 0):
+    """Local-linear loess of series of ascending ``sizes`` with the robustness weights ``rw``, one series per row.
 
-    Returns (values m x e, ok m x e).  The local line is solved from weighted moments over
-    each point's band of neighbours.  ``ok`` is false where all neighbours weigh nothing, which
-    ``refit`` prevents.
+    Returns a function from values (like ``rw``, padded behind a series' end) to their fit at each position and
+    up to ``beyond`` past both ends, and where there is a fit.  The local line is solved from weighted
+    moments over each point's band of neighbours; those of the weights are taken once for all values.  Where all
+    neighbours weigh nothing there is no fit, which ``refit`` prevents.
     """
-    y = np.atleast_2d(np.asarray(y, dtype=float))
-    m, n = y.shape
-    xs = np.asarray(xs, dtype=float)
-    kernel = n, int(span), tuple(xs.tolist())
-    h = _kernel(*kernel)[2]
-    ones = np.ones((m, n))
-    s0, s1, s2, sy, spy = _moments(*kernel, ones if rw is None else np.atleast_2d(rw), y)
-    if rw is not None and refit:
-        # A neighbourhood whose points all carry zero robustness weight (a spike that
-        # pulled its whole cycle-subseries off on the first pass) is refitted without
-        # robustness weights instead of passing the raw values through.
-        lost = s0 <= 0
-        rows = lost.any(axis=1)
-        if rows.any():
-            for held, plain in zip((s0, s1, s2, sy, spy), _moments(*kernel, ones[rows], y[rows])):
-                held[rows] = np.where(lost[rows], plain, held[rows])
-    ok = s0 > 0
-    with np.errstate(divide="ignore", invalid="ignore"):
-        d = np.where(ok, s0, 1.0)
-        a = s1 / d
-        c = np.maximum(s2 / d - a * a, 0.0)
-        lin = (h > 0) & (np.sqrt(c) > 0.001 * (n - 1)) & ok
-        b = np.where(lin, (xs - a) / np.where(lin, c, 1.0), 0.0)
-        vals = np.where(ok, (sy + b * (spy - a * sy)) / d, 0.0)
-    return vals, ok
+    runs, e = _runs(sizes), rw.shape[1] + 2 * beyond
+
+    def moments(values: np.ndarray, many: int) -> np.ndarray:
+        out = np.zeros((many, len(values), e))
+        for n, rows in runs:
+            out[:, rows, :n + 2 * beyond] = _moments(values[rows, :n], n, span, beyond, many).transpose(1, 0, 2)
+        return out
+
+    sums = moments(rw, 3)
+    ok, lost = sums[0] > 0, None
+    if refit:
+        inside = np.arange(e) < sizes[:, None] + 2 * beyond
+        if (ok != inside).any():
+            # A neighbourhood whose points all carry zero robustness weight (a spike that
+            # pulled its whole cycle-subseries off on the first pass) is refitted without
+            # robustness weights instead of passing the raw values through.
+            lost, ok = inside & ~ok, inside
+            sums = np.where(lost, moments(np.ones_like(rw), 3), sums)
+    s0 = np.where(ok, sums[0], 1.0)
+    a = sums[1] / s0
+    c = np.maximum(sums[2] / s0 - a * a, 0.0)
+    lin = (np.sqrt(c) > 0.001 * (sizes[:, None] - 1)) & ok
+    b = np.where(lin, (np.arange(1.0 - beyond, e - beyond + 1) - a) / np.where(lin, c, 1.0), 0.0)
+    level, slope = np.where(ok, (1.0 - a * b) / s0, 0.0), np.where(ok, b / s0, 0.0)
+
+    def fit(y: np.ndarray) -> np.ndarray:
+        found = moments(rw * y, 2)
+        if lost is not None:
+            found = np.where(lost, moments(y, 2), found)
+        return level * found[0] + slope * found[1]
+
+    return fit, ok
 
 
 # Without robustness weights a loess smoother is a fixed linear map for a given length
@@ -147,7 +158,7 @@ def _smoother_matrix(n: int, span: int) -> np.ndarray:
     """Rows of the unweighted local-linear smoother: the fit at x_i is
     ``sum_j w_ij (1 + b_i (j - a_i)) y_j / S0_i``, built directly from the band weights."""
     xs = np.arange(1, n + 1, dtype=float)
-    base, idx, h = _kernel(n, int(span), tuple(xs.tolist()))
+    base, idx, h = _kernel(n, int(span))
     pos = idx + 1.0
     s0 = base.sum(axis=1)
     a = (base * pos).sum(axis=1) / s0
@@ -168,8 +179,8 @@ def _smooth(y: np.ndarray, span: int, rw: np.ndarray | None = None, refit: bool
         rw = None
     if rw is None and n <= _MATRIX_MAX_N:
         return y @ _smoother_matrix(n, int(span)).T
-    vals, ok = _loess(y, span, np.arange(1, n + 1, dtype=float), rw, refit)
-    return np.where(ok, vals, y)
+    fit, ok = _loess(np.full(len(y), n), span, np.ones_like(y) if rw is None else rw, refit)
+    return np.where(ok, fit(y), y)
 
 
 def _moving_average(x: np.ndarray, length: int) -> np.ndarray:
@@ -177,28 +188,36 @@ def _moving_average(x: np.ndarray, length: int) -> np.ndarray:
     return (c[:, length:] - c[:, :-length]) / length
 
 
-def _cycle_subseries(w: np.ndarray, period: int, span: int, rw: np.ndarray, refit: bool = True) -> np.ndarray:
-    """Smooth each cycle-subseries of each row and extend it one cycle at each end (length n + 2*period).
+def _cycle_smoother(sizes: np.ndarray, period: int, span: int, rw: np.ndarray, refit: bool = True):
+    """A function that smooths each cycle-subseries of each row and extends it one cycle at each end (2*period longer).
 
-    The subseries are the columns of a series laid out one cycle per row; the first
-    ``n % period`` of them are one point longer, so there are two batches of equal length.
+    The subseries are the columns of a series laid out one cycle per row; the first ``n % period`` of
+    them are one point longer.  Those of all series are smoothed together, in order of length.
     """
-    m, n = w.shape
-    q, r = divmod(n, period)
-    rows = q + 1
-    pad = np.zeros((m, rows * period - n))
-    W, RW = (np.concatenate([x, pad], axis=1).reshape(m, rows, period).transpose(0, 2, 1) for x in (w, rw))
-    out = np.zeros((m, period, rows + 2))
-    for cols, length in ((slice(0, r), q + 1), (slice(r, period), q)):
-        if length == 0 or cols.start == cols.stop:
-            continue
-        Y, R = (x[:, cols, :length].reshape(-1, length) for x in (W, RW))
-        vals, ok = _loess(Y, span, np.arange(0, length + 2, dtype=float), R, refit)
-        inner = np.where(ok[:, 1:-1], vals[:, 1:-1], Y)
-        first = np.where(ok[:, 0], vals[:, 0], inner[:, 0])
-        last = np.where(ok[:, -1], vals[:, -1], inner[:, -1])
-        out[:, cols, :length + 2] = np.column_stack([first, inner, last]).reshape(m, -1, length + 2)
-    return out.transpose(0, 2, 1).reshape(m, -1)[:, : n + 2 * period]
+    m, n = rw.shape
+    rows = n // period + 1
+    points = (sizes[:, None] // period + (np.arange(period) < sizes[:, None] % period)).ravel()
+    order = np.argsort(points, kind="stable")
+    points, each = points[order], np.arange(len(order))
+
+    def lay_out(x: np.ndarray) -> np.ndarray:
+        x = np.concatenate([x, np.zeros((m, rows * period - n))], axis=1)
+        return x.reshape(m, rows, period).transpose(0, 2, 1).reshape(-1, rows)[order]
+
+    fit, ok = _loess(points, span, lay_out(rw), refit, beyond=1)
+
+    def smooth(w: np.ndarray) -> np.ndarray:
+        y = lay_out(w)
+        vals = fit(y)
+        if not refit:  # points without a fit keep their value, and the ends that of the point beside them
+            vals[:, 1:-1] = np.where(ok[:, 1:-1], vals[:, 1:-1], y)
+            for end, beside in ((0, 1), (points + 1, points)):
+                vals[each, end] = np.where(ok[each, end], vals[each, end], vals[each, beside])
+        out = np.empty_like(vals)
+        out[order] = vals
+        return out.reshape(m, period, rows + 2).transpose(0, 2, 1).reshape(m, -1)[:, :n + 2 * period]
+
+    return smooth
 
 
 #: Residuals below this share of the largest count are rounding noise.
@@ -220,16 +239,18 @@ def stl(y: np.ndarray, period: int = 52, seasonal: int = 7, trend: int | None =
     refitted without robustness weights; with ``refit=False`` it keeps its value, as in the
     published procedure.
     """
-    return tuple(part[0] for part in stl_many(np.asarray(y, dtype=float)[None, :], period, seasonal, trend, low_pass,
+    y = np.asarray(y, dtype=float)
+    return tuple(part[0] for part in stl_many(y[None, :], np.array([y.size]), period, seasonal, trend, low_pass,
                                               robust, inner, outer, refit))
 
 
-def stl_many(y: np.ndarray, period: int = 52, seasonal: int = 7, trend: int | None = None,
+def stl_many(y: np.ndarray, sizes: np.ndarray, period: int = 52, seasonal: int = 7, trend: int | None = None,
              low_pass: int | None = None, robust: bool = True, inner: int | None = None,
              outer: int | None = None, refit: bool = True) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """`stl` of many series of one length, the rows of ``y``.  Each ends its passes by itself."""
-    n = y.shape[1]
-    if n < period:
+    """`stl` of many series of ascending ``sizes``, the rows of ``y`` with zeros behind their ends.
+
+    Each ends its passes by itself.  Values behind a series' end mean nothing."""
+    if y.shape[1] < period:
         return tuple(np.full((3, *y.shape), np.nan))
     if trend is None:
         trend = _odd_at_least(1.5 * period / (1.0 - 1.5 / seasonal))
@@ -237,38 +258,49 @@ def stl_many(y: np.ndarray, period: int = 52, seasonal: int = 7, trend: int | No
         low_pass = _odd_at_least(period + 1)
     inner = (2 if robust else 5) if inner is None else inner
     outer = (15 if robust else 0) if outer is None else outer
+    n = y.shape[1]
     trends, seasons = np.zeros_like(y), np.zeros_like(y)
-    live, left = np.arange(len(y)), y
-    rw, tr = np.ones_like(y), np.zeros_like(y)
+    live, left, ends = np.arange(len(y)), y, sizes
+    held = (np.arange(n) < sizes[:, None]).astype(float)
+    rw, tr = held, np.zeros_like(y)
     for k in range(outer + 1):
+        cycles = _cycle_smoother(ends, period, seasonal, rw, refit)
+        line, ok = _loess(ends, trend, rw, refit)
         for _ in range(inner):
-            c = _cycle_subseries(left - tr, period, seasonal, rw, refit)
+            c = cycles(left - tr)
             lp = _moving_average(_moving_average(_moving_average(c, period), period), 3)
-            season = c[:, period:period + n] - _smooth(lp, low_pass)
-            tr = _smooth(left - season, trend, rw, refit)
+            season = c[:, period:period + n]
+            for size, rows in _runs(ends):
+                season[rows, :size] -= _smooth(lp[rows, :size], low_pass)
+            tr = np.where(ok, line(left - season), left - season)
         trends[live], seasons[live] = tr, season
         r = np.abs(left - season - tr)
-        cmad = 6.0 * np.median(r, axis=1)
+        ordered, each = np.sort(np.where(held > 0, r, np.inf), axis=1), np.arange(len(r))
+        cmad = 3.0 * (ordered[each, (ends - 1) // 2] + ordered[each, ends // 2])  # six medians
         more = cmad >= NEGLIGIBLE * np.maximum(1.0, np.abs(left).max(axis=1))
         if k == outer or not more.any():
             break
-        live, left, tr, r, cmad = live[more], left[more], tr[more], r[more], cmad[more][:, None]
+        live, left, ends, held, tr, r, cmad = (v[more] for v in (live, left, ends, held, tr, r, cmad[:, None]))
         u = r / cmad
-        rw = np.where(r <= 0.001 * cmad, 1.0, np.where(r <= 0.999 * cmad, (1.0 - u ** 2) ** 2, 0.0))
+        rw = held * np.where(r <= 0.001 * cmad, 1.0, np.where(r <= 0.999 * cmad, (1.0 - u ** 2) ** 2, 0.0))
     return trends, seasons, y - seasons - trends
 
 
-def stl_by_length(series: list[np.ndarray], **options) -> list[np.ndarray]:
-    """Trend, season and residual (3 x n) of each series, found together for series of one length."""
-    lengths: dict[int, list[int]] = {}
-    for k, y in enumerate(series):
-        lengths.setdefault(len(y), []).append(k)
-    out: list = [None] * len(series)
-    for alike in lengths.values():
-        for i in range(0, len(alike), 256):
-            chosen = alike[i:i + 256]
-            for k, parts in zip(chosen, np.stack(stl_many(np.stack([series[k] for k in chosen]), **options), axis=1)):
-                out[k] = parts
+def stl_by_length(series: list[np.ndarray], period: int = 52, **options) -> list[np.ndarray]:
+    """Trend, season and residual (3 x n) of each series, found together for series of similar length."""
+    out: list = [np.full((3, len(y)), np.nan) for y in series]
+    left = sorted((k for k, y in enumerate(series) if len(y) >= period), key=lambda k: len(series[k]))
+    while left:
+        longest = len(series[left[-1]])
+        # Long series are few and take no matrices, so only those of one length go together.
+        chosen = [k for k in left[-256:] if longest <= _MATRIX_MAX_N or len(series[k]) == longest]
+        del left[-len(chosen):]
+        sizes = np.array([len(series[k]) for k in chosen])
+        y = np.zeros((len(chosen), longest))
+        for row, k in enumerate(chosen):
+            y[row, :sizes[row]] = series[k]
+        for k, size, parts in zip(chosen, sizes, np.stack(stl_many(y, sizes, period, **options), axis=1)):
+            out[k] = parts[:, :size]
     return out
 
 

@@ -46,3 +46,13 @@ def test_long_smoother_equals_the_short_one(monkeypatch):
     short = D._smooth(y, 101, weights)
     monkeypatch.setattr(D, "_MATRIX_MAX_N", 10)
     np.testing.assert_allclose(D._smooth(y, 101, weights), short, atol=1e-8)
+
+
+def test_series_of_many_lengths_are_decomposed_together(monkeypatch):
+    rng = np.random.default_rng(8)
+    found = [rng.poisson(5.0, n).astype(float) for n in rng.permutation(np.arange(40, 157))]
+    want, calls, many = [D.stl(y) for y in found], [], D.stl_many
+    monkeypatch.setattr(D, "stl_many", lambda *args, **options: calls.append(1) or many(*args, **options))
+    for y, parts, alone in zip(found, D.stl_by_length(found), want):
+        np.testing.assert_allclose(parts, alone, atol=1e-7 * y.max())
+    assert len(calls) == 1
