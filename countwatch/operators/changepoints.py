@@ -14,6 +14,8 @@ cheap; it returns the same optimum as pruned search.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 
 
@@ -116,21 +118,19 @@ def _dp(bounds: np.ndarray, costs, pen: float) -> list[int]:
     n = int(bounds[-1])
 
     # Boundaries are 0, the candidate breaks and n; best[j] is the optimal cost of the
-    # series up to boundary j.  Each step scores every earlier boundary at once, and ties
-    # keep the earliest start.
-    best = np.full(bounds.size, np.inf)
-    best[0] = 0.0
-    prev = np.full(bounds.size, -1, dtype=np.int64)
-    for j, cost in enumerate(costs, 1):
-        val = best[:j] + cost + pen
-        i = int(val.argmin())
-        if val[i] < np.inf:
-            best[j], prev[j] = val[i], i
-    if not np.isfinite(best[-1]):
+    # series up to boundary j.  Ties keep the earliest start.  Most series have so few boundaries
+    # that plain numbers take less time than arrays.
+    best, prev = [0.0], [-1]
+    for cost in costs:
+        val = [b + c + pen for b, c in zip(best, cost.tolist())]
+        least = min(val)
+        best.append(least)
+        prev.append(val.index(least) if least < math.inf else -1)
+    if not math.isfinite(best[-1]):
         return [n]
     out = []
     j = bounds.size - 1
     while j > 0:
         out.append(int(bounds[j]))
-        j = int(prev[j])
+        j = prev[j]
     return sorted(out)

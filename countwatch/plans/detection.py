@@ -100,13 +100,15 @@ def _check_scorable(y: np.ndarray, cfg: DetectionConfig) -> None:
 
 
 def _fit_together(series: list[np.ndarray], cfg: DetectionConfig) -> list[tuple]:
-    """Poisson fit, NB2 fit and STL residual of each series."""
+    """Poisson fit, NB2 fit, STL residual and isolation flags of each series."""
     from countwatch.operators import decomposition as D
+    from countwatch.operators import isolation as I
     from countwatch.operators import regression as R
 
     X = R.design_matrix(max(map(len, series), default=1), cfg.fourier_k, float(cfg.period))
     parts = D.stl_by_length(series, period=cfg.period, refit=cfg.stl_refit)
-    return [(*fits, part[2]) for fits, part in zip(R.fit_many(series, X), parts)]
+    isolated = I.flags_of_many(series, cfg.contamination)
+    return [(*fits, part[2], flags) for fits, part, flags in zip(R.fit_many(series, X), parts, isolated)]
 
 
 def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig, fitted: tuple | None = None) -> dict:
@@ -115,11 +117,10 @@ def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig, fitted
     error row."""
     from countwatch.operators import changepoints as C
     from countwatch.operators import decomposition as D
-    from countwatch.operators import isolation as I
 
     n = y.size
     _check_scorable(y, cfg)
-    pois, nb, resid = fitted or _fit_together([y], cfg)[0]
+    pois, nb, resid, isolated = fitted or _fit_together([y], cfg)[0]
     if not np.all(np.isfinite(pois.mu)):
         raise FloatingPointError("non-finite Poisson fit")
     out = {"n_weeks": n, "aic_pois": pois.aic, "mu_pois": pois.mu}
@@ -132,7 +133,7 @@ def fit_one_series(y: np.ndarray, days: np.ndarray, cfg: DetectionConfig, fitted
         out["prophet_yhat"], out["prophet_yhat_lower"], out["prophet_yhat_upper"] = D.additive_band(y, days)
     else:
         out["prophet_yhat"] = out["prophet_yhat_lower"] = out["prophet_yhat_upper"] = np.full(n, np.nan)
-    out["is_anom_iforest"] = I.isolation_flags(y, cfg.contamination)
+    out["is_anom_iforest"] = isolated
     out["change_points"] = C.change_points(y, pen=cfg.pen)
     out["converged"] = bool(pois.converged and nb.converged)
     return out
@@ -167,9 +168,8 @@ def _series_fitter(key: Sequence[str], cfg: DetectionConfig):
                 failed.append((*rows.iloc[at.start][key], at.stop - at.start, msg, _tb.format_exc()))
         names = [name for name, _ in FIT_COLUMNS]
         errors = pd.DataFrame(failed, columns=[*key, "n_weeks", "error", "traceback"]).reindex(columns=[*key, *names])
-        errors = errors.astype(object).where(errors.notna(), None)
         if not good:
-            return errors
+            return errors.astype(object).where(errors.notna(), None)
         out = rows.iloc[np.concatenate([np.r_[at] for at in good])].reset_index(drop=True)
         weekly = {name: np.concatenate([f[name] for f in fits]) for name in _WEEKLY}
         weekly["q_low_pois"], weekly["q_high_pois"] = R.sorted_quantiles(
@@ -177,8 +177,14 @@ def _series_fitter(key: Sequence[str], cfg: DetectionConfig):
         weekly["q_low_nb2"], weekly["q_high_nb2"] = R.sorted_quantiles(
             lambda mu, alpha: R.nb2_quantiles(mu, alpha, cfg.pi_level, cfg.min_alpha), weekly["mu_nb2"], weekly["alpha"])
         single = {name: [f[name] for f in fits for _ in range(f["n_weeks"])] for name in _SINGLE}
-        out = out.assign(**weekly, **single, error=None, traceback=None)[[*key, *names]]
-        return pd.concat([out.astype(object), errors], ignore_index=True) if failed else out
+        out = out.assign(**weekly, **single)[[*key, *names[:-2]]]
+        if failed:
+            # Types with room for nulls, so that the other rows stay columns of numbers.
+            types = {name: {"i": "Int64", "b": "boolean"}.get(kind.kind, kind) for name, kind in out.dtypes.items()}
+            out = pd.concat([out.astype(types), errors[out.columns].astype(types).assign(change_points=None)], ignore_index=True)
+        texts = np.full((2, len(out)), None, dtype=object)
+        texts[:, len(out) - len(failed):] = errors[["error", "traceback"]].to_numpy(dtype=object).T
+        return out.assign(error=texts[0], traceback=texts[1])
 
     return fit
 

@@ -1,10 +1,13 @@
 """Fits of many series at once give what fits one by one give."""
 
 import numpy as np
+import pandas as pd
 import pytest
 
 from countwatch.operators import decomposition as D
+from countwatch.operators import isolation as I
 from countwatch.operators import regression as R
+from countwatch.plans.detection import DetectionConfig, _series_fitter
 
 
 @pytest.fixture(scope="module")
@@ -56,3 +59,23 @@ def test_series_of_many_lengths_are_decomposed_together(monkeypatch):
     for y, parts, alone in zip(found, D.stl_by_length(found), want):
         np.testing.assert_allclose(parts, alone, atol=1e-7 * y.max())
     assert len(calls) == 1
+
+
+def test_isolation_scores_of_many_series(monkeypatch):
+    rng = np.random.default_rng(9)
+    found = [rng.poisson(mean, n).astype(float) for n in (8, 30, 100, 128, 156) for mean in (0.0, 1.0, 9.0, 80.0)]
+    want, calls, paths = [I.isolation_scores(y) for y in found], [], I.expected_path_lengths
+    monkeypatch.setattr(I, "expected_path_lengths", lambda *args: calls.append(1) or paths(*args))
+    for scores, alone in zip(I.scores_of_many(found), want):
+        np.testing.assert_allclose(scores, alone, atol=1e-12)
+    assert len(calls) < len(found) / 2
+
+
+def test_failed_series_leave_columns_of_numbers():
+    counts = np.random.default_rng(10).poisson(4.0, 63)
+    rows = pd.DataFrame({"kind": ["long"] * 60 + ["short"] * 3, "week_start": pd.date_range("2024-01-02", periods=63, freq="7D"),
+                         "count": counts, "z_roll": 0.0, "is_anom_roll": False})
+    out = _series_fitter(["kind"], DetectionConfig())(rows, [slice(0, 60), slice(60, 63)])
+    assert out["error"].tolist() == [None] * 60 + ["too_short"]
+    assert out["mu_nb2"].dtype == float and out["count"].dtype == "Int64"
+    assert out["count"].tolist()[:60] == counts[:60].tolist() and out.iloc[60][["count", "mu_nb2"]].isna().all()
