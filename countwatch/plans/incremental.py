@@ -35,11 +35,20 @@ def run_folder_parts(out_dir: str) -> dict:
     return {"fits": f"{out}/fits", "fingerprints": f"{out}/fingerprints"}
 
 
+def _store_series(dense: DataFrame, out_dir: str) -> DataFrame:
+    """The series as written to the run folder.  They feed both the fingerprints and the fits, so
+    that their source is read once."""
+    path = f"{out_dir.rstrip('/')}/series"
+    dense.write.mode("overwrite").parquet(path)
+    return dense.sparkSession.read.parquet(path)
+
+
 def full_run(dense: DataFrame, out_dir: str, key: Sequence[str] = SERIES_KEY,
              cfg: DetectionConfig = DetectionConfig()) -> tuple[DataFrame, DataFrame]:
     """Fit every series and store fits, fingerprints, flags and diagnostics."""
     spark = dense.sparkSession
     parts = run_folder_parts(out_dir)
+    dense = _store_series(dense, out_dir)
     fingerprints(dense, key).withColumn("config", F.lit(repr(cfg))).write.mode("overwrite").parquet(parts["fingerprints"])
     fit_all(dense, key, cfg).write.mode("overwrite").parquet(parts["fits"])
     fits = spark.read.parquet(parts["fits"])
@@ -55,10 +64,7 @@ def incremental_run(dense: DataFrame, previous_dir: str, out_dir: str, key: Sequ
     key = list(key)
     spark = dense.sparkSession
     prev, cur = run_folder_parts(previous_dir), run_folder_parts(out_dir)
-    # The series feed both the fingerprints and the refits: write them once to the run
-    # folder so their source is read once.
-    dense.write.mode("overwrite").parquet(f"{out_dir.rstrip('/')}/series")
-    dense = spark.read.parquet(f"{out_dir.rstrip('/')}/series")
+    dense = _store_series(dense, out_dir)
     new_fp = fingerprints(dense, key).withColumn("config", F.lit(repr(cfg)))
     new_fp.write.mode("overwrite").parquet(cur["fingerprints"])
     new_fp = spark.read.parquet(cur["fingerprints"])

@@ -7,6 +7,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from countwatch import SERIES_KEY
 from countwatch.plans import incremental
 from countwatch.plans.detection import DetectionConfig, detect
 from countwatch.schemas import FLAG_COLUMNS
@@ -104,6 +105,19 @@ def test_a_higher_threshold_never_adds_flags(spark, planted, tmp_path):
     assert not (s & ~loose.reindex(s.index)).any()
 
 
+def test_full_run_reads_its_source_once(spark, planted, tmp_path):
+    weeks = spark.sparkContext.accumulator(0)
+
+    def read(batches):
+        for batch in batches:
+            weeks.add(len(batch))
+            yield batch
+
+    source = planted[0].select(*SERIES_KEY, "week_start", "count")
+    incremental.full_run(source.mapInPandas(read, source.schema), str(tmp_path / "run"))
+    assert weeks.value == source.count()
+
+
 def test_incremental_run_equals_a_full_run(spark, planted, tmp_path):
     dense, _flags, _diags = planted
     first = dense.where(F.col("week_start") < F.lit(START + dt.timedelta(7 * 120)))
