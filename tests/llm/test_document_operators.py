@@ -319,6 +319,20 @@ def test_changed_passages_whose_quarters_stand_in_earlier_documents_are_found(sp
     assert sum((10 * i + 4, 10 * i + 5) in got for i in range(20)) >= 18
 
 
+def test_changed_passages_are_paired_past_documents_that_hold_their_parts(spark):
+    """Parts of each passage stand in documents before the first copy and between the copies."""
+    rnd, rows = random.Random(5), []
+    for i in range(20):
+        passage = _words(rnd, 60)
+        changed = [w if k % 10 else "new" for k, w in enumerate(passage, 5)]
+        quarters = [passage[k:k + 15] for k in (0, 15, 30, 45)]
+        rows += [(10 * i + j, " ".join(_words(rnd, 30) + p + _words(rnd, 30)))
+                 for j, p in enumerate([*quarters, passage, *quarters, changed])]
+    docs = spark.createDataFrame(rows, "doc_id long, text string").coalesce(1)
+    got = {(r.doc_id, r.other_id) for r in repeated_passages.find_repeats(docs).collect()}
+    assert all((10 * i + 4, 10 * i + 9) in got and (10 * i + 9, 10 * i + 4) in got for i in range(20))
+
+
 def test_all_places_of_a_passage_are_matched():
     rnd = np.random.default_rng(2)
     passage, a, b = (rnd.integers(0, 1 << 60, n).astype(np.uint64) for n in (60, 40, 20))
